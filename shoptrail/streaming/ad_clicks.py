@@ -1,0 +1,226 @@
+"""Live jobs on single clicks: archiving them, billing each once, grouping them into runs, joining them to orders."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from shoptrail.functions.numbers import floor_div
+from shoptrail.functions.times import HOUR_MS, MINUTE_MS
+from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.temporal import chain_spans, flag_followed, mark_spans
+from shoptrail.plans.ad_records import CLICK_COLUMNS, arrival_lag_micros, parse_records
+from shoptrail.plans.ads import shop_orders
+from shoptrail.sinks.store import Table
+from shoptrail.streaming.job import AdJob, LiveJob, cached
+
+# The archive's folder for records that are no clicks.
+REJECTED_FOLDER = "rejected"
+
+QUIET_MS = 5 * MINUTE_MS
+CONVERSION_MS = 30 * MINUTE_MS
+
+_CLICK = "ts_ms bigint, click_date string, area string, city string, userid string, adid string"
+
+UNIQUE_CLICKS = Table("unique_clicks", f"hour bigint, {_CLICK}", period="hour")
+LATE_CLICKS = Table("late_clicks", f"partition_id bigint, record_offset bigint, arrived_at timestamp, {_CLICK}")
+BILLING_COUNTS = Table(
+    "billing_counts",
+    "click_date string, adid string, unique_clicks bigint, resent_clicks bigint, late_clicks bigint",
+    keys=("click_date", "adid"),
+    combine=dict.fromkeys(("unique_clicks", "resent_clicks", "late_clicks"), F.sum),
+)
+RUNS = Table(
+    "click_runs", "userid string, start_ms bigint, end_ms bigint, clicks bigint, ads bigint", keys=("userid", "start_ms")
+)
+RUN_ADS = Table(
+    "click_run_ads",
+    "userid string, start_ms bigint, adid string, clicks bigint",
+    keys=("userid", "start_ms", "adid"),
+    combine={"clicks": F.sum},
+    vanishes_at_zero="clicks",
+)
+ORDER_SPANS = Table(
+    "order_spans",
+    "slot bigint, userid string, first_tick bigint, last_tick bigint",
+    keys=("slot", "userid"),
+    combine={"first_tick": F.min, "last_tick": F.max},
+    period="slot",
+)
+WAITING_CLICKS = Table(
+    "waiting_clicks",
+    "slot bigint, userid string, ts_ms bigint, adid string, clicks bigint",
+    keys=("slot", "userid", "ts_ms", "adid"),
+    combine={"clicks": F.sum},
+    vanishes_at_zero="clicks",
+    period="slot",
+)
+AD_CONVERSIONS = Table(
+    "ad_conversions",
+    "adid string, clicks bigint, converted_clicks bigint",
+    keys=("adid",),
+    combine={"clicks": F.sum, "converted_clicks": F.sum},
+)
+
+
+def _is_over_an_hour_late() -> Column:
+    return arrival_lag_micros() > HOUR_MS * 1000
+
+
+class Archive(LiveJob):
+    """Files every click under its own date, and every other record, with its raw value, under ``rejected``.
+
+    Spark's file sink logs the files of each batch and readers go by that log, so each record is there once.
+    """
+
+    name = "archive"
+    columns = f"partition_id bigint, record_offset bigint, arrived_at timestamp, {_CLICK}, value string, reject_reason string"
+
+    @property
+    def folder(self) -> str:
+        return f"{self.store.root.uri}/archive"
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        records = parse_records(source).withColumns(
+            {
+                "value": F.when(F.col("reject_reason").isNotNull(), F.col("value")),
+                "folder": F.coalesce("click_date", F.lit(REJECTED_FOLDER)),
+            }
+        )
+        return records.writeStream.format("parquet").partitionBy("folder").option("path", self.folder)
+
+    def records(self) -> DataFrame:
+        return self.store.spark.read.schema(f"{self.columns}, folder string").parquet(self.folder)
+
+    def result(self) -> DataFrame:
+        return self.records().groupBy("partition_id", "folder").agg(
+            F.count("*").alias("records"), F.min("record_offset").alias("min_offset"), F.max("record_offset").alias("max_offset")
+        )
+
+
+class ClickDeduplication(AdJob):
+    """Stores each click once however often it is resent, and sets aside clicks that are over an hour late.
+
+    Copies share their own time, so a batch is compared only with the stored clicks of its few hours.
+    """
+
+    name = "click_deduplication"
+
+    def add_clicks(self, clicks: DataFrame) -> None:
+        is_late = _is_over_an_hour_late()
+        self.store.write(LATE_CLICKS, clicks.where(is_late))
+
+        distinct = clicks.where(~is_late).select(floor_div(F.col("ts_ms"), HOUR_MS).alias("hour"), *CLICK_COLUMNS).distinct()
+        known = self.store.read(UNIQUE_CLICKS, matching=distinct)
+        fresh = self.store.write(UNIQUE_CLICKS, distinct.join(known, distinct.columns, "left_anti"))
+
+        # Every click in time is booked as resent, and each fresh one is then moved over to the unique ones.
+        booked = clicks.select(*BILLING_COUNTS.keys, F.lit(0), (~is_late).cast("int"), is_late.cast("int"))
+        moved = fresh.select(*BILLING_COUNTS.keys, F.lit(1), F.lit(-1), F.lit(0))
+        self.store.write(BILLING_COUNTS, booked.union(moved).toDF(*BILLING_COUNTS.schema.names))
+
+    def result(self) -> DataFrame:
+        return self.store.read(BILLING_COUNTS)
+
+
+class ClickRuns(AdJob):
+    """Groups each user's clicks into runs that end after five quiet minutes; clicks over an hour late are dropped.
+
+    No click is kept. A run is stored as its span and its clicks per ad, and a batch chains its own spans
+    with the stored runs near them. A run that thereby starts earlier takes over the ads of those it absorbs.
+    """
+
+    name = "click_runs"
+
+    def add_clicks(self, clicks: DataFrame) -> None:
+        cells = (
+            clicks.where(~_is_over_an_hour_late())
+            .groupBy("userid", floor_div(F.col("ts_ms"), QUIET_MS).alias("slot"), "adid")
+            .agg(F.min("ts_ms").alias("first_tick"), F.max("ts_ms").alias("last_tick"), F.count("*").alias("clicks"))
+        )
+        with cached(cells), cached(self._chain_with_stored_runs(cells)) as spans:
+            self._store_runs(cells, spans)
+
+    def result(self) -> DataFrame:
+        return self.store.read(RUNS)
+
+    def _chain_with_stored_runs(self, cells: DataFrame) -> DataFrame:
+        """New spans (with a ``slot``) and stored runs (with a ``start_ms``), each with its new ``run_start``."""
+        spans = cells.groupBy("userid", "slot").agg(F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"))
+        earliest = None if self.store.is_empty(RUNS) else cells.agg(F.min("first_tick")).first()[0]
+        out_of_reach = F.lit(True) if earliest is None else F.col("end_ms") < earliest - QUIET_MS
+        stored = self.store.read(RUNS, matching=cells.select("userid").distinct(), skipping=out_of_reach).select(
+            "userid", "start_ms", F.col("start_ms").alias("first_tick"), F.col("end_ms").alias("last_tick")
+        )
+        return chain_spans(spans.unionByName(stored, allowMissingColumns=True), ["userid"], QUIET_MS)
+
+    def _store_runs(self, cells: DataFrame, spans: DataFrame) -> None:
+        had_history = not self.store.is_empty(RUNS)
+        new_start = F.col("run_start").alias("start_ms")
+        absorbed = spans.where(F.col("start_ms") != F.col("run_start")).select("userid", "start_ms", "run_start")
+        moved = self.store.read(RUN_ADS, matching=absorbed.drop("run_start")).join(absorbed, ["userid", "start_ms"])
+        arrived = lookup_join(cells, spans.select("userid", "slot", "run_start"), ["userid", "slot"])
+        ads = self.store.write(
+            RUN_ADS,
+            arrived.select("userid", new_start, "adid", "clicks")
+            .union(moved.select("userid", new_start, "adid", "clicks"))
+            .union(moved.select("userid", "start_ms", "adid", -F.col("clicks"))),
+        )
+
+        changed = (
+            spans.groupBy("userid", new_start)
+            .agg(F.max("last_tick").alias("end_ms"), F.count("slot").alias("new_spans"))
+            .where(F.col("new_spans") > 0)
+        )
+        if had_history:
+            ads = self.store.read(RUN_ADS, matching=changed.select(*RUNS.keys))
+        totals = ads.groupBy(*RUNS.keys).agg(F.sum("clicks").alias("clicks"), F.count("*").alias("ads"))
+        self.store.write(RUNS, changed.join(totals, list(RUNS.keys)), clear=absorbed)
+
+
+class AdOrderJoin(AdJob):
+    """Per ad, its clicks and those that the same user follows with an order within 30 minutes.
+
+    Its source is :meth:`both_feeds`. Neither feed waits for the other and no row is too late: orders are
+    remembered as their first and last time per user and half hour, and a click without an order so far
+    waits in the store until an order of its user lands near it. Clicks and orders are never paired.
+    """
+
+    name = "ad_order_join"
+
+    @staticmethod
+    def both_feeds(feed: DataFrame, visits: DataFrame) -> DataFrame:
+        """Ad records and orders as one stream, so that one checkpoint covers both."""
+        orders = shop_orders(visits).select(F.col("userid").alias("buyer"), (F.col("second") * 1000).alias("order_ms"))
+        return feed.unionByName(orders, allowMissingColumns=True)
+
+    def update(self, batch: DataFrame) -> None:
+        is_order = F.col("buyer").isNotNull()
+        orders = batch.where(is_order).withColumnRenamed("buyer", "userid")
+        spans = self.store.write(ORDER_SPANS, mark_spans(orders, ["userid"], F.col("order_ms"), CONVERSION_MS))
+        if not self.store.is_empty(WAITING_CLICKS):
+            woken = self.store.read(WAITING_CLICKS, matching=_with_neighbour_slot(spans, -1))
+            with cached(self._judged(woken, spans).where("followed")) as converted:
+                self.store.write(AD_CONVERSIONS, converted.withColumns({"clicks": F.lit(0), "converted_clicks": F.col("clicks")}))
+                self.store.write(WAITING_CLICKS, converted.withColumn("clicks", -F.col("clicks")))
+        super().update(batch.where(~is_order))
+
+    def add_clicks(self, clicks: DataFrame) -> None:
+        probes = clicks.select(floor_div(F.col("ts_ms"), CONVERSION_MS).alias("slot"), "userid", "ts_ms", "adid", F.lit(1).alias("clicks"))
+        spans = self.store.read(ORDER_SPANS, matching=_with_neighbour_slot(probes, 1))
+        with cached(self._judged(probes, spans)) as judged:
+            self.store.write(AD_CONVERSIONS, judged.withColumn("converted_clicks", F.col("followed").cast("int")))
+            self.store.write(WAITING_CLICKS, judged.where(~F.col("followed")))
+
+    def result(self) -> DataFrame:
+        return self.store.read(AD_CONVERSIONS)
+
+    @staticmethod
+    def _judged(clicks: DataFrame, spans: DataFrame) -> DataFrame:
+        return flag_followed(clicks, spans, ["userid"], F.col("ts_ms"), CONVERSION_MS)
+
+
+def _with_neighbour_slot(rows: DataFrame, offset: int) -> DataFrame:
+    slots = F.array(F.col("slot"), F.col("slot") + offset)
+    return rows.select(F.explode(slots).alias("slot"), "userid").distinct()
