@@ -1,0 +1,299 @@
+"""The command line: ``python -m shoptrail <job> ...``. The exit status is 0 on success and 1 on failure."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.jobs import ad_reports, files, visit_log, visit_reports
+from shoptrail.queries.catalog import QUERIES
+from shoptrail.session import build_session
+from shoptrail.sinks.databases import append_task_rows
+from shoptrail.sinks.packs import read_pack
+from shoptrail.sinks.store import Store
+from shoptrail.sinks.text import print_rows
+from shoptrail.sources.conditions import Condition
+from shoptrail.sources.files import read_empty_files, read_lines, read_whole_files, watch_lines, watch_whole_files
+from shoptrail.sources.tables import read_ad_feed, read_table, read_visits, watch_folder
+from shoptrail.sources.topics import stream_ad_feed
+from shoptrail.streaming.ad_clicks import AdOrderJoin, Archive, ClickDeduplication, ClickRuns
+from shoptrail.streaming.ad_counts import AdReach, CityAdCounts, CityAdIncrements, TopAds
+from shoptrail.streaming.all_ad_reports import AllAdReports
+from shoptrail.streaming.anomalies import TrendAnomalies
+from shoptrail.streaming.blacklists import AdmittedCounts, Blacklist, CounterBlacklist
+from shoptrail.streaming.files import PACK_BYTES, FilePacking, PhoneTraffic
+from shoptrail.streaming.job import LiveJob
+from shoptrail.streaming.trends import ClickTrend, EventTimeTrend
+from shoptrail.streaming.visits import DailyTopCategories, PageDwell
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+    return name, value
+
+
+OPTIONS = {
+    "data": {"required": True, "help": "folder of <table>.parquet inputs, or catalog:<database>"},
+    "input": {"required": True, "help": "folder of input files"},
+    "output": {"required": True, "help": "where the result goes"},
+    "store": {"required": True, "help": "folder that keeps the job's tables and progress between runs"},
+    "feed": {"required": True, "help": "kafka://<brokers>/<topic>, or a folder that receives Parquet files of ad records"},
+    "visits": {"required": True, "help": "folder that receives Parquet files of visit rows"},
+    "condition": {
+        "type": Condition.from_json,
+        "default": Condition(),
+        "help": "JSON object with startDate, endDate and targetPageFlow; a blank bound does not apply",
+    },
+    "task-id": {"help": "names the run; a retry passes the same one (default: a new id)"},
+    "jdbc": {"type": _setting, "action": "append", "help": "NAME=VALUE option of a JDBC copy of the report, url at least"},
+    "database": {"required": True, "help": "catalog database to load into"},
+    "load-id": {"required": True, "help": "names the load, so that applying it again changes nothing"},
+    "seed": {"type": int, "required": True, "help": "the same seed draws the same sessions"},
+    "packed": {"action": "store_true", "help": "the input is a pack and not a folder of files"},
+    "pack-bytes": {"type": int, "default": PACK_BYTES, "help": "size limit of a pack of several files"},
+    "catch-up": {"action": "store_true", "help": "process what is there, print the result and stop"},
+}
+
+_commands: dict[str, tuple[Command, str, tuple[str, ...]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Register a job under ``name``. A DataFrame that it returns is printed."""
+
+    def register(run: Command) -> Command:
+        _commands[name] = (run, run.__doc__, options)
+        return run
+
+    return register
+
+
+def _stored_report(job: Callable[..., DataFrame], table: str, spark: SparkSession, args: Arguments) -> DataFrame:
+    task_id = args.task_id or visit_reports.new_task_id()
+    report = job(read_visits(spark, args.data), args.condition, Store(spark, args.store), task_id)
+    if args.jdbc:
+        append_task_rows(report, table, task_id, dict(args.jdbc))
+    return report
+
+
+@command("category-top10", "data", "store", "condition", "task-id", "jdbc")
+def _category_top10(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the ten hottest categories."""
+    return _stored_report(visit_reports.run_category_top10, visit_reports.CATEGORY_TOP10.name, spark, args)
+
+
+@command("top-sessions", "data", "store", "condition", "task-id", "jdbc")
+def _top_sessions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the ten most active sessions of each hot category."""
+    return _stored_report(visit_reports.run_top_sessions, visit_reports.TOP_SESSIONS.name, spark, args)
+
+
+@command("page-flow", "data", "condition")
+def _page_flow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print the conversion between neighbouring pages of the condition's flow."""
+    return visit_reports.run_page_flow(read_visits(spark, args.data), args.condition).orderBy("page_flow")
+
+
+@command("page-dwell", "data", "condition")
+def _page_dwell(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print the average dwell per page."""
+    return visit_reports.run_page_dwell(read_visits(spark, args.data), args.condition).orderBy("page_id")
+
+
+@command("visit-reports", "data", "store", "condition", "task-id")
+def _visit_reports(spark: SparkSession, args: Arguments) -> None:
+    """Store all four visit reports under one task id, or none."""
+    task_id = args.task_id or visit_reports.new_task_id()
+    log.info("running task %s", task_id)
+    visit_reports.run_all_reports(read_visits(spark, args.data), args.condition, Store(spark, args.store), task_id)
+
+
+@command("category-tasks", "data", "store")
+def _category_tasks(spark: SparkSession, args: Arguments) -> None:
+    """Store the hottest categories of every stored condition."""
+    conditions = read_table(spark, args.data, "report_conditions")
+    visit_reports.run_category_tasks(read_visits(spark, args.data), conditions, Store(spark, args.store))
+
+
+@command("extract-visits", "data", "output", "condition")
+def _extract_visits(spark: SparkSession, args: Arguments) -> None:
+    """Write the visit rows inside the condition's bounds."""
+    args.condition.restrict(read_visits(spark, args.data)).write.parquet(args.output)
+
+
+@command("load-tables", "data", "database")
+def _load_tables(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the four shop tables in the catalog."""
+    return visit_log.load_tables({name: read_table(spark, args.data, name) for name in visit_log.SHOP_TABLES}, args.database)
+
+
+@command("validate-visits", "data", "output")
+def _validate_visits(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Split the visit log into clean and quarantined rows."""
+    return visit_log.validate(*[read_table(spark, args.data, name) for name in visit_log.SHOP_TABLES], args.output)
+
+
+@command("visits-by-day", "data", "output")
+def _visits_by_day(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the visit log into daily folders without repeated rows."""
+    return visit_log.rewrite_by_day(read_visits(spark, args.data), args.output).orderBy("folder")
+
+
+@command("merge-category-counts", "data", "store", "load-id")
+def _merge_category_counts(spark: SparkSession, args: Arguments) -> None:
+    """Add a load of visits to the stored daily category counts."""
+    visit_log.merge_category_counts(read_visits(spark, args.data), args.load_id, Store(spark, args.store))
+
+
+@command("sample-sessions", "data", "output", "seed")
+def _sample_sessions(spark: SparkSession, args: Arguments) -> None:
+    """Write a tenth of the sessions of every starting hour."""
+    visit_log.write_session_sample(read_visits(spark, args.data), args.seed, args.output)
+
+
+@command("filter-clicks", "data", "output")
+def _filter_clicks(spark: SparkSession, args: Arguments) -> None:
+    """Publish the clicks of users who are not blacklisted to a topic or folder."""
+    listed = read_table(spark, args.data, "stored_blacklist")
+    ad_reports.publish_admitted_clicks(read_ad_feed(spark, args.data), listed, args.output)
+
+
+@command("clean-top-ads", "data", "store")
+def _clean_top_ads(spark: SparkSession, args: Arguments) -> None:
+    """Recompute the daily top ads without the clicks of blacklisted users."""
+    listed = read_table(spark, args.data, "stored_blacklist")
+    ad_reports.recompute_top_ads(read_ad_feed(spark, args.data), listed, Store(spark, args.store))
+
+
+@command("phone-traffic", "input", "output")
+def _phone_traffic(spark: SparkSession, args: Arguments) -> None:
+    """Total the bytes per phone from a folder of traffic logs."""
+    files.total_phone_traffic(read_lines(spark, args.input), args.output)
+
+
+@command("word-count", "input", "output")
+def _word_count(spark: SparkSession, args: Arguments) -> None:
+    """Count the words of a folder of text files."""
+    files.count_words(read_lines(spark, args.input), args.output)
+
+
+@command("pack-files", "input", "output")
+def _pack_files(spark: SparkSession, args: Arguments) -> None:
+    """Pack a folder of small files into SequenceFiles."""
+    log.info("the pack holds %d files", files.pack_files(read_whole_files(spark, args.input), args.output).count())
+
+
+@command("file-word-count", "input", "output", "packed")
+def _file_word_count(spark: SparkSession, args: Arguments) -> None:
+    """Count the words of small text files, and the files that hold each."""
+    small_files = read_pack(spark, args.input) if args.packed else read_whole_files(spark, args.input)
+    files.count_words_in_files(small_files).write.parquet(args.output)
+
+
+def _run_live(job: LiveJob, source: DataFrame, args: Arguments) -> DataFrame | None:
+    if args.catch_up:
+        return job.catch_up(source)
+    job.start(source).awaitTermination()
+    return None
+
+
+def _register_ad_job(job: type[LiveJob], *earlier_tables: str) -> None:
+    def run(spark: SparkSession, args: Arguments) -> DataFrame | None:
+        earlier = [read_table(spark, args.data, table) for table in earlier_tables]
+        return _run_live(job(Store(spark, args.store), *earlier), stream_ad_feed(spark, args.feed), args)
+
+    _register_live(job, run, "feed", *(["data"] if earlier_tables else []))
+
+
+def _register_visit_job(job: type[LiveJob]) -> None:
+    def run(spark: SparkSession, args: Arguments) -> DataFrame | None:
+        return _run_live(job(Store(spark, args.store)), watch_folder(spark, args.visits, "user_visit_action"), args)
+
+    _register_live(job, run, "visits")
+
+
+def _register_live(job: type[LiveJob], run: Command, *options: str) -> None:
+    _commands[f"live-{job.name.replace('_', '-')}"] = (run, job.__doc__, (*options, "store", "catch-up"))
+
+
+def _join_ads_and_orders(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    both = AdOrderJoin.both_feeds(stream_ad_feed(spark, args.feed), watch_folder(spark, args.visits, "user_visit_action"))
+    return _run_live(AdOrderJoin(Store(spark, args.store)), both, args)
+
+
+def _watch_traffic(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return _run_live(PhoneTraffic(Store(spark, args.store)), watch_lines(spark, args.input), args)
+
+
+def _watch_small_files(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    job = FilePacking(Store(spark, args.store), args.pack_bytes, partial(read_empty_files, spark, args.input))
+    return _run_live(job, watch_whole_files(spark, args.input), args)
+
+
+for _job in (CityAdCounts, TopAds, ClickTrend, EventTimeTrend, Archive, ClickDeduplication, ClickRuns, AdReach, TrendAnomalies):
+    _register_ad_job(_job)
+_register_ad_job(Blacklist, "stored_blacklist")
+_register_ad_job(AdmittedCounts, "stored_blacklist")
+_register_ad_job(CityAdIncrements, "counter_store")
+_register_ad_job(CounterBlacklist, "stored_blacklist", "counter_store")
+_register_ad_job(AllAdReports, "stored_blacklist", "counter_store")
+_register_visit_job(DailyTopCategories)
+_register_visit_job(PageDwell)
+_register_live(AdOrderJoin, _join_ads_and_orders, "feed", "visits")
+_register_live(PhoneTraffic, _watch_traffic, "input")
+_register_live(FilePacking, _watch_small_files, "input", "pack-bytes")
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    result = QUERIES[args.name](spark, args.data)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shoptrail", description="Analytics jobs on an online shop's logs.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="NAME=VALUE Spark setting")
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    for name, (run, description, options) in _commands.items():
+        job = jobs.add_parser(name, help=description.splitlines()[0], description=description)
+        job.set_defaults(run=run)
+        for option in options:
+            job.add_argument(f"--{option}", **OPTIONS[option])
+
+    query = jobs.add_parser(
+        "query",
+        help="Run any named query with its usual settings.",
+        epilog="\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(run=_query)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--data", **OPTIONS["data"])
+    query.add_argument("--output", help="new folder for the result as Parquet (default: print it)")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
+    try:
+        result = args.run(spark or build_session(settings=dict(args.conf)), args)
+        if result is not None:
+            print_rows(result)
+    except Exception:
+        log.exception("the job failed")
+        return 1
+    return 0

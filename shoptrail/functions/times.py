@@ -19,7 +19,7 @@ _TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-
 
 def is_valid_time(text: Column) -> Column:
     """True for a real time written exactly as ``yyyy-MM-dd HH:mm:ss``; never null."""
-    return text.try_cast("date").isNotNull() & text.rlike(_TIME_SHAPE)
+    return text.rlike(_TIME_SHAPE) & text.try_cast("date").isNotNull()
 
 
 def epoch_second(valid_time: Column) -> Column:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.concurrency import side_by_side
 from shoptrail.functions.times import is_valid_time
 from shoptrail.operators.joins import lookup_join
 from shoptrail.plans import quality, sessions
@@ -43,8 +44,8 @@ def load_tables(inputs: Mapping[str, DataFrame], database: str, location: str |
     spark = checked[SHOP_TABLES[0]].sparkSession
     placed = " LOCATION '{}'".format(location.replace("'", r"\'")) if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{placed}")
-    profiles = [quality.null_profile(replace_catalog_table(rows, database, name), name) for name, rows in checked.items()]
-    return reduce(DataFrame.unionByName, profiles)
+    stored = side_by_side(spark, *[partial(replace_catalog_table, rows, database, name) for name, rows in checked.items()])
+    return reduce(DataFrame.unionByName, map(quality.null_profile, stored, checked))
 
 
 def validate(visits: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame, folder: str) -> DataFrame:

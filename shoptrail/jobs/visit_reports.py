@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.concurrency import side_by_side
 from shoptrail.plans import categories, pages, tasks
 from shoptrail.plans.visits import is_timed
 from shoptrail.scratch import materialize_measuring
@@ -62,9 +63,10 @@ def run_page_flow(visits: DataFrame, condition: Condition) -> DataFrame:
 def run_page_dwell(visits: DataFrame, condition: Condition) -> DataFrame:
     """The average dwell per page. The condition's bounds apply before rows are paired."""
     covered = condition.restrict(visits)
-    left_out = covered.where(~is_timed("session_id", "page_id")).count()
+    unusable = covered.where(~is_timed("session_id", "page_id"))
+    left_out, report = side_by_side(visits.sparkSession, unusable.count, lambda: pages.average_dwell(covered))
     log.info("%d visit rows lack a session, a page or a valid time and are left out", left_out)
-    return pages.average_dwell(covered)
+    return report
 
 
 def run_all_reports(visits: DataFrame, condition: Condition, store: Store, task_id: str) -> DataFrame:
@@ -73,12 +75,18 @@ def run_all_reports(visits: DataFrame, condition: Condition, store: Store, task_
     A run that was stopped has stored nothing and can be started again; one that finished is not repeated.
     """
 
-    def write_reports() -> None:
+    def write_category_reports() -> None:
         covered = condition.restrict(visits)
         hot = store.write(CATEGORY_TOP10, _of_task(categories.hot_categories(covered), task_id))
         store.write(TOP_SESSIONS, _of_task(categories.top_sessions(covered, hot), task_id))
-        store.write(PAGE_FLOW, _of_task(run_page_flow(visits, condition), task_id))
-        store.write(PAGE_DWELL, _of_task(run_page_dwell(visits, condition), task_id))
+
+    def write_reports() -> None:
+        side_by_side(
+            store.spark,
+            write_category_reports,
+            lambda: store.write(PAGE_FLOW, _of_task(run_page_flow(visits, condition), task_id)),
+            lambda: store.write(PAGE_DWELL, _of_task(run_page_dwell(visits, condition), task_id)),
+        )
 
     if not store.apply(write_reports, writer=f"task {task_id}"):
         log.info("task %s is already stored", task_id)

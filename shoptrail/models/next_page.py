@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import epoch_second
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordered import following, position, preceding
-from shoptrail.plans.visits import timed_actions, timed_paths
+from shoptrail.plans.visits import timed_paths
 from shoptrail.scratch import materialize
 
 # How many observations the page's own habits count for against those of one way of reaching it.
@@ -22,7 +22,7 @@ def predict_next_pages(visits: DataFrame, learn_before: str) -> DataFrame:
     so the way a visitor came overrides the page's usual successor only on strong evidence. On a page
     that training never saw, the visitor is expected to go back.
     """
-    paths = timed_paths(timed_actions(visits, "session_id", "page_id")).measure(
+    paths = timed_paths(visits).measure(
         step_no=position(),
         came_from=preceding("page_id"),
         next_page_id=following("page_id"),

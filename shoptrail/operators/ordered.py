@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import count_at_or_below
@@ -86,25 +86,34 @@ class OrderedGroups:
     is_cut: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], only: str | None = None) -> OrderedGroups:
         """Plan the slices. Keys and order columns must not be null; without keys all rows are one group.
 
-        ``rows`` is read more than once, so materialize it first if it is expensive.
+        ``rows`` is read more than once, so materialize it first if it is expensive. If only a filter is,
+        pass it as the boolean column ``only``: then sampling evaluates it for the sampled rows alone.
         """
         group = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         place = F.struct(group.alias("_group"), *order)
-        places = rows.select(place.alias("place"))
-        cuts = _choose_cuts(places)
+
+        def usable(some_rows: DataFrame) -> DataFrame:
+            return some_rows.where(F.col(only)).drop(only) if only else some_rows
+
+        def sample(rate: float) -> DataFrame:
+            return usable(rows.sample(fraction=rate, seed=1)).select(place.alias("place"))
+
+        cuts = _choose_cuts(rows.sparkSession, sample)
         if any(earlier == later for earlier, later in pairwise(cuts)):
             # Copies of one row overflow a slice. Numbering them lets cuts fall between them.
-            numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+            numbered = materialize(usable(rows).withColumn("_copy", F.monotonically_increasing_id()))
             return cls.of(numbered, keys, [*order, "_copy"])
 
         is_cut = group.isin(list({cut["_group"] for cut in cuts}))
-        slice_no = count_at_or_below(place, cuts, places.schema["place"].dataType.simpleString())
-        if keys:
+        slice_no = F.lit(0)
+        if cuts or not keys:
+            slice_no = count_at_or_below(place, cuts, rows.select(place).schema[0].dataType.simpleString())
+        if cuts and keys:
             slice_no = F.when(is_cut, slice_no).otherwise(0)
-        return cls(rows.withColumn(SLICE, slice_no), tuple(keys), tuple(order), len(cuts), is_cut)
+        return cls(usable(rows).withColumn(SLICE, slice_no), tuple(keys), tuple(order), len(cuts), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -139,14 +148,13 @@ class OrderedGroups:
         )
 
 
-def _choose_cuts(places: DataFrame) -> list[dict[str, Any]]:
+def _choose_cuts(spark: SparkSession, sample: Callable[[float], DataFrame]) -> list[dict[str, Any]]:
     """Ascending places that divide the oversized groups into even slices."""
-    settings = places.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
-    sizes = places.sample(fraction=rate, seed=1).groupBy("place._group").count()
+    sizes = sample(rate).groupBy("place._group").count()
     total, largest = sizes.agg(F.sum("count") / rate, F.max("count") / rate).first()
     slice_rows = max(min_rows, (total or 0) / slices)
     if (largest or 0) <= slice_rows:
@@ -155,5 +163,5 @@ def _choose_cuts(places: DataFrame) -> list[dict[str, Any]]:
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     stride = max(1, round(slice_rows * rate))
     rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    cuts = places.sample(fraction=rate, seed=2).withColumn("rank", rank).where(F.col("rank") % stride == 0)
+    cuts = sample(rate).withColumn("rank", rank).where(F.col("rank") % stride == 0)
     return json.loads(cuts.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])

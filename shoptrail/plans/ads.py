@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_order
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import DAY_SECONDS, HOUR_MS, MINUTE_MS, hour_text, time_text
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ordered import OrderedGroups, position, running_sum
+from shoptrail.operators.ordered import OrderedGroups, running_sum
 from shoptrail.operators.ranking import top_overall, top_per_group
 from shoptrail.operators.temporal import latest_mark
 from shoptrail.plans.ad_records import ad_clicks
@@ -65,30 +65,37 @@ def bucket_of(millis: Column) -> Column:
     return floor_div(millis, BUCKET_SECONDS * 1000) * BUCKET_SECONDS
 
 
-def minute_window_counts(clicks: DataFrame, millis: Column, by: Column) -> DataFrame:
-    """Clicks per value of ``by`` in the one-minute windows that end every ten seconds (``window_end``, in seconds).
+def bucket_counts(clicks: DataFrame, millis: Column, by: Column | str) -> DataFrame:
+    """Clicks per value of ``by`` and ten-second ``slot`` of the time ``millis``."""
+    return clicks.groupBy(bucket_of(millis).alias("slot"), by).agg(F.count("*").alias("clicks"))
+
+
+def window_ends(slot: Column) -> Column:
+    """The epoch seconds at which the six one-minute windows that hold a ten-second slot end."""
+    return F.sequence(slot + BUCKET_SECONDS, slot + 60, F.lit(BUCKET_SECONDS))
 
-    Clicks are counted per bucket first, and only those counts are copied into their six windows.
-    """
-    buckets = clicks.groupBy(bucket_of(millis).alias("_start"), by).agg(F.count("*").alias("clicks"))
-    ends = F.sequence(F.col("_start") + BUCKET_SECONDS, F.col("_start") + 60, F.lit(BUCKET_SECONDS))
-    windows = buckets.withColumn("window_end", F.explode(ends))
-    return windows.groupBy("window_end", buckets.columns[1]).agg(F.sum("clicks").alias("clicks"))
 
+def in_minute_windows(counts: DataFrame) -> DataFrame:
+    """Each row once per ``window_end``. Counting per slot first keeps the sixfold copy small."""
+    return counts.withColumn("window_end", F.explode(window_ends(F.col("slot"))))
 
-def arrival_window_counts(clicks: DataFrame) -> DataFrame:
-    """Clicks per minute of arrival and ten-second ``bucket`` of their own time."""
-    return minute_window_counts(clicks, F.unix_millis("arrived_at"), bucket_of(F.col("ts_ms")).alias("bucket"))
 
+def arrival_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per ``slot`` of their arrival and ``bucket`` of their own time."""
+    return bucket_counts(clicks, F.unix_millis("arrived_at"), bucket_of(F.col("ts_ms")).alias("bucket"))
 
-def trend_report(window_counts: DataFrame) -> DataFrame:
-    """Window counts with their times as text and each window's buckets numbered newest first in ``recency``."""
-    groups = OrderedGroups.of(window_counts.withColumn("age", -F.col("bucket")), ["window_end"], ["age"])
-    return groups.measure(recency=position()).rows.select(
+
+def trend_report(windowed: DataFrame) -> DataFrame:
+    """Windowed :func:`arrival_counts` per window and bucket, each window's buckets numbered newest first.
+
+    A window has at most six rows per bucket of the calendar here, however many clicks it holds.
+    """
+    counts = windowed.repartition("window_end").groupBy("window_end", "bucket").agg(F.sum("clicks").alias("clicks"))
+    return counts.select(
         time_text(F.col("window_end")).alias("window_end"),
         time_text(F.col("bucket")).alias("bucket"),
         "clicks",
-        F.col("recency").cast("int"),
+        F.row_number().over(Window.partitionBy(counts.window_end).orderBy(counts.bucket.desc())).alias("recency"),
     )
 
 

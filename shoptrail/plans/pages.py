@@ -22,6 +22,7 @@ from shoptrail.plans.visits import (
     page_views,
     session_paths,
     timed_actions,
+    timed_paths,
 )
 from shoptrail.scratch import materialize
 
@@ -96,8 +97,7 @@ def dwell_quantiles(visits: DataFrame) -> DataFrame:
 
 
 def _dwells_by_page(visits: DataFrame, *measures: Column) -> DataFrame:
-    dwells = dwells_of(timed_actions(visits, "session_id", "page_id"))
-    return dwells.groupBy("page_id").agg(F.count("*").alias("dwells"), *measures)
+    return dwells_of(timed_paths(visits)).groupBy("page_id").agg(F.count("*").alias("dwells"), *measures)
 
 
 def entries_and_exits(visits: DataFrame) -> DataFrame:

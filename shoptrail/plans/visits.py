@@ -40,14 +40,16 @@ def page_steps(visits: DataFrame) -> DataFrame:
     return session_paths(page_views(visits)).measure(next_page_id=following("page_id")).rows
 
 
-def timed_paths(actions: DataFrame) -> OrderedGroups:
-    """Each session's timed actions in the order of ``second``, then of page."""
-    return OrderedGroups.of(actions.select("session_id", "second", "page_id"), ["session_id"], ["second", "page_id"])
+def timed_paths(visits: DataFrame) -> OrderedGroups:
+    """Each session's page views with a valid time, in the order of that ``second``, then of their page."""
+    second = epoch_second(F.col("action_time")).alias("second")
+    views = visits.select("session_id", second, "page_id", is_timed("session_id", "page_id").alias("usable"))
+    return OrderedGroups.of(views, ["session_id"], ["second", "page_id"], only="usable")
 
 
-def dwells_of(actions: DataFrame) -> DataFrame:
-    """``page_id`` and ``dwell_ms``, the time to the session's next action, of each timed action that has one."""
-    steps = timed_paths(actions).measure(next_second=following("second")).rows
+def dwells_of(paths: OrderedGroups) -> DataFrame:
+    """``page_id`` and ``dwell_ms``, the time to the session's next action, of each action that has one."""
+    steps = paths.measure(next_second=following("second")).rows
     return steps.where(F.col("next_second").isNotNull()).select("page_id", dwell_ms().alias("dwell_ms"))
 
 
@@ -57,6 +59,6 @@ def dwell_ms() -> Column:
 
 def numbered_steps(visits: DataFrame) -> OrderedGroups:
     """Timed page views with their ``step_no`` in the session, the ``next_page_id`` and the ``next_second``."""
-    return timed_paths(timed_actions(visits, "session_id", "page_id")).measure(
+    return timed_paths(visits).measure(
         step_no=position(), next_page_id=following("page_id"), next_second=following("second")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs import ad_reports
 from shoptrail.plans import abuse, ads
 from shoptrail.plans.ad_records import CLICK_COLUMNS, ad_clicks, parse_records
-from shoptrail.scratch import materialize, scratch_path
+from shoptrail.scratch import scratch_path
 from shoptrail.sinks.store import scratch_store
 from shoptrail.sources.tables import read_ad_feed, read_table, read_visits
 
@@ -38,7 +38,7 @@ def area_ad_top3(spark: SparkSession, data: str) -> DataFrame:
 
 def click_trend(spark: SparkSession, data: str) -> DataFrame:
     """The sliding one-minute trend of the whole feed in one batch, as the live job would have reported it."""
-    return ads.trend_report(materialize(ads.arrival_window_counts(_clicks(spark, data))))
+    return ads.trend_report(ads.in_minute_windows(ads.arrival_counts(_clicks(spark, data))))
 
 
 def blacklist(spark: SparkSession, data: str) -> DataFrame:

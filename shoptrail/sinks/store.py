@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import deque
+import threading
+from collections import defaultdict, deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -56,7 +58,7 @@ class Table:
     def replaces(self) -> bool:
         return bool(self.keys) and not self.combine
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
@@ -79,11 +81,12 @@ class Store:
         self._made: dict[str, OwnFolder] = {}
         self._superseded: deque[tuple[int, OwnFolder]] = deque()
         self._in_change = False
+        self._table_locks: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
         commits = [name for name in (self.root / "commits").names() if name.endswith(".json")]
         self._state: dict[str, Any] = (
             json.loads((self.root / "commits" / max(commits)).read_text())
             if commits
-            else {"commit": 0, "writes": 0, "applied": {}, "tables": {}}
+            else {"commit": 0, "versions": {}, "applied": {}, "tables": {}}
         )
 
     @property
@@ -138,36 +141,43 @@ class Store:
     def write(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Append, combine or replace, as the table prescribes, and return the rows that were written.
 
-        ``clear`` holds keys whose earlier rows go even if ``rows`` has no new ones for them.
+        ``clear`` holds keys whose earlier rows go even if ``rows`` has no new ones for them. The writes of
+        one change may come from several threads.
         """
         if not self._in_change:
             raise RuntimeError("a store is written inside Store.apply")
-        self._merge_small_parts(table)
-        self._state["writes"] += 1
-        rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in table.schema])
-        if table.replaces:
-            rows = rows.withColumn("_cleared", F.lit(False))
-            if clear is not None and not self.is_empty(table):
-                markers = clear.select(*table.keys).distinct().withColumn("_cleared", F.lit(True))
-                rows = rows.unionByName(markers, allowMissingColumns=True)
-            rows = rows.withColumn("_version", F.lit(self._state["writes"]).cast("bigint"))
-        elif table.combine:
-            rows = _resolve(table, rows)
-        return _visible(table, self._scan(table, self._add_part(table, rows, level=0)))
-
-    def accumulate(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Combine ``rows`` into the table and return the new totals of the keys that they touch."""
+        rows = rows.selectExpr(*[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema])
+        with self._table_locks[table.name]:
+            self._merge_small_parts(table)
+            if table.replaces:
+                rows = self._versioned(table, rows, clear)
+            elif table.combine:
+                rows = _resolve(table, rows)
+            return _visible(table, self._scan(table, self._add_part(table, rows, level=0)))
+
+    def accumulate(self, table: Table, rows: DataFrame, within: tuple[str, ...] | None = None) -> DataFrame:
+        """Combine ``rows`` into the table and return the new totals of the keys that they touch.
+
+        With ``within``, a subset of the keys, return all rows of the touched groups.
+        """
         was_empty = self.is_empty(table)
         written = self.write(table, rows)
-        return written if was_empty else self.read(table, matching=written.select(*table.keys))
+        return written if was_empty else self.read(table, matching=written.select(*(within or table.keys)).distinct())
+
+    def _versioned(self, table: Table, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
+        version = self._state["versions"][table.name] = self._state["versions"].get(table.name, 0) + 1
+        rows = rows.withColumn("_cleared", F.lit(False))
+        if clear is not None and not self.is_empty(table):
+            markers = clear.select(*table.keys).distinct().withColumn("_cleared", F.lit(True))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        return rows.withColumn("_version", F.lit(version).cast("bigint"))
 
     def _parts(self, table: Table) -> list[dict[str, Any]]:
         return self._state["tables"].get(table.name, [])
 
     def _scan(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
         if not parts:
-            schema = StructType.fromDDL(table.file_columns)
-            return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+            return self.spark.read.schema(table.file_columns).parquet().limit(0)
         return self.spark.read.schema(table.file_columns).parquet(*[f"{self.root.uri}/{p['folder']}" for p in parts])
 
     def _prune(self, table: Table, rows: DataFrame, matching: DataFrame) -> DataFrame:

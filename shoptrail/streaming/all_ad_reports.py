@@ -1,8 +1,8 @@
-"""The four live ad reports from one read of the feed."""
+"""The four live ad reports from one stream."""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from shoptrail.plans.ads import AREA_AD_DAY, click_counts
 from shoptrail.sinks.store import Store, Table
 from shoptrail.streaming.ad_counts import TOP_ADS_JSON, CityAdIncrements, publish_top_ads
 from shoptrail.streaming.blacklists import CounterBlacklist
-from shoptrail.streaming.job import AdJob, cached
+from shoptrail.streaming.job import AdJob
 from shoptrail.streaming.trends import ClickTrend
 
 AREA_AD_CLICKS = Table(
@@ -39,10 +39,10 @@ class AllAdReports(AdJob):
         self.trend = ClickTrend(store)
 
     def add_clicks(self, clicks: DataFrame) -> None:
-        with cached(clicks.drop("value", "partition_id", "record_offset")) as parsed:
-            for report in (self.blacklist, self.city_counts, self.trend):
-                report.add_clicks(parsed)
-            publish_top_ads(self.store, self.store.accumulate(AREA_AD_CLICKS, click_counts(parsed, AREA_AD_DAY)))
+        self.side_by_side(
+            *[partial(report.add_clicks, clicks) for report in (self.blacklist, self.city_counts, self.trend)],
+            lambda: publish_top_ads(self.store, self.store.accumulate(AREA_AD_CLICKS, click_counts(clicks, AREA_AD_DAY))),
+        )
 
     def result(self) -> DataFrame:
         """All four as entries of ``report``, ``key``, ``field`` and ``value``."""

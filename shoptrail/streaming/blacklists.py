@@ -111,10 +111,8 @@ class AdmittedCounts(AdJob):
 
     def add_clicks(self, clicks: DataFrame) -> None:
         arrived = clicks.withColumn("interval_no", floor_div(F.unix_millis("arrived_at"), INTERVAL_MS))
-        had_history = not self.store.is_empty(INTERVAL_CLICKS)
-        counts = self.store.write(INTERVAL_CLICKS, self._admitted(click_counts(arrived, INTERVAL_CLICKS.keys)))
-        if had_history:
-            counts = self.store.read(INTERVAL_CLICKS, matching=counts.select(*USER_AD_DAY).distinct())
+        admitted = self._admitted(click_counts(arrived, INTERVAL_CLICKS.keys))
+        counts = self.store.accumulate(INTERVAL_CLICKS, admitted, within=USER_AD_DAY)
 
         # Every interval adds a click at least, so the limit is broken within the first few or not at all.
         earliest = top_per_group(counts, USER_AD_DAY, ["interval_no"], self.limit + 1)

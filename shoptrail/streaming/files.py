@@ -62,7 +62,7 @@ class FilePacking(StoreJob):
     def update(self, batch: DataFrame) -> None:
         files = batch
         if self.find_empty_files:
-            files = files.unionByName(self.find_empty_files().join(self.index(), "path", "left_anti"))
+            files = batch.unionByName(self.find_empty_files().join(self.index(), "path", "left_anti"))
         folder = self.packs.new_folder("batch")
         sizes = files.select("path", F.length("content").cast("bigint").alias("byte_length"))
         with cached(sizes), cached(packing.assign_packs(sizes, self.limit_bytes)) as places:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.concurrency import side_by_side
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.ad_records import ad_clicks, rejected_records
 from shoptrail.sinks.store import Store, Table
@@ -68,7 +69,7 @@ class StoreJob(LiveJob):
     """
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job. A running aggregate here is kept in Spark's state store."""
+        """The streaming part of the job."""
         return source
 
     @abstractmethod
@@ -76,32 +77,42 @@ class StoreJob(LiveJob):
         """Write what one batch of :meth:`transform` changes."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return self.transform(source).writeStream.outputMode("update").foreachBatch(self._process)
+        return self.transform(source).writeStream.outputMode("update").foreachBatch(self.process)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not self.store.apply(lambda: self.update(batch), self.name, batch_id):
-                # Spark's own state advances only if the batch is computed, even when its result is stored already.
-                batch.write.format("noop").mode("append").save()
+    def process(self, batch: DataFrame, batch_id: int) -> bool:
+        """Commit one batch; ``False`` if it is a replay of one that is stored already."""
+        return self.store.apply(lambda: self.update(batch), self.name, batch_id)
+
+    def side_by_side(self, *steps: Callable[[], object]) -> None:
+        side_by_side(self.store.spark, *steps)
 
 
 class AdJob(StoreJob):
     """A job on the ad feed that sets aside the records that are no clicks."""
 
     def update(self, batch: DataFrame) -> None:
-        self.store.write(REJECTED_AD_RECORDS, rejected_records(batch))
-        self.add_clicks(ad_clicks(batch))
+        self.side_by_side(
+            lambda: self.store.write(REJECTED_AD_RECORDS, rejected_records(batch)),
+            lambda: self.add_clicks(ad_clicks(batch)),
+        )
 
     @abstractmethod
     def add_clicks(self, clicks: DataFrame) -> None:
         """Write what one batch of clicks changes."""
 
 
-class RunningTotalsJob(StoreJob):
-    """A job whose totals Spark keeps as streaming state; each batch delivers those that changed.
+class StatefulJob(StoreJob):
+    """A job whose :meth:`transform` is a running aggregate. Spark keeps it, and a batch holds the rows that changed."""
 
-    Rejected input travels beside the totals in the same query, so both are committed together.
-    """
+    def process(self, batch: DataFrame, batch_id: int) -> bool:
+        # Spark's state advances only if the batch is computed, so it is, once, even when it is a replay.
+        with cached(batch):
+            batch.count()
+            return super().process(batch, batch_id)
+
+
+class RunningTotalsJob(StatefulJob):
+    """Running totals with the rejected input beside them in the same query, so that both are committed together."""
 
     rejected_table: ClassVar[Table]
 
@@ -122,8 +133,10 @@ class RunningTotalsJob(StoreJob):
 
     def update(self, batch: DataFrame) -> None:
         is_total = F.col("reject_reason").isNull()
-        self.store.write(self.rejected_table, batch.where(~is_total))
-        self.publish(batch.where(is_total))
+        self.side_by_side(
+            lambda: self.store.write(self.rejected_table, batch.where(~is_total)),
+            lambda: self.publish(batch.where(is_total)),
+        )
 
 
 def refresh_leaders(

@@ -7,28 +7,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import floor_div
-from shoptrail.functions.times import HOUR_SECONDS, MINUTE_MS, time_text
+from shoptrail.functions.times import MINUTE_MS, time_text
 from shoptrail.plans.ad_records import arrival_lag_micros
-from shoptrail.plans.ads import arrival_window_counts, minute_window_counts, trend_report
+from shoptrail.plans.ads import BUCKET_SECONDS, arrival_counts, bucket_counts, in_minute_windows, trend_report, window_ends
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import AdJob
 
 log = logging.getLogger(__name__)
 
-WINDOW_BUCKETS = Table(
-    "trend_counts",
-    "hour bigint, window_end bigint, bucket bigint, clicks bigint",
-    keys=("hour", "window_end", "bucket"),
-    combine={"clicks": F.sum},
-    period="hour",
-)
-CLICK_TREND = Table(
-    "click_trend", "window_end string, bucket string, clicks bigint, recency int", ("window_end", "bucket"), period="window_end"
+ARRIVAL_COUNTS = Table(
+    "arrival_counts", "slot bigint, bucket bigint, clicks bigint", ("slot", "bucket"), {"clicks": F.sum}, period="slot"
 )
+CLICK_TREND = Table("click_trend", "window_end string, bucket string, clicks bigint, recency int", ("window_end", "bucket"))
 AREA_WINDOWS = Table(
     "area_window_clicks",
-    "window_end string, area string, clicks bigint",
+    "window_end bigint, area string, clicks bigint",
     keys=("window_end", "area"),
     combine={"clicks": F.sum},
     period="window_end",
@@ -42,12 +35,14 @@ class ClickTrend(AdJob):
     name = "click_trend"
 
     def add_clicks(self, clicks: DataFrame) -> None:
-        had_history = not self.store.is_empty(WINDOW_BUCKETS)
-        hour = floor_div(F.col("window_end"), HOUR_SECONDS)
-        counts = self.store.write(WINDOW_BUCKETS, arrival_window_counts(clicks).withColumn("hour", hour))
+        had_history = not self.store.is_empty(ARRIVAL_COUNTS)
+        windowed = in_minute_windows(self.store.write(ARRIVAL_COUNTS, arrival_counts(clicks)))
         if had_history:
-            counts = self.store.read(WINDOW_BUCKETS, matching=counts.select("hour", "window_end").distinct())
-        self.store.write(CLICK_TREND, trend_report(counts))
+            changed = windowed.select("window_end").distinct()
+            slots = changed.select(F.explode(window_ends(F.col("window_end") - 60 - BUCKET_SECONDS)).alias("slot"))
+            stored = self.store.read(ARRIVAL_COUNTS, matching=slots.distinct())
+            windowed = in_minute_windows(stored).join(changed, "window_end", "left_semi")
+        self.store.write(CLICK_TREND, trend_report(windowed))
 
     def result(self) -> DataFrame:
         return self.store.read(CLICK_TREND)
@@ -60,15 +55,16 @@ class EventTimeTrend(AdJob):
 
     def add_clicks(self, clicks: DataFrame) -> None:
         is_late = arrival_lag_micros() > MINUTE_MS * 1000
-        windows = minute_window_counts(clicks.where(~is_late), F.col("ts_ms"), F.col("area"))
-        self.store.write(AREA_WINDOWS, windows.withColumn("window_end", time_text(F.col("window_end"))))
-        late = self.store.write(LATE_CLICK_COUNTS, clicks.where(is_late).withColumn("late_clicks", F.lit(1)))
-        if log.isEnabledFor(logging.INFO):
-            log.info("dropped %d late clicks", late.agg(F.sum("late_clicks")).first()[0] or 0)
+        windowed = in_minute_windows(bucket_counts(clicks.where(~is_late), F.col("ts_ms"), "area"))
+        self.side_by_side(lambda: self.store.write(AREA_WINDOWS, windowed), lambda: self._count_late(clicks.where(is_late)))
 
     def result(self) -> DataFrame:
-        return self.store.read(AREA_WINDOWS)
+        return self.store.read(AREA_WINDOWS).withColumn("window_end", time_text(F.col("window_end")))
 
     def late_clicks(self) -> DataFrame:
         """How many clicks of each day were dropped as late."""
         return self.store.read(LATE_CLICK_COUNTS)
+
+    def _count_late(self, late_clicks: DataFrame) -> None:
+        counts = self.store.write(LATE_CLICK_COUNTS, late_clicks.withColumn("late_clicks", F.lit(1)))
+        log.info("dropped %d late clicks", counts.agg(F.sum("late_clicks")).first()[0] or 0)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
+from shoptrail.operators.ordered import OrderedGroups
 from shoptrail.plans.categories import daily_category_counts, hottest_first
 from shoptrail.plans.visits import dwells_of, timed_actions
 from shoptrail.sinks.store import Table
-from shoptrail.streaming.job import StoreJob, cached, refresh_leaders
+from shoptrail.streaming.job import StatefulJob, StoreJob, cached, refresh_leaders
 
 SLOT_SECONDS = 600
 
@@ -41,7 +42,7 @@ PAGE_DWELL_TOTALS = Table(
 )
 
 
-class DailyTopCategories(StoreJob):
+class DailyTopCategories(StatefulJob):
     """Each day's ten hottest categories. Spark keeps the running counts; a batch re-ranks the days it changed."""
 
     name = "daily_top_categories"
@@ -73,34 +74,15 @@ class PageDwell(StoreJob):
 
     def update(self, batch: DataFrame) -> None:
         had_history = not self.store.is_empty(SESSION_POINTS)
-        slot = floor_div(F.col("second"), SLOT_SECONDS).alias("slot")
         arrived = batch.withColumns({"copies": F.lit(1), "known": F.lit(False)})
-        neighbours = self._neighbours(batch.select(slot, "session_id").distinct())
+        neighbours = self._neighbours(batch.select(_slot(), "session_id").distinct())
         points = (
             arrived.unionByName(neighbours.withColumns({"copies": F.lit(0), "known": F.lit(True)}))
             .groupBy(*_POINT)
             .agg(F.sum("copies").alias("copies"), F.bool_or("known").alias("known"))
         )
         with cached(points):
-            # Each further row on a point adds a dwell of zero and changes no other.
-            repeats = F.col("copies") - (~F.col("known")).cast("int")
-            changes = points.where(repeats > 0).select("page_id", F.lit(0).alias("dwell_ms"), repeats.alias("dwells"))
-            changes = changes.union(dwells_of(points).withColumn("dwells", F.lit(1)))
-            if had_history:
-                changes = changes.union(dwells_of(points.where("known")).withColumn("dwells", F.lit(-1)))
-            histogram = self.store.write(DWELL_HISTOGRAM, changes)
-            fresh = self.store.write(SESSION_POINTS, points.where(~F.col("known")).select("*", slot))
-        edge = F.struct("second", "page_id")
-        self.store.write(SLOT_EDGES, fresh.withColumns({"opening": edge, "closing": edge}))
-
-        if had_history:
-            histogram = self.store.read(DWELL_HISTOGRAM, matching=histogram.select("page_id").distinct())
-        totals = histogram.groupBy("page_id").agg(
-            F.sum("dwells").alias("dwells"),
-            F.sum(F.col("dwells") * F.col("dwell_ms")).alias("total_dwell_ms"),
-            F.max("dwell_ms").alias("max_dwell_ms"),
-        )
-        self.store.write(PAGE_DWELL_TOTALS, totals)
+            self.side_by_side(lambda: self._book_dwells(points, had_history), lambda: self._remember(points))
 
     def result(self) -> DataFrame:
         return self.store.read(PAGE_DWELL_TOTALS)
@@ -109,3 +91,31 @@ class PageDwell(StoreJob):
         edges = self.store.read(SLOT_EDGES, matching=slots.select("session_id").distinct())
         inside = self.store.read(SESSION_POINTS, matching=slots).select(*_POINT)
         return inside.unionByName(edges.select("session_id", F.inline(F.array("opening", "closing"))))
+
+    def _remember(self, points: DataFrame) -> None:
+        fresh = self.store.write(SESSION_POINTS, points.where(~F.col("known")).select("*", _slot()))
+        edge = F.struct("second", "page_id")
+        self.store.write(SLOT_EDGES, fresh.withColumns({"opening": edge, "closing": edge}))
+
+    def _book_dwells(self, points: DataFrame, had_history: bool) -> None:
+        # Each further row on a point adds a dwell of zero and changes no other.
+        repeats = F.col("copies") - (~F.col("known")).cast("int")
+        changes = points.where(repeats > 0).select("page_id", F.lit(0).alias("dwell_ms"), repeats.alias("dwells"))
+        paths = OrderedGroups.of(points, ["session_id"], ["second", "page_id"])
+        changes = changes.union(dwells_of(paths).withColumn("dwells", F.lit(1)))
+        if had_history:
+            changes = changes.union(dwells_of(paths.where(F.col("known"))).withColumn("dwells", F.lit(-1)))
+        totals = (
+            self.store.accumulate(DWELL_HISTOGRAM, changes, within=("page_id",))
+            .groupBy("page_id")
+            .agg(
+                F.sum("dwells").alias("dwells"),
+                F.sum(F.col("dwells") * F.col("dwell_ms")).alias("total_dwell_ms"),
+                F.max("dwell_ms").alias("max_dwell_ms"),
+            )
+        )
+        self.store.write(PAGE_DWELL_TOTALS, totals)
+
+
+def _slot() -> Column:
+    return floor_div(F.col("second"), SLOT_SECONDS).alias("slot")
