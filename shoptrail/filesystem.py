@@ -1,10 +1,13 @@
-"""Small files and folders on whatever storage the session can reach (HDFS, object store, local disk)."""
+"""Small files and folders on whatever storage the session can reach (HDFS, object store, local disk).
+
+PySpark has no file-system API of its own, so this module, and no other, calls into the JVM.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -12,8 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._jvm = spark.sparkContext._jvm
-        given = self._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -44,9 +46,9 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, text: str) -> OwnPath:
         """Create this file so that readers see all of it or nothing; fail if it exists."""
-        self.require_absent()
+        file = OwnPath(self._spark, self.uri)
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -55,25 +57,36 @@ class Location:
             stream.close()
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was created by another writer")
+        return file
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def new_folder(self, prefix: str) -> OwnFolder:
+    def new_folder(self, prefix: str) -> OwnPath:
         """Make a folder with an unused name inside this one."""
-        return OwnFolder(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
+        folder = OwnPath(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
+        folder.make_folder()
+        return folder
 
 
-class OwnFolder(Location):
-    """A folder that this process made, and so the only kind that it may remove."""
+class OwnPath(Location):
+    """A path that did not exist before this process made it, and so the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.require_absent()
-        self.make_folder()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a DataFrame of ``uri``, without fetching the names into Python one by one."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")

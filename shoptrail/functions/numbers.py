@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,19 +24,3 @@ def narrow(total: Column) -> Column:
 def floor_div(number: Column, divisor: int) -> Column:
     """The quotient towards minus infinity; exact for numbers below 2**53."""
     return F.floor(number / divisor)
-
-
-def array_literal(values: Sequence[Any], value_type: str) -> Column:
-    """A constant array. It reaches the JVM in one call, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{value_type}>")
-
-
-def count_at_or_below(value: Column, bounds: Sequence[Any], bound_type: str) -> Column:
-    """How many of the ascending ``bounds`` are at or below ``value``, by binary search; 0 for null."""
-    table = array_literal(bounds, bound_type)
-    strides = array_literal([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)], "int")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(table, passed + stride - 1) <= value, passed + stride).otherwise(passed),
-    )

@@ -30,7 +30,7 @@ DAILY_CATEGORY_COUNTS = Table(
     "action_date string, category_id string, click_count bigint, order_count bigint, pay_count bigint, "
     "first_load bigint, last_load bigint",
     keys=("action_date", "category_id"),
-    combine={**dict.fromkeys(COUNTS, F.sum), "first_load": F.min, "last_load": F.max},
+    combine={**dict.fromkeys(COUNTS, "sum"), "first_load": "min", "last_load": "max"},
     period="action_date",
 )
 
@@ -44,7 +44,8 @@ def load_tables(inputs: Mapping[str, DataFrame], database: str, location: str |
     spark = checked[SHOP_TABLES[0]].sparkSession
     placed = " LOCATION '{}'".format(location.replace("'", r"\'")) if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{placed}")
-    stored = side_by_side(spark, *[partial(replace_catalog_table, rows, database, name) for name, rows in checked.items()])
+    loads = [partial(replace_catalog_table, rows, database, name) for name, rows in checked.items()]
+    stored = side_by_side(spark, *loads)
     return reduce(DataFrame.unionByName, map(quality.null_profile, stored, checked))
 
 
@@ -70,7 +71,8 @@ def rewrite_by_day(visits: DataFrame, folder: str) -> DataFrame:
 
     Returns, per day written, the rows kept, the copies dropped and the rows that were filed late.
     """
-    kept = visits.distinct().select("*", _day_folder()).sortWithinPartitions("folder", "action_time")
+    # Rebalancing splits a busy day over tasks, and it keeps each task from writing a small file to every day.
+    kept = visits.distinct().select("*", _day_folder()).hint("rebalance", "folder")
     kept.write.partitionBy("folder").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
     late = (F.col("folder") != INVALID_DAY) & (F.col("date") > F.col("folder"))
@@ -83,7 +85,7 @@ def rewrite_by_day(visits: DataFrame, folder: str) -> DataFrame:
 
 
 def read_by_day(spark: SparkSession, folder: str, condition: Condition) -> DataFrame:
-    """The rows of a log written by :func:`rewrite_by_day` inside the bounds, opening only the days that can hold any."""
+    """The rows inside the bounds of a log written by :func:`rewrite_by_day`, opening only days that can hold any."""
     days = Condition(condition.start and condition.start[:10], condition.end).covers(F.col("folder"))
     return condition.restrict(_read_days(spark, folder).where(days | (F.col("folder") == INVALID_DAY))).drop("folder")
 
@@ -97,11 +99,16 @@ def merge_category_counts(load: DataFrame, load_id: str, store: Store) -> DataFr
 
     def add_load() -> None:
         number = F.lit(store.commit_number)
-        store.write(DAILY_CATEGORY_COUNTS, daily_category_counts(load).withColumns({"first_load": number, "last_load": number}))
+        counts = daily_category_counts(load).withColumns({"first_load": number, "last_load": number})
+        store.write(DAILY_CATEGORY_COUNTS, counts)
 
     store.apply(add_load, writer=f"load {load_id}")
     latest = store.commit_number
-    action = F.when(F.col("first_load") == latest, "inserted").when(F.col("last_load") == latest, "updated").otherwise("unchanged")
+    action = (
+        F.when(F.col("first_load") == latest, "inserted")
+        .when(F.col("last_load") == latest, "updated")
+        .otherwise("unchanged")
+    )
     return store.read(DAILY_CATEGORY_COUNTS).withColumn("merge_action", action).drop("first_load", "last_load")
 
 

@@ -23,13 +23,17 @@ _FLOW = "page_flow string, transitions bigint, page_visits bigint, rate double"
 
 CATEGORY_TOP10 = Table("category_top10", f"task_id string, category_id string, {_COUNTS}", ("task_id",))
 TOP_SESSIONS = Table(
-    "category_top10_session_count", "task_id string, category_id string, session_id string, click_count bigint", ("task_id",)
+    "category_top10_session_count",
+    "task_id string, category_id string, session_id string, click_count bigint",
+    ("task_id",),
 )
 PAGE_FLOW = Table("page_flow_conversion", f"task_id string, {_FLOW}", ("task_id",))
 PAGE_DWELL = Table(
     "page_avg_dwell", "task_id string, page_id bigint, dwells bigint, avg_dwell_ms bigint", ("task_id", "page_id")
 )
-TASK_CATEGORY_TOP10 = Table("task_category_top10", f"task_id string, ranking int, category_id string, {_COUNTS}", ("task_id",))
+TASK_CATEGORY_TOP10 = Table(
+    "task_category_top10", f"task_id string, ranking int, category_id string, {_COUNTS}", ("task_id",)
+)
 
 REPORT_TABLES = (CATEGORY_TOP10, TOP_SESSIONS, PAGE_FLOW, PAGE_DWELL)
 

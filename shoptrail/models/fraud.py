@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from shoptrail.models.scoring import with_scores
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ordered import OrderedGroups, preceding
+from shoptrail.operators.ordered import OrderedGroups, following, preceding
 from shoptrail.scratch import materialize
 
 # Users whose id ends in one of these are kept out of training, so that the model can be judged on them.
@@ -28,7 +28,8 @@ def score_clickers(clicks: DataFrame, labels: DataFrame) -> DataFrame:
     views = [_volume(moments), _pace(moments), _lockstep(moments)]
     behaviour = reduce(lambda left, right: left.join(right, "userid"), views)
     held_out = F.substring("userid", -1, 1).isin(*HELD_OUT_ENDINGS)
-    verdicts = labels.where(~held_out & F.col("is_fraud").isin(0, 1)).select("userid", (F.col("is_fraud") == 1).alias("label"))
+    usable_labels = labels.where(~held_out & F.col("is_fraud").isin(0, 1))
+    verdicts = usable_labels.select("userid", (F.col("is_fraud") == 1).alias("label"))
     features = [name for name in behaviour.columns if name not in ("userid", "clicks")]
     scored = with_scores(behaviour.join(verdicts, "userid", "left"), features, penalty=1e-4)
     return scored.select("userid", "clicks", held_out.alias("held_out"), "score")
@@ -37,7 +38,9 @@ def score_clickers(clicks: DataFrame, labels: DataFrame) -> DataFrame:
 def _volume(moments: DataFrame) -> DataFrame:
     """How much a user clicks, on how few ads, and how much of it at night."""
     at_night = F.pmod("ts_ms", F.lit(DAY_MS)) < NIGHT_ENDS_MS
-    per_ad = moments.groupBy("userid", "adid").agg(F.sum("copies").alias("clicks"), F.count_if(at_night).alias("at_night"))
+    per_ad = moments.groupBy("userid", "adid").agg(
+        F.sum("copies").alias("clicks"), F.count_if(at_night).alias("at_night")
+    )
     total = F.sum("clicks")
     return per_ad.groupBy("userid").agg(
         total.alias("clicks"),
@@ -50,13 +53,9 @@ def _volume(moments: DataFrame) -> DataFrame:
 
 def _pace(moments: DataFrame) -> DataFrame:
     """How often a user clicks in quick succession, and how often at a steady beat."""
-    steps = (
-        OrderedGroups.of(moments, ["userid"], ["ts_ms", "adid"])
-        .measure(previous=preceding("ts_ms"))
-        .measure(before_previous=preceding("previous"))
-        .rows
-    )
-    pause, earlier_pause = F.col("ts_ms") - F.col("previous"), F.col("previous") - F.col("before_previous")
+    in_order = OrderedGroups.of(moments, "userid", ["ts_ms", "adid"])
+    steps = in_order.measure(previous=preceding("ts_ms"), next=following("ts_ms")).rows
+    pause, earlier_pause = F.col("next") - F.col("ts_ms"), F.col("ts_ms") - F.col("previous")
     habits = {
         "quick": pause < MINUTE_MS / 6,
         "close": pause < 5 * MINUTE_MS,

@@ -30,7 +30,8 @@ def predict_next_pages(visits: DataFrame, learn_before: str) -> DataFrame:
     )
     steps = materialize(paths.rows.where(F.col("next_page_id").isNotNull()))
     cutoff = epoch_second(F.lit(learn_before))
-    seen = materialize(steps.where(F.col("next_second") < cutoff).groupBy("came_from", "page_id", "next_page_id").count())
+    training = steps.where(F.col("next_second") < cutoff)
+    seen = materialize(training.groupBy("came_from", "page_id", "next_page_id").count())
 
     successors = seen.groupBy("page_id", "next_page_id").agg(F.sum("count").alias("moves"))
     habits = materialize(

@@ -55,10 +55,11 @@ def recommend(visits: DataFrame, learn_before: str, count: int = 10) -> DataFram
 
     in_charts = F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("chart")
     entries = products.select(in_charts, "product_id", "audience", (-F.col("audience")).alias("rarity"))
-    charts = OrderedGroups.of(entries, ["chart"], ["rarity", "product_id"]).measure(place=position()).rows
+    charts = OrderedGroups.of(entries, "chart", ["rarity", "product_id"]).measure(place=position()).rows
     chart_sizes = entries.groupBy("chart").agg(F.sum("audience").alias("chart_audience"), F.count("*").alias("length"))
 
-    seen = lookup_join(clicked, products, ["product_id"]).select("user_id", in_charts).groupBy("user_id", "chart").count()
+    charted = lookup_join(clicked, products, ["product_id"]).select("user_id", in_charts)
+    seen = charted.groupBy("user_id", "chart").count()
     own_taste = F.when(F.col("chart") != _WHOLE_SHOP, F.col("count") / F.col("chart_audience")).otherwise(0.0)
     tastes = lookup_join(seen, chart_sizes, ["chart"]).select(
         "user_id",
@@ -72,7 +73,8 @@ def recommend(visits: DataFrame, learn_before: str, count: int = 10) -> DataFram
         .agg(F.max(F.col("taste") * F.col("audience")).alias("score"))
         .join(clicked, ["user_id", "product_id"], "left_anti")
     )
-    return top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count).select("user_id", "ranking", "product_id")
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
+    return best.select("user_id", "ranking", "product_id")
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
     the category's most clicked products, which have no ``sessions`` and a similarity of 0.
     """
     clicks = product_clicks(timed_actions(visits, "session_id"))
-    ordered = OrderedGroups.of(clicks.select("session_id", "second", "product_id"), ["session_id"], ["second", "product_id"])
+    # Only the identity of a session matters here, and its hash is a fifth of its id's size in the shuffles.
+    slim = clicks.select(F.xxhash64("session_id").alias("session_id"), "second", "product_id")
+    ordered = OrderedGroups.of(materialize(slim), "session_id", ["second", "product_id"])
     steps = materialize(ordered.measure(step=position()).rows)
     products = materialize(
         steps.groupBy("product_id")
@@ -101,8 +105,11 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
     )
     others = products.toDF(*[f"similar_{name}" for name in products.columns])
 
-    compared = lookup_join(lookup_join(_compared_products(steps), products, ["product_id"]), others, ["similar_product_id"])
-    bestsellers = top_per_group(others, ["similar_category"], [F.desc("similar_audience"), "similar_product_id"], count + 1)
+    compared = lookup_join(_compared_products(steps), products, ["product_id"])
+    compared = lookup_join(compared, others, ["similar_product_id"])
+    bestsellers = top_per_group(
+        others, ["similar_category"], [F.desc("similar_audience"), "similar_product_id"], count + 1
+    )
     fillers = lookup_join(products, bestsellers.withColumn("category", F.col("similar_category")), ["category"])
     names = ["product_id", "product_name", "similar_product_id", "similar_product_name"]
     neighbours = (
@@ -125,8 +132,11 @@ def _compared_products(steps: DataFrame) -> DataFrame:
         F.col("second").alias("earlier_second"),
         F.col("product_id").alias("earlier_id"),
     )
-    nearby = earlier.join(steps, ["session_id", "step"]).where(F.col("second") - F.col("earlier_second") <= NEARBY_SECONDS)
-    pairs = nearby.groupBy(F.least("earlier_id", "product_id").alias("a"), F.greatest("earlier_id", "product_id").alias("b"))
+    is_soon = F.col("second") - F.col("earlier_second") <= NEARBY_SECONDS
+    nearby = earlier.join(steps, ["session_id", "step"]).where(is_soon)
+    pairs = nearby.groupBy(
+        F.least("earlier_id", "product_id").alias("a"), F.greatest("earlier_id", "product_id").alias("b")
+    )
     counted = pairs.agg(F.count_distinct("session_id").alias("sessions"))
     directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("similar_product_id")) for x, y in ("ab", "ba")]
     return counted.select(F.inline(F.array(*directions)), "sessions")

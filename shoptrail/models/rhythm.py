@@ -29,7 +29,9 @@ def hourly_counts(clicks: DataFrame, series: Sequence[str]) -> DataFrame:
     return clicks.groupBy(*series, floor_div(F.col("ts_ms"), HOUR_MS).alias("hour")).agg(F.count("*").alias("clicks"))
 
 
-def expected_clicks(hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range) -> DataFrame:
+def expected_clicks(
+    hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range
+) -> DataFrame:
     """The ``expected`` clicks of each series in the given hours, learned from the seven days before each one's day.
 
     One series has few clicks per hour of the day, so its own mean is blended with its share of the mean
@@ -58,7 +60,9 @@ def expected_clicks(hourly: DataFrame, series: Sequence[str], pool: Sequence[str
     return grid.select(*series, "hour", expected.alias("expected"))
 
 
-def unusual_hours(hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range) -> DataFrame:
+def unusual_hours(
+    hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range
+) -> DataFrame:
     """The given hours in which a series has a ``surge`` or a ``drop``, with the ``deviations`` that it is off.
 
     Counts are compared on the square-root scale, where chance makes them vary by the same amount at any

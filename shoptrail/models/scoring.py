@@ -9,14 +9,16 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import array_literal
+from shoptrail.functions.constants import array_literal
 from shoptrail.scratch import materialize_measuring
 
 HASHED_FEATURES = 4_096
 MAX_ITERATIONS = 40
 
 
-def with_scores(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), penalty: float = 1e-3) -> DataFrame:
+def with_scores(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), penalty: float = 1e-3
+) -> DataFrame:
     """Learn from the rows whose boolean ``label`` is not null, and add ``score``, the chance of true, to all rows.
 
     Features are not rescaled, so the penalty holds rare categories close to zero; numeric ones should be of
@@ -26,7 +28,10 @@ def with_scores(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     if not can_learn:
         return rows.withColumn("score", F.lit(0.5))
     hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=[*numeric, *categorical], categoricalCols=list(categorical), outputCol="features"
+        numFeatures=HASHED_FEATURES,
+        inputCols=[*numeric, *categorical],
+        categoricalCols=list(categorical),
+        outputCol="features",
     )
     encoded = hasher.transform(rows)
     training = encoded.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))

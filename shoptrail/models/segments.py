@@ -17,16 +17,19 @@ USERS_PER_PARTITION = 200_000
 
 
 def interest_segments(visits: DataFrame, segments: int = 8, min_clicks: int = 5, seed: int = 7) -> DataFrame:
-    """Put each user with ``min_clicks`` or more into a ``segment``, by k-means on their share of clicks per category."""
+    """Give each user with ``min_clicks`` or more a ``segment``, by k-means on their share of clicks per category."""
     clicks = materialize(category_clicks(visits))
     categories = materialize(clicks.select("category_id").distinct())
     axes, dimensions = materialize_measuring(
-        OrderedGroups.of(categories, [], ["category_id"]).measure(axis=position()).rows, F.count("*")
+        OrderedGroups.of(categories, None, ["category_id"]).measure(axis=position()).rows, F.count("*")
     )
     users, user_count = materialize_measuring(
         lookup_join(clicks, axes, ["category_id"])
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "clicks"))).alias("by_axis"), F.sum("clicks").alias("clicks"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("axis", "clicks"))).alias("by_axis"),
+            F.sum("clicks").alias("clicks"),
+        )
         .where(F.col("clicks") >= min_clicks),
         F.count("*"),
     )

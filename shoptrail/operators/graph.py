@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import counted_join, lookup_join
 from shoptrail.scratch import materialize, materialize_measuring
+from shoptrail.session import shuffle_partitions
 
 # How many steps of an iteration are planned together before the lineage is cut.
 STEPS_PER_CUT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges (``a``, ``b``) with its ``component`` (its least node) and that one's ``size``.
+    """Each ``node`` of the undirected edges (``a``, ``b``), its ``component`` (named by the least node) and ``size``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The edges never grow in number, a long chain takes a logarithmic number
@@ -49,22 +52,27 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     )
 
 
-def iterate_linear(weights: DataFrame, start: DataFrame, steps: int) -> DataFrame:
+def iterate_linear(weights: DataFrame, start: DataFrame, steps: int, node_count: int) -> DataFrame:
     """Apply ``value[target] = sum(weight * value[source])`` ``steps`` times to ``start`` (``node``, ``value``).
 
-    ``weights`` has ``source``, ``target`` and ``weight``. Nodes that nothing reaches drop out; their value is 0.
+    ``weights`` has ``source``, ``target`` and ``weight``, and nodes are structs. Those that nothing reaches
+    drop out; their value is 0. While ``node_count`` allows it, the values travel and the weights stay put.
     """
-    weights = materialize(weights.withColumnRenamed("source", "node"))
-    values = start
+    node = start.select("node.*").columns
+    targets = [F.col("target")[field].alias(f"target_{field}") for field in node]
+    # The weights are read in every step, so they are laid out once: flat, and in even parts for all tasks.
+    flat = weights.select("source.*", *targets, "weight")
+    weights = materialize(flat.repartition(shuffle_partitions(weights.sparkSession)))
+    values = start.select("node.*", "value")
     for step in range(1, steps + 1):
         values = (
-            lookup_join(weights, values, ["node"])
-            .groupBy(F.col("target").alias("node"))
+            counted_join(weights, values, node_count, node)
+            .groupBy(*[F.col(f"target_{field}").alias(field) for field in node])
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
         if step % STEPS_PER_CUT == 0:
             values = materialize(values)
-    return values
+    return values.select(F.struct(*node).alias("node"), "value")
 
 
 def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -72,23 +80,18 @@ def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     Returns each reachable ``node`` with its ``hops`` and ``via``, the least node one hop nearer that links to it.
     """
-    links = materialize(links.withColumnRenamed("source", "node"))
-    reached = origins.select(
-        "node", F.lit(0).alias("hops"), F.lit(None).cast(origins.schema["node"].dataType).alias("via")
-    )
-    depth = deepest = 0
-    while deepest == depth:
-        for _ in range(STEPS_PER_CUT):
-            stay = F.struct("node", "hops", "via")
-            go = F.struct(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), F.col("node").alias("via"))
-            expands = (F.col("hops") == depth) & F.col("target").isNotNull()
-            reached = (
-                lookup_join(reached, links, ["node"], "left")
-                .select(F.inline(F.when(expands, F.array(stay, go)).otherwise(F.array(stay))))
-                .groupBy("node")
-                .agg(F.min(F.struct("hops", "via")).alias("best"))
-                .select("node", "best.*")
-            )
-            depth += 1
-        reached, deepest = materialize_measuring(reached, F.max("hops"))
-    return reached
+    links = materialize(links.select(F.col("source").alias("via"), F.col("target").alias("node")))
+    no_node = F.lit(None).cast(origins.schema["node"].dataType)
+    reached = frontier = materialize(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
+    for depth in count(1):
+        neighbours = (
+            lookup_join(links, frontier.select(F.col("node").alias("via")), ["via"], "left_semi")
+            .groupBy("node")
+            .agg(F.lit(depth).alias("hops"), F.min("via").alias("via"))
+        )
+        frontier, found = materialize_measuring(neighbours.join(reached, "node", "left_anti"), F.count("*"))
+        if not found:
+            return reached
+        reached = reached.unionByName(frontier)
+        if depth % STEPS_PER_CUT == 0:
+            reached = materialize(reached)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table of a few numbers per row may be sent to every executor up to this many rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that Spark can either broadcast a side that it finds small or split a hot key over tasks.
@@ -19,3 +22,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     spread = F.xxhash64(*keys)
     joined = facts.withColumn("_spread", spread).join(lookup.withColumn("_spread", spread), [*keys, "_spread"], how)
     return joined.drop("_spread")
+
+
+def counted_join(facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Inner join with a narrow table of at most ``lookup_rows`` rows: broadcast if those are few, else shuffled."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(keys))
+    return lookup_join(facts, lookup, keys)

@@ -2,32 +2,31 @@
 
 A plain window sorts each group in one task, and the session that all visitors without cookies share
 is far too large for that. :class:`OrderedGroups` cuts such groups into slices of consecutive rows, at
-points taken from a sample, and runs the window per slice. What a slice has to know about its
-neighbours (their first row, their total) is one small row per slice, which is joined in beforehand.
-Groups of ordinary size are one slice, and the data is shuffled once. The sample decides only how
-even the slices are, never the result.
+rows taken from a sample, and runs the window per slice. What a slice has to know about its neighbours
+is one small row per slice. Groups of ordinary size are one slice, and the data is shuffled once. The
+sample decides only how even the slices are, never the result.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
-from typing import Any
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import count_at_or_below
-from shoptrail.scratch import materialize
+from shoptrail.functions.constants import array_literal
+from shoptrail.operators.buckets import with_bucket
+from shoptrail.scratch import cached, materialize
+from shoptrail.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.shoptrail.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 24
 
-# Bounds the sample, the list of cuts and the broadcast table of slices, whatever the input's size.
+# Bounds the collected sample, the list of cuts and the broadcast table of slices, whatever the input's size.
 MAX_SLICES = 32_768
 
 SLICE = "_slice"
@@ -35,11 +34,15 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in three parts: a slice's summary, what it hands to other slices, the row's value."""
+    """A window function in three parts: a slice's summary, what it hands to other slices, the row's value.
+
+    ``leads`` names a column if its value in the next slice's first row is all that has to be handed over.
+    """
 
     summarize: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     finish: Callable[[Column, WindowSpec], Column]
+    leads: str | None = None
 
 
 def following(name: str) -> Measure:
@@ -48,6 +51,7 @@ def following(name: str) -> Measure:
         lambda place: F.min_by(name, place),
         lambda summary, slices: F.lead(summary).over(slices),
         lambda carried, rows: F.coalesce(F.lead(name).over(rows), carried),
+        leads=name,
     )
 
 
@@ -62,11 +66,15 @@ def preceding(name: str) -> Measure:
 
 def running_sum(value: Column) -> Measure:
     """The sum of ``value`` over this row and all before it."""
+
+    def finish(carried: Column, rows: WindowSpec) -> Column:
+        in_slice = F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return in_slice + F.coalesce(carried, F.lit(0))
+
     return Measure(
         lambda place: F.sum(value),
         lambda summary, slices: F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        lambda carried, rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        + F.coalesce(carried, F.lit(0)),
+        finish,
     )
 
 
@@ -77,43 +85,43 @@ def position() -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ascending in ``order``, with their slice number in :data:`SLICE`."""
+    """Rows grouped by ``keys`` and ascending in ``order``, with their slice number in :data:`SLICE`.
+
+    ``is_cut`` holds for the rows of groups with several slices. Every cut is a row of the data, so
+    ``next_cut`` is the first row of the next slice, for as long as no rows have been filtered out.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cut_count: int
     is_cut: Column
+    next_cut: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], only: str | None = None) -> OrderedGroups:
-        """Plan the slices. Keys and order columns must not be null; without keys all rows are one group.
+    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str], only: str | None = None) -> OrderedGroups:
+        """Plan the slices. The key and the order columns must not be null; without a key all rows are one group.
 
         ``rows`` is read more than once, so materialize it first if it is expensive. If only a filter is,
         pass it as the boolean column ``only``: then sampling evaluates it for the sampled rows alone.
         """
-        group = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        place = F.struct(group.alias("_group"), *order)
-
-        def usable(some_rows: DataFrame) -> DataFrame:
-            return some_rows.where(F.col(only)).drop(only) if only else some_rows
-
-        def sample(rate: float) -> DataFrame:
-            return usable(rows.sample(fraction=rate, seed=1)).select(place.alias("place"))
-
-        cuts = _choose_cuts(rows.sparkSession, sample)
+        keys = (key,) if key else ()
+        cuts = _choose_cuts(rows, keys, order, only)
+        rows = _usable(rows, only)
+        if key and not cuts:
+            return cls(rows.withColumn(SLICE, F.lit(0)), keys, tuple(order), 0, F.lit(False), None)
         if any(earlier == later for earlier, later in pairwise(cuts)):
             # Copies of one row overflow a slice. Numbering them lets cuts fall between them.
-            numbered = materialize(usable(rows).withColumn("_copy", F.monotonically_increasing_id()))
-            return cls.of(numbered, keys, [*order, "_copy"])
+            numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+            return cls.of(numbered, key, [*order, "_copy"])
 
-        is_cut = group.isin(list({cut["_group"] for cut in cuts}))
-        slice_no = F.lit(0)
-        if cuts or not keys:
-            slice_no = count_at_or_below(place, cuts, rows.select(place).schema[0].dataType.simpleString())
-        if cuts and keys:
-            slice_no = F.when(is_cut, slice_no).otherwise(0)
-        return cls(usable(rows).withColumn(SLICE, slice_no), tuple(keys), tuple(order), len(cuts), is_cut)
+        is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.col(order[0]).isNotNull()
+        bounds, bound_type = [cut.asDict() for cut in cuts], rows.select(*keys, *order).schema.simpleString()
+        sliced = with_bucket(rows, SLICE, F.when(is_cut, F.struct(*keys, *order)), bounds, bound_type)
+        next_cut = F.get(array_literal(bounds, bound_type), F.col(SLICE))
+        if key:
+            next_cut = F.when(next_cut[key] == F.col(key), next_cut)
+        return cls(sliced.fillna(0, [SLICE]), keys, tuple(order), len(cuts), is_cut, next_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -121,47 +129,62 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Measures on the result reuse the slices and need no further shuffle."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, sliced=self.sliced.where(condition), next_cut=None)
 
     def measure(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
-        carried = {name: f"_carried_{name}" for name in measures}
-        if self.cut_count:
-            rows = self.sliced.join(F.broadcast(self._carries(measures, carried)), [*self.keys, SLICE], "left")
-        else:
-            rows = self.sliced.withColumns({column: F.lit(None) for column in carried.values()})
+        carried = {name: self._known_carry(measure) for name, measure in measures.items()}
+        unknown = {f"_carried_{name}": measures[name] for name, value in carried.items() if value is None}
+        rows = self.sliced
+        if unknown:
+            rows = rows.join(F.broadcast(self._carries(unknown)), [*self.keys, SLICE], "left")
         window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        values = {name: measure.finish(F.col(carried[name]), window) for name, measure in measures.items()}
-        return replace(self, sliced=rows.withColumns(values).drop(*carried.values()))
-
-    def _carries(self, measures: dict[str, Measure], carried: dict[str, str]) -> DataFrame:
+        values = {
+            name: measures[name].finish(F.col(f"_carried_{name}") if value is None else value, window)
+            for name, value in carried.items()
+        }
+        return replace(self, sliced=rows.withColumns(values).drop(*unknown))
+
+    def _known_carry(self, measure: Measure) -> Column | None:
+        """What other slices hand over for a measure, if that is known without a pass over the rows."""
+        if not self.cut_count:
+            return F.lit(None)
+        if self.next_cut is not None and measure.leads in self.order:
+            return self.next_cut[measure.leads]
+        return None
+
+    def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a cut group, so at most two per cut."""
         place = F.struct(*self.order)
         summaries = (
             self.sliced.where(self.is_cut)
             .groupBy(*self.keys, SLICE)
-            .agg(*[measure.summarize(place).alias(carried[name]) for name, measure in measures.items()])
+            .agg(*[measure.summarize(place).alias(name) for name, measure in measures.items()])
         )
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        return summaries.withColumns(
-            {carried[name]: measure.carry(F.col(carried[name]), slices) for name, measure in measures.items()}
-        )
+        return summaries.withColumns({name: measure.carry(F.col(name), slices) for name, measure in measures.items()})
 
 
-def _choose_cuts(spark: SparkSession, sample: Callable[[float], DataFrame]) -> list[dict[str, Any]]:
-    """Ascending places that divide the oversized groups into even slices."""
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _usable(rows: DataFrame, only: str | None) -> DataFrame:
+    return rows.where(F.col(only)).drop(only) if only else rows
+
 
-    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
-    sizes = sample(rate).groupBy("place._group").count()
-    total, largest = sizes.agg(F.sum("count") / rate, F.max("count") / rate).first()
-    slice_rows = max(min_rows, (total or 0) / slices)
-    if (largest or 0) <= slice_rows:
-        return []
+def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: Sequence[str], only: str | None) -> list[Row]:
+    """Ascending rows of keys and order columns that divide the oversized groups into even slices."""
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
+
+    # The first sample grows with the input and stays in the cluster; it is thinned to a fixed size and collected.
+    first_rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    with cached(_usable(rows.sample(fraction=first_rate, seed=1), only).select(*keys, *order)) as sample:
+        total = sample.count() / first_rate
+        if total <= min_rows:
+            return []
+        slice_rows = max(min_rows, total / slices)
+        rate = min(first_rate, SAMPLES_PER_SLICE / slice_rows)
+        places = sorted(sample.sample(fraction=rate / first_rate, seed=2).collect())
 
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     stride = max(1, round(slice_rows * rate))
-    rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    cuts = sample(rate).withColumn("rank", rank).where(F.col("rank") % stride == 0)
-    return json.loads(cuts.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])
+    groups = [list(group) for _, group in groupby(places, key=lambda place: place[: len(keys)])]
+    return [cut for group in groups for cut in group[stride::stride]]

@@ -34,7 +34,8 @@ def repeated_pairs(baskets: DataFrame, narrow: int = NARROW_BASKET) -> DataFrame
 
 
 def _pairs_of_wide_baskets(wide: DataFrame, narrow_pairs: DataFrame, tile_size: int) -> DataFrame:
-    numbered = wide.withColumns({"basket": F.monotonically_increasing_id(), "tiles": F.ceil(F.size("items") / tile_size)})
+    tile_count = F.ceil(F.size("items") / tile_size)
+    numbered = wide.withColumns({"basket": F.monotonically_increasing_id(), "tiles": tile_count})
     held = materialize(numbered.select("basket", "copies", "tiles", F.explode("items").alias("item")))
     recurs = held.groupBy("item").agg((F.sum("copies") > 1).alias("recurs"))
     held = materialize(lookup_join(held, recurs, ["item"]))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordered import SLICE, OrderedGroups
 from shoptrail.scratch import materialize, materialize_measuring
+from shoptrail.session import shuffle_partitions
 
 # How many thinned slices are joined into one before they are thinned again.
 SLICES_PER_MERGE = 64
@@ -24,7 +26,9 @@ def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: in
     frequent ones grow on (Pei et al., "PrefixSpan", 2001), each with the rest of the sequence behind it.
     """
     weighted = sequences.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("weight"))
-    growing = materialize(weighted.hint("rebalance")).withColumn("pattern", F.slice("rest", 1, 0))
+    # Each row fans out into many patterns, so the rows are spread over more tasks than their size calls for.
+    spread = weighted.repartition(shuffle_partitions(sequences.sparkSession))
+    growing = materialize(spread).withColumn("pattern", F.slice("rest", 1, 0))
     levels = []
     for _ in range(max_length):
         behind = F.array_position("rest", F.col("item")).cast("int") + 1
@@ -42,6 +46,11 @@ def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: in
     return reduce(DataFrame.unionByName, levels)
 
 
+def items_in_order(order: Sequence[str], item: str) -> Column:
+    """The aggregate that lists a group's ``items``. Only for groups whose size is known to be small."""
+    return F.sort_array(F.collect_list(F.struct(*order, F.col(item).alias("_item"))))["_item"].alias("items")
+
+
 def condensed_sequences(groups: OrderedGroups, item: str, max_length: int) -> DataFrame:
     """One array ``items`` per group that holds the same subsequences up to ``max_length`` as the whole group.
 
@@ -54,8 +63,7 @@ def condensed_sequences(groups: OrderedGroups, item: str, max_length: int) -> Da
         merged = rows.withColumn(SLICE, floor_div(F.col(SLICE), SLICES_PER_MERGE))
         rows = _without_redundant_rows(merged, groups, item, max_length)
         highest_slice //= SLICES_PER_MERGE
-    in_order = F.sort_array(F.collect_list(F.struct(*groups.order, F.col(item).alias("_item"))))
-    return rows.groupBy(*groups.keys, SLICE).agg(in_order["_item"].alias("items")).drop(SLICE)
+    return rows.groupBy(*groups.keys, SLICE).agg(items_in_order(groups.order, item)).drop(SLICE)
 
 
 def _without_redundant_rows(rows: DataFrame, groups: OrderedGroups, item: str, max_length: int) -> DataFrame:

@@ -82,7 +82,8 @@ def limit_crossings(clicks: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
 
 def limit_sweep(clicks: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
     """Per candidate limit, the users it would list and the clicks, on any ad and day, that those make."""
-    users = click_counts(clicks, USER_AD_DAY).groupBy("userid").agg(F.max("clicks").alias("peak"), F.sum("clicks").alias("all"))
+    daily_counts = click_counts(clicks, USER_AD_DAY)
+    users = daily_counts.groupBy("userid").agg(F.max("clicks").alias("peak"), F.sum("clicks").alias("all"))
     rows = []
     for limit in limits:
         listed = F.col("peak") > limit
@@ -99,7 +100,7 @@ def limit_sweep(clicks: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) ->
 
 
 def bursts(clicks: DataFrame, min_clicks: int = 10, width_ms: int = MINUTE_MS) -> DataFrame:
-    """The users with ``min_clicks`` or more in some ``width_ms``: their largest burst, when it first ends, all clicks."""
+    """Users with ``min_clicks`` or more in some ``width_ms``: their largest burst, when it first ends, all clicks."""
     return (
         trailing_counts(clicks, ["userid"], "ts_ms", width_ms)
         .groupBy("userid")
@@ -114,5 +115,9 @@ def bursts(clicks: DataFrame, min_clicks: int = 10, width_ms: int = MINUTE_MS) -
 
 def rings(clicks: DataFrame, min_moments: int = 3) -> DataFrame:
     """Groups of users who are chained by clicking the same ad in the same millisecond ``min_moments`` times."""
-    moments = clicks.select(F.col("userid").alias("member"), F.struct("ts_ms", "adid").alias("event")).distinct()
-    return connected_components(spanning_links(moments, min_moments)).toDF("userid", "ring_id", "ring_size")
+    moment = ["ts_ms", "adid"]
+    # Nearly every click is alone in its millisecond. Finding the others takes one narrow shuffle.
+    repeated = materialize(clicks.groupBy(*moment).count().where(F.col("count") > 1).select(*moment))
+    shared = lookup_join(clicks, repeated, moment, "left_semi")
+    attendance = shared.select(F.col("userid").alias("member"), F.struct(*moment).alias("event")).distinct()
+    return connected_components(spanning_links(attendance, min_moments)).toDF("userid", "ring_id", "ring_size")

@@ -49,9 +49,9 @@ def rejected_records(feed: DataFrame) -> DataFrame:
     return feed.where(~is_ad_click()).withColumn("reject_reason", reject_reason())
 
 
-def arrival_lag_micros() -> Column:
-    """How long after its own time a click reached the feed."""
-    return F.unix_micros("arrived_at") - F.col("ts_ms") * 1000
+def is_later_than(allowed_ms: int) -> Column:
+    """True for a click that reached the feed more than ``allowed_ms`` after its own time."""
+    return F.unix_micros("arrived_at") > (F.col("ts_ms") + allowed_ms) * 1000
 
 
 def _with_click_columns(records: DataFrame, value: Column) -> DataFrame:

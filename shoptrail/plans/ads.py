@@ -124,7 +124,7 @@ def lateness(clicks: DataFrame, late_after_ms: int = MINUTE_MS) -> DataFrame:
     lags = materialize(
         clicks.groupBy(floor_div(arrival, HOUR_MS).alias("hour"), (arrival - F.col("ts_ms")).alias("lag")).count()
     )
-    places = OrderedGroups.of(lags, ["hour"], ["lag"]).measure(place=running_sum(count)).rows
+    places = OrderedGroups.of(lags, "hour", ["lag"]).measure(place=running_sum(count)).rows
     totals = lags.groupBy("hour").agg(F.sum(count).alias("total"))
 
     def percentile(percent: int) -> Column:

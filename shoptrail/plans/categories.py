@@ -54,9 +54,9 @@ def conversion_rates(visits: DataFrame) -> DataFrame:
 
 
 def clicks_in(visits: DataFrame, hot: DataFrame) -> DataFrame:
-    """The ``category_id`` and ``session_id`` of the clicks in the categories of a top list."""
-    clicks = visits.where(is_click()).select(F.col("click_category_id").cast("string").alias("category_id"), "session_id")
-    return clicks.join(hot, "category_id", "left_semi")
+    """The ``category_id`` and ``session_id`` of the clicks in the few categories of :func:`hot_categories`."""
+    category = F.col("click_category_id").cast("string").alias("category_id")
+    return visits.where(is_click()).select(category, "session_id").join(F.broadcast(hot), "category_id", "left_semi")
 
 
 def session_clicks_in(visits: DataFrame, hot: DataFrame) -> DataFrame:

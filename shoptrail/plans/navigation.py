@@ -41,7 +41,7 @@ def importance(visits: DataFrame, damping: float = 0.85, iterations: int = 20) -
         .union(_rows(visits, _weight(_ONE, _POOL, 1 - damping), _weight(_ONE, _ONE, 1.0)))
     )
     # All score starts in the pool; the extra first step spreads it evenly.
-    scores = iterate_linear(weights, _rows(visits, _value(_POOL), _value(_ONE)), iterations + 1)
+    scores = iterate_linear(weights, _rows(visits, _value(_POOL), _value(_ONE)), iterations + 1, page_count + 2)
     return _page_values(scores, "score")
 
 
@@ -52,13 +52,14 @@ def order_probability(visits: DataFrame, horizon: int = 20) -> DataFrame:
     )
     outcome = F.when(F.col("orders"), _node(_ONE)).when(F.col("next_page_id").isNotNull(), _node(_PAGE, "next_page_id"))
     outcomes = materialize(steps.rows.groupBy("page_id", outcome.alias("source")).count())
-    pages = outcomes.groupBy("page_id").agg(F.sum("count").alias("visits"))
+    visits_per_page = outcomes.groupBy("page_id").agg(F.sum("count").alias("visits"))
+    pages, page_count = materialize_measuring(visits_per_page, F.count("*"))
     weights = (
         lookup_join(outcomes.where(F.col("source").isNotNull()), pages, ["page_id"])
         .select("source", _node(_PAGE, "page_id").alias("target"), (F.col("count") / F.col("visits")).alias("weight"))
         .union(_rows(visits, _weight(_ONE, _ONE, 1.0)))
     )
-    chances = _page_values(iterate_linear(weights, _rows(visits, _value(_ONE)), horizon), "probability")
+    chances = _page_values(iterate_linear(weights, _rows(visits, _value(_ONE)), horizon, page_count + 1), "probability")
     probability = F.least(F.coalesce("probability", F.lit(0.0)), F.lit(1.0))
     return pages.join(chances, "page_id", "left").withColumn("probability", probability)
 

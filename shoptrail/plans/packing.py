@@ -30,7 +30,7 @@ def assign_packs(sizes: DataFrame, limit_bytes: int) -> DataFrame:
     largest_shared = limit_bytes // 4
     size = F.col("byte_length") + F.octet_length("path")
     shared = F.when(size <= largest_shared, size)
-    laid_out = OrderedGroups.of(sizes, [], ["path"]).measure(
+    laid_out = OrderedGroups.of(sizes, None, ["path"]).measure(
         file_no=position(), end=running_sum(F.coalesce(shared, F.lit(0)))
     )
     shared_pack = F.concat(F.lit("s"), floor_div(F.col("end") - shared, limit_bytes - largest_shared))

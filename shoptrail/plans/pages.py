@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import time_text
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordered import following
-from shoptrail.operators.patterns import condensed_sequences, frequent_subsequences
+from shoptrail.operators.patterns import condensed_sequences, frequent_subsequences, items_in_order
 from shoptrail.operators.ranking import top_overall
 from shoptrail.operators.temporal import steps_completed
 from shoptrail.plans.visits import (
@@ -24,7 +24,7 @@ from shoptrail.plans.visits import (
     timed_actions,
     timed_paths,
 )
-from shoptrail.scratch import materialize
+from shoptrail.scratch import materialize, materialize_measuring
 
 DWELL_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
@@ -34,6 +34,9 @@ QUANTILE_ACCURACY = 1_000
 # Visitor counts are exact up to 2**13, and about 1% off beyond.
 VISITOR_SKETCH_BITS = 13
 
+# A session of up to this many rows is searched for sequences as it is; a longer one is condensed first.
+SHORT_SESSION = 1_000
+
 
 def flow_label(from_page: Column | str, to_page: Column | str) -> Column:
     return F.concat_ws("-", from_page, to_page)
@@ -53,7 +56,10 @@ def flow_conversion(visits: DataFrame, pairs: Sequence[tuple[int, int]]) -> Data
     label = flow_label("page_id", "next_page_id")
     wanted = F.col("page_id").isin(from_pages) & label.isin([f"{a}-{b}" for a, b in pairs])
     counts = (
-        page_steps(visits).where(wanted).groupBy("page_id", label.alias("page_flow")).agg(F.count("*").alias("transitions"))
+        page_steps(visits)
+        .where(wanted)
+        .groupBy("page_id", label.alias("page_flow"))
+        .agg(F.count("*").alias("transitions"))
     )
     return counts.join(F.broadcast(visits_per_page(visits, from_pages)), "page_id").select(
         "page_flow", "transitions", "page_visits", (F.col("transitions") / F.col("page_visits")).alias("rate")
@@ -107,9 +113,11 @@ def entries_and_exits(visits: DataFrame) -> DataFrame:
     sessions = views.groupBy("session_id").agg(
         F.min(place)["page_id"].alias("entry"), F.max(place)["page_id"].alias("exit"), F.count("*").alias("length")
     )
-    entry = F.struct(F.col("entry").alias("page_id"), F.when(F.col("length") == 1, "bounce").otherwise("entry").alias("role"))
+    entry_role = F.when(F.col("length") == 1, "bounce").otherwise("entry")
+    entry = F.struct(F.col("entry").alias("page_id"), entry_role.alias("role"))
     leave = F.struct(F.col("exit").alias("page_id"), F.lit("exit").alias("role"))
-    roles = sessions.select(F.inline(F.array(entry, leave))).unionByName(views.select("page_id", F.lit("view").alias("role")))
+    ends = sessions.select(F.inline(F.array(entry, leave)))
+    roles = ends.unionByName(views.select("page_id", F.lit("view").alias("role")))
     role = F.col("role")
     return (
         roles.groupBy("page_id")
@@ -166,11 +174,21 @@ def ordered_funnel(visits: DataFrame, flow: Sequence[int]) -> DataFrame:
 def frequent_sequences(visits: DataFrame, max_length: int = 4, one_in: int = 100, at_least: int = 10) -> DataFrame:
     """The sequences of two or more pages that one session in ``one_in``, and ``at_least`` so many, follow."""
     views = page_views(visits)
-    min_sessions = max(at_least, math.ceil(views.select("session_id").distinct().count() / one_in))
-    reach = views.groupBy("page_id").agg(F.count_distinct("session_id").alias("sessions"))
-    common_pages = materialize(reach.where(F.col("sessions") >= min_sessions).select("page_id"))
-    paths = session_paths(lookup_join(views, common_pages, ["page_id"], "left_semi"))
-    patterns = frequent_subsequences(condensed_sequences(paths, "page_id", max_length), min_sessions, max_length)
+    pages_seen = materialize(views.groupBy("session_id", "page_id").count())
+    lengths, session_count = materialize_measuring(
+        pages_seen.groupBy("session_id").agg(F.sum("count").alias("length")), F.count("*")
+    )
+    min_sessions = max(at_least, math.ceil(session_count / one_in))
+    common_pages = materialize(pages_seen.groupBy("page_id").count().where(F.col("count") >= min_sessions))
+    long_sessions, long_count = materialize_measuring(lengths.where(F.col("length") > SHORT_SESSION), F.count("*"))
+
+    common = lookup_join(views, common_pages, ["page_id"], "left_semi")
+    short = lookup_join(common, long_sessions, ["session_id"], "left_anti")
+    sequences = short.groupBy("session_id").agg(items_in_order(["action_time", "page_id"], "page_id"))
+    if long_count:
+        long = session_paths(lookup_join(common, long_sessions, ["session_id"], "left_semi"))
+        sequences = sequences.unionByName(condensed_sequences(long, "page_id", max_length))
+    patterns = frequent_subsequences(sequences, min_sessions, max_length)
     return patterns.where(F.size("pattern") >= 2).select(
         F.array_join(F.col("pattern").cast("array<string>"), "-").alias("pages"),
         F.size("pattern").alias("page_count"),

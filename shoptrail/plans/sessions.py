@@ -61,7 +61,10 @@ def order_payments(visits: DataFrame, within_seconds: int = 1_800) -> DataFrame:
 
     def with_list(column: str) -> DataFrame:
         return actions.where(F.col(column).isNotNull()).select(
-            "session_id", F.col(column).alias("products"), (-F.col("second")).alias("tick"), F.col("second").alias("mark")
+            "session_id",
+            F.col(column).alias("products"),
+            (-F.col("second")).alias("tick"),
+            F.col("second").alias("mark"),
         )
 
     matched = latest_mark(
@@ -87,6 +90,6 @@ def sample_by_start_hour(visits: DataFrame, seed: int, one_in: int = 10) -> Data
         .agg(F.substring(time_text(F.min("second")), 1, 13).alias("start_hour"), F.count("*").alias("actions"))
     )
     lots = sessions.withColumn("lot", F.xxhash64(F.lit(seed).cast("bigint"), "session_id"))
-    drawn = OrderedGroups.of(lots, ["start_hour"], ["lot", "session_id"]).measure(draw=position()).rows
+    drawn = OrderedGroups.of(lots, "start_hour", ["lot", "session_id"]).measure(draw=position()).rows
     quotas = sessions.groupBy("start_hour").agg(F.ceil(F.count("*") / one_in).alias("quota"))
     return lookup_join(drawn, quotas, ["start_hour"]).where(F.col("draw") <= F.col("quota")).select(*sessions.columns)

@@ -9,10 +9,11 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import count_at_or_below
+from shoptrail.functions.constants import constant_rows
+from shoptrail.operators.buckets import with_bucket
 from shoptrail.operators.ordered import following
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories import COUNTS, category_counts, hottest_first
@@ -31,8 +32,9 @@ class _Segments:
         # An inclusive end is the exclusive one that comes right after it in text order.
         self._cuts = sorted(starts | {task.end + "\0" for task in tasks.values() if task.end is not None})
 
-    def of(self, time: str) -> Column:
-        return F.when(F.col(time).isNull(), _UNTIMED).otherwise(count_at_or_below(F.col(time), self._cuts, "string"))
+    def place(self, rows: DataFrame, time: str, name: str) -> DataFrame:
+        """Add the segment of the column ``time`` as ``name``."""
+        return with_bucket(rows, name, F.col(time), self._cuts, "string").fillna(_UNTIMED, [name])
 
     def span(self, task: Condition) -> tuple[int, int]:
         """The first and last segment of a task; the first is the greater if its bounds are reversed."""
@@ -43,22 +45,29 @@ class _Segments:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per task: its span of segments and its wanted pairs of pages."""
-        rows = [(task_id, *self.span(task), task.page_pairs) for task_id, task in self._tasks.items()]
+        rows = []
+        for task_id, task in self._tasks.items():
+            first, last = self.span(task)
+            pairs = [{"page_id": page, "next_page_id": next_page} for page, next_page in task.page_pairs]
+            if first <= last:
+                rows.append({"task_id": task_id, "first": first, "last": last, "pairs": pairs})
         columns = "task_id string, first int, last int, pairs array<struct<page_id: bigint, next_page_id: bigint>>"
-        return spark.createDataFrame(rows, columns).where(F.col("first") <= F.col("last"))
+        return constant_rows(spark, rows, columns)
 
 
 def category_rankings(visits: DataFrame, tasks: Mapping[str, Condition], count: int = 10) -> DataFrame:
     """The hottest categories within each task's bounds."""
     segments = _Segments(tasks)
-    covered = segments.table(visits.sparkSession).select("task_id", F.explode(F.sequence("first", "last")).alias("segment"))
+    spans = segments.table(visits.sparkSession)
+    covered = spans.select("task_id", F.explode(F.sequence("first", "last")).alias("segment"))
     totals = (
-        category_counts(visits.withColumn("segment", segments.of("action_time")), "segment")
+        category_counts(segments.place(visits, "action_time", "segment"), "segment")
         .join(covered, "segment")
         .groupBy("task_id", "category_id")
         .agg(*[F.sum(name).alias(name) for name in COUNTS])
     )
-    return top_per_group(totals, ["task_id"], hottest_first(), count).select("task_id", "ranking", "category_id", *COUNTS)
+    ranked = top_per_group(totals, ["task_id"], hottest_first(), count)
+    return ranked.select("task_id", "ranking", "category_id", *COUNTS)
 
 
 def flow_conversions(visits: DataFrame, tasks: Mapping[str, Condition]) -> DataFrame:
@@ -71,13 +80,11 @@ def flow_conversions(visits: DataFrame, tasks: Mapping[str, Condition]) -> DataF
     wanted = segments.table(visits.sparkSession).select("task_id", "first", "last", F.inline("pairs"))
     on_a_flow = F.col("page_id").isin(list({page for task in tasks.values() for page, _ in task.page_pairs}))
 
-    steps = session_paths(page_views(visits)).measure(next_page_id=following("page_id"), next_time=following("action_time"))
-    moves = (
-        steps.rows.where(on_a_flow)
-        .groupBy("page_id", "next_page_id", segments.of("action_time").alias("start"), segments.of("next_time").alias("end"))
-        .count()
-    )
-    views = visits.where(on_a_flow).groupBy("page_id", segments.of("action_time").alias("start")).count()
+    paths = session_paths(page_views(visits))
+    steps = paths.measure(next_page_id=following("page_id"), next_time=following("action_time")).rows.where(on_a_flow)
+    placed = segments.place(segments.place(steps, "action_time", "start"), "next_time", "end")
+    moves = placed.groupBy("page_id", "next_page_id", "start", "end").count()
+    views = segments.place(visits.where(on_a_flow), "action_time", "start").groupBy("page_id", "start").count()
 
     def per_task(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
         inside = (F.col("start") >= F.col("first")) & (F.col("end") <= F.col("last"))

@@ -75,6 +75,6 @@ def phone_ranking(lines: DataFrame) -> DataFrame:
     """All phones by descending traffic, with their ``ranking`` and the ``running_bytes`` up to each."""
     totals = materialize(wide_sums(lines).select("phone", narrow(F.col("up") + F.col("down")).alias("total_bytes")))
     # Inverting the bits reverses the order, and unlike negation it cannot overflow.
-    groups = OrderedGroups.of(totals.withColumn("reversed", F.bitwise_not("total_bytes")), [], ["reversed", "phone"])
+    groups = OrderedGroups.of(totals.withColumn("reversed", F.bitwise_not("total_bytes")), None, ["reversed", "phone"])
     ranked = groups.measure(ranking=position(), running=running_sum(widen(F.col("total_bytes")))).rows
     return ranked.select("phone", "ranking", "total_bytes", narrow(F.col("running")).alias("running_bytes"))

@@ -69,7 +69,9 @@ def visits_by_inactivity(visits: DataFrame, pause_seconds: int = 1_800) -> DataF
         .groupBy("user_id", floor_div(F.col("second"), pause_seconds).alias("slot"), "session_id")
         .agg(F.min("second").alias("first_tick"), F.max("second").alias("last_tick"), F.count("*").alias("actions"))
     )
-    spans = cells.groupBy("user_id", "slot").agg(F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"))
+    spans = cells.groupBy("user_id", "slot").agg(
+        F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")
+    )
     visit_no = F.dense_rank().over(Window.partitionBy("user_id").orderBy("run_start")).cast("bigint")
     numbered = chain_spans(spans, ["user_id"], pause_seconds).select("user_id", "slot", visit_no.alias("visit_no"))
     return (

@@ -32,7 +32,7 @@ def page_views(visits: DataFrame) -> DataFrame:
 def session_paths(views: DataFrame, *tie_breakers: str) -> OrderedGroups:
     """Each session's page views in the order of their time as text, then of their page."""
     order = ["action_time", "page_id", *tie_breakers]
-    return OrderedGroups.of(views.select("session_id", *order), ["session_id"], order)
+    return OrderedGroups.of(views.select("session_id", *order), "session_id", order)
 
 
 def page_steps(visits: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def timed_paths(visits: DataFrame) -> OrderedGroups:
     """Each session's page views with a valid time, in the order of that ``second``, then of their page."""
     second = epoch_second(F.col("action_time")).alias("second")
     views = visits.select("session_id", second, "page_id", is_timed("session_id", "page_id").alias("usable"))
-    return OrderedGroups.of(views, ["session_id"], ["second", "page_id"], only="usable")
+    return OrderedGroups.of(views, "session_id", ["second", "page_id"], only="usable")
 
 
 def dwells_of(paths: OrderedGroups) -> DataFrame:

@@ -18,7 +18,8 @@ def _clicks(spark: SparkSession, data: str) -> DataFrame:
 
 def parse_ad_clicks(spark: SparkSession, data: str) -> DataFrame:
     """Every ad record as a typed click, or with the reason why it is none."""
-    return parse_records(read_ad_feed(spark, data)).select("partition_id", "record_offset", *CLICK_COLUMNS, "reject_reason")
+    records = parse_records(read_ad_feed(spark, data))
+    return records.select("partition_id", "record_offset", *CLICK_COLUMNS, "reject_reason")
 
 
 def user_ad_daily_counts(spark: SparkSession, data: str) -> DataFrame:

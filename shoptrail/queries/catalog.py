@@ -27,9 +27,12 @@ def defining_sql(name: str) -> str | None:
     """One DuckDB statement over the input tables that gives the query's result, where there is one.
 
     It says what the query means in the plainest way, with no thought for scale, and the tests hold the
-    query to it. In the files, ``${x}`` stands for the text of ``sql/x.sql``.
+    query to it.
     """
     file = _SQL.joinpath(*f"{name}.sql".split("/"))
-    if not file.is_file():
-        return None
-    return re.sub(r"\$\{([\w/]+)}", lambda mention: defining_sql(mention[1]).rstrip(), file.read_text("utf-8"))
+    return expand_sql(file.read_text("utf-8")) if file.is_file() else None
+
+
+def expand_sql(sql: str) -> str:
+    """Replace each ``${x}`` with the text of ``sql/x.sql``."""
+    return re.sub(r"\$\{([\w/]+)}", lambda mention: defining_sql(mention[1]).rstrip(), sql)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sinks.store import scratch_store
 from shoptrail.sources.tables import read_table, stream_table
-from shoptrail.streaming.ad_clicks import AdOrderJoin, Archive, ClickDeduplication, ClickRuns
 from shoptrail.streaming.ad_counts import AdReach, CityAdCounts, CityAdIncrements, TopAds
+from shoptrail.streaming.ad_orders import AdOrderJoin
 from shoptrail.streaming.all_ad_reports import AllAdReports
 from shoptrail.streaming.anomalies import TrendAnomalies
+from shoptrail.streaming.archive import Archive, ClickDeduplication
 from shoptrail.streaming.blacklists import AdmittedCounts, Blacklist, CounterBlacklist
+from shoptrail.streaming.click_runs import ClickRuns
 from shoptrail.streaming.files import FilePacking, PhoneTraffic
 from shoptrail.streaming.trends import ClickTrend, EventTimeTrend
 from shoptrail.streaming.visits import DailyTopCategories, PageDwell
@@ -39,7 +41,8 @@ def stream_blacklist_stored_counters(spark: SparkSession, data: str) -> DataFram
 
 def stream_admitted_ad_counts(spark: SparkSession, data: str) -> DataFrame:
     """The clicks per day, user and ad that remain when offenders are blocked from the next 5 seconds on."""
-    return AdmittedCounts(scratch_store(spark), read_table(spark, data, "stored_blacklist")).catch_up(_feed(spark, data))
+    stored = read_table(spark, data, "stored_blacklist")
+    return AdmittedCounts(scratch_store(spark), stored).catch_up(_feed(spark, data))
 
 
 def stream_area_city_ad_counts(spark: SparkSession, data: str) -> DataFrame:

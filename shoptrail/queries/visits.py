@@ -47,7 +47,9 @@ def all_visit_reports(spark: SparkSession, data: str) -> DataFrame:
     """The four visit reports for the broadest stored condition, stored all or none, as one list of figures."""
     tasks = (task for page in read_tasks(read_table(spark, data, "report_conditions")) for task in page.items())
     task_id, condition = min(
-        tasks, key=lambda task: (task[1].is_bounded, -len(task[1].page_pairs), task[0]), default=("whole_log", WHOLE_LOG)
+        tasks,
+        key=lambda task: (task[1].is_bounded, -len(task[1].page_pairs), task[0]),
+        default=("whole_log", WHOLE_LOG),
     )
     return visit_reports.run_all_reports(read_visits(spark, data), condition, scratch_store(spark), task_id)
 

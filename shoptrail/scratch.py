@@ -1,9 +1,11 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results that are read more than once, kept so that losing an executor loses none of them."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,3 +53,12 @@ def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, A
     observation = Observation()
     stored = materialize(rows.observe(observation, metric.alias("metric")))
     return stored, observation.get["metric"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a few actions. Their lineage stays, so lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
@@ -23,3 +23,8 @@ SETTINGS = {
 def build_session(name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's settings; master, memory and partitions come from the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the cluster is set up to spread a stage over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

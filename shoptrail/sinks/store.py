@@ -14,21 +14,21 @@ import json
 import threading
 from collections import defaultdict, deque
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.filesystem import Location, OwnFolder
+from shoptrail.filesystem import Location, OwnPath
 from shoptrail.operators.joins import lookup_join
 from shoptrail.scratch import scratch_path
 
 FOLDERS_PER_MERGE = 8
 
-# Superseded folders stay for this many commits, so that running readers can finish: an hour of 5-second batches.
+# What a commit supersedes stays for this many more, so that running readers can finish: an hour of 5-second batches.
 COMMITS_KEPT = 720
 
 # A lookup that spans more periods than this reads all files instead of listing the periods.
@@ -39,7 +39,7 @@ MAX_PERIODS = 1_000
 class Table:
     """How a stored table treats rows with equal ``keys``.
 
-    Without keys, rows are appended. With ``combine``, each named column is folded by its aggregate
+    Without keys, rows are appended. With ``combine``, each named column is folded by its SQL aggregate
     function, which makes counters; a key whose ``vanishes_at_zero`` column sums to 0 is gone. Otherwise
     a write replaces all earlier rows of the keys that it holds.
 
@@ -50,7 +50,7 @@ class Table:
     name: str
     columns: str
     keys: tuple[str, ...] = ()
-    combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    combine: Mapping[str, str] = field(default_factory=dict)
     vanishes_at_zero: str | None = None
     period: str | None = None
 
@@ -62,6 +62,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def casts(self) -> list[str]:
+        return [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`" for each in self.schema]
+
     @property
     def file_columns(self) -> str:
         return f"{self.columns}, _version bigint, _cleared boolean" if self.replaces else self.columns
@@ -71,6 +75,13 @@ class Table:
         return list(dict.fromkeys([self.period, *self.keys] if self.period else self.keys))
 
 
+class Accumulated(NamedTuple):
+    """What one write added to a table of counters, and the totals that the touched keys have now."""
+
+    added: DataFrame
+    totals: DataFrame
+
+
 class Store:
     """The tables under one folder, as of its last commit plus the writes of the change in progress."""
 
@@ -78,15 +89,15 @@ class Store:
         self.spark = spark
         self.root = Location(spark, path)
         self._commits_kept = commits_kept
-        self._made: dict[str, OwnFolder] = {}
-        self._superseded: deque[tuple[int, OwnFolder]] = deque()
+        self._made: dict[str, OwnPath] = {}
+        self._superseded: deque[tuple[int, OwnPath]] = deque()
         self._in_change = False
         self._table_locks: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
         commits = [name for name in (self.root / "commits").names() if name.endswith(".json")]
         self._state: dict[str, Any] = (
             json.loads((self.root / "commits" / max(commits)).read_text())
             if commits
-            else {"commit": 0, "versions": {}, "applied": {}, "tables": {}}
+            else {"commit": 0, "versions": {}, "applied": {}, "definitions": {}, "tables": {}}
         )
 
     @property
@@ -109,7 +120,8 @@ class Store:
         self._in_change = True
         try:
             change()
-            (self.root / "commits" / f"{self.commit_number:020d}.json").create_text(json.dumps(self._state))
+            commit = (self.root / f"commits/{self.commit_number:020d}.json").create_text(json.dumps(self._state))
+            self._superseded.append((self.commit_number + 1, commit))
         except BaseException:
             self._state = before
             while len(self._superseded) > waiting:
@@ -121,6 +133,13 @@ class Store:
             self._superseded.popleft()[1].remove()
         return True
 
+    def table(self, name: str) -> Table:
+        """The definition of a table that has been written to this store."""
+        known = self._state["definitions"]
+        if name not in known:
+            raise LookupError(f"{self.root.uri} has no table {name}; it has {sorted(known)}")
+        return Table(**{**known[name], "keys": tuple(known[name]["keys"])})
+
     def is_empty(self, table: Table) -> bool:
         return not self._parts(table)
 
@@ -135,34 +154,39 @@ class Store:
         if parts and skipping is not None:
             rows = rows.where(~skipping | F.col("_cleared") if table.replaces else ~skipping)
         if parts and matching is not None:
-            rows = lookup_join(self._prune(table, rows, matching), matching, matching.columns, "left_semi")
-        return _visible(table, _resolve(table, rows) if len(parts) > 1 else rows)
+            rows = _matching_rows(table, rows, matching)
+        is_resolved = len(parts) <= 1 and all(part["folded"] for part in parts)
+        return _visible(table, rows if is_resolved else _resolve(table, rows))
 
-    def write(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, clear: DataFrame | None = None, fold: bool = True) -> DataFrame:
         """Append, combine or replace, as the table prescribes, and return the rows that were written.
 
-        ``clear`` holds keys whose earlier rows go even if ``rows`` has no new ones for them. The writes of
-        one change may come from several threads.
+        ``clear`` holds keys whose earlier rows go even if ``rows`` has no new ones for them. ``fold=False``
+        leaves combining to the readers, which saves a shuffle where keys hardly repeat within ``rows``.
+        The writes of one change may come from several threads.
         """
         if not self._in_change:
             raise RuntimeError("a store is written inside Store.apply")
-        rows = rows.selectExpr(*[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema])
+        rows = rows.selectExpr(*table.casts)
         with self._table_locks[table.name]:
+            self._state["definitions"][table.name] = asdict(table)
             self._merge_small_parts(table)
             if table.replaces:
                 rows = self._versioned(table, rows, clear)
-            elif table.combine:
+            elif fold:
                 rows = _resolve(table, rows)
-            return _visible(table, self._scan(table, self._add_part(table, rows, level=0)))
+            return _visible(table, self._scan(table, self._add_part(table, rows, level=0, folded=fold)))
 
-    def accumulate(self, table: Table, rows: DataFrame, within: tuple[str, ...] | None = None) -> DataFrame:
-        """Combine ``rows`` into the table and return the new totals of the keys that they touch.
+    def accumulate(self, table: Table, rows: DataFrame, within: tuple[str, ...] | None = None) -> Accumulated:
+        """Combine ``rows`` into the table and look up the new totals of the keys that they touch.
 
-        With ``within``, a subset of the keys, return all rows of the touched groups.
+        With ``within``, a subset of the keys, the totals are all rows of the touched groups.
         """
         was_empty = self.is_empty(table)
-        written = self.write(table, rows)
-        return written if was_empty else self.read(table, matching=written.select(*(within or table.keys)).distinct())
+        added = self.write(table, rows)
+        if was_empty:
+            return Accumulated(added, added)
+        return Accumulated(added, self.read(table, matching=added.select(*(within or table.keys)).distinct()))
 
     def _versioned(self, table: Table, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
         version = self._state["versions"][table.name] = self._state["versions"].get(table.name, 0) + 1
@@ -177,25 +201,21 @@ class Store:
 
     def _scan(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
         if not parts:
-            return self.spark.read.schema(table.file_columns).parquet().limit(0)
+            return self.spark.createDataFrame([], table.file_columns).limit(0)
         return self.spark.read.schema(table.file_columns).parquet(*[f"{self.root.uri}/{p['folder']}" for p in parts])
 
-    def _prune(self, table: Table, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        if table.period not in matching.columns:
-            return rows
-        periods = [row[0] for row in matching.select(table.period).distinct().take(MAX_PERIODS + 1)]
-        return rows.where(F.col(table.period).isin(periods)) if len(periods) <= MAX_PERIODS else rows
-
-    def _add_part(self, table: Table, rows: DataFrame, level: int) -> list[dict[str, Any]]:
+    def _add_part(self, table: Table, rows: DataFrame, level: int, folded: bool = True) -> list[dict[str, Any]]:
         """Write one new folder and list it in the table, unless it turns out empty."""
         folder = (self.root / table.name).new_folder("rows")
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        (rows.sortWithinPartitions(*table.file_order) if table.period else rows).write.mode("append").parquet(folder.uri)
+        if table.period:
+            rows = rows.sortWithinPartitions(*table.file_order)
+        rows.write.mode("append").parquet(folder.uri)
         if not written.get["rows"]:
             folder.remove()
             return []
-        part = {"folder": folder.uri.removeprefix(f"{self.root.uri}/"), "level": level}
+        part = {"folder": folder.uri.removeprefix(f"{self.root.uri}/"), "level": level, "folded": folded}
         self._made[part["folder"]] = folder
         self._state["tables"][table.name] = [*self._parts(table), part]
         return [part]
@@ -220,10 +240,24 @@ class Store:
             self._superseded.extend((self.commit_number, folder) for folder in own)
 
 
+def _matching_rows(table: Table, rows: DataFrame, matching: DataFrame) -> DataFrame:
+    """A semi join that first narrows the scan to the wanted periods, if there are few of them."""
+    if table.period in matching.columns:
+        periods = [row[0] for row in matching.select(table.period).distinct().take(MAX_PERIODS + 1)]
+        if len(periods) <= MAX_PERIODS:
+            rows = rows.where(F.col(table.period).isin(periods))
+            if matching.columns == [table.period]:
+                return rows
+    return lookup_join(rows, matching, matching.columns, "left_semi")
+
+
 def _resolve(table: Table, rows: DataFrame) -> DataFrame:
     """Reduce the rows of several writes to what stands per key."""
     if table.combine:
-        folds = [fold(name).cast(table.schema[name].dataType).alias(name) for name, fold in table.combine.items()]
+        folds = [
+            F.call_function(fold, F.col(name)).cast(table.schema[name].dataType).alias(name)
+            for name, fold in table.combine.items()
+        ]
         rows = rows.groupBy(*table.keys).agg(*folds)
         return rows.where(F.col(table.vanishes_at_zero) != 0) if table.vanishes_at_zero else rows
     if table.replaces:

@@ -31,7 +31,9 @@ COLUMNS: dict[str, dict[str, str]] = {
     "product_info": {"product_id": "bigint", "product_name": "string", "extend_info": "string"},
     "city_info": {"city_id": "bigint", "city_name": "string", "area": "string"},
     "report_conditions": {"task_id": "string", "params_json": "string"},
-    "ad_click_feed": {"partition_id": "bigint", "record_offset": "bigint", "arrived_at": "timestamp", "value": "string"},
+    "ad_click_feed": {
+        "partition_id": "bigint", "record_offset": "bigint", "arrived_at": "timestamp", "value": "string"
+    },
     "stored_blacklist": {"userid": "string"},
     "counter_store": {"hash_key": "string", "hash_field": "string", "amount": "bigint"},
     "ad_fraud_labels": {"userid": "string", "is_fraud": "int"},

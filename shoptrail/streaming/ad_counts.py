@@ -24,20 +24,25 @@ CITY_TOTALS = Table(
     period="click_date",
 )
 TOP_ADS = Table(
-    "top_ads", "click_date string, area string, ranking int, adid string, clicks bigint", ("click_date", "area"), period="click_date"
+    "top_ads",
+    "click_date string, area string, ranking int, adid string, clicks bigint",
+    ("click_date", "area"),
+    period="click_date",
+)
+TOP_ADS_JSON = Table(
+    "top_ads_json", "hash_key string, hash_field string, hash_value string", ("hash_key", "hash_field")
 )
-TOP_ADS_JSON = Table("top_ads_json", "hash_key string, hash_field string, hash_value string", ("hash_key", "hash_field"))
 COUNTERS = Table(
     "counters",
     "hash_key string, hash_field string, amount bigint",
     keys=("hash_key", "hash_field"),
-    combine={"amount": F.sum},
+    combine={"amount": "sum"},
 )
 AD_AUDIENCES = Table(
     "ad_audiences",
     "click_date string, adid string, clicks bigint, audience binary",
     keys=("click_date", "adid"),
-    combine={"clicks": F.sum, "audience": F.hll_union_agg},
+    combine={"clicks": "sum", "audience": "hll_union_agg"},
     period="click_date",
 )
 
@@ -49,11 +54,12 @@ def hash_field(keys: tuple[str, ...]) -> Column:
 
 def seed_counters(store: Store, counters: DataFrame) -> None:
     """Take over the counters that were kept before the feed started; only the first call has an effect."""
-    store.apply(lambda: store.write(COUNTERS, counters), writer="earlier counters")
+    store.apply(lambda: store.write(COUNTERS, counters, fold=False), writer="earlier counters")
 
 
 def add_to_counters(store: Store, hash_key: str, keys: tuple[str, ...], counts: DataFrame) -> None:
-    store.write(COUNTERS, counts.select(F.lit(hash_key).alias("hash_key"), hash_field(keys), F.col("clicks").alias("amount")))
+    amounts = counts.select(F.lit(hash_key).alias("hash_key"), hash_field(keys), F.col("clicks").alias("amount"))
+    store.write(COUNTERS, amounts, fold=False)
 
 
 def publish_top_ads(store: Store, changed: DataFrame) -> None:

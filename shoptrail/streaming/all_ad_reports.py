@@ -7,9 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.ads import AREA_AD_DAY, click_counts
+from shoptrail.plans.ads import AREA_AD_DAY, CITY_AD_DAY, click_counts
+from shoptrail.scratch import cached
 from shoptrail.sinks.store import Store, Table
-from shoptrail.streaming.ad_counts import TOP_ADS_JSON, CityAdIncrements, publish_top_ads
+from shoptrail.streaming.ad_counts import (
+    CITY_COUNTERS,
+    TOP_ADS_JSON,
+    CityAdIncrements,
+    add_to_counters,
+    publish_top_ads,
+)
 from shoptrail.streaming.blacklists import CounterBlacklist
 from shoptrail.streaming.job import AdJob
 from shoptrail.streaming.trends import ClickTrend
@@ -18,7 +25,7 @@ AREA_AD_CLICKS = Table(
     "area_ad_clicks",
     "click_date string, area string, adid string, clicks bigint",
     keys=AREA_AD_DAY,
-    combine={"clicks": F.sum},
+    combine={"clicks": "sum"},
     period="click_date",
 )
 
@@ -40,22 +47,31 @@ class AllAdReports(AdJob):
 
     def add_clicks(self, clicks: DataFrame) -> None:
         self.side_by_side(
-            *[partial(report.add_clicks, clicks) for report in (self.blacklist, self.city_counts, self.trend)],
-            lambda: publish_top_ads(self.store, self.store.accumulate(AREA_AD_CLICKS, click_counts(clicks, AREA_AD_DAY))),
+            partial(self.blacklist.add_clicks, clicks),
+            partial(self.trend.add_clicks, clicks),
+            partial(self._count_by_place, clicks),
         )
 
+    def _count_by_place(self, clicks: DataFrame) -> None:
+        with cached(click_counts(clicks, CITY_AD_DAY)) as by_city:
+            add_to_counters(self.store, CITY_COUNTERS, CITY_AD_DAY, by_city)
+            publish_top_ads(self.store, self.store.accumulate(AREA_AD_CLICKS, by_city).totals)
+
     def result(self) -> DataFrame:
         """All four as entries of ``report``, ``key``, ``field`` and ``value``."""
         origin = F.when(F.col("was_stored"), "stored").otherwise("live")
         day = F.substring("hash_field", 1, 10)
+        top_ads = self.store.read(TOP_ADS_JSON)
         reports = [
             _entries(self.blacklist.result(), "blacklist", F.lit("blacklist"), F.col("userid"), origin),
             _entries(self.city_counts.result(), "city_counts", day, F.col("hash_field"), F.col("amount")),
-            _entries(self.store.read(TOP_ADS_JSON), "top3", F.col("hash_key"), F.col("hash_field"), F.col("hash_value")),
+            _entries(top_ads, "top3", F.col("hash_key"), F.col("hash_field"), F.col("hash_value")),
             _entries(self.trend.result(), "trend", F.col("window_end"), F.col("bucket"), F.col("clicks")),
         ]
         return reduce(DataFrame.unionByName, reports)
 
 
 def _entries(rows: DataFrame, report: str, key: Column, field: Column, value: Column) -> DataFrame:
-    return rows.select(F.lit(report).alias("report"), key.alias("key"), field.alias("field"), value.cast("string").alias("value"))
+    return rows.select(
+        F.lit(report).alias("report"), key.alias("key"), field.alias("field"), value.cast("string").alias("value")
+    )

@@ -24,10 +24,12 @@ HOURLY_CLICKS = Table(
     "hourly_ad_clicks",
     "hour bigint, area string, adid string, clicks bigint",
     keys=("hour", *SERIES),
-    combine={"clicks": F.sum},
+    combine={"clicks": "sum"},
     period="hour",
 )
-FEED_CLOCK = Table("feed_clock", "feed string, first_ms bigint, last_ms bigint", ("feed",), {"first_ms": F.min, "last_ms": F.max})
+FEED_CLOCK = Table(
+    "feed_clock", "feed string, first_ms bigint, last_ms bigint", ("feed",), {"first_ms": "min", "last_ms": "max"}
+)
 ALERTS = Table(
     "trend_alerts",
     "click_hour string, area string, adid string, kind string, clicks bigint, expected double, deviations double",

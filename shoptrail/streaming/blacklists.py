@@ -6,6 +6,8 @@ a stream is not read anew, so this happens per batch, against the store. Nobody
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ USER_AD_CLICKS = Table(
     "user_ad_clicks",
     "click_date string, userid string, adid string, clicks bigint",
     keys=USER_AD_DAY,
-    combine={"clicks": F.sum},
+    combine={"clicks": "sum"},
     period="click_date",
 )
 OPENING_AMOUNTS = Table("opening_amounts", "click_date string, hash_field string, opening bigint", period="click_date")
@@ -39,10 +41,10 @@ INTERVAL_CLICKS = Table(
     "interval_clicks",
     "click_date string, userid string, adid string, interval_no bigint, clicks bigint",
     keys=(*USER_AD_DAY, "interval_no"),
-    combine={"clicks": F.sum},
+    combine={"clicks": "sum"},
     period="click_date",
 )
-BLOCKED_USERS = Table("blocked_users", "userid string, last_interval bigint", ("userid",), {"last_interval": F.min})
+BLOCKED_USERS = Table("blocked_users", "userid string, last_interval bigint", ("userid",), {"last_interval": "min"})
 
 
 class Blacklist(AdJob):
@@ -58,13 +60,13 @@ class Blacklist(AdJob):
 
     def add_clicks(self, clicks: DataFrame) -> None:
         admitted = without_listed_users(click_counts(clicks, USER_AD_DAY), self.store.read(BLACKLIST))
-        # Only users who were not listed are counted, so every offender found here is a new one.
-        found = offenders(self.count(admitted), self.limit)
-        self.store.write(BLACKLIST, found.withColumn("was_stored", F.lit(False)))
+        added, totals = self.store.accumulate(USER_AD_CLICKS, admitted)
+        self.judge(added, totals)
 
-    def count(self, admitted: DataFrame) -> DataFrame:
-        """Add a batch's clicks per day, user and ad to the stored ones, and return the new totals."""
-        return self.store.accumulate(USER_AD_CLICKS, admitted)
+    def judge(self, added: DataFrame, totals: DataFrame) -> None:
+        """List the users whom a batch's ``added`` clicks per day, user and ad bring to ``totals`` over the limit."""
+        # Only users who were not listed are counted, so every offender found here is a new one.
+        self.store.write(BLACKLIST, offenders(totals, self.limit).withColumn("was_stored", F.lit(False)))
 
     def result(self) -> DataFrame:
         return self.store.read(BLACKLIST)
@@ -87,11 +89,14 @@ class CounterBlacklist(Blacklist):
         )
         store.apply(lambda: store.write(OPENING_AMOUNTS, opening), writer="opening amounts")
 
-    def count(self, admitted: DataFrame) -> DataFrame:
-        add_to_counters(self.store, USER_COUNTERS, USER_AD_DAY, admitted)
-        totals = super().count(admitted).select("*", hash_field(USER_AD_DAY))
-        opened = totals.join(self.store.read(OPENING_AMOUNTS), ["click_date", "hash_field"], "left")
-        return opened.withColumn("clicks", F.col("clicks") + F.coalesce("opening", F.lit(0)))
+    def judge(self, added: DataFrame, totals: DataFrame) -> None:
+        openings = self.store.read(OPENING_AMOUNTS, matching=added.select("click_date").distinct())
+        opened = totals.select("*", hash_field(USER_AD_DAY)).join(openings, ["click_date", "hash_field"], "left")
+        standing = opened.withColumn("clicks", F.col("clicks") + F.coalesce("opening", F.lit(0)))
+        self.side_by_side(
+            partial(add_to_counters, self.store, USER_COUNTERS, USER_AD_DAY, added),
+            partial(super().judge, added, standing),
+        )
 
 
 class AdmittedCounts(AdJob):
@@ -112,7 +117,7 @@ class AdmittedCounts(AdJob):
     def add_clicks(self, clicks: DataFrame) -> None:
         arrived = clicks.withColumn("interval_no", floor_div(F.unix_millis("arrived_at"), INTERVAL_MS))
         admitted = self._admitted(click_counts(arrived, INTERVAL_CLICKS.keys))
-        counts = self.store.accumulate(INTERVAL_CLICKS, admitted, within=USER_AD_DAY)
+        counts = self.store.accumulate(INTERVAL_CLICKS, admitted, within=USER_AD_DAY).totals
 
         # Every interval adds a click at least, so the limit is broken within the first few or not at all.
         earliest = top_per_group(counts, USER_AD_DAY, ["interval_no"], self.limit + 1)
@@ -121,7 +126,8 @@ class AdmittedCounts(AdJob):
         self.store.write(BLOCKED_USERS, broken.withColumnRenamed("interval_no", "last_interval"))
 
     def result(self) -> DataFrame:
-        return self._admitted(self.store.read(INTERVAL_CLICKS)).groupBy(*USER_AD_DAY).agg(F.sum("clicks").alias("clicks"))
+        admitted = self._admitted(self.store.read(INTERVAL_CLICKS))
+        return admitted.groupBy(*USER_AD_DAY).agg(F.sum("clicks").alias("clicks"))
 
     def _admitted(self, counts: DataFrame) -> DataFrame:
         joined = lookup_join(counts, self.store.read(BLOCKED_USERS), ["userid"], "left")

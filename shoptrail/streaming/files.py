@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans import packing, traffic
+from shoptrail.scratch import cached
 from shoptrail.sinks.store import Store, Table
-from shoptrail.streaming.job import RunningTotalsJob, StoreJob, cached
+from shoptrail.streaming.job import RunningTotalsJob, StoreJob
 
 PACK_BYTES = 128 * 1024 * 1024
 
 REJECTED_LINES = Table("rejected_traffic_lines", "file_name string, line string, reject_reason string")
 PHONE_TOTALS = Table(
-    "phone_totals", "phone string, records bigint, up_bytes bigint, down_bytes bigint, total_bytes bigint", keys=("phone",)
+    "phone_totals",
+    "phone string, records bigint, up_bytes bigint, down_bytes bigint, total_bytes bigint",
+    keys=("phone",),
 )
 PACK_INDEX = Table("pack_index", "path string, byte_length bigint, pack_name string")
 
@@ -49,7 +52,9 @@ class FilePacking(StoreJob):
 
     name = "file_packing"
 
-    def __init__(self, store: Store, limit_bytes: int = PACK_BYTES, find_empty_files: Callable[[], DataFrame] | None = None):
+    def __init__(
+        self, store: Store, limit_bytes: int = PACK_BYTES, find_empty_files: Callable[[], DataFrame] | None = None
+    ):
         super().__init__(store)
         self.limit_bytes = limit_bytes
         self.find_empty_files = find_empty_files
@@ -62,11 +67,13 @@ class FilePacking(StoreJob):
     def update(self, batch: DataFrame) -> None:
         files = batch
         if self.find_empty_files:
-            files = batch.unionByName(self.find_empty_files().join(self.index(), "path", "left_anti"))
+            empty_files = packing.visible_files(self.find_empty_files())
+            files = batch.unionByName(empty_files.join(self.index(), "path", "left_anti"))
         folder = self.packs.new_folder("batch")
         sizes = files.select("path", F.length("content").cast("bigint").alias("byte_length"))
         with cached(sizes), cached(packing.assign_packs(sizes, self.limit_bytes)) as places:
-            packed = files.join(places.select("path", "pack"), "path").repartition("pack").sortWithinPartitions("pack", "path")
+            placed = files.join(places.select("path", "pack"), "path")
+            packed = placed.repartition("pack").sortWithinPartitions("pack", "path")
             packed.write.mode("append").partitionBy("pack").parquet(folder.uri)
             prefix = folder.uri.removeprefix(f"{self.packs.uri}/")
             self.store.write(PACK_INDEX, places.withColumn("pack_name", F.concat(F.lit(f"{prefix}/pack="), "pack")))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -14,24 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.concurrency import side_by_side
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.ad_records import ad_clicks, rejected_records
+from shoptrail.scratch import cached
 from shoptrail.sinks.store import Store, Table
 
 BATCH_INTERVAL = "5 seconds"
 
 REJECTED_AD_RECORDS = Table(
-    "rejected_ad_records", "partition_id bigint, record_offset bigint, arrived_at timestamp, value string, reject_reason string"
+    "rejected_ad_records",
+    "partition_id bigint, record_offset bigint, arrived_at timestamp, value string, reject_reason string",
 )
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch reads several times. Their lineage stays, so a lost executor loses nothing."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class LiveJob(ABC):
     """A stream whose results and progress live under the folder of a store."""
 

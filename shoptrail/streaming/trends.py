@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MINUTE_MS, time_text
-from shoptrail.plans.ad_records import arrival_lag_micros
-from shoptrail.plans.ads import BUCKET_SECONDS, arrival_counts, bucket_counts, in_minute_windows, trend_report, window_ends
-from shoptrail.sinks.store import Table
+from shoptrail.plans.ad_records import is_later_than
+from shoptrail.plans.ads import (
+    BUCKET_SECONDS,
+    arrival_counts,
+    bucket_counts,
+    in_minute_windows,
+    trend_report,
+    window_ends,
+)
+from shoptrail.sinks.store import Store, Table
 from shoptrail.streaming.job import AdJob
 
 log = logging.getLogger(__name__)
 
 ARRIVAL_COUNTS = Table(
-    "arrival_counts", "slot bigint, bucket bigint, clicks bigint", ("slot", "bucket"), {"clicks": F.sum}, period="slot"
+    "arrival_counts", "slot bigint, bucket bigint, clicks bigint", ("slot", "bucket"), {"clicks": "sum"}, period="slot"
+)
+CLICK_TREND = Table(
+    "click_trend", "window_end string, bucket string, clicks bigint, recency int", ("window_end", "bucket")
 )
-CLICK_TREND = Table("click_trend", "window_end string, bucket string, clicks bigint, recency int", ("window_end", "bucket"))
 AREA_WINDOWS = Table(
     "area_window_clicks",
     "window_end bigint, area string, clicks bigint",
     keys=("window_end", "area"),
-    combine={"clicks": F.sum},
+    combine={"clicks": "sum"},
     period="window_end",
 )
-LATE_CLICK_COUNTS = Table("late_click_counts", "click_date string, late_clicks bigint", ("click_date",), {"late_clicks": F.sum})
+LATE_CLICK_COUNTS = Table(
+    "late_click_counts", "click_date string, late_clicks bigint", ("click_date",), {"late_clicks": "sum"}
+)
 
 
 class ClickTrend(AdJob):
-    """Every ten seconds, the clicks that arrived in the last minute, by ten-second bucket of their own time."""
+    """Every ten seconds, the clicks that arrived in the last minute, by ten-second bucket of their own time.
+
+    ``emit`` is called with the windows that a batch changed, newest window and newest bucket first.
+    """
 
     name = "click_trend"
 
+    def __init__(self, store: Store, emit: Callable[[DataFrame], object] | None = None):
+        super().__init__(store)
+        self.emit = emit
+
     def add_clicks(self, clicks: DataFrame) -> None:
         had_history = not self.store.is_empty(ARRIVAL_COUNTS)
         windowed = in_minute_windows(self.store.write(ARRIVAL_COUNTS, arrival_counts(clicks)))
@@ -42,7 +61,9 @@ class ClickTrend(AdJob):
             slots = changed.select(F.explode(window_ends(F.col("window_end") - 60 - BUCKET_SECONDS)).alias("slot"))
             stored = self.store.read(ARRIVAL_COUNTS, matching=slots.distinct())
             windowed = in_minute_windows(stored).join(changed, "window_end", "left_semi")
-        self.store.write(CLICK_TREND, trend_report(windowed))
+        report = self.store.write(CLICK_TREND, trend_report(windowed))
+        if self.emit:
+            self.emit(report.orderBy(F.desc("window_end"), "recency"))
 
     def result(self) -> DataFrame:
         return self.store.read(CLICK_TREND)
@@ -54,9 +75,11 @@ class EventTimeTrend(AdJob):
     name = "event_time_trend"
 
     def add_clicks(self, clicks: DataFrame) -> None:
-        is_late = arrival_lag_micros() > MINUTE_MS * 1000
+        is_late = is_later_than(MINUTE_MS)
         windowed = in_minute_windows(bucket_counts(clicks.where(~is_late), F.col("ts_ms"), "area"))
-        self.side_by_side(lambda: self.store.write(AREA_WINDOWS, windowed), lambda: self._count_late(clicks.where(is_late)))
+        self.side_by_side(
+            lambda: self.store.write(AREA_WINDOWS, windowed), lambda: self._count_late(clicks.where(is_late))
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(AREA_WINDOWS).withColumn("window_end", time_text(F.col("window_end")))

@@ -9,8 +9,9 @@ from shoptrail.functions.numbers import floor_div
 from shoptrail.operators.ordered import OrderedGroups
 from shoptrail.plans.categories import daily_category_counts, hottest_first
 from shoptrail.plans.visits import dwells_of, timed_actions
+from shoptrail.scratch import cached
 from shoptrail.sinks.store import Table
-from shoptrail.streaming.job import StatefulJob, StoreJob, cached, refresh_leaders
+from shoptrail.streaming.job import StatefulJob, StoreJob, refresh_leaders
 
 SLOT_SECONDS = 600
 
@@ -28,13 +29,13 @@ SLOT_EDGES = Table(
     "session_slot_edges",
     f"session_id string, slot bigint, opening {_EDGE}, closing {_EDGE}",
     keys=("session_id", "slot"),
-    combine={"opening": F.min, "closing": F.max},
+    combine={"opening": "min", "closing": "max"},
 )
 DWELL_HISTOGRAM = Table(
     "dwell_histogram",
     "page_id bigint, dwell_ms bigint, dwells bigint",
     keys=("page_id", "dwell_ms"),
-    combine={"dwells": F.sum},
+    combine={"dwells": "sum"},
     vanishes_at_zero="dwells",
 )
 PAGE_DWELL_TOTALS = Table(
@@ -101,13 +102,13 @@ class PageDwell(StoreJob):
         # Each further row on a point adds a dwell of zero and changes no other.
         repeats = F.col("copies") - (~F.col("known")).cast("int")
         changes = points.where(repeats > 0).select("page_id", F.lit(0).alias("dwell_ms"), repeats.alias("dwells"))
-        paths = OrderedGroups.of(points, ["session_id"], ["second", "page_id"])
+        paths = OrderedGroups.of(points, "session_id", ["second", "page_id"])
         changes = changes.union(dwells_of(paths).withColumn("dwells", F.lit(1)))
         if had_history:
             changes = changes.union(dwells_of(paths.where(F.col("known"))).withColumn("dwells", F.lit(-1)))
         totals = (
             self.store.accumulate(DWELL_HISTOGRAM, changes, within=("page_id",))
-            .groupBy("page_id")
+            .totals.groupBy("page_id")
             .agg(
                 F.sum("dwells").alias("dwells"),
                 F.sum(F.col("dwells") * F.col("dwell_ms")).alias("total_dwell_ms"),

@@ -1,33 +1,70 @@
-"""Helpers for comparing results with SQL."""
+"""Helpers for running queries and for comparing their results with SQL."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
+from shoptrail.queries.catalog import defining_sql, expand_sql
 from shoptrail.sources.schemas import COLUMNS
 
 # Columns that differ from run to run, and that the SQL therefore leaves out.
 RUN_SPECIFIC = {"task_id", "pack_name"}
 
+CASES_AT_ONCE = 6
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Result:
+        return cls(rows.columns, [tuple(row) for row in rows.collect()])
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=self.columns)
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
-    database = duckdb.connect()
-    for table in COLUMNS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
-    return database
+def selected(request: pytest.FixtureRequest, *names: str) -> list[tuple]:
+    """The values of the named parameters in those tests of the requesting module that are going to run."""
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    cases = [test.callspec.params for test in tests if set(names) <= set(test.callspec.params)]
+    return list(dict.fromkeys(tuple(case[name] for name in names) for case in cases))
+
+
+@contextmanager
+def started(run: Callable, cases: Iterable[tuple]) -> Iterator[dict[tuple, Future]]:
+    """Start ``run(*case)`` for several cases at once. On small data, one Spark job leaves most cores idle."""
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+    try:
+        yield {case: pool.submit(run, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_sql(sql: str, folder: str | Path) -> Result:
+    """Run a statement in an in-process DuckDB that has the folder's tables as views."""
+    with duckdb.connect() as database:
+        for table in COLUMNS:
+            database.read_parquet(str(Path(folder) / f"{table}.parquet")).create_view(table)
+        answer = database.sql(expand_sql(sql))
+        return Result(answer.columns, answer.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -38,11 +75,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    expected = connect(folder).sql(sql)
-    result = result.drop(*(RUN_SPECIFIC - set(expected.columns)))
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+def assert_matches_sql(result: Result, query: str, folder: str | Path) -> None:
+    expected = run_sql(defining_sql(query), folder)
+    kept = [i for i, name in enumerate(result.columns) if name in expected.columns or name not in RUN_SPECIFIC]
+    assert [result.columns[i] for i in kept] == expected.columns
+    assert_same_rows([[row[i] for i in kept] for row in result.rows], expected.rows)
 
 
 def _sort_key(row: tuple) -> tuple:
