@@ -53,7 +53,7 @@ def page_dwell(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 @commands.add("visit-reports", "data", "store", "condition", "task-id")
-def visit_reports(spark: SparkSession, args: Arguments) -> None:
+def all_reports(spark: SparkSession, args: Arguments) -> None:
     """Store all four visit reports under one task id, or none."""
     task_id = args.task_id or visit_reports.new_task_id()
     log.info("running task %s", task_id)

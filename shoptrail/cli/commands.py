@@ -13,6 +13,7 @@ from shoptrail.queries.catalog import QUERIES
 from shoptrail.sources.conditions import Condition
 from shoptrail.streaming.blacklists import COUNTER_LIMIT
 from shoptrail.streaming.files import PACK_BYTES
+from shoptrail.streaming.job import BATCH_INTERVAL
 
 Arguments = argparse.Namespace
 Run = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -46,6 +47,7 @@ OPTIONS = {
     "pack-bytes": {"type": int, "default": PACK_BYTES, "help": "size limit of a pack of several files"},
     "limit": {"type": int, "default": DAILY_LIMIT, "help": "daily clicks on one ad that a user may make"},
     "reaches": {"type": int, "default": COUNTER_LIMIT, "help": "stored daily count at which a user is listed"},
+    "interval": {"default": BATCH_INTERVAL, "help": "time between batches (default: %(default)s)"},
     "catch-up": {"action": "store_true", "help": "process what is there and stop"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "one of those that 'queries' lists"},
     "table": {"required": True, "help": "name of a table of the store"},

@@ -27,14 +27,14 @@ from shoptrail.streaming.visits import DailyTopCategories, PageDwell
 # How many rows of the trend the console shows after a batch. The store has all of them.
 TREND_ROWS_SHOWN = 10
 
-commands = Commands("store", "catch-up")
+commands = Commands("store", "interval", "catch-up")
 
 
 def _run(job: LiveJob, source: DataFrame, args: Arguments) -> None:
     if args.catch_up:
         job.catch_up(source)
     else:
-        job.start(source).awaitTermination()
+        job.start(source, args.interval).awaitTermination()
 
 
 def _run_on_feed(job: LiveJob, args: Arguments) -> None:

@@ -23,7 +23,10 @@ def is_valid_time(text: Column) -> Column:
 
 
 def epoch_second(valid_time: Column) -> Column:
-    return F.timestamp_diff("SECOND", _epoch(), valid_time.try_cast("timestamp_ntz"))
+    """Seconds since the epoch. Spark's differences of timestamps go through the session's zone, so this adds up."""
+    day = F.unix_date(valid_time.try_cast("date")).cast("bigint")
+    hour, minute, second = (valid_time.substr(start, 2).try_cast("int") for start in (12, 15, 18))
+    return day * DAY_SECONDS + hour * HOUR_SECONDS + minute * 60 + second
 
 
 def time_text(second: Column) -> Column:

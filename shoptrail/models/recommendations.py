@@ -1,147 +1,107 @@
-"""Products for a user, and products that can stand in for a product."""
+"""Recommending products from the clicks of users with a similar taste.
+
+Users fall into a few taste groups, each with its own liking for every category (a mixture of
+multinomials). So a user is also offered categories that they never opened but that their group likes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import NOT_CLICKED
+from shoptrail.functions.constants import array_literal
 from shoptrail.functions.numbers import floor_div
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordered import OrderedGroups, position
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.plans.products import product_clicks
+from shoptrail.plans.products import audiences, product_clicks
 from shoptrail.plans.visits import timed_actions
 from shoptrail.scratch import materialize, materialize_measuring
 
-# How many clicks the taste of the whole shop counts for in one user's taste.
-SHOP_TASTE_WEIGHT = 4
+TASTE_GROUPS = 16
+
+# How many clicks the taste of the whole shop counts for in the taste of one group.
+SHOP_TASTE_WEIGHT = 20
 
 # One row is expanded into this many chart places at most.
 PLACES_PER_BLOCK = 4_096
 
-NEARBY_CLICKS = 3
-NEARBY_SECONDS = 600
-
-# A similarity seen in this many sessions is halved; more sessions bring it close to its full value.
-SHRINKAGE = 2
-
-_WHOLE_SHOP = "shop"
-
-
-def _home_categories(clicks: DataFrame) -> DataFrame:
-    """Each product's ``category``, as text: the one that it is clicked under most often."""
-    named = F.coalesce("click_category_id", F.lit(NOT_CLICKED))
-    counts = clicks.groupBy("product_id", named.alias("category")).count()
-    likeliest = F.min(F.struct(F.col("category") == NOT_CLICKED, -F.col("count"), "category"))["category"]
-    return counts.groupBy("product_id").agg(likeliest.cast("string").alias("category"))
-
 
 def recommend(visits: DataFrame, learn_before: str, count: int = 10) -> DataFrame:
     """For every user with a product click before ``learn_before``, the best products that they have not clicked.
 
-    A product's score is the user's taste for its category times the product's share of that category's
-    audience. Within a category the order is the same for everybody, so a user's best unclicked products
-    lie no deeper in its chart than ``count`` plus what they have clicked there. The whole shop's chart
-    stands in for the categories they never clicked. That is exact without scoring all products per user.
+    Each group has one chart of all products. A user's best unclicked products lie no deeper in it than
+    ``count`` plus the number they have clicked, so the result is exact without scoring all products per user.
     """
     clicks = product_clicks(timed_actions(visits, "user_id")).where(F.col("action_time") < learn_before)
-    clicks = materialize(clicks.select("user_id", "product_id", "click_category_id"))
-    clicked = materialize(clicks.select("user_id", "product_id").distinct())
-    products, shop_audience = materialize_measuring(
-        clicked.groupBy("product_id").agg(F.count("*").alias("audience")).join(_home_categories(clicks), "product_id"),
-        F.sum("audience"),
+    clicked = materialize(clicks.groupBy("user_id", "product_id").agg(F.max("category").alias("category")))
+    products = materialize(audiences(clicked))
+    interests = materialize(
+        lookup_join(clicked.drop("category"), products, ["product_id"])
+        .groupBy("user_id", "category")
+        .agg(F.count("*").alias("products"))
     )
+    members = materialize(_likeliest_groups(interests, _tastes(interests, _founders(interests))))
+    charts = _charts(products, _tastes(interests, members))
 
-    in_charts = F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("chart")
-    entries = products.select(in_charts, "product_id", "audience", (-F.col("audience")).alias("rarity"))
-    charts = OrderedGroups.of(entries, "chart", ["rarity", "product_id"]).measure(place=position()).rows
-    chart_sizes = entries.groupBy("chart").agg(F.sum("audience").alias("chart_audience"), F.count("*").alias("length"))
-
-    charted = lookup_join(clicked, products, ["product_id"]).select("user_id", in_charts)
-    seen = charted.groupBy("user_id", "chart").count()
-    own_taste = F.when(F.col("chart") != _WHOLE_SHOP, F.col("count") / F.col("chart_audience")).otherwise(0.0)
-    tastes = lookup_join(seen, chart_sizes, ["chart"]).select(
-        "user_id",
-        "chart",
-        (own_taste + SHOP_TASTE_WEIGHT / (shop_audience or 1)).alias("taste"),
-        F.least(F.col("count") + count, "length").alias("depth"),
-    )
-    scores = (
-        lookup_join(_with_places(tastes), charts, ["chart", "place"])
-        .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("taste") * F.col("audience")).alias("score"))
-        .join(clicked, ["user_id", "product_id"], "left_anti")
-    )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
-    return best.select("user_id", "ranking", "product_id")
+    candidates = lookup_join(_with_places(members, F.col("products") + count), charts, ["group", "place"])
+    unclicked = candidates.join(clicked, ["user_id", "product_id"], "left_anti")
+    return top_per_group(unclicked, ["user_id"], ["place"], count).select("user_id", "ranking", "product_id")
 
 
-def _with_places(rows: DataFrame) -> DataFrame:
-    """One row per ``place`` from 1 to ``depth``. A deep row is cut into blocks, which different tasks expand."""
-    blocks = F.sequence(F.lit(0), floor_div(F.col("depth") - 1, PLACES_PER_BLOCK))
-    start = F.col("block") * PLACES_PER_BLOCK
-    places = F.sequence(start + 1, F.least(start + PLACES_PER_BLOCK, "depth"))
-    return rows.withColumn("block", F.explode(blocks)).hint("rebalance").withColumn("place", F.explode(places))
+def _interest() -> Column:
+    """Visitors linger in a category once they are in it, so ten products there are not ten times the interest."""
+    return F.sqrt("products")
 
 
-def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) -> DataFrame:
-    """For each clicked product of the catalogue, the products of its category that shoppers compare it with.
+def _founders(interests: DataFrame) -> DataFrame:
+    """A first ``group`` for each of the largest categories: the users whose favourite it is. Others get -1."""
+    sizes = interests.groupBy("category").agg(F.sum("products").alias("size"))
+    largest = [row.category for row in sizes.orderBy(F.desc("size"), "category").take(TASTE_GROUPS)]
+    favourite = F.min(F.struct(-F.col("products"), "category"))["category"]
+    group = F.array_position(array_literal(largest, "bigint"), favourite) - 1
+    return interests.groupBy("user_id").agg(group.alias("group"))
 
-    Two products are compared when a session clicks them a few clicks and minutes apart. ``similarity`` is
-    the cosine of their sessions, shrunk where few sessions back it. A list that falls short is filled with
-    the category's most clicked products, which have no ``sessions`` and a similarity of 0.
-    """
-    clicks = product_clicks(timed_actions(visits, "session_id"))
-    # Only the identity of a session matters here, and its hash is a fifth of its id's size in the shuffles.
-    slim = clicks.select(F.xxhash64("session_id").alias("session_id"), "second", "product_id")
-    ordered = OrderedGroups.of(materialize(slim), "session_id", ["second", "product_id"])
-    steps = materialize(ordered.measure(step=position()).rows)
-    products = materialize(
-        steps.groupBy("product_id")
-        .agg(F.count_distinct("session_id").alias("audience"))
-        .join(_home_categories(clicks), "product_id")
-        .join(catalogue.select("product_id", "product_name"), "product_id")
-    )
-    others = products.toDF(*[f"similar_{name}" for name in products.columns])
 
-    compared = lookup_join(_compared_products(steps), products, ["product_id"])
-    compared = lookup_join(compared, others, ["similar_product_id"])
-    bestsellers = top_per_group(
-        others, ["similar_category"], [F.desc("similar_audience"), "similar_product_id"], count + 1
+def _tastes(interests: DataFrame, members: DataFrame) -> DataFrame:
+    """Per category, its ``size`` and in ``shares`` the part of each group's interest that goes to it."""
+    by_group = [F.sum(F.when(F.col("group") == group, _interest()).otherwise(0)) for group in range(TASTE_GROUPS)]
+    categories, (shop_size, *group_sizes) = materialize_measuring(
+        lookup_join(interests, members.select("user_id", "group"), ["user_id"])
+        .groupBy("category")
+        .agg(F.sum("products").alias("size"), F.array(*by_group).alias("by_group")),
+        F.struct(F.sum("size"), *[F.sum(F.get("by_group", group)) for group in range(TASTE_GROUPS)]),
+    )
+    prior = SHOP_TASTE_WEIGHT * F.col("size") / (shop_size or 1)
+    shares = F.zip_with(
+        "by_group", array_literal(group_sizes, "double"), lambda own, total: (own + prior) / (total + SHOP_TASTE_WEIGHT)
     )
-    fillers = lookup_join(products, bestsellers.withColumn("category", F.col("similar_category")), ["category"])
-    names = ["product_id", "product_name", "similar_product_id", "similar_product_name"]
-    neighbours = (
-        compared.where(F.col("category") == F.col("similar_category"))
-        .unionByName(fillers.drop("ranking").withColumn("sessions", F.lit(0)))
-        .where(F.col("product_id") != F.col("similar_product_id"))
-        .groupBy(*names, "audience", "similar_audience")
-        .agg(F.max("sessions").alias("sessions"))
-        .withColumn("similarity", _shrunk_cosine())
+    return categories.select("category", "size", shares.alias("shares"))
+
+
+def _likeliest_groups(interests: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each user with the ``group`` whose taste explains their interests best, and their number of ``products``."""
+    fits = F.array(*[F.sum(_interest() * F.log(F.get("shares", group))) for group in range(TASTE_GROUPS)])
+    group = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
+    return (
+        lookup_join(interests, tastes, ["category"])
+        .groupBy("user_id")
+        .agg(fits.alias("fits"), F.sum("products").alias("products"))
+        .select("user_id", group.alias("group"), "products")
     )
-    order = [F.desc("similarity"), F.desc("similar_audience"), "similar_product_id"]
-    return top_per_group(neighbours, ["product_id"], order, count).select(*names, "ranking", "sessions", "similarity")
 
 
-def _compared_products(steps: DataFrame) -> DataFrame:
-    """Both directions of each pair of nearby clicks, with the number of ``sessions`` that make it."""
-    earlier = steps.select(
-        "session_id",
-        F.explode(F.sequence(F.col("step") + 1, F.col("step") + NEARBY_CLICKS)).alias("step"),
-        F.col("second").alias("earlier_second"),
-        F.col("product_id").alias("earlier_id"),
-    )
-    is_soon = F.col("second") - F.col("earlier_second") <= NEARBY_SECONDS
-    nearby = earlier.join(steps, ["session_id", "step"]).where(is_soon)
-    pairs = nearby.groupBy(
-        F.least("earlier_id", "product_id").alias("a"), F.greatest("earlier_id", "product_id").alias("b")
-    )
-    counted = pairs.agg(F.count_distinct("session_id").alias("sessions"))
-    directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("similar_product_id")) for x, y in ("ab", "ba")]
-    return counted.select(F.inline(F.array(*directions)), "sessions")
+def _charts(products: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each product's ``place`` per group, by the group's taste for its category times its part of that category."""
+    entries = lookup_join(products, tastes, ["category"]).select("*", F.posexplode("shares").alias("group", "share"))
+    score = F.col("share") * F.col("audience") / F.col("size")
+    scored = entries.select("group", "product_id", (-score).alias("negated_score"))
+    return OrderedGroups.of(scored, "group", ["negated_score", "product_id"]).measure(place=position()).rows
 
 
-def _shrunk_cosine() -> Column:
-    sessions = F.col("sessions")
-    return sessions / F.sqrt("audience") / F.sqrt("similar_audience") * sessions / (sessions + SHRINKAGE)
+def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
+    """One row per ``place`` from 1 to ``depth``. A deep row is cut into blocks, which different tasks expand."""
+    blocks = F.sequence(F.lit(0), floor_div(depth - 1, PLACES_PER_BLOCK))
+    start = F.col("block") * PLACES_PER_BLOCK
+    places = F.sequence(start + 1, F.least(start + PLACES_PER_BLOCK, depth))
+    return rows.withColumn("block", F.explode(blocks)).hint("rebalance").withColumn("place", F.explode(places))

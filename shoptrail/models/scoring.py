@@ -15,6 +15,9 @@ from shoptrail.scratch import materialize_measuring
 HASHED_FEATURES = 4_096
 MAX_ITERATIONS = 40
 
+# Later digits of a weight depend on the order in which tasks finish. Without them, equal inputs give equal scores.
+WEIGHT_DECIMALS = 4
+
 
 def with_scores(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), penalty: float = 1e-3
@@ -38,7 +41,9 @@ def with_scores(
     model = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5).fit(training)
 
     # Only the weights go to the executors. The fitted model refers to its session, which cannot always be serialized.
-    weights, features = array_literal(model.coefficients.toArray().tolist(), "double"), F.unwrap_udt("features")
+    weights = array_literal(model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist(), "double")
+    intercept = round(model.intercept, WEIGHT_DECIMALS)
+    features = F.unwrap_udt("features")
     terms = F.zip_with(features["indices"], features["values"], lambda index, value: F.get(weights, index) * value)
-    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    log_odds = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
     return encoded.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))

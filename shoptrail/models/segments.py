@@ -13,7 +13,7 @@ from shoptrail.plans.users import category_clicks
 from shoptrail.scratch import materialize, materialize_measuring
 
 MAX_ITERATIONS = 60
-USERS_PER_PARTITION = 200_000
+USERS_PER_PARTITION = 20_000
 
 
 def interest_segments(visits: DataFrame, segments: int = 8, min_clicks: int = 5, seed: int = 7) -> DataFrame:

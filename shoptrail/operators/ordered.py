@@ -85,14 +85,14 @@ def position() -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ascending in ``order``, with their slice number in :data:`SLICE`.
+    """Rows grouped by ``key`` and ascending in ``order``, with their slice number in :data:`SLICE`.
 
     ``is_cut`` holds for the rows of groups with several slices. Every cut is a row of the data, so
     ``next_cut`` is the first row of the next slice, for as long as no rows have been filtered out.
     """
 
     sliced: DataFrame
-    keys: tuple[str, ...]
+    key: str
     order: tuple[str, ...]
     cut_count: int
     is_cut: Column
@@ -105,27 +105,27 @@ class OrderedGroups:
         ``rows`` is read more than once, so materialize it first if it is expensive. If only a filter is,
         pass it as the boolean column ``only``: then sampling evaluates it for the sampled rows alone.
         """
-        keys = (key,) if key else ()
-        cuts = _choose_cuts(rows, keys, order, only)
+        if key is None:
+            key, rows = "_all", rows.withColumn("_all", F.col(order[0]).isNotNull())
+        cuts = _choose_cuts(rows, key, order, only)
         rows = _usable(rows, only)
-        if key and not cuts:
-            return cls(rows.withColumn(SLICE, F.lit(0)), keys, tuple(order), 0, F.lit(False), None)
+        if not cuts:
+            return cls(rows.withColumn(SLICE, F.lit(0)), key, tuple(order), 0, F.lit(False), None)
         if any(earlier == later for earlier, later in pairwise(cuts)):
             # Copies of one row overflow a slice. Numbering them lets cuts fall between them.
             numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
             return cls.of(numbered, key, [*order, "_copy"])
 
-        is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.col(order[0]).isNotNull()
-        bounds, bound_type = [cut.asDict() for cut in cuts], rows.select(*keys, *order).schema.simpleString()
-        sliced = with_bucket(rows, SLICE, F.when(is_cut, F.struct(*keys, *order)), bounds, bound_type)
-        next_cut = F.get(array_literal(bounds, bound_type), F.col(SLICE))
-        if key:
-            next_cut = F.when(next_cut[key] == F.col(key), next_cut)
-        return cls(sliced.fillna(0, [SLICE]), keys, tuple(order), len(cuts), is_cut, next_cut)
+        is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts}))
+        bounds, bound_type = [cut.asDict() for cut in cuts], rows.select(key, *order).schema.simpleString()
+        sliced = with_bucket(rows, SLICE, F.when(is_cut, F.struct(key, *order)), bounds, bound_type)
+        cut_above = F.get(array_literal(bounds, bound_type), F.col(SLICE))
+        next_cut = F.when(cut_above[key] == F.col(key), cut_above)
+        return cls(sliced.fillna(0, [SLICE]), key, tuple(order), len(cuts), is_cut, next_cut)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE, "_copy")
+        return self.sliced.drop(SLICE, "_all", "_copy")
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Measures on the result reuse the slices and need no further shuffle."""
@@ -137,8 +137,8 @@ class OrderedGroups:
         unknown = {f"_carried_{name}": measures[name] for name, value in carried.items() if value is None}
         rows = self.sliced
         if unknown:
-            rows = rows.join(F.broadcast(self._carries(unknown)), [*self.keys, SLICE], "left")
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+            rows = rows.join(F.broadcast(self._carries(unknown)), [self.key, SLICE], "left")
+        window = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
         values = {
             name: measures[name].finish(F.col(f"_carried_{name}") if value is None else value, window)
             for name, value in carried.items()
@@ -158,10 +158,10 @@ class OrderedGroups:
         place = F.struct(*self.order)
         summaries = (
             self.sliced.where(self.is_cut)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(self.key, SLICE)
             .agg(*[measure.summarize(place).alias(name) for name, measure in measures.items()])
         )
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        slices = Window.partitionBy(self.key).orderBy(SLICE)
         return summaries.withColumns({name: measure.carry(F.col(name), slices) for name, measure in measures.items()})
 
 
@@ -169,15 +169,15 @@ def _usable(rows: DataFrame, only: str | None) -> DataFrame:
     return rows.where(F.col(only)).drop(only) if only else rows
 
 
-def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: Sequence[str], only: str | None) -> list[Row]:
-    """Ascending rows of keys and order columns that divide the oversized groups into even slices."""
+def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str], only: str | None) -> list[Row]:
+    """Ascending rows of the key and order columns that divide the oversized groups into even slices."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
 
     # The first sample grows with the input and stays in the cluster; it is thinned to a fixed size and collected.
     first_rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
-    with cached(_usable(rows.sample(fraction=first_rate, seed=1), only).select(*keys, *order)) as sample:
+    with cached(_usable(rows.sample(fraction=first_rate, seed=1), only).select(key, *order)) as sample:
         total = sample.count() / first_rate
         if total <= min_rows:
             return []
@@ -186,5 +186,5 @@ def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], order: Sequence[str], o
         places = sorted(sample.sample(fraction=rate / first_rate, seed=2).collect())
 
     stride = max(1, round(slice_rows * rate))
-    groups = [list(group) for _, group in groupby(places, key=lambda place: place[: len(keys)])]
+    groups = [list(group) for _, group in groupby(places, key=lambda place: place[key])]
     return [cut for group in groups for cut in group[stride::stride]]

@@ -12,6 +12,9 @@ from shoptrail.scratch import materialize, materialize_measuring
 # Baskets up to this size are expanded directly, which costs a bounded number of rows per item.
 NARROW_BASKET = 128
 
+# Members with up to this many shared events are matched by the subsets of those, and never with each other.
+FEW_EVENTS = 8
+
 
 def repeated_pairs(baskets: DataFrame, narrow: int = NARROW_BASKET) -> DataFrame:
     """The pairs ``a`` < ``b`` that two or more baskets hold, with that number in ``baskets``.
@@ -68,11 +71,12 @@ def spanning_links(attendance: DataFrame, min_shared: int) -> DataFrame:
     """Links (``a``, ``b``) with the same connected components as "attended ``min_shared`` events together".
 
     ``attendance`` has distinct rows of ``member`` and ``event``. A crowd that moves in lockstep is tied
-    together through the least member of each event, with one row per attendance. Only members whom that
-    leaves apart are compared, and only through their less crowded events, so the result is exact.
+    together through the most active member of each event, with one row per attendance. Of the members
+    whom that leaves apart, the occasional ones meet in the subsets of their events, and the busy ones are
+    compared through their less crowded events. Nobody is left out, so the result is exact.
     """
     rows, count = materialize_measuring(_contested(attendance, "member", min_shared), F.count("*"))
-    anchors = rows.groupBy("event").agg(F.min("member").alias("anchor"))
+    anchors = rows.groupBy("event").agg(F.min(F.struct(-F.col("events"), "member"))["member"].alias("anchor"))
     anchored = materialize(
         lookup_join(rows, anchors, ["event"])
         .where(F.col("member") != F.col("anchor"))
@@ -87,7 +91,10 @@ def spanning_links(attendance: DataFrame, min_shared: int) -> DataFrame:
             "member", "event", F.coalesce("party", "member").alias("party")
         )
         rows, count = materialize_measuring(_contested(parties, "party", min_shared), F.count("*"))
-    return links.unionByName(_links_between_parties(rows, min_shared)) if count else links
+    if count:
+        occasional = rows.where(F.col("events") <= FEW_EVENTS)
+        links = links.union(_links_by_subsets(occasional, min_shared)).union(_links_of_busy_members(rows, min_shared))
+    return links
 
 
 def _contested(rows: DataFrame, side: str, min_shared: int) -> DataFrame:
@@ -103,16 +110,29 @@ def _contested(rows: DataFrame, side: str, min_shared: int) -> DataFrame:
     return lookup_join(shared, members, ["member"])
 
 
-def _links_between_parties(rows: DataFrame, min_shared: int) -> DataFrame:
+def _links_by_subsets(rows: DataFrame, size: int) -> DataFrame:
+    """Tie all members who attended the same ``size`` events to the least of them."""
+    subsets = rows.groupBy("member").agg(F.sort_array(F.collect_list("event")).alias("rest"))
+    chosen = [f"event_{number}" for number in range(size)]
+    for event in chosen:
+        subsets = subsets.select("*", F.posexplode("rest").alias("place", event))
+        subsets = subsets.withColumn("rest", F.slice("rest", F.col("place") + 2, FEW_EVENTS)).drop("place")
+    least = subsets.groupBy(*chosen).agg(F.min("member").alias("b"))
+    links = lookup_join(subsets, least, chosen).select(F.col("member").alias("a"), "b")
+    return links.where(F.col("a") != F.col("b"))
+
+
+def _links_of_busy_members(rows: DataFrame, min_shared: int) -> DataFrame:
     """Prefix filter: two members with enough shared events share one besides each one's most crowded few."""
     crowded = top_per_group(rows, ["member"], [F.desc("crowd"), "event"], min_shared - 1)
     prefix = rows.join(crowded, ["member", "event"], "left_anti").select(
         "event", "party", F.struct("events", "member").alias("who")
     )
     others = prefix.select("event", F.col("party").alias("other_party"), F.col("who").alias("other"))
-    meetings = lookup_join(prefix, others.select("event", "other_party").distinct(), ["event"])
+    busy = prefix.where(F.col("who.events") > FEW_EVENTS)
+    meetings = lookup_join(busy, others.select("event", "other_party").distinct(), ["event"])
     candidates = (
-        lookup_join(meetings.where(F.col("party") < F.col("other_party")), others, ["event", "other_party"])
+        lookup_join(meetings.where(F.col("party") != F.col("other_party")), others, ["event", "other_party"])
         .select(F.least("who", "other")["member"].alias("a"), F.greatest("who", "other")["member"].alias("b"))
         .distinct()
     )

@@ -63,7 +63,7 @@ def condensed_sequences(groups: OrderedGroups, item: str, max_length: int) -> Da
         merged = rows.withColumn(SLICE, floor_div(F.col(SLICE), SLICES_PER_MERGE))
         rows = _without_redundant_rows(merged, groups, item, max_length)
         highest_slice //= SLICES_PER_MERGE
-    return rows.groupBy(*groups.keys, SLICE).agg(items_in_order(groups.order, item)).drop(SLICE)
+    return rows.groupBy(groups.key, SLICE).agg(items_in_order(groups.order, item)).drop(SLICE)
 
 
 def _without_redundant_rows(rows: DataFrame, groups: OrderedGroups, item: str, max_length: int) -> DataFrame:
@@ -72,9 +72,9 @@ def _without_redundant_rows(rows: DataFrame, groups: OrderedGroups, item: str, m
     A pattern's first item is matched by that item's first row. A later item is matched by a row only if
     the item before it was matched at or after the previous row of the same item.
     """
-    in_slice = Window.partitionBy(*groups.keys, SLICE).orderBy(*groups.order)
-    same_item = Window.partitionBy(*groups.keys, SLICE, item).orderBy("_place")
-    before = Window.partitionBy(*groups.keys, SLICE).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(groups.key, SLICE).orderBy(*groups.order)
+    same_item = Window.partitionBy(groups.key, SLICE, item).orderBy("_place")
+    before = Window.partitionBy(groups.key, SLICE).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     marked = (
         rows.withColumn("_place", F.row_number().over(in_slice))
         .withColumn("_previous", F.lag("_place").over(same_item))

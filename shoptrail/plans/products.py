@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import is_product_click
+from shoptrail.functions.actions import NOT_CLICKED, is_product_click
 from shoptrail.functions.text import distinct_items
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.overlap import repeated_pairs
@@ -14,8 +14,16 @@ from shoptrail.scratch import materialize_measuring
 
 
 def product_clicks(visits: DataFrame) -> DataFrame:
-    """The rows that click a product, with it in ``product_id``."""
-    return visits.where(is_product_click()).withColumnRenamed("click_product_id", "product_id")
+    """The rows that click a product, with it in ``product_id`` and a ``category`` that is never null."""
+    clicks = visits.where(is_product_click()).withColumnRenamed("click_product_id", "product_id")
+    return clicks.withColumn("category", F.coalesce("click_category_id", F.lit(NOT_CLICKED)))
+
+
+def audiences(clicks: DataFrame) -> DataFrame:
+    """Per product of :func:`product_clicks`, the ``category`` it is mostly clicked under and its rows, ``audience``."""
+    likeliest = F.min(F.struct(F.col("category") == NOT_CLICKED, -F.col("count"), "category"))["category"]
+    counts = clicks.groupBy("product_id", "category").count()
+    return counts.groupBy("product_id").agg(likeliest.alias("category"), F.sum("count").alias("audience"))
 
 
 def top_by_area(visits: DataFrame, cities: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:

@@ -11,8 +11,8 @@ from shoptrail.functions.text import is_hidden_file, split_fields, split_lines
 MERGE_GROUPS = 256
 
 
-def words_of(lines: DataFrame, *keep: str) -> DataFrame:
-    return lines.select(*keep, F.explode(split_fields(F.col("line"), " ")).alias("word"))
+def words_of(lines: DataFrame) -> DataFrame:
+    return lines.select(F.explode(split_fields(F.col("line"), " ")).alias("word"))
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -52,10 +52,20 @@ def is_valid_text() -> Column:
 
 
 def word_counts_by_file(files: DataFrame) -> DataFrame:
-    """Per word of the text files that are valid UTF-8, its ``occurrences`` and the ``files`` that hold it."""
-    lines = text_files(files).where(is_valid_text()).select(
-        "path", F.explode(split_lines(F.col("content").cast("string"))).alias("line")
+    """Per word of the text files that are valid UTF-8, its ``occurrences`` and the ``files`` that hold it.
+
+    A file lists all its words and then its distinct ones. Both figures are so plain sums, and no path is shuffled.
+    """
+    lines = split_lines(F.col("content").cast("string"))
+    words = F.flatten(F.transform(lines, lambda line: split_fields(line, " ")))
+    texts = text_files(files).where(is_valid_text()).select(words.alias("words"))
+    listed = texts.select(
+        F.size("words").alias("word_count"), F.concat("words", F.array_distinct("words")).alias("both")
     )
-    return words_of(lines, "path").groupBy("word").agg(
-        F.count("*").alias("occurrences"), F.count_distinct("path").alias("files")
+    is_occurrence = F.col("place") < F.col("word_count")
+    return (
+        listed.select("word_count", F.posexplode_outer("both").alias("place", "word"))
+        .groupBy("word")
+        .agg(F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("files"))
+        .where(F.col("files") > 0)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.models import fraud, next_page, propensity, recommendations, rhythm, segments
+from shoptrail.models import fraud, next_page, propensity, recommendations, rhythm, segments, similarity
 from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.sources.tables import read_ad_feed, read_table, read_visits
 
@@ -29,7 +29,7 @@ def product_recommendations(spark: SparkSession, data: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, data: str) -> DataFrame:
     """For each product, the five that shoppers compare it with most."""
-    return recommendations.similar_products(read_visits(spark, data), read_table(spark, data, "product_info"))
+    return similarity.similar_products(read_visits(spark, data), read_table(spark, data, "product_info"))
 
 
 def user_interest_segments(spark: SparkSession, data: str) -> DataFrame:

@@ -30,7 +30,8 @@ def append_task_rows(rows: DataFrame, table: str, task_id: str, options: Mapping
     The report is a top list of at most a hundred rows. It is sent from one partition, which makes it one
     transaction. ``options`` are those of Spark's JDBC source, ``url`` at least.
     """
-    target = {**options, "dbtable": table}
+    # Left to itself, Spark would make the task id a large object, which some databases cannot compare.
+    target = {"createTableColumnTypes": "task_id VARCHAR(255)", **options, "dbtable": table}
     # Writing no rows creates the table if it is missing.
     rows.limit(0).write.format("jdbc").options(**target).mode("append").save()
     stored = rows.sparkSession.read.format("jdbc").options(**target).load()

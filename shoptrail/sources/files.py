@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.filesystem import Location, listed_files
+from shoptrail.filesystem import Location
 from shoptrail.sources.tables import BATCH_BYTES
 
 _WHOLE_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -56,8 +56,10 @@ def _contents(files: DataFrame, folder: str) -> DataFrame:
 
 def _empty_files(files: DataFrame, folder: str) -> DataFrame:
     """Spark lists empty files but gives them no row, so they are the listed files without one."""
+    spark = files.sparkSession
+    uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = listed_files(files).select(_relative(decoded, Location(files.sparkSession, folder)).alias("path"))
+    listed = uris.select(_relative(decoded, Location(spark, folder)).alias("path"))
     return listed.join(_contents(files, folder), "path", "left_anti").withColumn("content", F.lit(b""))
 
 

@@ -20,13 +20,15 @@ RUNS = Table(
     "click_runs",
     "userid string, start_ms bigint, end_ms bigint, clicks bigint, ads bigint",
     keys=("userid", "start_ms"),
+    period="end_ms",
 )
 RUN_ADS = Table(
     "click_run_ads",
-    "userid string, start_ms bigint, adid string, clicks bigint",
-    keys=("userid", "start_ms", "adid"),
+    "start_hour bigint, userid string, start_ms bigint, adid string, clicks bigint",
+    keys=("start_hour", "userid", "start_ms", "adid"),
     combine={"clicks": "sum"},
     vanishes_at_zero="clicks",
+    period="start_hour",
 )
 
 
@@ -67,14 +69,15 @@ class ClickRuns(AdJob):
         had_history = not self.store.is_empty(RUNS)
         new_start = F.col("run_start").alias("start_ms")
         absorbed = spans.where(F.col("start_ms") != F.col("run_start")).select("userid", "start_ms", "run_start")
-        moved = self.store.read(RUN_ADS, matching=absorbed.drop("run_start")).join(absorbed, ["userid", "start_ms"])
+        earlier_ads = self.store.read(RUN_ADS, matching=_with_start_hour(absorbed.select(*RUNS.keys)))
+        moved = lookup_join(earlier_ads, absorbed, RUNS.keys)
         arrived = lookup_join(cells, spans.select("userid", "slot", "run_start"), ["userid", "slot"])
-        ads = self.store.write(
-            RUN_ADS,
+        changes = (
             arrived.select("userid", new_start, "adid", "clicks")
             .union(moved.select("userid", new_start, "adid", "clicks"))
-            .union(moved.select("userid", "start_ms", "adid", -F.col("clicks"))),
+            .union(moved.select("userid", "start_ms", "adid", -F.col("clicks")))
         )
+        ads = self.store.write(RUN_ADS, _with_start_hour(changes))
 
         changed = (
             spans.groupBy("userid", new_start)
@@ -82,6 +85,10 @@ class ClickRuns(AdJob):
             .where(F.col("new_spans") > 0)
         )
         if had_history:
-            ads = self.store.read(RUN_ADS, matching=changed.select(*RUNS.keys))
+            ads = self.store.read(RUN_ADS, matching=_with_start_hour(changed.select(*RUNS.keys)))
         totals = ads.groupBy(*RUNS.keys).agg(F.sum("clicks").alias("clicks"), F.count("*").alias("ads"))
         self.store.write(RUNS, changed.join(totals, list(RUNS.keys)), clear=absorbed)
+
+
+def _with_start_hour(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("start_hour", floor_div(F.col("start_ms"), HOUR_MS))
