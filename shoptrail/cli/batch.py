@@ -147,4 +147,4 @@ def pack_files(spark: SparkSession, args: Arguments) -> None:
 def file_word_count(spark: SparkSession, args: Arguments) -> None:
     """Count the words of small text files, and the files that hold each."""
     small_files = read_pack(spark, args.input) if args.packed else read_whole_files(spark, args.input)
-    files.count_words_in_files(small_files).write.parquet(args.output)
+    files.count_words_in_files(small_files, args.output)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shoptrail.filesystem import Location
 from shoptrail.plans import packing, traffic, words
@@ -17,9 +18,6 @@ log = logging.getLogger(__name__)
 # Readers of an output folder skip this one because of the underscore.
 REJECTED_FOLDER = "_rejected"
 
-# How many names of unreadable files a log message shows.
-EXAMPLES_LOGGED = 20
-
 
 def total_phone_traffic(lines: DataFrame, output: str) -> DataFrame:
     """Write phone, up, down and total bytes as sorted text, and set aside the lines that are no records."""
@@ -44,10 +42,15 @@ def pack_files(files: DataFrame, output: str) -> DataFrame:
     return packing.checksums(read_pack(files.sparkSession, output))
 
 
-def count_words_in_files(files: DataFrame) -> DataFrame:
-    """Count the words of the text files among ``files``, and report those that are not valid UTF-8."""
-    invalid = materialize(words.text_files(files).where(~words.is_valid_text()).select("path"))
-    if skipped := invalid.count():
-        examples = [row.path for row in invalid.orderBy("path").take(EXAMPLES_LOGGED)]
-        log.warning("skipping %d text files that are not valid UTF-8, such as %s", skipped, examples)
-    return words.word_counts_by_file(files)
+def count_words_in_files(files: DataFrame, output: str) -> DataFrame:
+    """Write the word counts of the text files among ``files``, and list those that are not valid UTF-8."""
+    spark = files.sparkSession
+    Location(spark, output).require_absent()
+    counts = words.word_counts_by_file(files)
+    counts.write.parquet(output)
+
+    invalid, listed = words.text_files(files).where(~words.is_valid_text()).select("path"), Observation()
+    invalid.observe(listed, F.count("*").alias("files")).write.json(f"{output}/{REJECTED_FOLDER}")
+    if skipped := listed.get["files"]:
+        log.warning("skipped %d text files that are not valid UTF-8; see %s/%s", skipped, output, REJECTED_FOLDER)
+    return spark.read.schema(counts.schema).parquet(output)

@@ -16,7 +16,7 @@ from shoptrail.operators.ordered import OrderedGroups, position
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.products import audiences, product_clicks
 from shoptrail.plans.visits import timed_actions
-from shoptrail.scratch import materialize, materialize_measuring
+from shoptrail.scratch import materialize, materialize_measuring, materialize_spread
 
 TASTE_GROUPS = 16
 
@@ -35,7 +35,7 @@ def recommend(visits: DataFrame, learn_before: str, count: int = 10) -> DataFram
     """
     clicks = product_clicks(timed_actions(visits, "user_id")).where(F.col("action_time") < learn_before)
     clicked = materialize(clicks.groupBy("user_id", "product_id").agg(F.max("category").alias("category")))
-    products = materialize(audiences(clicked))
+    products = materialize_spread(audiences(clicked))
     interests = materialize(
         lookup_join(clicked.drop("category"), products, ["product_id"])
         .groupBy("user_id", "category")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import HOUR_MS
+from shoptrail.operators.joins import lookup_join
 from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.scratch import materialize
 
@@ -23,6 +24,12 @@ MIN_HISTORY_DAYS = 2
 ALERT_DEVIATIONS = 4.0
 ALERT_FACTOR = 2.0
 
+# Added to a count before its square root is taken.
+ANSCOMBE_OFFSET = 0.375
+
+# No count below this is far enough from zero for an alert, either as the actual or as the expected one.
+ALERT_FLOOR = (ALERT_DEVIATIONS / 2 + ANSCOMBE_OFFSET**0.5) ** 2 - ANSCOMBE_OFFSET
+
 
 def hourly_counts(clicks: DataFrame, series: Sequence[str]) -> DataFrame:
     """The ``clicks`` of each series per ``hour`` of their own time, counted from the epoch."""
@@ -35,8 +42,8 @@ def expected_clicks(
     """The ``expected`` clicks of each series in the given hours, learned from the seven days before each one's day.
 
     One series has few clicks per hour of the day, so its own mean is blended with its share of the mean
-    of its pool, the series that agree in the ``pool`` columns. Nothing is known before ``first_hour``.
-    Hours in which the whole pool was always silent are left out.
+    of its pool, the series that agree in the ``pool`` columns, and capped at its busiest hour so far.
+    Nothing is known before ``first_hour``. Hours in which the whole pool was always silent are left out.
     """
     own_day = floor_div(F.col("hour"), HOURS_PER_DAY)
     own = (
@@ -44,9 +51,9 @@ def expected_clicks(
         .withColumn("day", F.explode(F.sequence(own_day + 1, own_day + HISTORY_DAYS)))
         .where(F.col("day").between(hours.start // HOURS_PER_DAY, (hours.stop - 1) // HOURS_PER_DAY))
         .groupBy(*series, "day", (F.col("day") * HOURS_PER_DAY + F.col("hour") % HOURS_PER_DAY).alias("hour"))
-        .agg(F.sum("clicks").alias("own"))
+        .agg(F.sum("clicks").alias("own"), F.max("clicks").alias("own_peak"))
     )
-    totals = own.groupBy(*series, "day").agg(F.sum("own").alias("total"))
+    totals = own.groupBy(*series, "day").agg(F.sum("own").alias("total"), F.max("own_peak").alias("peak"))
     pooled = (
         own.groupBy(*pool, "day", "hour")
         .agg(F.sum("own").alias("pooled"))
@@ -56,8 +63,8 @@ def expected_clicks(
     days = _days_of_history(first_hour)
     from_pool = F.col("total") / F.col("pool_total") * F.col("pooled") / days
     expected = (F.coalesce("own", F.lit(0)) + POOL_WEIGHT_DAYS * from_pool) / (days + POOL_WEIGHT_DAYS)
-    grid = totals.join(pooled, [*pool, "day"]).join(own, [*series, "day", "hour"], "left")
-    return grid.select(*series, "hour", expected.alias("expected"))
+    grid = lookup_join(totals, pooled, [*pool, "day"]).join(own, [*series, "day", "hour"], "left")
+    return grid.select(*series, "hour", F.least(expected, F.col("peak")).alias("expected"))
 
 
 def unusual_hours(
@@ -68,15 +75,18 @@ def unusual_hours(
     Counts are compared on the square-root scale, where chance makes them vary by the same amount at any
     level (Anscombe, 1948). The allowance grows when the expectation rests on few days.
     """
+    hourly = _with_quiet_series_merged(hourly, series, pool)
     observed = hourly.where(F.col("hour").between(hours.start, hours.stop - 1))
     clicks, expected, days = F.col("clicks"), F.col("expected"), _days_of_history(first_hour)
-    deviations = 2 * (F.sqrt(clicks + 0.375) - F.sqrt(expected + 0.375)) / F.sqrt(1 + F.try_divide(F.lit(1), days))
+    distance = F.sqrt(clicks + ANSCOMBE_OFFSET) - F.sqrt(expected + ANSCOMBE_OFFSET)
+    deviations = 2 * distance / F.sqrt(1 + F.try_divide(F.lit(1), days))
     kind = (
         F.when((deviations >= ALERT_DEVIATIONS) & (clicks >= expected * ALERT_FACTOR), "surge")
         .when((deviations <= -ALERT_DEVIATIONS) & (clicks * ALERT_FACTOR <= expected), "drop")
     )
     return (
         observed.join(expected_clicks(hourly, series, pool, first_hour, hours), [*series, "hour"], "full")
+        .dropna(subset=list(series))
         .fillna(0, ["clicks", "expected"])
         .where(days >= MIN_HISTORY_DAYS)
         .withColumns({"deviations": deviations, "kind": kind})
@@ -102,5 +112,12 @@ def area_forecast(feed: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _with_quiet_series_merged(hourly: DataFrame, series: Sequence[str], pool: Sequence[str]) -> DataFrame:
+    """Most series never reach :data:`ALERT_FLOOR`. They still shape their pool's rhythm, as one series named null."""
+    busy = hourly.where(F.col("clicks") >= ALERT_FLOOR).select(*series, F.lit(True).alias("is_busy")).distinct()
+    names = [name if name in pool else F.when(F.col("is_busy"), F.col(name)).alias(name) for name in series]
+    return lookup_join(hourly, busy, series, "left").groupBy(*names, "hour").agg(F.sum("clicks").alias("clicks"))
+
+
 def _days_of_history(first_hour: int) -> Column:
     return F.least(floor_div(F.col("hour") - first_hour, HOURS_PER_DAY), F.lit(HISTORY_DAYS))

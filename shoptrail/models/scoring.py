@@ -15,6 +15,9 @@ from shoptrail.scratch import materialize_measuring
 HASHED_FEATURES = 4_096
 MAX_ITERATIONS = 40
 
+# Every iteration starts a task per partition, so the examples are gathered into partitions that are worth one.
+EXAMPLES_PER_PARTITION = 50_000
+
 # Later digits of a weight depend on the order in which tasks finish. Without them, equal inputs give equal scores.
 WEIGHT_DECIMALS = 4
 
@@ -27,8 +30,8 @@ def with_scores(
     Features are not rescaled, so the penalty holds rare categories close to zero; numeric ones should be of
     moderate size. With fewer than two kinds of label there is nothing to learn, and all rows score 0.5.
     """
-    rows, can_learn = materialize_measuring(rows, F.min("label") != F.max("label"))
-    if not can_learn:
+    rows, (examples, positives) = materialize_measuring(rows, F.struct(F.count("label"), F.count_if("label")))
+    if positives in (0, examples):
         return rows.withColumn("score", F.lit(0.5))
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES,
@@ -36,8 +39,8 @@ def with_scores(
         categoricalCols=list(categorical),
         outputCol="features",
     )
-    encoded = hasher.transform(rows)
-    training = encoded.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
+    labelled = rows.where(F.col("label").isNotNull()).repartition(examples // EXAMPLES_PER_PARTITION + 1)
+    training = hasher.transform(labelled).withColumn("label", F.col("label").cast("double"))
     model = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5).fit(training)
 
     # Only the weights go to the executors. The fitted model refers to its session, which cannot always be serialized.
@@ -46,4 +49,4 @@ def with_scores(
     features = F.unwrap_udt("features")
     terms = F.zip_with(features["indices"], features["values"], lambda index, value: F.get(weights, index) * value)
     log_odds = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
-    return encoded.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
+    return hasher.transform(rows).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import counted_join, lookup_join
-from shoptrail.scratch import materialize, materialize_measuring
-from shoptrail.session import shuffle_partitions
+from shoptrail.scratch import materialize, materialize_measuring, materialize_spread
 
 # How many steps of an iteration are planned together before the lineage is cut.
 STEPS_PER_CUT = 5
@@ -60,9 +59,7 @@ def iterate_linear(weights: DataFrame, start: DataFrame, steps: int, node_count:
     """
     node = start.select("node.*").columns
     targets = [F.col("target")[field].alias(f"target_{field}") for field in node]
-    # The weights are read in every step, so they are laid out once: flat, and in even parts for all tasks.
-    flat = weights.select("source.*", *targets, "weight")
-    weights = materialize(flat.repartition(shuffle_partitions(weights.sparkSession)))
+    weights = materialize_spread(weights.select("source.*", *targets, "weight"))
     values = start.select("node.*", "value")
     for step in range(1, steps + 1):
         values = (

@@ -75,7 +75,7 @@ def spanning_links(attendance: DataFrame, min_shared: int) -> DataFrame:
     whom that leaves apart, the occasional ones meet in the subsets of their events, and the busy ones are
     compared through their less crowded events. Nobody is left out, so the result is exact.
     """
-    rows, count = materialize_measuring(_contested(attendance, "member", min_shared), F.count("*"))
+    rows = materialize(_contested(attendance, "member", min_shared))
     anchors = rows.groupBy("event").agg(F.min(F.struct(-F.col("events"), "member"))["member"].alias("anchor"))
     anchored = materialize(
         lookup_join(rows, anchors, ["event"])
@@ -85,16 +85,16 @@ def spanning_links(attendance: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("count") >= min_shared)
     )
     links = anchored.select(F.col("member").alias("a"), F.col("anchor").alias("b"))
-    if count:
-        leaders = anchored.groupBy("member").agg(F.min("anchor").alias("party"))
-        parties = lookup_join(rows, leaders, ["member"], "left").select(
-            "member", "event", F.coalesce("party", "member").alias("party")
-        )
-        rows, count = materialize_measuring(_contested(parties, "party", min_shared), F.count("*"))
-    if count:
-        occasional = rows.where(F.col("events") <= FEW_EVENTS)
-        links = links.union(_links_by_subsets(occasional, min_shared)).union(_links_of_busy_members(rows, min_shared))
-    return links
+
+    leaders = anchored.groupBy("member").agg(F.min("anchor").alias("party"))
+    parties = lookup_join(rows, leaders, ["member"], "left").select(
+        "member", "event", F.coalesce("party", "member").alias("party")
+    )
+    apart, most_events = materialize_measuring(_contested(parties, "party", min_shared), F.max("events"))
+    if most_events is None:
+        return links
+    links = links.union(_links_by_subsets(apart.where(F.col("events") <= FEW_EVENTS), min_shared))
+    return links.union(_links_of_busy_members(apart, min_shared)) if most_events > FEW_EVENTS else links
 
 
 def _contested(rows: DataFrame, side: str, min_shared: int) -> DataFrame:

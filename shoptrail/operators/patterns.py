@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import floor_div
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordered import SLICE, OrderedGroups
-from shoptrail.scratch import materialize, materialize_measuring
-from shoptrail.session import shuffle_partitions
+from shoptrail.scratch import materialize_measuring, materialize_spread
 
 # How many thinned slices are joined into one before they are thinned again.
 SLICES_PER_MERGE = 64
@@ -26,9 +25,7 @@ def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: in
     frequent ones grow on (Pei et al., "PrefixSpan", 2001), each with the rest of the sequence behind it.
     """
     weighted = sequences.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("weight"))
-    # Each row fans out into many patterns, so the rows are spread over more tasks than their size calls for.
-    spread = weighted.repartition(shuffle_partitions(sequences.sparkSession))
-    growing = materialize(spread).withColumn("pattern", F.slice("rest", 1, 0))
+    growing = materialize_spread(weighted).withColumn("pattern", F.slice("rest", 1, 0))
     levels = []
     for _ in range(max_length):
         behind = F.array_position("rest", F.col("item")).cast("int") + 1

@@ -42,4 +42,4 @@ def pack_small_files(spark: SparkSession, data: str) -> DataFrame:
 
 def small_text_files_word_count(spark: SparkSession, data: str) -> DataFrame:
     """The words of the small text files, with the number of files that hold each."""
-    return files.count_words_in_files(read_table(spark, data, "small_files"))
+    return files.count_words_in_files(read_table(spark, data, "small_files"), scratch_path(spark, "file-words"))

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shoptrail.filesystem import Location
+from shoptrail.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,6 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_spread(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, in even parts for all tasks: for rows that are small but cause much work each."""
+    return materialize(rows.repartition(shuffle_partitions(rows.sparkSession)))
+
+
 def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and also return one aggregate that is taken during the write."""
     observation = Observation()

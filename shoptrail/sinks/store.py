@@ -70,10 +70,6 @@ class Table:
     def file_columns(self) -> str:
         return f"{self.columns}, _version bigint, _cleared boolean" if self.replaces else self.columns
 
-    @property
-    def file_order(self) -> list[str]:
-        return list(dict.fromkeys([self.period, *self.keys] if self.period else self.keys))
-
 
 class Accumulated(NamedTuple):
     """What one write added to a table of counters, and the totals that the touched keys have now."""
@@ -175,7 +171,9 @@ class Store:
                 rows = self._versioned(table, rows, clear)
             elif fold:
                 rows = _resolve(table, rows)
-            return _visible(table, self._scan(table, self._add_part(table, rows, level=0, folded=fold)))
+            written = self._write_part(table, rows, level=0, folded=fold)
+            self._state["tables"][table.name] = self._parts(table) + written
+        return _visible(table, self._scan(table, written))
 
     def accumulate(self, table: Table, rows: DataFrame, within: tuple[str, ...] | None = None) -> Accumulated:
         """Combine ``rows`` into the table and look up the new totals of the keys that they touch.
@@ -204,20 +202,19 @@ class Store:
             return self.spark.createDataFrame([], table.file_columns).limit(0)
         return self.spark.read.schema(table.file_columns).parquet(*[f"{self.root.uri}/{p['folder']}" for p in parts])
 
-    def _add_part(self, table: Table, rows: DataFrame, level: int, folded: bool = True) -> list[dict[str, Any]]:
-        """Write one new folder and list it in the table, unless it turns out empty."""
+    def _write_part(self, table: Table, rows: DataFrame, level: int, folded: bool = True) -> list[dict[str, Any]]:
+        """Write one new folder and return its entry, or none if it turns out empty."""
         folder = (self.root / table.name).new_folder("rows")
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if table.period:
-            rows = rows.sortWithinPartitions(*table.file_order)
+            rows = rows.sortWithinPartitions(table.period)
         rows.write.mode("append").parquet(folder.uri)
         if not written.get["rows"]:
             folder.remove()
             return []
         part = {"folder": folder.uri.removeprefix(f"{self.root.uri}/"), "level": level, "folded": folded}
         self._made[part["folder"]] = folder
-        self._state["tables"][table.name] = [*self._parts(table), part]
         return [part]
 
     def _merge_small_parts(self, table: Table) -> None:
@@ -233,8 +230,7 @@ class Store:
                 rows = rows.repartitionByRange(table.period, F.xxhash64(*(table.keys or rows.columns)))
             else:
                 rows = rows.hint("rebalance")
-            self._state["tables"][table.name] = older
-            self._add_part(table, rows, newest[0]["level"] + 1)
+            self._state["tables"][table.name] = older + self._write_part(table, rows, newest[0]["level"] + 1)
             # Folders of earlier runs are left in place: a store removes only what it made itself.
             own = [self._made.pop(part["folder"]) for part in newest if part["folder"] in self._made]
             self._superseded.extend((self.commit_number, folder) for folder in own)

@@ -6,7 +6,6 @@ The log lines and files in these tests are made up.
 from __future__ import annotations
 
 import json
-import logging
 from pathlib import Path
 
 import pytest
@@ -218,7 +217,8 @@ def test_a_pack_gives_back_every_file_byte_for_byte(run, spark, tmp_path, caplog
     for output in ("from_files", "from_pack"):
         counts = spark.read.parquet(str(tmp_path / output)).collect()
         assert sorted(counts) == [(word, 2, 2) for word in ("", "be", "not", "or", "to")]
-    assert any(record.levelno == logging.WARNING and "a/broken.txt" in record.message for record in caplog.records)
+        assert json.loads(text_of(tmp_path / output / "_rejected")) == {"path": "a/broken.txt"}
+    assert "skipped 1 text files" in caplog.text
 
 
 def test_arriving_files_are_packed_once_each(run, spark, tmp_path):

@@ -100,9 +100,14 @@ def replay(spark, shop: str, folder: Path, query: str) -> LiveJob:
 
 @pytest.fixture(scope="module")
 def replays(request, strained, odd_shop, tmp_path_factory):
+    def run(query):
+        return replay(strained, odd_shop, folder / query, query)
+
     folder = tmp_path_factory.mktemp("live")
-    with started(lambda query: replay(strained, odd_shop, folder / query, query), selected(request, "query")) as jobs:
-        yield jobs
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("shoptrail.sinks.store.FOLDERS_PER_MERGE", 2)
+        with started(run, selected(request, "query")) as jobs:
+            yield jobs
 
 
 @pytest.fixture
