@@ -45,51 +45,34 @@ def expected_clicks(
     of its pool, the series that agree in the ``pool`` columns, and capped at its busiest hour so far.
     Nothing is known before ``first_hour``. Hours in which the whole pool was always silent are left out.
     """
-    own_day = floor_div(F.col("hour"), HOURS_PER_DAY)
-    own = (
-        hourly.where(F.col("hour") >= first_hour)
-        .withColumn("day", F.explode(F.sequence(own_day + 1, own_day + HISTORY_DAYS)))
-        .where(F.col("day").between(hours.start // HOURS_PER_DAY, (hours.stop - 1) // HOURS_PER_DAY))
-        .groupBy(*series, "day", (F.col("day") * HOURS_PER_DAY + F.col("hour") % HOURS_PER_DAY).alias("hour"))
-        .agg(F.sum("clicks").alias("own"), F.max("clicks").alias("own_peak"))
-    )
-    totals = own.groupBy(*series, "day").agg(F.sum("own").alias("total"), F.max("own_peak").alias("peak"))
+    own = _same_hour_history(hourly, series, first_hour, hours)
+    totals = own.groupBy(*series, "day").agg(F.sum("usual").alias("total"), F.max("peak").alias("busiest"))
     pooled = (
         own.groupBy(*pool, "day", "hour")
-        .agg(F.sum("own").alias("pooled"))
+        .agg(F.sum("clicks").alias("pooled"))
         .withColumn("pool_total", F.sum("pooled").over(Window.partitionBy(*pool, "day")))
         .where(F.col("hour").between(hours.start, hours.stop - 1))
     )
     days = _days_of_history(first_hour)
     from_pool = F.col("total") / F.col("pool_total") * F.col("pooled") / days
-    expected = (F.coalesce("own", F.lit(0)) + POOL_WEIGHT_DAYS * from_pool) / (days + POOL_WEIGHT_DAYS)
+    expected = (F.coalesce("usual", F.lit(0)) + POOL_WEIGHT_DAYS * from_pool) / (days + POOL_WEIGHT_DAYS)
     grid = lookup_join(totals, pooled, [*pool, "day"]).join(own, [*series, "day", "hour"], "left")
-    return grid.select(*series, "hour", F.least(expected, F.col("peak")).alias("expected"))
+    return grid.select(*series, "hour", F.least(expected, F.col("busiest")).alias("expected"))
 
 
 def unusual_hours(
     hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range
 ) -> DataFrame:
-    """The given hours in which a series has a ``surge`` or a ``drop``, with the ``deviations`` that it is off.
-
-    Counts are compared on the square-root scale, where chance makes them vary by the same amount at any
-    level (Anscombe, 1948). The allowance grows when the expectation rests on few days.
-    """
+    """The given hours in which a series has a ``surge`` or a ``drop``, with the ``deviations`` that it is off."""
     hourly = _with_quiet_series_merged(hourly, series, pool)
     observed = hourly.where(F.col("hour").between(hours.start, hours.stop - 1))
     clicks, expected, days = F.col("clicks"), F.col("expected"), _days_of_history(first_hour)
-    distance = F.sqrt(clicks + ANSCOMBE_OFFSET) - F.sqrt(expected + ANSCOMBE_OFFSET)
-    deviations = 2 * distance / F.sqrt(1 + F.try_divide(F.lit(1), days))
-    kind = (
-        F.when((deviations >= ALERT_DEVIATIONS) & (clicks >= expected * ALERT_FACTOR), "surge")
-        .when((deviations <= -ALERT_DEVIATIONS) & (clicks * ALERT_FACTOR <= expected), "drop")
-    )
     return (
         observed.join(expected_clicks(hourly, series, pool, first_hour, hours), [*series, "hour"], "full")
         .dropna(subset=list(series))
         .fillna(0, ["clicks", "expected"])
         .where(days >= MIN_HISTORY_DAYS)
-        .withColumns({"deviations": deviations, "kind": kind})
+        .withColumns({"deviations": _deviations(clicks, expected, days), "kind": _alert_kind(clicks, expected, days)})
         .where(F.col("kind").isNotNull())
     )
 
@@ -112,6 +95,41 @@ def area_forecast(feed: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _same_hour_history(hourly: DataFrame, series: Sequence[str], first_hour: int, hours: range) -> DataFrame:
+    """For each ``hour`` of the wanted days, the ``clicks`` at that time of day in the week before, and their ``peak``.
+
+    ``usual`` is the same sum without a peak that was itself a surge, which would make the next days look like drops.
+    """
+    own_day = floor_div(F.col("hour"), HOURS_PER_DAY)
+    history = (
+        hourly.where(F.col("hour") >= first_hour)
+        .withColumn("day", F.explode(F.sequence(own_day + 1, own_day + HISTORY_DAYS)))
+        .where(F.col("day").between(hours.start // HOURS_PER_DAY, (hours.stop - 1) // HOURS_PER_DAY))
+        .groupBy(*series, "day", (F.col("day") * HOURS_PER_DAY + F.col("hour") % HOURS_PER_DAY).alias("hour"))
+        .agg(F.sum("clicks").alias("clicks"), F.max("clicks").alias("peak"))
+    )
+    days = _days_of_history(first_hour)
+    on_other_days = F.try_divide(F.col("clicks") - F.col("peak"), days - 1)
+    was_surge = _alert_kind(F.col("peak"), on_other_days, days - 1) == "surge"
+    return history.withColumn("usual", F.when(was_surge, on_other_days * days).otherwise(F.col("clicks")))
+
+
+def _deviations(clicks: Column, expected: Column, days: Column) -> Column:
+    """How many standard deviations a count is off an expectation that rests on so many ``days``.
+
+    On the square-root scale, chance makes counts vary by the same amount at any level (Anscombe, 1948).
+    """
+    distance = F.sqrt(clicks + ANSCOMBE_OFFSET) - F.sqrt(expected + ANSCOMBE_OFFSET)
+    return 2 * distance / F.sqrt(1 + F.try_divide(F.lit(1), days))
+
+
+def _alert_kind(clicks: Column, expected: Column, days: Column) -> Column:
+    deviations = _deviations(clicks, expected, days)
+    is_surge = (deviations >= ALERT_DEVIATIONS) & (clicks >= expected * ALERT_FACTOR)
+    is_drop = (deviations <= -ALERT_DEVIATIONS) & (clicks * ALERT_FACTOR <= expected)
+    return F.when(is_surge, "surge").when(is_drop, "drop")
+
+
 def _with_quiet_series_merged(hourly: DataFrame, series: Sequence[str], pool: Sequence[str]) -> DataFrame:
     """Most series never reach :data:`ALERT_FLOOR`. They still shape their pool's rhythm, as one series named null."""
     busy = hourly.where(F.col("clicks") >= ALERT_FLOOR).select(*series, F.lit(True).alias("is_busy")).distinct()

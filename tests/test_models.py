@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shoptrail.models.rhythm import unusual_hours
 from shoptrail.queries import learned, live
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.learned import LEARN_BEFORE
@@ -224,3 +225,10 @@ def test_alerts_name_the_planted_surge_and_drop_in_any_batches(spark, tmp_path):
         job = TrendAnomalies(Store(spark, str(tmp_path / "store")))
         in_batches = job.catch_up(watch_folder(spark, str(tmp_path / "feed"), "ad_click_feed"))
     assert_same_rows(in_batches.collect(), at_once)
+
+
+def test_the_day_after_a_surge_is_no_drop(spark):
+    hourly = spark.range(96).selectExpr("'n' AS area", "'1' AS adid", "id AS hour", "if(id = 60, 900, 20) AS clicks")
+    steady_ads = spark.range(96).selectExpr("'n'", "'2'", "id", "2000")
+    alerts = unusual_hours(hourly.union(steady_ads), ["area", "adid"], ["area"], 0, range(96))
+    assert alerts.select("adid", "hour", "kind").collect() == [("1", 60, "surge")]
