@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.concurrency import side_by_side
 from shoptrail.plans import categories, pages, tasks
-from shoptrail.plans.visits import is_timed
 from shoptrail.scratch import materialize_measuring
 from shoptrail.sinks.store import Store, Table
 from shoptrail.sources.conditions import Condition, read_tasks
@@ -67,10 +66,9 @@ def run_page_flow(visits: DataFrame, condition: Condition) -> DataFrame:
 def run_page_dwell(visits: DataFrame, condition: Condition) -> DataFrame:
     """The average dwell per page. The condition's bounds apply before rows are paired."""
     covered = condition.restrict(visits)
-    unusable = covered.where(~is_timed("session_id", "page_id"))
-    left_out, report = side_by_side(visits.sparkSession, unusable.count, lambda: pages.average_dwell(covered))
-    log.info("%d visit rows lack a session, a page or a valid time and are left out", left_out)
-    return report
+    totals, used = materialize_measuring(pages.dwell_totals(covered), F.sum("views"))
+    log.info("%d visit rows lack a session, a page or a valid time and are left out", covered.count() - (used or 0))
+    return pages.average_dwell(totals)
 
 
 def run_all_reports(visits: DataFrame, condition: Condition, store: Store, task_id: str) -> DataFrame:

@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.text import is_hidden_file
-from shoptrail.operators.ordered import OrderedGroups, position, running_sum
+
+# One task lays out about this many packs. Only the last of them may stay nearly empty.
+PACKS_PER_LOT = 4
 
 
 def visible_files(files: DataFrame) -> DataFrame:
     return files.where(~is_hidden_file(F.col("path")))
 
 
+def byte_length() -> Column:
+    return F.length("content").cast("bigint")
+
+
 def checksums(files: DataFrame, *keep: str) -> DataFrame:
     """Each file's ``path``, ``byte_length`` and ``sha256``."""
-    length = F.length("content").cast("bigint").alias("byte_length")
-    return files.select("path", length, F.sha2("content", 256).alias("sha256"), *keep)
+    return files.select("path", byte_length().alias("byte_length"), F.sha2("content", 256).alias("sha256"), *keep)
 
 
-def assign_packs(sizes: DataFrame, limit_bytes: int) -> DataFrame:
-    """Give each file (``path``, ``byte_length``) a ``pack``, so that a pack of several stays within the limit.
+def assign_packs(files: DataFrame, limit_bytes: int) -> DataFrame:
+    """Add each file's ``byte_length`` and ``pack``, so that a pack of several files stays within the limit.
 
-    A file over a quarter of the limit gets a pack of its own. The others are laid end to end in path
-    order, and each joins the pack in whose three quarters it starts; what sticks out fits the last
-    quarter. Paths count towards the size, so that empty files cannot pile up in one pack.
+    Files are dealt into even lots by their path, which is the only shuffle: a pack's files end up in one
+    task. A file over a quarter of the limit gets a pack of its own. The others are laid end to end, and
+    each joins the pack in whose three quarters it starts; what sticks out fits the last quarter. Paths
+    count towards the size, so that empty files cannot pile up in one pack. ``files`` is read twice.
     """
-    largest_shared = limit_bytes // 4
-    size = F.col("byte_length") + F.octet_length("path")
+    size, largest_shared = byte_length() + F.octet_length("path"), limit_bytes // 4
+    lots = (files.agg(F.sum(size)).first()[0] or 0) // (PACKS_PER_LOT * limit_bytes) + 1
+    dealt = files.withColumns({"byte_length": byte_length(), "lot": F.pmod(F.xxhash64("path"), F.lit(lots))})
+
+    in_order = Window.partitionBy("lot").orderBy("path")
     shared = F.when(size <= largest_shared, size)
-    laid_out = OrderedGroups.of(sizes, None, ["path"]).measure(
-        file_no=position(), end=running_sum(F.coalesce(shared, F.lit(0)))
-    )
-    shared_pack = F.concat(F.lit("s"), floor_div(F.col("end") - shared, limit_bytes - largest_shared))
-    return laid_out.rows.select(*sizes.columns, F.coalesce(shared_pack, F.concat(F.lit("l"), "file_no")).alias("pack"))
+    start = F.sum(shared).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - shared
+    shared_pack = F.concat(F.lit("s"), floor_div(start, limit_bytes - largest_shared))
+    own_pack = F.concat(F.lit("f"), F.row_number().over(in_order))
+    return dealt.withColumn("pack", F.concat("lot", F.coalesce(shared_pack, own_pack))).drop("lot")

@@ -91,19 +91,25 @@ def action_dwells(visits: DataFrame) -> DataFrame:
     )
 
 
-def average_dwell(visits: DataFrame) -> DataFrame:
-    """Per page, the number of dwells and their mean in whole milliseconds, the fraction cut off."""
-    return _dwells_by_page(visits, F.expr("sum(dwell_ms) div count(*)").alias("avg_dwell_ms"))
+def dwell_totals(visits: DataFrame) -> DataFrame:
+    """Per page, its timed ``views``, the ``dwells`` of those that are not a session's last, and their ``total_ms``."""
+    steps = timed_paths(visits).measure(next_second=following("second")).rows
+    return steps.groupBy("page_id").agg(
+        F.count("*").alias("views"), F.count("next_second").alias("dwells"), F.sum(dwell_ms()).alias("total_ms")
+    )
+
+
+def average_dwell(totals: DataFrame) -> DataFrame:
+    """From :func:`dwell_totals`, each page's mean dwell in whole milliseconds, the fraction cut off."""
+    average = F.expr("total_ms div dwells").alias("avg_dwell_ms")
+    return totals.where(F.col("dwells") > 0).select("page_id", "dwells", average)
 
 
 def dwell_quantiles(visits: DataFrame) -> DataFrame:
     """Per page, estimates of the median and tail dwells, from a summary that tasks build and merge."""
     estimates = F.percentile_approx("dwell_ms", list(DWELL_QUANTILES.values()), QUANTILE_ACCURACY)
-    return _dwells_by_page(visits, *[estimates[i].alias(name) for i, name in enumerate(DWELL_QUANTILES)])
-
-
-def _dwells_by_page(visits: DataFrame, *measures: Column) -> DataFrame:
-    return dwells_of(timed_paths(visits)).groupBy("page_id").agg(F.count("*").alias("dwells"), *measures)
+    quantiles = [estimates[i].alias(name) for i, name in enumerate(DWELL_QUANTILES)]
+    return dwells_of(timed_paths(visits)).groupBy("page_id").agg(F.count("*").alias("dwells"), *quantiles)
 
 
 def entries_and_exits(visits: DataFrame) -> DataFrame:
@@ -152,7 +158,8 @@ def top_paths(visits: DataFrame, count: int = 100) -> DataFrame:
 def ordered_funnel(visits: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Per step of the flow, the sessions that see its pages up to there in order, with any pages in between."""
     steps = range(1, len(flow) + 1)
-    steps_of_page = F.array_compact(F.array(*[F.when(F.col("page_id") == flow[step - 1], step) for step in steps]))
+    matches = [F.when(F.col("page_id") == page, step).otherwise(0) for step, page in zip(steps, flow)]
+    steps_of_page = F.array_remove(F.array(*matches), 0)
     events = timed_actions(visits.where(F.col("page_id").isin(*flow)), "session_id").select(
         "session_id", "second", F.explode(steps_of_page).alias("step")
     )

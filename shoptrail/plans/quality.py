@@ -38,7 +38,7 @@ def with_broken_rules(visits: DataFrame, users: DataFrame, products: DataFrame,
     rows = visits
     for key, ids in masters.items():
         rows = lookup_join(rows, ids.toDF(key).withColumn(f"known_{key}", F.lit(True)), [key], "left")
-    broken = F.array_compact(F.array(*[F.when(breaks, name) for name, breaks in _rules().items()]))
+    broken = F.array_remove(F.array(*[F.when(breaks, name).otherwise("") for name, breaks in _rules().items()]), "")
     return rows.select(*visits.columns, broken.alias("broken_rules"))
 
 

@@ -21,7 +21,9 @@ RECORD_COLUMNS = ("phone", "up_bytes", "down_bytes")
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All lines with their ``reject_reason`` and the record's columns, which are null for rejected ones."""
     fields = F.col("_fields")
-    read = lines.withColumn("_fields", split_fields(F.col("line"), "\t")).withColumns(
+    # A filter cannot be pushed through a generator, so it uses these fields and does not split anew for each test.
+    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line"), "\t"))))
+    read = split.withColumns(
         {
             "phone": F.get(fields, 1),
             "up_bytes": parse_long(F.try_element_at(fields, F.lit(-3))),
@@ -46,7 +48,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def wide_sums(lines: DataFrame) -> DataFrame:
     """Per phone, the ``records`` and the sums ``up`` and ``down`` in a type that cannot overflow.
 
-    Rejected lines add up under a null phone: dropping that one row is cheaper than testing each line twice.
+    Rejected lines add up under a null phone: dropping that one row is cheaper than reading each number twice.
     """
     return (
         parse_lines(lines)

@@ -17,7 +17,7 @@ BATCH_BYTES = 64 * 1024**3
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read one table and check its schema. ``source`` is a folder or ``catalog:<database>``."""
     if source.startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"`{source.removeprefix(CATALOG_PREFIX)}`.{table}"), table)
+        return conform(spark.table(_catalog_name(source, table)), table)
     return conform(spark.read.parquet(f"{source}/{table}.parquet"), table)
 
 
@@ -37,8 +37,15 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
 
 
-def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stream one table of a folder of tables."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Stream one table. ``source`` is a folder or ``catalog:<database>``."""
+    if source.startswith(CATALOG_PREFIX):
+        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        return conform(reader.table(_catalog_name(source, table)), table)
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", source)
     # Spark streams a single file only if a pattern selects it; the braces make the name one.
     return watch_folder(spark, f"{literal_folder}/{{{table}.parquet}}", table)
+
+
+def _catalog_name(source: str, table: str) -> str:
+    return f"`{source.removeprefix(CATALOG_PREFIX)}`.{table}"

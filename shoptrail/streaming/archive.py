@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import HOUR_MS
 from shoptrail.plans.ad_records import CLICK_COLUMNS, is_later_than, parse_records
+from shoptrail.scratch import cached
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import AdJob, LiveJob
 
@@ -71,17 +72,23 @@ class ClickDeduplication(AdJob):
 
     def add_clicks(self, clicks: DataFrame) -> None:
         is_late = is_later_than(HOUR_MS)
-        self.store.write(LATE_CLICKS, clicks.where(is_late))
+        late = self.store.write(LATE_CLICKS, clicks.where(is_late))
 
         hour = floor_div(F.col("ts_ms"), HOUR_MS).alias("hour")
-        distinct = clicks.where(~is_late).select(hour, *CLICK_COLUMNS).distinct()
-        known = self.store.read(UNIQUE_CLICKS, matching=distinct)
-        fresh = self.store.write(UNIQUE_CLICKS, distinct.join(known, distinct.columns, "left_anti"))
+        with cached(clicks.where(~is_late).groupBy(hour, *CLICK_COLUMNS).count()) as copies:
+            distinct = copies.drop("count")
+            known = self.store.read(UNIQUE_CLICKS, matching=distinct)
+            fresh = self.store.write(UNIQUE_CLICKS, distinct.join(known, distinct.columns, "left_anti"))
 
-        # Every click in time is booked as resent, and each fresh one is then moved over to the unique ones.
-        booked = clicks.select(*BILLING_COUNTS.keys, F.lit(0), (~is_late).cast("int"), is_late.cast("int"))
-        moved = fresh.select(*BILLING_COUNTS.keys, F.lit(1), F.lit(-1), F.lit(0))
-        self.store.write(BILLING_COUNTS, booked.union(moved).toDF(*BILLING_COUNTS.schema.names))
+            # Every copy is booked as resent, and each fresh click is then moved over to the unique ones.
+            bookings = _booking(copies, resent=F.col("count")).union(_booking(fresh, unique=1, resent=-1))
+            self.store.write(BILLING_COUNTS, bookings.union(_booking(late, late=1)))
 
     def result(self) -> DataFrame:
         return self.store.read(BILLING_COUNTS)
+
+
+def _booking(clicks: DataFrame, unique: int = 0, resent: Column | int = 0, late: int = 0) -> DataFrame:
+    """What each row adds to the billing counts of its day and ad."""
+    amounts = {"unique_clicks": unique, "resent_clicks": resent, "late_clicks": late}
+    return clicks.select(*BILLING_COUNTS.keys, *[F.lit(amount).alias(name) for name, amount in amounts.items()])

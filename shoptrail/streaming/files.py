@@ -70,23 +70,22 @@ class FilePacking(StoreJob):
             empty_files = packing.visible_files(self.find_empty_files())
             files = batch.unionByName(empty_files.join(self.index(), "path", "left_anti"))
         folder = self.packs.new_folder("batch")
-        sizes = files.select("path", F.length("content").cast("bigint").alias("byte_length"))
-        with cached(sizes), cached(packing.assign_packs(sizes, self.limit_bytes)) as places:
-            placed = files.join(places.select("path", "pack"), "path")
-            packed = placed.repartition("pack").sortWithinPartitions("pack", "path")
-            packed.write.mode("append").partitionBy("pack").parquet(folder.uri)
-            prefix = folder.uri.removeprefix(f"{self.packs.uri}/")
-            self.store.write(PACK_INDEX, places.withColumn("pack_name", F.concat(F.lit(f"{prefix}/pack="), "pack")))
+        with cached(files):
+            packing.assign_packs(files, self.limit_bytes).write.mode("append").partitionBy("pack").parquet(folder.uri)
+        self.store.write(PACK_INDEX, self._read_packs(folder.uri))
 
     def index(self) -> DataFrame:
         return self.store.read(PACK_INDEX)
 
     def files(self) -> DataFrame:
-        """Every packed file as read from its pack: ``path``, ``content``, ``pack_name``."""
-        reader = self.store.spark.read.schema("path string, content binary").option("recursiveFileLookup", True)
-        pack_name = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
-        stored = reader.parquet(self.packs.uri).withColumn("pack_name", pack_name)
-        return stored.join(self.index().select("pack_name").distinct(), "pack_name", "left_semi")
+        """Every packed file as read from its pack: ``path``, ``content``, ``byte_length``, ``pack_name``."""
+        indexed = self.index().select("pack_name").distinct()
+        return self._read_packs(self.packs.uri).join(indexed, "pack_name", "left_semi")
 
     def result(self) -> DataFrame:
         return packing.checksums(self.files(), "pack_name")
+
+    def _read_packs(self, folder: str) -> DataFrame:
+        reader = self.store.spark.read.schema("path string, content binary, byte_length bigint")
+        pack_name = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
+        return reader.option("recursiveFileLookup", True).parquet(folder).withColumn("pack_name", pack_name)

@@ -13,6 +13,7 @@ import pytest
 from shoptrail.cli import batch, build_parser, live, lookups, main
 from shoptrail.jobs import ad_reports, visit_log, visit_reports
 from shoptrail.plans import pages
+from shoptrail.queries.live import stream_category_top10
 from shoptrail.sinks.packs import read_pack
 from shoptrail.sinks.store import Store
 from shoptrail.sources.conditions import Condition
@@ -131,6 +132,7 @@ def test_loading_twice_gives_the_same_tables(run, spark, odd_shop):
     first, second = (sorted(run("load-tables", data=odd_shop, database="shop")) for _ in range(2))
     assert first == second
     assert_same_rows(read_visits(spark, "catalog:shop").collect(), run_sql("FROM user_visit_action", odd_shop).rows)
+    assert_matches_sql(Result.of(stream_category_top10(spark, "catalog:shop")), "stream_category_top10", odd_shop)
 
 
 def test_daily_folders_are_replaced_and_read_by_date(run, spark, odd_shop, tmp_path):
