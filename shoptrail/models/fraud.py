@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,7 @@ NIGHT_ENDS_MS = 6 * HOUR_MS
 def score_clickers(clicks: DataFrame, labels: DataFrame) -> DataFrame:
     """Every clicking user with their ``clicks``, whether they are ``held_out``, and a fraud ``score`` from 0 to 1."""
     moments = materialize(clicks.groupBy("userid", "ts_ms", "adid").agg(F.count("*").alias("copies")))
-    views = [_volume(moments), _pace(moments), _lockstep(moments)]
-    behaviour = reduce(lambda left, right: left.join(right, "userid"), views)
+    behaviour = _volume(moments).join(_pace(moments), "userid").join(_lockstep(moments), "userid", "left").fillna(0)
     held_out = F.substring("userid", -1, 1).isin(*HELD_OUT_ENDINGS)
     usable_labels = labels.where(~held_out & F.col("is_fraud").isin(0, 1))
     verdicts = usable_labels.select("userid", (F.col("is_fraud") == 1).alias("label"))
@@ -68,7 +65,8 @@ def _pace(moments: DataFrame) -> DataFrame:
 
 
 def _lockstep(moments: DataFrame) -> DataFrame:
-    """How often another user clicks the same ad in the same millisecond."""
-    crowded = moments.groupBy("ts_ms", "adid").count().where(F.col("count") > 1)
-    joined = lookup_join(moments, crowded, ["ts_ms", "adid"], "left")
-    return joined.groupBy("userid").agg(F.log1p(F.count("count")).alias("lockstep"))
+    """How often another user clicks the same ad in the same millisecond; no row if that never happens."""
+    moment = ["ts_ms", "adid"]
+    crowded = materialize(moments.groupBy(*moment).count().where(F.col("count") > 1))
+    shared = lookup_join(moments, crowded, moment, "left_semi")
+    return shared.groupBy("userid").agg(F.log1p(F.count("*")).alias("lockstep"))

@@ -14,15 +14,15 @@ from shoptrail.scratch import materialize
 
 NEARBY_SECONDS = 600
 
-# A similarity seen in this many sessions is halved; more sessions bring it close to its full value.
-SHRINKAGE = 2
+# Two products of a category meet in up to this many sessions by mere chance, so only further ones count.
+CHANCE_SESSIONS = 3
 
 
 def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) -> DataFrame:
     """For each clicked product of the catalogue, the products of its category that shoppers compare it with.
 
     A session compares a product with the next two that it clicks in the same category within ten minutes.
-    ``similarity`` is the cosine of their sessions, shrunk where few sessions back it. A list that falls
+    ``similarity`` is the cosine of their sessions, less those that chance explains. A list that falls
     short is filled with the category's most clicked products, with no ``sessions`` and a similarity of 0.
     """
     # A trail is one session's clicks in one category. Only its identity matters, and a hash is short to shuffle.
@@ -38,14 +38,13 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
     bestsellers = top_per_group(others, ["similar_category"], most_clicked, count + 1).drop("ranking")
     fillers = lookup_join(products, bestsellers.withColumn("category", F.col("similar_category")), ["category"])
 
-    sessions = F.col("sessions")
-    cosine = sessions / F.sqrt("audience") / F.sqrt("similar_audience")
+    evidence = F.greatest(F.col("sessions") - CHANCE_SESSIONS, F.lit(0))
     neighbours = (
         compared.unionByName(fillers.withColumn("sessions", F.lit(0)))
         .where(F.col("product_id") != F.col("similar_product_id"))
         .groupBy("product_id", "similar_product_id", "audience", "similar_audience")
-        .agg(F.max(sessions).alias("sessions"))
-        .withColumn("similarity", cosine * sessions / (sessions + SHRINKAGE))
+        .agg(F.max("sessions").alias("sessions"))
+        .withColumn("similarity", evidence / F.sqrt("audience") / F.sqrt("similar_audience"))
     )
     nearest = top_per_group(neighbours, ["product_id"], [F.desc("similarity"), *most_clicked], count)
     names = catalogue.select("product_id", "product_name")
@@ -57,7 +56,7 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
 
 
 def _compared_products(clicks: DataFrame) -> DataFrame:
-    """Both directions of each pair of nearby clicks, with the number of ``sessions`` that make it."""
+    """Both directions of each pair of nearby clicks that more ``sessions`` make than chance explains."""
     steps = (
         OrderedGroups.of(clicks, "trail", ["second", "product_id"])
         .measure(id_1=following("product_id"), second_1=following("second"))
@@ -70,6 +69,7 @@ def _compared_products(clicks: DataFrame) -> DataFrame:
         .where(F.col("other_id") != F.col("product_id"))
         .groupBy(F.least("product_id", "other_id").alias("a"), F.greatest("product_id", "other_id").alias("b"))
         .agg(F.count_distinct("trail").alias("sessions"))
+        .where(F.col("sessions") > CHANCE_SESSIONS)
     )
     directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("similar_product_id")) for x, y in ("ab", "ba")]
     return counted.select(F.inline(F.array(*directions)), "sessions")

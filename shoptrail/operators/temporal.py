@@ -44,10 +44,11 @@ def latest_mark(probes: DataFrame, marks: DataFrame, keys: Sequence[str], reach:
 
 
 def mark_spans(marks: DataFrame, keys: Sequence[str], tick: Column, reach: int) -> DataFrame:
-    """The ``first_tick`` and ``last_tick`` per key and ``slot``: all that :func:`flag_followed` needs."""
-    return marks.groupBy(floor_div(tick, reach).alias("slot"), *keys).agg(
-        F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick")
-    )
+    """Each mark as a span (``first_tick``, ``last_tick``) in its ``slot``.
+
+    :func:`flag_followed` needs only the outermost ticks per key and slot, so spans may be merged to those.
+    """
+    return marks.select(floor_div(tick, reach).alias("slot"), *keys, tick.alias("first_tick"), tick.alias("last_tick"))
 
 
 def flag_followed(probes: DataFrame, spans: DataFrame, keys: Sequence[str], tick: Column, reach: int) -> DataFrame:

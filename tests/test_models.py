@@ -11,11 +11,12 @@ import pandas as pd
 import pytest
 
 from shoptrail.models.rhythm import unusual_hours
+from shoptrail.models.similarity import similar_products
 from shoptrail.queries import learned, live
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.learned import LEARN_BEFORE
 from shoptrail.sinks.store import Store
-from shoptrail.sources.tables import watch_folder
+from shoptrail.sources.tables import read_table, read_visits, watch_folder
 from shoptrail.streaming.anomalies import TrendAnomalies
 from tests.shops import ad_record, odd_tables, visit, write_shop, write_table
 from tests.support import Result, assert_same_rows, data_folder, run_sql, selected, started
@@ -195,6 +196,20 @@ def test_similar_products_are_ranked_lists_of_other_products(result, sql, shop):
     assert not (pairs.groupby("product_id").similarity.diff() > 0).any()
 
 
+def test_similar_products_foresee_what_later_sessions_compare(spark):
+    folder = data_folder("sf0.1")
+    earlier = read_visits(spark, folder).where(f"action_time < '{LEARN_BEFORE}'")
+    neighbours = similar_products(earlier, read_table(spark, folder, "product_info"))
+    listed = set(map(tuple, neighbours.select("product_id", "similar_product_id").collect()))
+    later = f"""SELECT click_product_id AS product, lead(click_product_id)
+                       OVER (PARTITION BY session_id, click_category_id ORDER BY action_time, click_product_id) AS other
+                FROM user_visit_action WHERE click_product_id <> -1 AND action_time >= '{LEARN_BEFORE}'
+                QUALIFY product <> other"""
+    pairs = run_sql(later, folder).rows
+    best_fixed_list = sum(count for _, count in Counter(other for _, other in pairs).most_common(5))
+    assert sum(pair in listed for pair in pairs) >= 2 * best_fixed_list
+
+
 def test_products_that_sessions_compare_come_first(spark, tmp_path):
     """Products 2n and 2n + 1 are twins. Each session looks at a pair of twins and at one product by chance."""
     random, rows = Random(1), []
