@@ -66,9 +66,11 @@ def _openings(visits: DataFrame, cutoff: Column) -> DataFrame:
         "payments": is_payment(),
     }
     place = F.when(opening, F.struct(second, "page_id", "user_id"))
-    ordered = F.bool_or(is_order() & after_opening & usable)
+    later_order = is_order() & after_opening & usable
+    ordered = F.bool_or(later_order)
     return (
         lookup_join(actions, starts, ["session_id"])
+        .where(opening | later_order)
         .groupBy("session_id", "start")
         .agg(
             ordered.alias("ordered"),

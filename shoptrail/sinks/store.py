@@ -104,10 +104,14 @@ class Store:
     def apply(self, change: Callable[[], object], writer: str | None = None, batch: int = 0) -> bool:
         """Run ``change`` and commit all of its writes or none.
 
-        Returns ``False`` without running it if ``writer`` has committed this ``batch`` or a later one.
+        Returns ``False`` without running it if ``writer`` has committed this ``batch`` already. Spark replays
+        only its last batch, so an earlier one means that the checkpoint was lost, and is refused.
         """
-        if writer is not None and self._state["applied"].get(writer, -1) >= batch:
+        last_batch = self._state["applied"].get(writer, -1)
+        if batch == last_batch:
             return False
+        if batch < last_batch:
+            raise RuntimeError(f"{writer} is at batch {batch}, but {self.root.uri} already holds batch {last_batch}")
         before, waiting = self._state, len(self._superseded)
         self._state = copy.deepcopy(before)
         self._state["commit"] += 1

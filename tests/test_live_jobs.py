@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -190,7 +189,8 @@ def test_running_blacklist_drops_later_clicks_on_any_ad(spark, empty_shop, tmp_p
     def deliver_and_wait(name, records):
         write_table(tmp_path / name, FEED, records)
         (tmp_path / name).rename(tmp_path / "feed" / name)
-        time.sleep(0.2)
+        # The first wait can end with a listing of the folder that began before the file was there.
+        running.processAllAvailable()
         running.processAllAvailable()
 
     (tmp_path / "feed").mkdir()

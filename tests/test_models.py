@@ -231,6 +231,10 @@ def test_alerts_name_the_planted_surge_and_drop_in_any_batches(spark, tmp_path):
             usual = (90 if hour % 24 < 12 else 30) + random.randint(-6, 6)
             for click in range({(62, "1"): 110, (75, "2"): 0}.get((hour, ad), usual)):
                 feed.append(ad_record(len(feed), hour * HOUR_MS + click * 30_000, ad=ad))
+    # None of these may raise an alert: a flood that arrives a day late, one dated a day ahead, and unreadable records.
+    feed += [ad_record(len(feed) + i, 50 * HOUR_MS, lag_ms=24 * HOUR_MS) for i in range(500)]
+    feed += [ad_record(len(feed) + i, 70 * HOUR_MS, lag_ms=-24 * HOUR_MS) for i in range(500)]
+    feed += [{**ad_record(len(feed) + i, 0), "value": value} for i, value in enumerate([None, "", "soon n a 1 1"])]
     planted = [("2024-01-24 22", "1", "surge"), ("2024-01-25 11", "2", "drop")]
 
     at_once = live.stream_ad_trend_anomalies(spark, write_shop(tmp_path / "shop", {"ad_click_feed": feed})).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoptrail.queries.catalog import QUERIES, defining_sql
-from tests.support import Result, assert_matches_sql, data_folder, selected, started
+from tests.support import Result, assert_matches_sql, assert_same_rows, data_folder, run_sql, selected, started
 
 STATED = [name for name in QUERIES if defining_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
@@ -39,5 +39,17 @@ def test_query_without_sql_finds_nothing_in_an_empty_shop(results, shop, name):
     assert results[shop, name].result().rows == []
 
 
+@pytest.mark.parametrize(("shop", "name"), [("odd", "all_visit_reports")])
+def test_the_combined_visit_reports_hold_the_figures_of_the_single_ones(results, folders, shop, name):
+    singles = """SELECT 'category_top10', category_id, click_count::DOUBLE FROM (${category_top10})
+        UNION ALL SELECT 'category_top10_session_count', category_id || '/' || session_id, click_count
+                  FROM (${hot_category_top_sessions})
+        UNION ALL SELECT 'page_flow_conversion', page_flow, rate FROM (${page_flow_conversion})
+        UNION ALL SELECT 'page_avg_dwell', page_id::VARCHAR, avg_dwell_ms FROM (${page_avg_dwell})"""
+    figures = results[shop, name].result().frame.query("figure in ['click_count', 'rate', 'avg_dwell_ms']")
+    assert set(figures.task_id) == {"all"}
+    assert_same_rows(figures[["report", "subject", "value"]].values, run_sql(singles, folders[shop]).rows)
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

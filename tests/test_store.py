@@ -60,6 +60,12 @@ def test_a_replayed_batch_is_skipped(store):
     assert content(reopened, SUMS) == [(1, "a", 2)]
 
 
+def test_batches_that_start_over_are_refused_and_not_taken_for_replays(store):
+    put(store, SUMS, (1, "a", 1), writer="job", batch=5)
+    with pytest.raises(RuntimeError, match="already holds batch 5"):
+        put(store, SUMS, (1, "a", 1), writer="job", batch=0)
+
+
 def test_a_failed_change_leaves_every_table_as_it_was(store):
     def change():
         store.write(LOG, frame(store, (1, "a", 1)))
@@ -96,6 +102,12 @@ def test_a_lookup_returns_only_the_matching_rows(store, monkeypatch, max_periods
     assert content(store, SUMS, matching=wanted.select("day")) == [(1, "a", 1), (1, "b", 2), (2, "a", 3)]
 
 
+def test_a_lookup_hands_its_periods_to_the_scan(store, capsys):
+    put(store, SUMS, (1, "a", 1), (2, "a", 2))
+    store.read(SUMS, matching=frame(store, (2, "a", 0)).drop("amount")).explain("formatted")
+    assert "EqualTo(day,2)" in capsys.readouterr().out
+
+
 def test_merging_folders_keeps_the_rows_and_frees_the_space(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
     store, random = Store(spark, str(tmp_path), commits_kept=1), Random(5)
