@@ -12,6 +12,7 @@ from shoptrail.jobs import ad_reports, files, visit_log, visit_reports
 from shoptrail.sinks.databases import append_task_rows
 from shoptrail.sinks.packs import read_pack
 from shoptrail.sinks.store import Store
+from shoptrail.sources.daily import read_days
 from shoptrail.sources.files import read_lines, read_whole_files
 from shoptrail.sources.tables import read_ad_feed, read_table, read_visits
 
@@ -20,44 +21,50 @@ log = logging.getLogger(__name__)
 commands = Commands()
 
 
+def _bounded_visits(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.by_day:
+        return read_days(spark, args.data, args.condition)
+    return args.condition.restrict(read_visits(spark, args.data))
+
+
 def _stored_report(job: Callable[..., DataFrame], table: str, spark: SparkSession, args: Arguments) -> DataFrame:
     task_id = args.task_id or visit_reports.new_task_id()
-    report = job(read_visits(spark, args.data), args.condition, Store(spark, args.store), task_id)
+    report = job(_bounded_visits(spark, args), args.condition, Store(spark, args.store), task_id)
     if args.jdbc:
         append_task_rows(report, table, task_id, dict(args.jdbc))
     return report
 
 
-@commands.add("category-top10", "data", "store", "condition", "task-id", "jdbc")
+@commands.add("category-top10", "data", "store", "condition", "by-day", "task-id", "jdbc")
 def category_top10(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the ten hottest categories."""
     return _stored_report(visit_reports.run_category_top10, visit_reports.CATEGORY_TOP10.name, spark, args)
 
 
-@commands.add("top-sessions", "data", "store", "condition", "task-id", "jdbc")
+@commands.add("top-sessions", "data", "store", "condition", "by-day", "task-id", "jdbc")
 def top_sessions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the ten most active sessions of each hot category."""
     return _stored_report(visit_reports.run_top_sessions, visit_reports.TOP_SESSIONS.name, spark, args)
 
 
-@commands.add("page-flow", "data", "condition")
+@commands.add("page-flow", "data", "condition", "by-day")
 def page_flow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print the conversion between neighbouring pages of the condition's flow."""
-    return visit_reports.run_page_flow(read_visits(spark, args.data), args.condition).orderBy("page_flow")
+    return visit_reports.run_page_flow(_bounded_visits(spark, args), args.condition).orderBy("page_flow")
 
 
-@commands.add("page-dwell", "data", "condition")
+@commands.add("page-dwell", "data", "condition", "by-day")
 def page_dwell(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print the average dwell per page."""
-    return visit_reports.run_page_dwell(read_visits(spark, args.data), args.condition).orderBy("page_id")
+    return visit_reports.run_page_dwell(_bounded_visits(spark, args), args.condition).orderBy("page_id")
 
 
-@commands.add("visit-reports", "data", "store", "condition", "task-id")
+@commands.add("visit-reports", "data", "store", "condition", "by-day", "task-id")
 def all_reports(spark: SparkSession, args: Arguments) -> None:
     """Store all four visit reports under one task id, or none."""
     task_id = args.task_id or visit_reports.new_task_id()
     log.info("running task %s", task_id)
-    visit_reports.run_all_reports(read_visits(spark, args.data), args.condition, Store(spark, args.store), task_id)
+    visit_reports.run_all_reports(_bounded_visits(spark, args), args.condition, Store(spark, args.store), task_id)
 
 
 @commands.add("category-tasks", "data", "store")
@@ -74,10 +81,10 @@ def flow_tasks(spark: SparkSession, args: Arguments) -> DataFrame:
     return visit_reports.run_flow_tasks(read_visits(spark, args.data), conditions).orderBy("task_id", "page_flow")
 
 
-@commands.add("extract-visits", "data", "output", "condition")
+@commands.add("extract-visits", "data", "output", "condition", "by-day")
 def extract_visits(spark: SparkSession, args: Arguments) -> None:
     """Write the visit rows inside the condition's bounds."""
-    args.condition.restrict(read_visits(spark, args.data)).write.parquet(args.output)
+    _bounded_visits(spark, args).write.parquet(args.output)
 
 
 @commands.add("load-tables", "data", "database")

@@ -38,6 +38,7 @@ OPTIONS = {
         "default": Condition(),
         "help": "JSON object with startDate, endDate and targetPageFlow; a blank bound does not apply",
     },
+    "by-day": {"action": "store_true", "help": "the data is an output of visits-by-day; open only the days needed"},
     "task-id": {"help": "names the run; a retry passes the same one (default: a new id)"},
     "jdbc": {"type": setting, "action": "append", "help": "NAME=VALUE option for a JDBC copy, url at least"},
     "database": {"required": True, "help": "catalog database to load into"},

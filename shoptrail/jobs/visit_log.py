@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import side_by_side
-from shoptrail.functions.times import is_valid_time
 from shoptrail.operators.joins import lookup_join
 from shoptrail.plans import quality, sessions
 from shoptrail.plans.categories import COUNTS, daily_category_counts
@@ -17,14 +16,11 @@ from shoptrail.plans.visits import is_timed
 from shoptrail.scratch import materialize
 from shoptrail.sinks.databases import replace_catalog_table
 from shoptrail.sinks.store import Store, Table
-from shoptrail.sources.conditions import Condition
-from shoptrail.sources.schemas import conform, ddl
+from shoptrail.sources.daily import INVALID_DAY, day_folder, read_all_days
+from shoptrail.sources.schemas import conform
 
 SHOP_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 
-# The folder of rows that have no day, because their time is missing or malformed.
-INVALID_DAY = "invalid"
-
 DAILY_CATEGORY_COUNTS = Table(
     "daily_category_counts",
     "action_date string, category_id string, click_count bigint, order_count bigint, pay_count bigint, "
@@ -57,39 +53,24 @@ def validate(visits: DataFrame, users: DataFrame, products: DataFrame, cities: D
     return quality.rule_counts(visits.sparkSession.read.schema(judged.schema).parquet(folder))
 
 
-def _day_folder() -> Column:
-    time = F.col("action_time")
-    return F.when(is_valid_time(time), F.substring(time, 1, 10)).otherwise(INVALID_DAY).alias("folder")
-
-
-def _read_days(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{ddl('user_visit_action')}, folder string").parquet(folder)
-
-
 def rewrite_by_day(visits: DataFrame, folder: str) -> DataFrame:
     """Write the log without repeated rows to one folder per day, replacing the days that it holds.
 
     Returns, per day written, the rows kept, the copies dropped and the rows that were filed late.
     """
     # Rebalancing splits a busy day over tasks, and it keeps each task from writing a small file to every day.
-    kept = visits.distinct().select("*", _day_folder()).hint("rebalance", "folder")
+    kept = visits.distinct().select("*", day_folder()).hint("rebalance", "folder")
     kept.write.partitionBy("folder").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
     late = (F.col("folder") != INVALID_DAY) & (F.col("date") > F.col("folder"))
-    written = _read_days(visits.sparkSession, folder).groupBy("folder").agg(
+    written = read_all_days(visits.sparkSession, folder).groupBy("folder").agg(
         F.count("*").alias("kept_rows"), F.count_if(late).alias("late_rows")
     )
-    return written.join(visits.groupBy(_day_folder()).count(), "folder").select(
+    return written.join(visits.groupBy(day_folder()).count(), "folder").select(
         "folder", "kept_rows", (F.col("count") - F.col("kept_rows")).alias("dropped_copies"), "late_rows"
     )
 
 
-def read_by_day(spark: SparkSession, folder: str, condition: Condition) -> DataFrame:
-    """The rows inside the bounds of a log written by :func:`rewrite_by_day`, opening only days that can hold any."""
-    days = Condition(condition.start and condition.start[:10], condition.end).covers(F.col("folder"))
-    return condition.restrict(_read_days(spark, folder).where(days | (F.col("folder") == INVALID_DAY))).drop("folder")
-
-
 def merge_category_counts(load: DataFrame, load_id: str, store: Store) -> DataFrame:
     """Add one load of visits to the stored daily category counts, unless ``load_id`` is already in them.
 

@@ -11,12 +11,11 @@ from pathlib import Path
 import pytest
 
 from shoptrail.cli import batch, build_parser, live, lookups, main
-from shoptrail.jobs import ad_reports, visit_log, visit_reports
+from shoptrail.jobs import ad_reports, visit_reports
 from shoptrail.plans import pages
 from shoptrail.queries.live import stream_category_top10
 from shoptrail.sinks.packs import read_pack
 from shoptrail.sinks.store import Store
-from shoptrail.sources.conditions import Condition
 from shoptrail.sources.tables import read_visits
 from shoptrail.streaming.files import FilePacking
 from tests.shops import ad_record, odd_tables, visit, write_shop, write_table
@@ -136,15 +135,20 @@ def test_loading_twice_gives_the_same_tables(run, spark, odd_shop):
 
 
 def test_daily_folders_are_replaced_and_read_by_date(run, spark, odd_shop, tmp_path):
-    days = tmp_path / "days"
-    other_day = write_shop(tmp_path / "other", {"user_visit_action": [visit(time="2025-01-01 00:00:00")]})
+    days, task = tmp_path / "days", {"store": tmp_path / "store", "task_id": "t"}
+    other_visit = visit(time="2025-01-01 00:00:00", click_category_id=3)
+    other_day = write_shop(tmp_path / "other", {"user_visit_action": [other_visit]})
     run("visits-by-day", data=other_day, output=days)
     assert run("visits-by-day", data=odd_shop, output=days) == run("visits-by-day", data=odd_shop, output=days)
-    assert visit_log.read_by_day(spark, str(days), Condition("2025", "2026")).count() == 1
+    later = run("category-top10", data=days, by_day=True, condition='{"startDate": "2025", "endDate": "2026"}', **task)
+    assert later == [["t", "3", "1", "0", "0"]]
 
-    found = visit_log.read_by_day(spark, str(days), Condition("2024-01-05 09", "2024-01-10"))
+    # A file that would fail the job if its day were opened.
+    (days / "folder=2024-01-04/unreadable.parquet").write_bytes(b"not Parquet")
+    condition = '{"startDate": "2024-01-05 09", "endDate": "2024-01-10"}'
+    run("extract-visits", data=days, by_day=True, condition=condition, output=tmp_path / "found")
     sql = "SELECT DISTINCT * FROM user_visit_action WHERE action_time BETWEEN '2024-01-05 09' AND '2024-01-10'"
-    assert_same_rows(found.collect(), run_sql(sql, odd_shop).rows)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "found")).collect(), run_sql(sql, odd_shop).rows)
 
 
 def test_a_load_is_merged_only_once(run, tmp_path):
