@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -185,6 +186,40 @@ def test_packs_keep_their_limit_and_match_the_index(job):
         assert sum(file.byte_length for file in packed if file.pack_name == pack) <= PACK_BYTES
 
 
+# These look up only the stored rows near a batch in time, which leaves some out only if batches come in order.
+PRUNING_JOBS = [
+    "stream_ad_click_sessions",
+    "stream_ad_click_dedup",
+    "stream_admitted_ad_counts",
+    "stream_blacklist_stored_counters",
+    "stream_area_ad_top3",
+    "stream_click_trend",
+]
+
+
+@pytest.fixture(scope="module")
+def ordered_replays(request, spark, odd_shop, tmp_path_factory):
+    def run(query):
+        make_job, _, earlier = JOBS[query]
+        job = make_job(Store(spark, str(folder / query)), *[read_table(spark, odd_shop, table) for table in earlier])
+        return Result.of(job.catch_up(watch_folder(spark, str(folder / FEED), FEED, files_per_batch=1)))
+
+    folder = tmp_path_factory.mktemp("ordered")
+    records = sorted(odd_tables()[FEED], key=lambda record: record["arrived_at"])
+    for first in range(0, len(records), 160):
+        file = folder / FEED / f"{first}.parquet"
+        write_table(file, FEED, records[first : first + 160])
+        # Spark takes files in the order of their modification times.
+        os.utime(file, (1 + first, 1 + first))
+    with started(run, selected(request, "pruning_query")) as results:
+        yield results
+
+
+@pytest.mark.parametrize("pruning_query", PRUNING_JOBS)
+def test_result_of_many_batches_in_order_of_arrival(ordered_replays, pruning_query, odd_shop):
+    assert_matches_sql(ordered_replays[(pruning_query,)].result(), pruning_query, odd_shop)
+
+
 def test_running_blacklist_drops_later_clicks_on_any_ad(spark, empty_shop, tmp_path):
     def deliver_and_wait(name, records):
         write_table(tmp_path / name, FEED, records)

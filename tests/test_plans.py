@@ -16,6 +16,7 @@ from shoptrail.queries.catalog import QUERIES
 from shoptrail.scratch import materialize
 from shoptrail.sources.schemas import conform
 from shoptrail.sources.topics import feed_records
+from tests.support import assert_same_rows
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -71,6 +72,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.mark.parametrize("name", ["action_dwell_times", "linked_user_accounts"])
+def test_a_result_outlives_everything_that_executors_hold(strained, odd_shop, name):
+    result = QUERIES[name](strained, odd_shop)
+    before = result.collect()
+
+    context = strained.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+    assert_same_rows(result.collect(), before)
+
+
 def test_topic_messages_take_the_columns_of_the_feed(spark):
     messages = spark.sql("SELECT 2 AS partition, 7L AS offset, current_timestamp() AS timestamp, X'6120' AS value")
     assert conform(feed_records(messages), "ad_click_feed").drop("arrived_at").collect() == [(2, 7, "a ")]
