@@ -47,12 +47,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> OwnPath:
+        return self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> OwnPath:
         """Create this file so that readers see all of it or nothing; fail if it exists."""
         file = OwnPath(self._spark, self.uri)
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
