@@ -14,6 +14,7 @@ from shoptrail.filesystem import Location
 from shoptrail.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -61,6 +62,20 @@ def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, A
     return stored, observation.get["metric"]
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each action's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs the executors' disks for its largest step, not for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few actions. Their lineage stays, so lost parts are computed again."""
