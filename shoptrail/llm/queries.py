@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.decontamination import flag_contamination
+from shoptrail.llm.jaccard_join import jaccard_join
+from shoptrail.llm.line_templates import drop_recurring_lines
+from shoptrail.llm.lm_scoring import score_documents
 from shoptrail.llm.packing import SEQUENCE_TOKENS, cut_pieces, place_pieces
 from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.sharding import assign_shards
@@ -38,6 +42,19 @@ def token_counts(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and where the best match lies."""
+    flagged = flag_contamination(_texts(spark, data), read_corpus_table(spark, data, "benchmark"))
+    return flagged.select(
+        "doc_id", "contaminated", F.size("matches").alias("n_items"), F.get("matches", 0).alias("best")
+    ).select("doc_id", "contaminated", "n_items", "best.*")
+
+
+def jaccard_components(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's group and number of links when texts link that share 90% of their three-word shingles."""
+    return jaccard_join(_texts(spark, data), shingle_words=3, similarity=0.9)
+
+
 def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return packing_manifest(_texts(spark, data))
@@ -49,6 +66,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model that four fifths of the corpus train."""
+    return score_documents(_texts(spark, data), held_out=_in_held_out_fold(5))
+
+
 def byte_balanced_shards(spark: SparkSession, data: str) -> DataFrame:
     """Each document's shard and slot when the corpus is cut into 24 runs of equal size."""
     return assign_shards(_texts(spark, data), SHARDS).select(
@@ -62,6 +84,16 @@ def byte_balanced_shards(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def template_line_dedup(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs across the corpus, and how many those were."""
+    cleaned = drop_recurring_lines(_texts(spark, data))
+    return cleaned.select("doc_id", "text", F.size("dropped_lines").alias("n_dropped_lines"))
+
+
+def _in_held_out_fold(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_corpus_table(spark, data, "documents").select("doc_id", "text")
 
