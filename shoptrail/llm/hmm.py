@@ -17,10 +17,9 @@ from shoptrail.llm.ragged import ranges
 STRETCH = 256
 _STRETCHES_AT_ONCE = 1024
 
-# At the start, states form groups of this size that a sequence seldom leaves. Groups then learn what stays the
-# same through a document, such as its language, and their states what changes from word to word.
-_GROUP_STATES = 2
-_LEAVE_GROUP = 0.01
+# At the start, a sequence seldom leaves a state. The states then part ways within a few iterations, first by
+# what lasts through a passage, such as its language, where random transitions would leave them alike for dozens.
+_LEAVE_STATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -34,8 +33,7 @@ class HiddenMarkovModel:
     @classmethod
     def initial(cls, symbol_mass: np.ndarray, states: int, seed: int = 0) -> HiddenMarkovModel:
         """States that each emit the symbols about as often as ``symbol_mass`` says, disturbed at random."""
-        groups = np.arange(states) // _GROUP_STATES
-        transition = (1 - _LEAVE_GROUP) * _shares(groups[:, None] == groups, axis=1) + _LEAVE_GROUP / states
+        transition = (1 - _LEAVE_STATE) * np.eye(states) + _LEAVE_STATE / states
         noise = np.random.default_rng(seed).lognormal(size=(len(symbol_mass), states))
         return cls(np.full(states, 1 / states), transition, _shares(symbol_mass[:, None] * noise, axis=0))
 

@@ -18,7 +18,7 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.scratch import materialize, releasing_shuffles
 
 STATES = 16
-ITERATIONS = 5
+ITERATIONS = 4
 
 _ENCODED = "doc_id long, held_out boolean, symbols binary, rare array<long>, log_counts double, log_mass double"
 _SCORED = "row long, likelihood double"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.decontamination import flag_contamination
 from shoptrail.llm.jaccard_join import jaccard_join
+from shoptrail.llm.licenses import scan_licenses
 from shoptrail.llm.line_templates import drop_recurring_lines
 from shoptrail.llm.lm_scoring import score_documents
 from shoptrail.llm.packing import SEQUENCE_TOKENS, cut_pieces, place_pieces
@@ -14,10 +15,12 @@ from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.sharding import assign_shards
 from shoptrail.llm.token_counts import count_prefix_tokens, longest_prefix
 from shoptrail.llm.tokenizer_files import tokenizer_path
+from shoptrail.llm.toxicity import score_toxicity
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 24
+TOXIC_FROM = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data: str, table: str) -> DataFrame:
@@ -42,6 +45,19 @@ def token_counts(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def license_families(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's licence family, the evidence of its surest notice, and all families that it names."""
+    scanned = scan_licenses(_texts(spark, data)).withColumn("surest", F.get("notices", 0))
+    return scanned.select(
+        "doc_id",
+        "license",
+        "surest.paragraph",
+        "surest.probability",
+        "surest.template_share",
+        F.array_join(F.sort_array(F.array_distinct("notices.family")), ",").alias("families"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
     """Whether each document holds a benchmark item, how many, and where the best match lies."""
     flagged = flag_contamination(_texts(spark, data), read_corpus_table(spark, data, "benchmark"))
@@ -84,6 +100,17 @@ def byte_balanced_shards(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of the documents are held out, to measure the scores by."""
+    labels = read_corpus_table(spark, data, "labels").where(~_in_held_out_fold(3))
+    return score_toxicity(_texts(spark, data), labels).select(
+        "doc_id",
+        _in_held_out_fold(3).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def template_line_dedup(spark: SparkSession, data: str) -> DataFrame:
     """Each document's text without the lines whose template recurs across the corpus, and how many those were."""
     cleaned = drop_recurring_lines(_texts(spark, data))
