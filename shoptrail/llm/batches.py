@@ -2,33 +2,24 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.filesystem import Location
-from shoptrail.scratch import scratch_path
+from shoptrail.shipping import ship_package
 
 Columns = Mapping[str, Any]
 
 # So much text is worked on at once: small enough that the arrays made from it stay in the processor's cache.
 BATCH_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def map_texts(
     docs: DataFrame, measure: Callable[[pa.Array], Columns], added: str, batch_bytes: int = BATCH_BYTES
@@ -44,7 +35,9 @@ def map_texts(
             yield pa.record_batch(batch.columns + measured.columns, names=batch.schema.names + schema.names)
 
     ship_package(docs.sparkSession)
-    return docs.mapInArrow(append, StructType(docs.schema.fields + fields.fields))
+    # Spark looks the input columns up by name here, which fails for a name with a dot.
+    plain = docs.toDF(*(name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)))
+    return plain.mapInArrow(append, StructType(plain.schema.fields + fields.fields)).toDF(*docs.columns, *fields.names)
 
 
 def map_partitions(
@@ -82,21 +75,6 @@ def texts_of(batch: pa.RecordBatch) -> pa.Array:
     return texts
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came as an archive, which Spark has then sent already."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        file = Location(spark, f"{scratch_path(spark, 'code')}.zip").create_bytes(content.getvalue())
-        context.addPyFile(file.uri)
-        _shipped_to.add(context.applicationId)
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([_array(columns[field.name], field.type) for field in schema], schema=schema)
 

@@ -55,7 +55,7 @@ class TemplateTree:
         firsts, lengths = lines.word_bounds[:-1], np.diff(lines.word_bounds)
         is_constant = words.marks(_VARIABLE_MARKS) == 0
         places = (np.arange(len(is_constant)) - np.repeat(firsts, lengths) + 1).astype(np.uint64)
-        terms = mix(words.hashes * is_constant + places * ROLL).view(np.int64)
+        terms = mix(words.hashes + places * ROLL).view(np.int64) * is_constant
 
         leading = np.minimum(lengths, self.leading_tokens)
         cuts = (firsts + leading)[:, None] + np.outer(lengths - leading, np.arange(self.fields + 1)) // self.fields

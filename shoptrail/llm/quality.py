@@ -57,7 +57,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     limits = {"line_coverage": rules.max_line_coverage}
     limits |= {_coverage_name(size): limit for size, limit in sorted(rules.max_ngram_coverage.items())}
     added = ", ".join([_COUNTS, *(f"{name} double" for name in limits)])
-    measured = map_texts(docs, partial(_measure, longest=max([_REPEAT_WINDOW, *rules.max_ngram_coverage])), added)
+    measured = map_texts(docs, partial(measure_repetition, longest=max([_REPEAT_WINDOW, *rules.max_ngram_coverage])), added)
     broken = {
         "n_words": F.col("n_words") < rules.min_words,
         "n_repeat_words": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"),
@@ -79,7 +79,8 @@ def _coverage_name(size: int) -> str:
     return f"ngram_coverage_{size}"
 
 
-def _measure(texts: pa.Array, longest: int) -> Columns:
+def measure_repetition(texts: pa.Array, longest: int) -> Columns:
+    """The counts and coverages of a batch of texts, for n-grams of up to ``longest`` words."""
     words = Words.between_spaces(texts)
     chars_before = bounds_of(words.ends - words.starts - words.marks(_CONTINUATION_BYTES))
     word_chars = np.diff(chars_before[words.bounds])

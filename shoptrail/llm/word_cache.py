@@ -54,6 +54,7 @@ class WordCache:
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[gaps] = self._opens_word[data[gaps + 1]]
+        is_cut[text_offsets - 1] = False  # what follows a text's last byte belongs to the next text
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         return to_binary(data, cuts), np.searchsorted(cuts, text_offsets)
