@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.plans.abuse import DAILY_LIMIT
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.sources.conditions import Condition
+from shoptrail.sources.topics import DEFAULT_START
 from shoptrail.streaming.blacklists import COUNTER_LIMIT
 from shoptrail.streaming.files import PACK_BYTES
 from shoptrail.streaming.job import BATCH_INTERVAL
@@ -32,6 +33,17 @@ OPTIONS = {
     "output": {"required": True, "help": "where the result goes"},
     "store": {"required": True, "help": "folder that keeps the job's tables and progress between runs"},
     "feed": {"required": True, "help": "kafka://<brokers>/<topic>, or a folder that receives Parquet files of records"},
+    "start": {
+        "default": DEFAULT_START,
+        "help": 'where a first run starts in a topic: latest (default), earliest, or offsets like {"ads": {"0": 23}}',
+    },
+    "batch-limit": {"type": int, "help": "most records of a topic, or files of a folder, in one batch"},
+    "kafka": {
+        "type": setting,
+        "action": "append",
+        "default": [],
+        "help": "NAME=VALUE option of the Kafka connector, such as kafka.security.protocol=SSL",
+    },
     "visits": {"required": True, "help": "folder that receives Parquet files of visit rows"},
     "condition": {
         "type": Condition.from_json,

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.cli.commands import Arguments, Commands
 from shoptrail.sinks.store import Store
 from shoptrail.sinks.text import print_rows
-from shoptrail.sources.files import read_empty_files, watch_lines, watch_whole_files
+from shoptrail.sources.files import watch_lines, watch_whole_files
 from shoptrail.sources.tables import read_table, watch_folder
 from shoptrail.sources.topics import stream_ad_feed
 from shoptrail.streaming.ad_counts import AdReach, CityAdCounts, CityAdIncrements, TopAds
@@ -21,11 +19,11 @@ from shoptrail.streaming.blacklists import AdmittedCounts, Blacklist, CounterBla
 from shoptrail.streaming.click_runs import ClickRuns
 from shoptrail.streaming.files import FilePacking, PhoneTraffic
 from shoptrail.streaming.job import LiveJob
+from shoptrail.streaming.relay import Relay
 from shoptrail.streaming.trends import ClickTrend, EventTimeTrend
 from shoptrail.streaming.visits import DailyTopCategories, PageDwell
 
-# How many rows of the trend the console shows after a batch. The store has all of them.
-TREND_ROWS_SHOWN = 10
+FEED = ("feed", "start", "batch-limit", "kafka")
 
 commands = Commands("store", "interval", "catch-up")
 
@@ -38,105 +36,115 @@ def _run(job: LiveJob, source: DataFrame, args: Arguments) -> None:
 
 
 def _run_on_feed(job: LiveJob, args: Arguments) -> None:
-    _run(job, stream_ad_feed(job.store.spark, args.feed), args)
+    _run(job, _feed(job.store.spark, args), args)
+
+
+def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_ad_feed(spark, args.feed, args.start, args.batch_limit, dict(args.kafka))
 
 
 def _visits(spark: SparkSession, args: Arguments) -> DataFrame:
     return watch_folder(spark, args.visits, "user_visit_action")
 
 
-@commands.add("live-blacklist", "feed", "data", "limit")
+@commands.add("live-blacklist", *FEED, "data", "limit")
 def blacklist(spark: SparkSession, args: Arguments) -> None:
     """Blacklist users who click one ad too often in a day, and drop their later clicks."""
     stored = read_table(spark, args.data, "stored_blacklist")
     _run_on_feed(Blacklist(Store(spark, args.store), stored, args.limit), args)
 
 
-@commands.add("live-counter-blacklist", "feed", "data", "reaches")
+@commands.add("live-counter-blacklist", *FEED, "data", "reaches")
 def counter_blacklist(spark: SparkSession, args: Arguments) -> None:
     """Blacklist users by stored daily counters, which include clicks from before the feed."""
     stored, counters = read_table(spark, args.data, "stored_blacklist"), read_table(spark, args.data, "counter_store")
     _run_on_feed(CounterBlacklist(Store(spark, args.store), stored, counters, args.reaches), args)
 
 
-@commands.add("live-admitted-counts", "feed", "data", "limit")
+@commands.add("live-admitted-counts", *FEED, "data", "limit")
 def admitted_counts(spark: SparkSession, args: Arguments) -> None:
     """Count the clicks per day, user and ad that the blacklist lets through."""
     stored = read_table(spark, args.data, "stored_blacklist")
     _run_on_feed(AdmittedCounts(Store(spark, args.store), stored, args.limit), args)
 
 
-@commands.add("live-city-counts", "feed")
+@commands.add("live-city-counts", *FEED)
 def city_counts(spark: SparkSession, args: Arguments) -> None:
     """Keep running click totals per day, area, city and ad."""
     _run_on_feed(CityAdCounts(Store(spark, args.store)), args)
 
 
-@commands.add("live-city-increments", "feed", "data")
+@commands.add("live-city-increments", *FEED, "data")
 def city_increments(spark: SparkSession, args: Arguments) -> None:
     """Add clicks to the day, area, city and ad counters that were kept before."""
     _run_on_feed(CityAdIncrements(Store(spark, args.store), read_table(spark, args.data, "counter_store")), args)
 
 
-@commands.add("live-top-ads", "feed")
+@commands.add("live-top-ads", *FEED)
 def top_ads(spark: SparkSession, args: Arguments) -> None:
     """Keep the three most clicked ads per day and area as JSON."""
     _run_on_feed(TopAds(Store(spark, args.store)), args)
 
 
-@commands.add("live-click-trend", "feed")
+@commands.add("live-click-trend", *FEED)
 def click_trend(spark: SparkSession, args: Arguments) -> None:
     """Keep, and print, the clicks that arrived in the last minute by ten-second bucket."""
-    _run_on_feed(ClickTrend(Store(spark, args.store), lambda rows: print_rows(rows.limit(TREND_ROWS_SHOWN))), args)
+    _run_on_feed(ClickTrend(Store(spark, args.store), print_rows), args)
 
 
-@commands.add("live-ad-reports", "feed", "data")
+@commands.add("live-ad-reports", *FEED, "data")
 def ad_reports(spark: SparkSession, args: Arguments) -> None:
     """Keep blacklist, city counts, top three and trend together and consistent."""
     stored, counters = read_table(spark, args.data, "stored_blacklist"), read_table(spark, args.data, "counter_store")
     _run_on_feed(AllAdReports(Store(spark, args.store), stored, counters), args)
 
 
-@commands.add("live-event-time-trend", "feed")
+@commands.add("live-event-time-trend", *FEED)
 def event_time_trend(spark: SparkSession, args: Arguments) -> None:
     """Keep sliding one-minute counts per area by the clicks' own time."""
     _run_on_feed(EventTimeTrend(Store(spark, args.store)), args)
 
 
-@commands.add("live-trend-alerts", "feed")
+@commands.add("live-trend-alerts", *FEED)
 def trend_alerts(spark: SparkSession, args: Arguments) -> None:
     """Raise alerts when an ad's clicks in an area surge or drop."""
     _run_on_feed(TrendAnomalies(Store(spark, args.store)), args)
 
 
-@commands.add("live-ad-reach", "feed")
+@commands.add("live-ad-reach", *FEED)
 def ad_reach(spark: SparkSession, args: Arguments) -> None:
     """Estimate the distinct users that each ad has reached."""
     _run_on_feed(AdReach(Store(spark, args.store)), args)
 
 
-@commands.add("live-archive", "feed")
+@commands.add("live-archive", *FEED)
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Archive the feed into folders by click date, and quarantine bad records."""
     _run_on_feed(Archive(Store(spark, args.store)), args)
 
 
-@commands.add("live-unique-clicks", "feed")
+@commands.add("live-relay", *FEED, "output")
+def relay(spark: SparkSession, args: Arguments) -> None:
+    """Copy the raw feed, record for record, to another topic or folder."""
+    _run_on_feed(Relay(Store(spark, args.store), args.output, dict(args.kafka)), args)
+
+
+@commands.add("live-unique-clicks", *FEED)
 def unique_clicks(spark: SparkSession, args: Arguments) -> None:
     """Store each click once, however often it is resent."""
     _run_on_feed(ClickDeduplication(Store(spark, args.store)), args)
 
 
-@commands.add("live-click-runs", "feed")
+@commands.add("live-click-runs", *FEED)
 def click_runs(spark: SparkSession, args: Arguments) -> None:
     """Group each user's clicks into runs that end after five quiet minutes."""
     _run_on_feed(ClickRuns(Store(spark, args.store)), args)
 
 
-@commands.add("live-ad-orders", "feed", "visits")
+@commands.add("live-ad-orders", *FEED, "visits")
 def ad_orders(spark: SparkSession, args: Arguments) -> None:
     """Count the ad clicks that the same user follows with an order."""
-    both = AdOrderJoin.both_feeds(stream_ad_feed(spark, args.feed), _visits(spark, args))
+    both = AdOrderJoin.both_feeds(_feed(spark, args), _visits(spark, args))
     _run(AdOrderJoin(Store(spark, args.store)), both, args)
 
 
@@ -161,5 +169,4 @@ def phone_traffic(spark: SparkSession, args: Arguments) -> None:
 @commands.add("live-file-packing", "input", "pack-bytes")
 def file_packing(spark: SparkSession, args: Arguments) -> None:
     """Pack small files as they arrive, and index which pack holds which."""
-    job = FilePacking(Store(spark, args.store), args.pack_bytes, partial(read_empty_files, spark, args.input))
-    _run(job, watch_whole_files(spark, args.input), args)
+    _run(FilePacking(Store(spark, args.store), args.pack_bytes), watch_whole_files(spark, args.input), args)

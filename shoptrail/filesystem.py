@@ -5,11 +5,17 @@ PySpark has no file-system API of its own, so this module, and no other, calls i
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Location:
     """A path on the session's Hadoop file system."""
 
@@ -35,9 +41,11 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self.uri} already exists")
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder; none if it is missing."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern. The others never reach Python."""
+        hadoop_path = getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        in_order = self._fs.globStatus(hadoop_path(f"{escape_glob(self.uri)}/{pattern}"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from shoptrail.plans import abuse
@@ -18,10 +20,12 @@ CLEAN_TOP_ADS = Table(
 )
 
 
-def publish_admitted_clicks(feed: DataFrame, listed: DataFrame, address: str) -> DataFrame:
+def publish_admitted_clicks(
+    feed: DataFrame, listed: DataFrame, address: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Publish the clicks of users who are not listed as five-field records, and return them."""
     admitted = abuse.admitted_lines(ad_clicks(feed), listed)
-    publish_lines(admitted, address)
+    publish_lines(admitted, address, settings)
     return admitted
 
 

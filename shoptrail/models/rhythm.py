@@ -14,7 +14,12 @@ from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.scratch import materialize
 
 HOURS_PER_DAY = 24
-HISTORY_DAYS = 7
+
+# All earlier days count, each this much less than the day after it.
+DAILY_DECAY = 0.95
+
+# A forecast's history begins where this share of the earlier clicks, by weight, has passed. Those before are strays.
+STRAY_SHARE = 0.005
 
 # How many days of its own history the rhythm of a series' pool counts for.
 POOL_WEIGHT_DAYS = 6
@@ -39,11 +44,11 @@ def hourly_counts(clicks: DataFrame, series: Sequence[str]) -> DataFrame:
 def expected_clicks(
     hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range
 ) -> DataFrame:
-    """The ``expected`` clicks of each series in the given hours, learned from the seven days before each one's day.
+    """The ``expected`` clicks of each series in the given hours, learned from all days before each one's day.
 
     One series has few clicks per hour of the day, so its own mean is blended with its share of the mean
     of its pool, the series that agree in the ``pool`` columns, and capped at its busiest hour so far.
-    Nothing is known before ``first_hour``. Hours in which the whole pool was always silent are left out.
+    History is taken to begin at ``first_hour``. Hours in which the whole pool was always silent are left out.
     """
     own = _same_hour_history(hourly, series, first_hour, hours)
     totals = own.groupBy(*series, "day").agg(F.sum("usual").alias("total"), F.max("peak").alias("busiest"))
@@ -53,37 +58,42 @@ def expected_clicks(
         .withColumn("pool_total", F.sum("pooled").over(Window.partitionBy(*pool, "day")))
         .where(F.col("hour").between(hours.start, hours.stop - 1))
     )
-    days = _days_of_history(first_hour)
+    days = _weight_of_history(first_hour)
     from_pool = F.col("total") / F.col("pool_total") * F.col("pooled") / days
     expected = (F.coalesce("usual", F.lit(0)) + POOL_WEIGHT_DAYS * from_pool) / (days + POOL_WEIGHT_DAYS)
     grid = lookup_join(totals, pooled, [*pool, "day"]).join(own, [*series, "day", "hour"], "left")
     return grid.select(*series, "hour", F.least(expected, F.col("busiest")).alias("expected"))
 
 
-def unusual_hours(
+def alert_expectations(
     hourly: DataFrame, series: Sequence[str], pool: Sequence[str], first_hour: int, hours: range
 ) -> DataFrame:
-    """The given hours in which a series has a ``surge`` or a ``drop``, with the ``deviations`` that it is off."""
-    hourly = _with_quiet_series_merged(hourly, series, pool)
-    observed = hourly.where(F.col("hour").between(hours.start, hours.stop - 1))
-    clicks, expected, days = F.col("clicks"), F.col("expected"), _days_of_history(first_hour)
+    """:func:`expected_clicks` for the series that have ever been busy enough for a drop to show."""
+    expected = expected_clicks(_with_quiet_series_merged(hourly, series, pool), series, pool, first_hour, hours)
+    return expected.dropna(subset=list(series))
+
+
+def unusual_counts(observed: DataFrame, expected: DataFrame, series: Sequence[str], first_hour: int) -> DataFrame:
+    """The hours in which a series has a ``surge`` or a ``drop``, with the ``deviations`` that it is off."""
+    clicks, usual, days = F.col("clicks"), F.col("expected"), _weight_of_history(first_hour)
     return (
-        observed.join(expected_clicks(hourly, series, pool, first_hour, hours), [*series, "hour"], "full")
-        .dropna(subset=list(series))
+        observed.join(expected, [*series, "hour"], "full")
         .fillna(0, ["clicks", "expected"])
-        .where(days >= MIN_HISTORY_DAYS)
-        .withColumns({"deviations": _deviations(clicks, expected, days), "kind": _alert_kind(clicks, expected, days)})
+        .where(_days_of_history(first_hour) >= MIN_HISTORY_DAYS)
+        .withColumns({"deviations": _deviations(clicks, usual, days), "kind": _alert_kind(clicks, usual, days)})
         .where(F.col("kind").isNotNull())
     )
 
 
 def area_forecast(feed: DataFrame, cities: DataFrame) -> DataFrame:
     """Each area's hourly clicks on the day of the feed's last arrival, beside a forecast from the days before."""
-    arrival_hour = floor_div(F.unix_millis("arrived_at"), HOUR_MS)
-    first_hour, last_hour = feed.agg(F.min(arrival_hour), F.max(arrival_hour)).first()
+    last_hour = feed.agg(F.max(floor_div(F.unix_millis("arrived_at"), HOUR_MS))).first()[0]
     midnight = (last_hour or 0) // HOURS_PER_DAY * HOURS_PER_DAY
     areas = cities.where(F.col("area").isNotNull()).select("area").distinct()
     hourly = materialize(hourly_counts(ad_clicks(feed), ["area"]).join(areas, "area", "left_semi"))
+    weight = F.round(1000 * F.col("clicks") * _weight(F.lit(midnight // HOURS_PER_DAY))).cast("bigint")
+    earlier = hourly.where(F.col("hour") < midnight)
+    first_hour = earlier.agg(F.ceil(F.percentile("hour", STRAY_SHARE, weight))).first()[0]
     forecasts = expected_clicks(hourly, ["area"], [], first_hour or 0, range(midnight, midnight + HOURS_PER_DAY))
     return (
         areas.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
@@ -96,21 +106,29 @@ def area_forecast(feed: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _same_hour_history(hourly: DataFrame, series: Sequence[str], first_hour: int, hours: range) -> DataFrame:
-    """For each ``hour`` of the wanted days, the ``clicks`` at that time of day in the week before, and their ``peak``.
+    """For each ``hour`` of the wanted days, the weighted ``clicks`` at that time on earlier days, and their ``peak``.
 
-    ``usual`` is the same sum without a peak that was itself a surge, which would make the next days look like drops.
+    ``usual`` is the same sum without a day that was itself a surge, which would make the next days look like drops.
     """
-    own_day = floor_div(F.col("hour"), HOURS_PER_DAY)
+    first_day = F.greatest(floor_div(F.col("hour"), HOURS_PER_DAY) + 1, F.lit(hours.start // HOURS_PER_DAY))
+    last_day = F.lit((hours.stop - 1) // HOURS_PER_DAY)
+    weighted = F.col("clicks") * F.col("weight")
     history = (
-        hourly.where(F.col("hour") >= first_hour)
-        .withColumn("day", F.explode(F.sequence(own_day + 1, own_day + HISTORY_DAYS)))
-        .where(F.col("day").between(hours.start // HOURS_PER_DAY, (hours.stop - 1) // HOURS_PER_DAY))
+        hourly.where(first_day <= last_day)
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .withColumn("weight", _weight(F.col("day")))
+        .where(F.col("weight") > 0)
         .groupBy(*series, "day", (F.col("day") * HOURS_PER_DAY + F.col("hour") % HOURS_PER_DAY).alias("hour"))
-        .agg(F.sum("clicks").alias("clicks"), F.max("clicks").alias("peak"))
+        .agg(
+            F.sum(weighted).alias("clicks"),
+            F.max("clicks").alias("peak"),
+            F.max(F.struct(weighted.alias("share"), "clicks", "weight")).alias("heaviest"),
+        )
     )
-    days = _days_of_history(first_hour)
-    on_other_days = F.try_divide(F.col("clicks") - F.col("peak"), days - 1)
-    was_surge = _alert_kind(F.col("peak"), on_other_days, days - 1) == "surge"
+    days = _weight_of_history(first_hour)
+    other_days = F.when(_days_of_history(first_hour) > 1, days - F.col("heaviest.weight"))
+    on_other_days = (F.col("clicks") - F.col("heaviest.share")) / other_days
+    was_surge = _alert_kind(F.col("heaviest.clicks"), on_other_days, other_days) == "surge"
     return history.withColumn("usual", F.when(was_surge, on_other_days * days).otherwise(F.col("clicks")))
 
 
@@ -137,5 +155,15 @@ def _with_quiet_series_merged(hourly: DataFrame, series: Sequence[str], pool: Se
     return lookup_join(hourly, busy, series, "left").groupBy(*names, "hour").agg(F.sum("clicks").alias("clicks"))
 
 
+def _weight(day: Column) -> Column:
+    """How much a row's ``hour`` counts for a later day: 1 on the very next."""
+    return F.pow(F.lit(DAILY_DECAY), day - floor_div(F.col("hour"), HOURS_PER_DAY) - 1)
+
+
 def _days_of_history(first_hour: int) -> Column:
-    return F.least(floor_div(F.col("hour") - first_hour, HOURS_PER_DAY), F.lit(HISTORY_DAYS))
+    return floor_div(F.col("hour") - first_hour, HOURS_PER_DAY)
+
+
+def _weight_of_history(first_hour: int) -> Column:
+    """The sum of the weights of the days of history, of one day at least."""
+    return (1 - F.pow(F.lit(DAILY_DECAY), F.greatest(_days_of_history(first_hour), F.lit(1)))) / (1 - DAILY_DECAY)

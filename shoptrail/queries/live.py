@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.scratch import scratch_path
 from shoptrail.sinks.store import scratch_store
 from shoptrail.sources.tables import read_table, stream_table
 from shoptrail.streaming.ad_counts import AdReach, CityAdCounts, CityAdIncrements, TopAds
@@ -14,6 +15,7 @@ from shoptrail.streaming.archive import Archive, ClickDeduplication
 from shoptrail.streaming.blacklists import AdmittedCounts, Blacklist, CounterBlacklist
 from shoptrail.streaming.click_runs import ClickRuns
 from shoptrail.streaming.files import FilePacking, PhoneTraffic
+from shoptrail.streaming.relay import Relay
 from shoptrail.streaming.trends import ClickTrend, EventTimeTrend
 from shoptrail.streaming.visits import DailyTopCategories, PageDwell
 
@@ -62,7 +64,8 @@ def stream_area_ad_top3(spark: SparkSession, data: str) -> DataFrame:
 
 def stream_click_trend(spark: SparkSession, data: str) -> DataFrame:
     """Every ten seconds, the clicks that arrived in the last minute by bucket of click time, newest first."""
-    return ClickTrend(scratch_store(spark)).catch_up(_feed(spark, data))
+    job = ClickTrend(scratch_store(spark), emit=lambda windows: windows.write.parquet(scratch_path(spark, "trend")))
+    return job.catch_up(_feed(spark, data))
 
 
 def stream_click_trend_event_time(spark: SparkSession, data: str) -> DataFrame:
@@ -81,6 +84,11 @@ def stream_ad_archive(spark: SparkSession, data: str) -> DataFrame:
     return Archive(scratch_store(spark)).catch_up(_feed(spark, data))
 
 
+def stream_ad_topic_relay(spark: SparkSession, data: str) -> DataFrame:
+    """Relay the feed's whole backlog to a folder, and read each record back with its partition and offset."""
+    return Relay(scratch_store(spark), scratch_path(spark, "relayed")).catch_up(_feed(spark, data))
+
+
 def stream_ad_click_dedup(spark: SparkSession, data: str) -> DataFrame:
     """Unique, resent and late clicks per day and ad, with each unique click stored once."""
     return ClickDeduplication(scratch_store(spark)).catch_up(_feed(spark, data))
@@ -106,6 +114,11 @@ def stream_ad_trend_anomalies(spark: SparkSession, data: str) -> DataFrame:
     return TrendAnomalies(scratch_store(spark)).catch_up(_feed(spark, data))
 
 
+def stream_campaign_alerts(spark: SparkSession, data: str) -> DataFrame:
+    """Alerts on the rushes and outages of the regional campaigns, whose senders may stall for hours."""
+    return TrendAnomalies(scratch_store(spark)).catch_up(stream_table(spark, data, "campaign_click_feed"))
+
+
 def stream_category_top10(spark: SparkSession, data: str) -> DataFrame:
     """Each day's ten hottest categories, kept up to date as visit rows arrive."""
     return DailyTopCategories(scratch_store(spark)).catch_up(_visits(spark, data))

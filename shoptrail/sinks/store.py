@@ -16,7 +16,7 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ COMMITS_KEPT = 720
 # A lookup that spans more periods than this reads all files instead of listing the periods.
 MAX_PERIODS = 1_000
 
+_SECTIONS = ("versions", "applied", "origins", "definitions", "tables")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -71,13 +73,6 @@ class Table:
         return f"{self.columns}, _version bigint, _cleared boolean" if self.replaces else self.columns
 
 
-class Accumulated(NamedTuple):
-    """What one write added to a table of counters, and the totals that the touched keys have now."""
-
-    added: DataFrame
-    totals: DataFrame
-
-
 class Store:
     """The tables under one folder, as of its last commit plus the writes of the change in progress."""
 
@@ -89,24 +84,28 @@ class Store:
         self._superseded: deque[tuple[int, OwnPath]] = deque()
         self._in_change = False
         self._table_locks: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
-        commits = [name for name in (self.root / "commits").names() if name.endswith(".json")]
-        self._state: dict[str, Any] = (
-            json.loads((self.root / "commits" / max(commits)).read_text())
-            if commits
-            else {"commit": 0, "versions": {}, "applied": {}, "definitions": {}, "tables": {}}
-        )
+        last_commit = (self.root / "commits").last_name("*.json")
+        self._state: dict[str, Any] = {"commit": 0, **{section: {} for section in _SECTIONS}}
+        if last_commit:
+            self._state |= json.loads((self.root / "commits" / last_commit).read_text())
 
     @property
     def commit_number(self) -> int:
         """The number of the last commit, or of the one in progress."""
         return self._state["commit"]
 
-    def apply(self, change: Callable[[], object], writer: str | None = None, batch: int = 0) -> bool:
+    def apply(
+        self, change: Callable[[], object], writer: str | None = None, batch: int = 0, origin: str | None = None
+    ) -> bool:
         """Run ``change`` and commit all of its writes or none.
 
         Returns ``False`` without running it if ``writer`` has committed this ``batch`` already. Spark replays
-        only its last batch, so an earlier one means that the checkpoint was lost, and is refused.
+        only its last batch, so an earlier one means that the checkpoint was lost, and is refused. So is a batch
+        of another ``origin`` than the writer's earlier ones, such as another streaming query: it is no replay.
         """
+        known_origin = self._state["origins"].get(writer, origin)
+        if origin != known_origin:
+            raise RuntimeError(f"{self.root.uri} already holds {writer} from {known_origin}, and not from {origin}")
         last_batch = self._state["applied"].get(writer, -1)
         if batch == last_batch:
             return False
@@ -117,6 +116,8 @@ class Store:
         self._state["commit"] += 1
         if writer is not None:
             self._state["applied"][writer] = batch
+        if origin is not None:
+            self._state["origins"][writer] = origin
         self._in_change = True
         try:
             change()
@@ -158,6 +159,11 @@ class Store:
         is_resolved = len(parts) <= 1 and all(part["folded"] for part in parts)
         return _visible(table, rows if is_resolved else _resolve(table, rows))
 
+    def stream(self, table: Table) -> DataFrame:
+        """The rows of a table that was written once, as a stream that delivers them all in its first batch."""
+        [part] = self._parts(table)
+        return self.spark.readStream.schema(table.columns).parquet(f"{self.root.uri}/{part['folder']}")
+
     def write(self, table: Table, rows: DataFrame, clear: DataFrame | None = None, fold: bool = True) -> DataFrame:
         """Append, combine or replace, as the table prescribes, and return the rows that were written.
 
@@ -179,17 +185,6 @@ class Store:
             self._state["tables"][table.name] = self._parts(table) + written
         return _visible(table, self._scan(table, written))
 
-    def accumulate(self, table: Table, rows: DataFrame, within: tuple[str, ...] | None = None) -> Accumulated:
-        """Combine ``rows`` into the table and look up the new totals of the keys that they touch.
-
-        With ``within``, a subset of the keys, the totals are all rows of the touched groups.
-        """
-        was_empty = self.is_empty(table)
-        added = self.write(table, rows)
-        if was_empty:
-            return Accumulated(added, added)
-        return Accumulated(added, self.read(table, matching=added.select(*(within or table.keys)).distinct()))
-
     def _versioned(self, table: Table, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
         version = self._state["versions"][table.name] = self._state["versions"].get(table.name, 0) + 1
         rows = rows.withColumn("_cleared", F.lit(False))

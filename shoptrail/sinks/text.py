@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 from typing import TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.topics import parse_topic_address
+from shoptrail.sources.topics import Topic
 
 
 def write_sorted_tsv(rows: DataFrame, folder: str) -> None:
@@ -19,15 +20,17 @@ def write_sorted_tsv(rows: DataFrame, folder: str) -> None:
     rows.orderBy(rows.columns[0]).select(F.concat_ws("\t", *rows.columns)).write.text(folder)
 
 
-def publish_lines(lines: DataFrame, address: str) -> None:
-    """Send each ``line`` as one record to ``kafka://<brokers>/<topic>``, or write them to a new folder."""
+def publish_lines(lines: DataFrame, address: str, settings: Mapping[str, str] | None = None) -> None:
+    """Send each ``line`` as one record to ``kafka://<brokers>/<topic>``, or write it to a new folder.
+
+    The folder holds Parquet rows with a ``value``, so that a line with a line feed in it stays one record.
+    """
     writer = lines.select(F.col("line").alias("value")).write
-    topic_address = parse_topic_address(address)
-    if topic_address is None:
-        writer.text(address)
+    topic = Topic.at(address, settings)
+    if topic is None:
+        writer.parquet(address)
     else:
-        brokers, topic = topic_address
-        writer.format("kafka").options(**{"kafka.bootstrap.servers": brokers, "topic": topic}).save()
+        writer.format("kafka").options(**topic.writer_options()).save()
 
 
 def print_rows(rows: DataFrame, out: TextIO | None = None) -> None:

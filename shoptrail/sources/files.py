@@ -1,14 +1,31 @@
-"""Folders of plain files, read line by line or each file whole."""
+"""Folders of plain files, read line by line or each file whole.
+
+Spark's own file sources leave out empty files and all folders that start with ``_`` or ``.``, and they list a
+tree in one process. Whole files are therefore listed and read by the executors, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.filesystem import Location
-from shoptrail.sources.tables import BATCH_BYTES
+from shoptrail.functions.text import is_hidden_file
+from shoptrail.session import shuffle_partitions
+from shoptrail.shipping import ship_package
+from shoptrail.sources.tables import file_stream
+
+# So many levels of subfolders are dealt out anew among the tasks. Below them, one task walks a whole subtree.
+SPREAD_LEVELS = 2
 
-_WHOLE_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_CONTENT_BATCH_BYTES = 32 * 1024 * 1024
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,51 +35,81 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of the text files that appear under ``folder``, each file once."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
-    return _named_lines(reader.text(folder))
+    return _named_lines(file_stream(spark).option("recursiveFileLookup", True).text(folder))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder``, empty ones too: ``path`` (relative to it), ``content``.
 
-    Like every Spark file source, this skips files and folders whose name starts with ``_`` or ``.``.
+    Only a file whose own name starts with ``_`` or ``.`` is hidden.
     """
-    files = _scan(spark, folder)
-    return _contents(files, folder).unionByName(_empty_files(files, folder))
+    tree = _Tree.at(spark, folder)
+    return tree.contents(tree.paths(spark.range(1, numPartitions=1)).repartition(shuffle_partitions(spark), "path"))
 
 
 def watch_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the files that appear under ``folder``. Spark leaves out empty ones: see :func:`read_empty_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_COLUMNS)
-    return _contents(reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES).load(folder), folder)
+    """Stream the rows of :func:`read_whole_files`, each path once, whatever the file's age.
 
-
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of length zero under ``folder``, in the columns of :func:`read_whole_files`."""
-    return _empty_files(_scan(spark, folder), folder)
+    Every batch lists the tree. Spark's state knows the paths that it has seen, and only the others are read.
+    """
+    tree = _Tree.at(spark, folder)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return tree.contents(tree.paths(ticks).dropDuplicates())
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
-def _contents(files: DataFrame, folder: str) -> DataFrame:
-    return files.select(_relative(F.col("path"), Location(files.sparkSession, folder)).alias("path"), "content")
-
-
-def _empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """Spark lists empty files but gives them no row, so they are the listed files without one."""
-    spark = files.sparkSession
-    uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = uris.select(_relative(decoded, Location(spark, folder)).alias("path"))
-    return listed.join(_contents(files, folder), "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _relative(uri: Column, root: Location) -> Column:
-    absolute = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    return F.substr(absolute, F.lit(len(root.path.rstrip("/")) + 2))
+@dataclass(frozen=True)
+class _Tree:
+    """A folder as the executors reach it."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> _Tree:
+        root = Location(spark, folder)
+        if not root.exists():
+            raise FileNotFoundError(f"{root.uri} does not exist")
+        ship_package(spark)
+        return cls(root.uri.removesuffix(root.path).replace("s3a:", "s3:") + quote(root.path))
+
+    def paths(self, occasions: DataFrame) -> DataFrame:
+        """The ``path`` of each visible file, listed once for each row of ``occasions``."""
+        entries = occasions.select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
+        for _ in range(SPREAD_LEVELS):
+            entries = entries.mapInArrow(partial(self._open_folders, recursive=False), entries.schema)
+            entries = entries.repartition(shuffle_partitions(occasions.sparkSession), "path")
+        entries = entries.mapInArrow(partial(self._open_folders, recursive=True), entries.schema)
+        return entries.where(F.col("is_file") & ~is_hidden_file(F.col("path"))).select("path")
+
+    def contents(self, paths: DataFrame) -> DataFrame:
+        return paths.mapInArrow(self._read_files, "path string, content binary")
+
+    def _open_folders(self, batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        storage, root = self._connect()
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+                found = storage.get_file_info(FileSelector(root + folder, allow_not_found=True, recursive=recursive))
+                found = [entry for entry in found if entry.type in (FileType.File, FileType.Directory)]
+                paths = [entry.path.removeprefix(root) for entry in found]
+                yield pa.record_batch([paths, [entry.is_file for entry in found]], schema=batch.schema)
+
+    def _read_files(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = self._connect()
+        files, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with storage.open_input_stream(root + path, compression=None) as stream:
+                files.append({"path": path, "content": stream.read()})
+            size += len(path) + len(files[-1]["content"])
+            if size >= _CONTENT_BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    def _connect(self) -> tuple[FileSystem, str]:
+        storage, root = FileSystem.from_uri(self.uri)
+        return storage, root.rstrip("/") + "/"

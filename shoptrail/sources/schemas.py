@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_TOPIC_RECORD = {"partition_id": "bigint", "record_offset": "bigint", "arrived_at": "timestamp", "value": "string"}
+
 COLUMNS: dict[str, dict[str, str]] = {
     "user_visit_action": {
         "date": "string",
@@ -31,9 +33,11 @@ COLUMNS: dict[str, dict[str, str]] = {
     "product_info": {"product_id": "bigint", "product_name": "string", "extend_info": "string"},
     "city_info": {"city_id": "bigint", "city_name": "string", "area": "string"},
     "report_conditions": {"task_id": "string", "params_json": "string"},
-    "ad_click_feed": {
-        "partition_id": "bigint", "record_offset": "bigint", "arrived_at": "timestamp", "value": "string"
+    "catalogue_clicks": {
+        "session_id": "string", "action_time": "string", "click_category_id": "bigint", "click_product_id": "bigint"
     },
+    "ad_click_feed": _TOPIC_RECORD,
+    "campaign_click_feed": _TOPIC_RECORD,
     "stored_blacklist": {"userid": "string"},
     "counter_store": {"hash_key": "string", "hash_field": "string", "amount": "bigint"},
     "ad_fraud_labels": {"userid": "string", "is_fraud": "int"},

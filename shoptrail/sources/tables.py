@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from shoptrail.filesystem import escape_glob
 from shoptrail.sources.schemas import conform, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -13,6 +13,9 @@ CATALOG_PREFIX = "catalog:"
 # A backlog of files is worked off in batches of about this size.
 BATCH_BYTES = 64 * 1024**3
 
+# Spark ignores a new file that is dated this long before the newest one. Its own week would lose any backfill.
+MAX_FILE_AGE = "365000d"
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read one table and check its schema. ``source`` is a folder or ``catalog:<database>``."""
@@ -29,22 +32,23 @@ def read_ad_feed(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "ad_click_feed")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old, in batches of bounded size."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limit)
+
+
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the rows of the Parquet files that appear in ``folder``, each file once."""
-    reader = spark.readStream.schema(ddl(table))
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(ddl(table)).parquet(folder)
 
 
 def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Stream one table. ``source`` is a folder or ``catalog:<database>``."""
     if source.startswith(CATALOG_PREFIX):
-        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
-        return conform(reader.table(_catalog_name(source, table)), table)
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", source)
+        return conform(file_stream(spark).table(_catalog_name(source, table)), table)
     # Spark streams a single file only if a pattern selects it; the braces make the name one.
-    return watch_folder(spark, f"{literal_folder}/{{{table}.parquet}}", table)
+    return watch_folder(spark, f"{escape_glob(source)}/{{{table}.parquet}}", table)
 
 
 def _catalog_name(source: str, table: str) -> str:

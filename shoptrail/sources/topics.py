@@ -2,32 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources.tables import watch_folder
 
 TOPIC_PREFIX = "kafka://"
+DEFAULT_START = "latest"
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A topic, and further options of Spark's Kafka connector, such as ``kafka.security.protocol``."""
+
+    brokers: str
+    name: str
+    settings: Mapping[str, str]
+
+    @classmethod
+    def at(cls, address: str, settings: Mapping[str, str] | None = None) -> Topic | None:
+        """The topic of ``kafka://host:port,host:port/name``; ``None`` for any other address."""
+        if not address.startswith(TOPIC_PREFIX):
+            return None
+        brokers, _, name = address.removeprefix(TOPIC_PREFIX).partition("/")
+        if not brokers or not name:
+            raise ValueError(f"expected {TOPIC_PREFIX}<brokers>/<topic>, got {address}")
+        return cls(brokers, name, settings or {})
+
+    def reader_options(self, start: str = DEFAULT_START, records_per_batch: int | None = None) -> dict[str, str]:
+        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": start}
+        if records_per_batch:
+            options["maxOffsetsPerTrigger"] = str(records_per_batch)
+        return {**options, **self.settings}
+
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.settings}
+
 
+def stream_ad_feed(
+    spark: SparkSession,
+    address: str,
+    start: str = DEFAULT_START,
+    batch_limit: int | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stream ad records, at most ``batch_limit`` of a topic's records or of a folder's files in one batch.
 
-def parse_topic_address(address: str) -> tuple[str, str] | None:
-    """The brokers and the topic of ``kafka://host:port,host:port/topic``; ``None`` for any other address."""
-    if not address.startswith(TOPIC_PREFIX):
-        return None
-    brokers, _, topic = address.removeprefix(TOPIC_PREFIX).partition("/")
-    if not brokers or not topic:
-        raise ValueError(f"expected {TOPIC_PREFIX}<brokers>/<topic>, got {address}")
-    return brokers, topic
-
-
-def stream_ad_feed(spark: SparkSession, address: str) -> DataFrame:
-    """Stream ad records. A topic is read from its latest offsets the first time, then from the checkpoint."""
-    topic_address = parse_topic_address(address)
-    if topic_address is None:
-        return watch_folder(spark, address, "ad_click_feed")
-    brokers, topic = topic_address
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "latest"}
-    return feed_records(spark.readStream.format("kafka").options(**options).load())
+    The first time, a folder is read whole and a topic from ``start``: ``latest``, ``earliest``, or offsets
+    such as ``{"ads": {"0": 23}}``. From then on the job's checkpoint decides.
+    """
+    topic = Topic.at(address, settings)
+    if topic is None:
+        return watch_folder(spark, address, "ad_click_feed", batch_limit)
+    return feed_records(spark.readStream.format("kafka").options(**topic.reader_options(start, batch_limit)).load())
 
 
 def feed_records(messages: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.plans.ad_records import ad_clicks, rejected_records
+from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.plans.ads import AREA_AD_DAY, CITY_AD_DAY, click_counts, top_ads_as_json
 from shoptrail.sinks.store import Store, Table
-from shoptrail.streaming.job import REJECTED_AD_RECORDS, AdJob, RunningTotalsJob, refresh_leaders
+from shoptrail.streaming.job import AdJob, StatefulAdJob, refresh_leaders
 
 # The hash keys of the two kinds of counter in the keyed store.
 CITY_COUNTERS = "date:area:city:ads"
@@ -48,7 +48,7 @@ AD_AUDIENCES = Table(
 
 
 def hash_field(keys: tuple[str, ...]) -> Column:
-    """A counter's name. It is only ever built, never split: the parts may hold underscores themselves."""
+    """A counter's name. Its parts may hold underscores themselves, so several keys can share it."""
     return F.concat_ws("_", *keys).alias("hash_field")
 
 
@@ -68,16 +68,12 @@ def publish_top_ads(store: Store, changed: DataFrame) -> None:
     store.write(TOP_ADS_JSON, top_ads_as_json(ranked))
 
 
-class _AdTotals(RunningTotalsJob):
-    rejected_table = REJECTED_AD_RECORDS
+class _AdTotals(StatefulAdJob):
     keys: tuple[str, ...]
 
-    def totals(self, source: DataFrame) -> DataFrame:
+    def changes(self, source: DataFrame) -> DataFrame:
         return click_counts(ad_clicks(source), self.keys)
 
-    def rejected(self, source: DataFrame) -> DataFrame:
-        return rejected_records(source)
-
 
 class CityAdCounts(_AdTotals):
     """Running click totals per day, area, city and ad. They start at zero and never expire."""

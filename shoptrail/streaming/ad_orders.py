@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
-from shoptrail.functions.times import MINUTE_MS
-from shoptrail.operators.temporal import flag_followed, mark_spans
+from shoptrail.functions.times import HOUR_SECONDS
+from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.plans.ads import shop_orders
-from shoptrail.scratch import cached
 from shoptrail.sinks.store import Table
-from shoptrail.streaming.job import AdJob
+from shoptrail.streaming.job import StatefulAdJob
+from shoptrail.streaming.state import with_keyed_state
 
-CONVERSION_MS = 30 * MINUTE_MS
+CONVERSION_SECONDS = 1800
+
+# A user's state is cut into slots of this length, so that a batch loads only the time that it touches.
+SLOT_SECONDS = 4 * HOUR_SECONDS
 
-ORDER_SPANS = Table(
-    "order_spans",
-    "slot bigint, userid string, first_tick bigint, last_tick bigint",
-    keys=("slot", "userid"),
-    combine={"first_tick": "min", "last_tick": "max"},
-    period="slot",
-)
-WAITING_CLICKS = Table(
-    "waiting_clicks",
-    "slot bigint, userid string, ts_ms bigint, adid string, clicks bigint",
-    keys=("slot", "userid", "ts_ms", "adid"),
-    combine={"clicks": "sum"},
-    vanishes_at_zero="clicks",
-    period="slot",
-)
 AD_CONVERSIONS = Table(
     "ad_conversions",
     "adid string, clicks bigint, converted_clicks bigint",
@@ -38,12 +30,12 @@ AD_CONVERSIONS = Table(
 )
 
 
-class AdOrderJoin(AdJob):
+class AdOrderJoin(StatefulAdJob):
     """Per ad, its clicks and those that the same user follows with an order within 30 minutes.
 
-    Its source is :meth:`both_feeds`. Neither feed waits for the other and no row is too late: orders are
-    remembered as their first and last time per user and half hour, and a click without an order so far
-    waits in the store until an order of its user lands near it. Clicks and orders are never paired.
+    Its source is :meth:`both_feeds`. Neither feed waits for the other and no row is too late: Spark's state
+    holds the seconds of a user's orders, and their clicks without an order so far, counted by the range of
+    seconds in which one would convert them. Clicks and orders are never paired.
     """
 
     name = "ad_order_join"
@@ -51,44 +43,48 @@ class AdOrderJoin(AdJob):
     @staticmethod
     def both_feeds(feed: DataFrame, visits: DataFrame) -> DataFrame:
         """Ad records and orders as one stream, so that one checkpoint covers both."""
-        orders = shop_orders(visits).select(F.col("userid").alias("buyer"), (F.col("second") * 1000).alias("order_ms"))
-        return feed.unionByName(orders, allowMissingColumns=True)
-
-    def update(self, batch: DataFrame) -> None:
-        is_order = F.col("buyer").isNotNull()
-        with cached(batch):
-            self._add_orders(batch.where(is_order).withColumnRenamed("buyer", "userid"))
-            super().update(batch.where(~is_order))
-
-    def _add_orders(self, orders: DataFrame) -> None:
-        spans = self.store.write(ORDER_SPANS, mark_spans(orders, ["userid"], F.col("order_ms"), CONVERSION_MS))
-        if self.store.is_empty(WAITING_CLICKS):
-            return
-        woken = self.store.read(WAITING_CLICKS, matching=_with_neighbour_slot(spans, -1, "userid"))
-        with cached(self._judged(woken, spans).where("followed")) as converted:
-            credited = converted.withColumns({"clicks": F.lit(0), "converted_clicks": F.col("clicks")})
-            self.side_by_side(
-                lambda: self.store.write(AD_CONVERSIONS, credited),
-                lambda: self.store.write(WAITING_CLICKS, converted.withColumn("clicks", -F.col("clicks")), fold=False),
-            )
-
-    def add_clicks(self, clicks: DataFrame) -> None:
-        slot = floor_div(F.col("ts_ms"), CONVERSION_MS).alias("slot")
-        probes = clicks.select(slot, "userid", "ts_ms", "adid", F.lit(1).alias("clicks"))
-        spans = self.store.read(ORDER_SPANS, matching=_with_neighbour_slot(probes, 1))
-        with cached(self._judged(probes, spans)) as judged:
-            followed = F.col("followed")
-            self.store.write(AD_CONVERSIONS, judged.withColumn("converted_clicks", followed.cast("int")))
-            self.store.write(WAITING_CLICKS, judged.where(~followed), fold=False)
+        return feed.unionByName(shop_orders(visits).withColumnRenamed("userid", "buyer"), allowMissingColumns=True)
+
+    def rejected(self, source: DataFrame) -> DataFrame:
+        return super().rejected(source.where(F.col("buyer").isNull()))
+
+    def changes(self, source: DataFrame) -> DataFrame:
+        first, last = floor_div(F.col("ts_ms") + 999, 1000), floor_div(F.col("ts_ms"), 1000) + CONVERSION_SECONDS
+        clicks = ad_clicks(source).select("userid", _slot(first), "adid", first, last)
+        second = F.col("second")
+        reached_slots = F.explode(F.sequence(_slot(second - CONVERSION_SECONDS), _slot(second)))
+        orders = source.where(F.col("buyer").isNotNull()).select("buyer", reached_slots, F.lit(None), second, second)
+        events = clicks.union(orders).toDF("userid", "slot", "adid", "first", "last")
+        return with_keyed_state(
+            events.withColumn("events", F.lit(1).cast("bigint")),
+            ["userid", "slot"],
+            {"events": "sum"},
+            _match_orders,
+            "adid: string, first: bigint, last: bigint, events: bigint",
+            AD_CONVERSIONS.columns,
+        )
+
+    def publish(self, changed: DataFrame) -> None:
+        self.store.write(AD_CONVERSIONS, changed)
 
     def result(self) -> DataFrame:
         return self.store.read(AD_CONVERSIONS)
 
-    @staticmethod
-    def _judged(clicks: DataFrame, spans: DataFrame) -> DataFrame:
-        return flag_followed(clicks, spans, ["userid"], F.col("ts_ms"), CONVERSION_MS)
+
+def _slot(second: Column) -> Column:
+    return floor_div(second, SLOT_SECONDS)
 
 
-def _with_neighbour_slot(rows: DataFrame, offset: int, *keys: str) -> DataFrame:
-    slots = F.array(F.col("slot"), F.col("slot") + offset)
-    return rows.select(F.explode(slots).alias("slot"), *keys).distinct()
+def _match_orders(_: tuple, known: Sequence[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """An event without an ad is an order. Emits what each ad's two counts gain."""
+    events = Counter({(adid, first, last): count for adid, first, last, count in known})
+    clicked, converted = Counter(), Counter()
+    for adid, first, last, count in arrived:
+        events[adid, first, last] += count
+        clicked[adid] += count
+    orders = sorted(second for adid, second, _ in events if adid is None)
+    for adid, first, last in list(events):
+        if adid is not None and bisect_left(orders, first) < bisect_right(orders, last):
+            converted[adid] += events.pop((adid, first, last))
+    gains = [(adid, clicked[adid], converted[adid]) for adid in clicked | converted if adid is not None]
+    return [(*event, count) for event, count in events.items()], gains

@@ -7,30 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.ads import AREA_AD_DAY, CITY_AD_DAY, click_counts
-from shoptrail.scratch import cached
-from shoptrail.sinks.store import Store, Table
-from shoptrail.streaming.ad_counts import (
-    CITY_COUNTERS,
-    TOP_ADS_JSON,
-    CityAdIncrements,
-    add_to_counters,
-    publish_top_ads,
-)
+from shoptrail.plans.ad_records import CLICK_COLUMNS, ad_clicks
+from shoptrail.plans.ads import AREA_AD_DAY, click_counts
+from shoptrail.sinks.store import Store
+from shoptrail.streaming.ad_counts import TOP_ADS_JSON, CityAdIncrements, publish_top_ads
 from shoptrail.streaming.blacklists import CounterBlacklist
-from shoptrail.streaming.job import AdJob
+from shoptrail.streaming.job import StatefulAdJob, bundle, strand
 from shoptrail.streaming.trends import ClickTrend
 
-AREA_AD_CLICKS = Table(
-    "area_ad_clicks",
-    "click_date string, area string, adid string, clicks bigint",
-    keys=AREA_AD_DAY,
-    combine={"clicks": "sum"},
-    period="click_date",
-)
 
-
-class AllAdReports(AdJob):
+class AllAdReports(StatefulAdJob):
     """Blacklist, city counters, top three and trend, all changed in the same commit.
 
     A reader therefore always sees the four at the same point of the feed. As in the single jobs, the
@@ -45,18 +31,20 @@ class AllAdReports(AdJob):
         self.city_counts = CityAdIncrements(store, counters)
         self.trend = ClickTrend(store)
 
-    def add_clicks(self, clicks: DataFrame) -> None:
+    def changes(self, source: DataFrame) -> DataFrame:
+        clicks = ad_clicks(source).select("arrived_at", *CLICK_COLUMNS)
+        area_totals = click_counts(clicks, AREA_AD_DAY)
+        return bundle(user_totals=self.blacklist.user_totals(clicks), area_totals=area_totals, clicks=clicks)
+
+    def publish(self, changed: DataFrame) -> None:
+        clicks = strand(changed, "clicks").select("arrived_at", *CLICK_COLUMNS)
         self.side_by_side(
-            partial(self.blacklist.add_clicks, clicks),
+            partial(self.blacklist.publish, changed),
+            partial(self.city_counts.add_clicks, clicks),
+            partial(publish_top_ads, self.store, strand(changed, "area_totals")),
             partial(self.trend.add_clicks, clicks),
-            partial(self._count_by_place, clicks),
         )
 
-    def _count_by_place(self, clicks: DataFrame) -> None:
-        with cached(click_counts(clicks, CITY_AD_DAY)) as by_city:
-            add_to_counters(self.store, CITY_COUNTERS, CITY_AD_DAY, by_city)
-            publish_top_ads(self.store, self.store.accumulate(AREA_AD_CLICKS, by_city).totals)
-
     def result(self) -> DataFrame:
         """All four as entries of ``report``, ``key``, ``field`` and ``value``."""
         origin = F.when(F.col("was_stored"), "stored").otherwise("live")

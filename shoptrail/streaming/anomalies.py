@@ -7,15 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import HOUR_MS, MINUTE_MS, hour_text
-from shoptrail.models.rhythm import HISTORY_DAYS, HOURS_PER_DAY, hourly_counts, unusual_hours
+from shoptrail.models.rhythm import alert_expectations, hourly_counts, unusual_counts
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import AdJob
 
 log = logging.getLogger(__name__)
 
-# An hour is judged once a click arrives this long after its end. Its own clicks that come later are ignored.
+# An hour is first judged once a click arrives this long after its end. A sender's clock may be this far ahead.
 GRACE_MS = 10 * MINUTE_MS
 
 SERIES = ("area", "adid")
@@ -27,6 +26,12 @@ HOURLY_CLICKS = Table(
     combine={"clicks": "sum"},
     period="hour",
 )
+EXPECTED_CLICKS = Table(
+    "expected_ad_clicks", "hour bigint, area string, adid string, expected double", ("hour", *SERIES), period="hour"
+)
+POSTDATED_CLICKS = Table(
+    "postdated_clicks", "partition_id bigint, record_offset bigint, arrived_at timestamp, ts_ms bigint"
+)
 FEED_CLOCK = Table(
     "feed_clock", "feed string, first_ms bigint, last_ms bigint", ("feed",), {"first_ms": "min", "last_ms": "max"}
 )
@@ -39,10 +44,11 @@ ALERTS = Table(
 
 
 class TrendAnomalies(AdJob):
-    """Raises an alert for each hour, area and ad with far more or far fewer clicks than the last week suggests.
+    """Raises an alert for each hour, area and ad with far more or far fewer clicks than the days before suggest.
 
-    Most batches only add to hourly counts. The one that closes an hour judges it, silent ads included, and
-    a batch that comes out of turn has the hours from its own on judged again.
+    Most batches only add to hourly counts. The one that closes an hour learns what to expect of it and judges
+    it, silent ads included. Late clicks count under their own hour and have it judged again by the stored
+    expectation, so a delayed delivery takes back its drop. Clicks dated in the future are set aside.
     """
 
     name = "trend_anomalies"
@@ -55,25 +61,30 @@ class TrendAnomalies(AdJob):
         if batch is None:
             return
         before = before or batch
+        first_hour = min(batch.first_ms, before.first_ms) // HOUR_MS
 
-        own_hour = floor_div(F.col("ts_ms"), HOUR_MS)
-        in_time = (own_hour >= floor_div(arrival - GRACE_MS, HOUR_MS)) & (F.col("ts_ms") <= arrival + GRACE_MS)
-        self.store.write(HOURLY_CLICKS, hourly_counts(clicks.where(in_time), SERIES))
+        is_postdated = F.col("ts_ms") > arrival + GRACE_MS
+        self.store.write(POSTDATED_CLICKS, clicks.where(is_postdated))
+        added = self.store.write(HOURLY_CLICKS, hourly_counts(clicks.where(~is_postdated), SERIES))
 
+        # A batch that comes out of turn has the hours from its own on learned again.
         due = range(_open_hour(min(batch.first_ms, before.last_ms)), _open_hour(max(batch.last_ms, before.last_ms)))
         if due:
-            self._judge(due, first_hour=min(batch.first_ms, before.first_ms) // HOUR_MS)
+            history = self.store.read(HOURLY_CLICKS)
+            self.store.write(EXPECTED_CLICKS, alert_expectations(history, SERIES, ["area"], first_hour, due))
+        late = added.where(F.col("hour").between(first_hour, due.start - 1)).select("hour").distinct()
+        if due or not late.isEmpty():
+            self._judge(late.union(self.store.spark.range(due.start, due.stop)), first_hour)
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)
 
-    def _judge(self, hours: range, first_hour: int) -> None:
-        forgotten = F.col("hour") < hours.start - (HISTORY_DAYS + 1) * HOURS_PER_DAY
-        alerts = unusual_hours(self.store.read(HOURLY_CLICKS, skipping=forgotten), SERIES, ["area"], first_hour, hours)
-        judged = self.store.spark.range(hours.start, hours.stop).select(hour_text(F.col("id")).alias("click_hour"))
-        raised = self.store.write(ALERTS, alerts.withColumn("click_hour", hour_text(F.col("hour"))), clear=judged)
-        if count := raised.count():
-            log.warning("%d click trend alerts in the %d hours just judged", count, len(hours))
+    def _judge(self, hours: DataFrame, first_hour: int) -> None:
+        observed, expected = (self.store.read(table, matching=hours) for table in (HOURLY_CLICKS, EXPECTED_CLICKS))
+        named = hour_text(F.col("hour")).alias("click_hour")
+        alerts = unusual_counts(observed, expected, SERIES, first_hour).select("*", named)
+        if count := self.store.write(ALERTS, alerts, clear=hours.select(named)).count():
+            log.warning("%d click trend alerts in the hours just judged", count)
 
 
 def _open_hour(arrival_ms: int) -> int:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import HOUR_MS
-from shoptrail.plans.ad_records import CLICK_COLUMNS, is_later_than, parse_records
-from shoptrail.scratch import cached
+from shoptrail.plans.ad_records import CLICK_COLUMNS, ad_clicks, is_later_than, parse_records
 from shoptrail.sinks.store import Table
-from shoptrail.streaming.job import AdJob, LiveJob
+from shoptrail.streaming.job import LiveJob, StatefulAdJob, bundle, strand
 
 # The archive's folder for records that are no clicks.
 REJECTED_FOLDER = "rejected"
 
+# Timely clicks are filed in runs of so many offsets of a partition.
+RECORDS_PER_FILE = 1_000_000
+
 _RECORD = "partition_id bigint, record_offset bigint, arrived_at timestamp"
 _CLICK = "ts_ms bigint, click_date string, area string, city string, userid string, adid string"
 
-UNIQUE_CLICKS = Table("unique_clicks", f"hour bigint, {_CLICK}", period="hour")
+UNIQUE_CLICKS = Table("unique_clicks", _CLICK)
 LATE_CLICKS = Table("late_clicks", f"{_RECORD}, {_CLICK}")
 BILLING_COUNTS = Table(
     "billing_counts",
@@ -49,7 +51,11 @@ class Archive(LiveJob):
                 "folder": F.coalesce("click_date", F.lit(REJECTED_FOLDER)),
             }
         )
-        return records.writeStream.format("parquet").partitionBy("folder").option("path", self.folder)
+        # The few late and rejected records of an hour meet by folder, or every task would add a tiny file to each.
+        run = F.xxhash64("partition_id", floor_div(F.col("record_offset"), RECORDS_PER_FILE))
+        file = F.when(~is_later_than(HOUR_MS), run).otherwise(floor_div(F.unix_millis("arrived_at"), HOUR_MS))
+        dealt = records.repartition("folder", file)
+        return dealt.writeStream.format("parquet").partitionBy("folder").option("path", self.folder)
 
     def records(self) -> DataFrame:
         return self.store.spark.read.schema(f"{self.columns}, folder string").parquet(self.folder)
@@ -62,33 +68,35 @@ class Archive(LiveJob):
         )
 
 
-class ClickDeduplication(AdJob):
+class ClickDeduplication(StatefulAdJob):
     """Stores each click once however often it is resent, and sets aside clicks that are over an hour late.
 
-    Copies share their own time, so a batch is compared only with the stored clicks of its few hours.
+    Spark's state knows the clicks that it has seen. It has no watermark, which would drop the clicks of a
+    partition or file that is read out of turn.
     """
 
     name = "click_deduplication"
 
-    def add_clicks(self, clicks: DataFrame) -> None:
-        is_late = is_later_than(HOUR_MS)
-        late = self.store.write(LATE_CLICKS, clicks.where(is_late))
-
-        hour = floor_div(F.col("ts_ms"), HOUR_MS).alias("hour")
-        with cached(clicks.where(~is_late).groupBy(hour, *CLICK_COLUMNS).count()) as copies:
-            distinct = copies.drop("count")
-            known = self.store.read(UNIQUE_CLICKS, matching=distinct)
-            fresh = self.store.write(UNIQUE_CLICKS, distinct.join(known, distinct.columns, "left_anti"))
-
-            # Every copy is booked as resent, and each fresh click is then moved over to the unique ones.
-            bookings = _booking(copies, resent=F.col("count")).union(_booking(fresh, unique=1, resent=-1))
-            self.store.write(BILLING_COUNTS, bookings.union(_booking(late, late=1)))
+    def changes(self, source: DataFrame) -> DataFrame:
+        clicks = ad_clicks(source).drop("value").withColumn("is_late", is_later_than(HOUR_MS))
+        return bundle(fresh=clicks.where(~F.col("is_late")).select(*CLICK_COLUMNS).dropDuplicates(), clicks=clicks)
+
+    def publish(self, changed: DataFrame) -> None:
+        fresh, clicks = strand(changed, "fresh"), strand(changed, "clicks")
+        late, copies = clicks.where("is_late"), clicks.where(~F.col("is_late"))
+        # Every copy is booked as resent, and each fresh click is then moved over to the unique ones.
+        bookings = _booking(copies, resent=1).union(_booking(fresh, unique=1, resent=-1)).union(_booking(late, late=1))
+        self.side_by_side(
+            lambda: self.store.write(UNIQUE_CLICKS, fresh),
+            lambda: self.store.write(LATE_CLICKS, late),
+            lambda: self.store.write(BILLING_COUNTS, bookings),
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(BILLING_COUNTS)
 
 
-def _booking(clicks: DataFrame, unique: int = 0, resent: Column | int = 0, late: int = 0) -> DataFrame:
+def _booking(clicks: DataFrame, unique: int = 0, resent: int = 0, late: int = 0) -> DataFrame:
     """What each row adds to the billing counts of its day and ad."""
     amounts = {"unique_clicks": unique, "resent_clicks": resent, "late_clicks": late}
     return clicks.select(*BILLING_COUNTS.keys, *[F.lit(amount).alias(name) for name, amount in amounts.items()])

@@ -1,7 +1,8 @@
 """Live blacklists of users who click one ad too often in a day.
 
-The list feeds back into the stream: every batch drops the clicks of the users on it. A table joined to
-a stream is not read anew, so this happens per batch, against the store. Nobody is ever unlisted.
+Spark's state keeps the totals per day, user and ad, and a batch sees only those that changed. The list feeds
+back per batch: the changes of the users on it are dropped. Nobody is ever unlisted, so the totals of everyone
+else hold admitted clicks alone.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.abuse import DAILY_LIMIT, offenders, without_listed_users
+from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.plans.ads import USER_AD_DAY, click_counts
+from shoptrail.scratch import cached
 from shoptrail.sinks.store import Store, Table
-from shoptrail.streaming.ad_counts import USER_COUNTERS, add_to_counters, hash_field, seed_counters
-from shoptrail.streaming.job import AdJob
+from shoptrail.streaming.ad_counts import USER_COUNTERS, add_to_counters, seed_counters
+from shoptrail.streaming.job import StatefulAdJob, bundle, strand
 
 # A stored counter that reaches this many clicks puts its user on the blacklist.
 COUNTER_LIMIT = 100
@@ -29,25 +31,19 @@ INTERVAL_MS = 5_000
 BEFORE_ANY_INTERVAL = -(2**63)
 
 BLACKLIST = Table("blacklist", "userid string, was_stored boolean")
-USER_AD_CLICKS = Table(
-    "user_ad_clicks",
-    "click_date string, userid string, adid string, clicks bigint",
-    keys=USER_AD_DAY,
-    combine={"clicks": "sum"},
-    period="click_date",
-)
-OPENING_AMOUNTS = Table("opening_amounts", "click_date string, hash_field string, opening bigint", period="click_date")
+USER_AD_CLICKS = Table("user_ad_clicks", "click_date string, userid string, adid string, clicks bigint", USER_AD_DAY)
+OPENING_AMOUNTS = Table("opening_amounts", "click_date string, userid string, adid string, opening bigint")
 INTERVAL_CLICKS = Table(
     "interval_clicks",
     "click_date string, userid string, adid string, interval_no bigint, clicks bigint",
     keys=(*USER_AD_DAY, "interval_no"),
     combine={"clicks": "sum"},
-    period="click_date",
+    period="interval_no",
 )
 BLOCKED_USERS = Table("blocked_users", "userid string, last_interval bigint", ("userid",), {"last_interval": "min"})
 
 
-class Blacklist(AdJob):
+class Blacklist(StatefulAdJob):
     """Lists users with more than ``limit`` clicks on one ad on one day, beside those stored at the start."""
 
     name = "blacklist"
@@ -58,25 +54,27 @@ class Blacklist(AdJob):
         listed = stored.withColumn("was_stored", F.lit(True))
         store.apply(lambda: store.write(BLACKLIST, listed), writer="earlier blacklist")
 
-    def add_clicks(self, clicks: DataFrame) -> None:
-        admitted = without_listed_users(click_counts(clicks, USER_AD_DAY), self.store.read(BLACKLIST))
-        added, totals = self.store.accumulate(USER_AD_CLICKS, admitted)
-        self.judge(added, totals)
+    def changes(self, source: DataFrame) -> DataFrame:
+        return click_counts(ad_clicks(source), USER_AD_DAY)
 
-    def judge(self, added: DataFrame, totals: DataFrame) -> None:
-        """List the users whom a batch's ``added`` clicks per day, user and ad bring to ``totals`` over the limit."""
-        # Only users who were not listed are counted, so every offender found here is a new one.
-        self.store.write(BLACKLIST, offenders(totals, self.limit).withColumn("was_stored", F.lit(False)))
+    def publish(self, changed: DataFrame) -> None:
+        self._list_offenders(self.store.write(USER_AD_CLICKS, self._admitted(changed)))
 
     def result(self) -> DataFrame:
         return self.store.read(BLACKLIST)
 
+    def _admitted(self, totals: DataFrame) -> DataFrame:
+        return without_listed_users(totals, self.store.read(BLACKLIST))
+
+    def _list_offenders(self, admitted: DataFrame) -> None:
+        self.store.write(BLACKLIST, offenders(admitted, self.limit).withColumn("was_stored", F.lit(False)))
+
 
 class CounterBlacklist(Blacklist):
     """Lists users whose stored counter for one ad and day reaches ``reaches``, clicks before the feed included.
 
-    Two users can share a counter's name if their ids hold underscores. Each is therefore judged by the
-    counter's opening amount plus their own clicks, and never by the other's.
+    The opening amounts enter Spark's state once, as a second stream. Two users can share a counter's name if
+    their ids hold underscores. Each is then judged by its opening amount plus their own clicks, not the other's.
     """
 
     name = "counter_blacklist"
@@ -84,22 +82,36 @@ class CounterBlacklist(Blacklist):
     def __init__(self, store: Store, stored: DataFrame, counters: DataFrame, reaches: int = COUNTER_LIMIT):
         super().__init__(store, stored, reaches - 1)
         seed_counters(store, counters)
-        opening = counters.where(F.col("hash_key") == USER_COUNTERS).select(
-            F.substring("hash_field", 1, 10).alias("click_date"), "hash_field", F.col("amount").alias("opening")
-        )
-        store.apply(lambda: store.write(OPENING_AMOUNTS, opening), writer="opening amounts")
-
-    def judge(self, added: DataFrame, totals: DataFrame) -> None:
-        openings = self.store.read(OPENING_AMOUNTS, matching=added.select("click_date").distinct())
-        opened = totals.select("*", hash_field(USER_AD_DAY)).join(openings, ["click_date", "hash_field"], "left")
-        standing = opened.withColumn("clicks", F.col("clicks") + F.coalesce("opening", F.lit(0)))
-        self.side_by_side(
-            partial(add_to_counters, self.store, USER_COUNTERS, USER_AD_DAY, added),
-            partial(super().judge, added, standing),
+        store.apply(lambda: store.write(OPENING_AMOUNTS, _opening_amounts(counters)), writer="opening amounts")
+
+    def changes(self, source: DataFrame) -> DataFrame:
+        clicks = ad_clicks(source)
+        return bundle(user_totals=self.user_totals(clicks), clicks=clicks.select(*USER_AD_DAY))
+
+    def user_totals(self, clicks: DataFrame) -> DataFrame:
+        """The running ``clicks`` and the ``opening`` amount per day, user and ad."""
+        amounts = clicks.select(*USER_AD_DAY, F.lit(None).cast("bigint").alias("opening"))
+        if not self.store.is_empty(OPENING_AMOUNTS):
+            amounts = amounts.unionByName(self.store.stream(OPENING_AMOUNTS))
+        return amounts.groupBy(*USER_AD_DAY).agg(
+            F.count_if(F.col("opening").isNull()).alias("clicks"), F.sum("opening").alias("opening")
         )
 
-
-class AdmittedCounts(AdJob):
+    def publish(self, changed: DataFrame) -> None:
+        """Takes a bundle with the strands ``user_totals`` and ``clicks``."""
+        added = strand(changed, "clicks").groupBy(*USER_AD_DAY).agg(F.count("*").alias("added"))
+        totals = strand(changed, "user_totals").select(*USER_AD_DAY, "clicks", "opening")
+        with cached(self._admitted(totals.join(added, list(USER_AD_DAY)))) as admitted:
+            standing = admitted.withColumn("clicks", F.col("clicks") + F.coalesce("opening", F.lit(0)))
+            increments = admitted.withColumn("clicks", F.col("added"))
+            self.side_by_side(
+                partial(self.store.write, USER_AD_CLICKS, admitted),
+                partial(add_to_counters, self.store, USER_COUNTERS, USER_AD_DAY, increments),
+                partial(self._list_offenders, standing),
+            )
+
+
+class AdmittedCounts(StatefulAdJob):
     """Clicks per day, user and ad, where an offender is blocked after the 5-second interval that broke the limit.
 
     Counts are stored per interval of arrival, and the blacklist holds each user's last admitted interval.
@@ -114,21 +126,47 @@ class AdmittedCounts(AdJob):
         blocked = stored.withColumn("last_interval", F.lit(BEFORE_ANY_INTERVAL))
         store.apply(lambda: store.write(BLOCKED_USERS, blocked), writer="earlier blocked users")
 
-    def add_clicks(self, clicks: DataFrame) -> None:
-        arrived = clicks.withColumn("interval_no", floor_div(F.unix_millis("arrived_at"), INTERVAL_MS))
-        admitted = self._admitted(click_counts(arrived, INTERVAL_CLICKS.keys))
-        counts = self.store.accumulate(INTERVAL_CLICKS, admitted, within=USER_AD_DAY).totals
-
-        # Every interval adds a click at least, so the limit is broken within the first few or not at all.
-        earliest = top_per_group(counts, USER_AD_DAY, ["interval_no"], self.limit + 1)
-        so_far = F.sum("clicks").over(Window.partitionBy(*USER_AD_DAY).orderBy("interval_no"))
-        broken = earliest.withColumn("so_far", so_far).where(F.col("so_far") > self.limit)
-        self.store.write(BLOCKED_USERS, broken.withColumnRenamed("interval_no", "last_interval"))
+    def changes(self, source: DataFrame) -> DataFrame:
+        clicks = ad_clicks(source).withColumn("interval_no", floor_div(F.unix_millis("arrived_at"), INTERVAL_MS))
+        return bundle(user_totals=click_counts(clicks, USER_AD_DAY), clicks=clicks.select(*INTERVAL_CLICKS.keys))
+
+    def publish(self, changed: DataFrame) -> None:
+        """A batch can move a crossing only to its own first interval or later, so no earlier interval is read.
+
+        What a key had before an interval is its total less its clicks from that interval on.
+        """
+        added = self.store.write(INTERVAL_CLICKS, strand(changed, "clicks").withColumn("clicks", F.lit(1)))
+        over_limit = strand(changed, "user_totals").where(F.col("clicks") > self.limit)
+        if over_limit.isEmpty():
+            return
+        is_earlier = F.col("interval_no") < added.agg(F.min("interval_no")).first()[0]
+        recent = self.store.read(INTERVAL_CLICKS, skipping=is_earlier).join(
+            over_limit.select(*USER_AD_DAY, F.col("clicks").alias("total")), list(USER_AD_DAY)
+        )
+        from_here_on = F.sum("clicks").over(Window.partitionBy(*USER_AD_DAY).orderBy(F.desc("interval_no")))
+        crossings = recent.withColumn("before", F.col("total") - from_here_on).where(
+            (F.col("before") <= self.limit) & (F.col("before") + F.col("clicks") > self.limit)
+        )
+        self.store.write(BLOCKED_USERS, crossings.withColumnRenamed("interval_no", "last_interval"))
 
     def result(self) -> DataFrame:
-        admitted = self._admitted(self.store.read(INTERVAL_CLICKS))
+        counts = lookup_join(self.store.read(INTERVAL_CLICKS), self.store.read(BLOCKED_USERS), ["userid"], "left")
+        admitted = counts.where(F.col("last_interval").isNull() | (F.col("interval_no") <= F.col("last_interval")))
         return admitted.groupBy(*USER_AD_DAY).agg(F.sum("clicks").alias("clicks"))
 
-    def _admitted(self, counts: DataFrame) -> DataFrame:
-        joined = lookup_join(counts, self.store.read(BLOCKED_USERS), ["userid"], "left")
-        return joined.where(F.col("last_interval").isNull() | (F.col("interval_no") <= F.col("last_interval")))
+
+def _opening_amounts(counters: DataFrame) -> DataFrame:
+    """Each user counter under every day, user and ad that its name ``<date>_<user>_<ad>`` can stand for."""
+    user_and_ad = F.substr("hash_field", F.lit(len("yyyy-MM-dd_") + 1))
+    userid = F.call_function("substring_index", user_and_ad, F.lit("_"), F.col("underscores"))
+    return (
+        counters.where((F.col("hash_key") == USER_COUNTERS) & F.col("hash_field").rlike(r"\A[-0-9]{10}_"))
+        .select("*", F.posexplode(F.split(user_and_ad, "_")).alias("underscores", "part"))
+        .where(F.col("underscores") > 0)
+        .select(
+            F.substring_index("hash_field", "_", 1).alias("click_date"),
+            userid.alias("userid"),
+            F.substr(user_and_ad, F.length(userid) + 2).alias("adid"),
+            F.col("amount").alias("opening"),
+        )
+    )

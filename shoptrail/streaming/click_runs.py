@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import HOUR_MS, MINUTE_MS
-from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.temporal import chain_spans
-from shoptrail.plans.ad_records import is_later_than
-from shoptrail.scratch import cached
+from shoptrail.plans.ad_records import ad_clicks, is_later_than
 from shoptrail.sinks.store import Table
-from shoptrail.streaming.job import AdJob
+from shoptrail.streaming.job import StatefulAdJob
+from shoptrail.streaming.state import with_keyed_state
 
 QUIET_MS = 5 * MINUTE_MS
 
@@ -22,73 +24,55 @@ RUNS = Table(
     keys=("userid", "start_ms"),
     period="end_ms",
 )
-RUN_ADS = Table(
-    "click_run_ads",
-    "start_hour bigint, userid string, start_ms bigint, adid string, clicks bigint",
-    keys=("start_hour", "userid", "start_ms", "adid"),
-    combine={"clicks": "sum"},
-    vanishes_at_zero="clicks",
-    period="start_hour",
-)
 
 
-class ClickRuns(AdJob):
+class ClickRuns(StatefulAdJob):
     """Groups each user's clicks into runs that end after five quiet minutes; clicks over an hour late are dropped.
 
-    No click is kept. A run is stored as its span and its clicks per ad, and a batch chains its own spans
-    with the stored runs near them. A run that thereby starts earlier takes over the ads of those it absorbs.
+    No click is kept. Spark's state holds each user's runs as spans with their ads, and a batch emits the runs
+    that it changed, and with no clicks those that became part of an earlier one.
     """
 
     name = "click_runs"
 
-    def add_clicks(self, clicks: DataFrame) -> None:
-        cells = (
-            clicks.where(~is_later_than(HOUR_MS))
-            .groupBy("userid", floor_div(F.col("ts_ms"), QUIET_MS).alias("slot"), "adid")
-            .agg(F.min("ts_ms").alias("first_tick"), F.max("ts_ms").alias("last_tick"), F.count("*").alias("clicks"))
+    def changes(self, source: DataFrame) -> DataFrame:
+        # Clicks of one slot always share a run, so they can travel as one span.
+        spans = (
+            ad_clicks(source)
+            .where(~is_later_than(HOUR_MS))
+            .select("userid", floor_div(F.col("ts_ms"), QUIET_MS).alias("slot"), "adid", F.col("ts_ms").alias("first"))
+            .withColumns({"last": F.col("first"), "clicks": F.lit(1).cast("bigint")})
         )
-        with cached(cells), cached(self._chain_with_stored_runs(cells)) as spans:
-            self._store_runs(cells, spans)
+        folds = {"first": "min", "last": "max", "clicks": "sum"}
+        entry = "start_ms: bigint, end_ms: bigint, clicks: bigint, ads: array<string>"
+        return with_keyed_state(spans, ["userid"], folds, _extend_runs, entry, RUNS.columns)
+
+    def publish(self, changed: DataFrame) -> None:
+        self.store.write(RUNS, changed.where(F.col("clicks") > 0), clear=changed.where(F.col("clicks") == 0))
 
     def result(self) -> DataFrame:
         return self.store.read(RUNS)
 
-    def _chain_with_stored_runs(self, cells: DataFrame) -> DataFrame:
-        """New spans (with a ``slot``) and stored runs (with a ``start_ms``), each with its new ``run_start``."""
-        spans = cells.groupBy("userid", "slot").agg(
-            F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")
-        )
-        earliest = None if self.store.is_empty(RUNS) else cells.agg(F.min("first_tick")).first()[0]
-        out_of_reach = F.lit(True) if earliest is None else F.col("end_ms") < earliest - QUIET_MS
-        stored = self.store.read(RUNS, matching=cells.select("userid").distinct(), skipping=out_of_reach).select(
-            "userid", "start_ms", F.col("start_ms").alias("first_tick"), F.col("end_ms").alias("last_tick")
-        )
-        return chain_spans(spans.unionByName(stored, allowMissingColumns=True), ["userid"], QUIET_MS)
-
-    def _store_runs(self, cells: DataFrame, spans: DataFrame) -> None:
-        had_history = not self.store.is_empty(RUNS)
-        new_start = F.col("run_start").alias("start_ms")
-        absorbed = spans.where(F.col("start_ms") != F.col("run_start")).select("userid", "start_ms", "run_start")
-        earlier_ads = self.store.read(RUN_ADS, matching=_with_start_hour(absorbed.select(*RUNS.keys)))
-        moved = lookup_join(earlier_ads, absorbed, RUNS.keys)
-        arrived = lookup_join(cells, spans.select("userid", "slot", "run_start"), ["userid", "slot"])
-        changes = (
-            arrived.select("userid", new_start, "adid", "clicks")
-            .union(moved.select("userid", new_start, "adid", "clicks"))
-            .union(moved.select("userid", "start_ms", "adid", -F.col("clicks")))
-        )
-        ads = self.store.write(RUN_ADS, _with_start_hour(changes))
-
-        changed = (
-            spans.groupBy("userid", new_start)
-            .agg(F.max("last_tick").alias("end_ms"), F.count("slot").alias("new_spans"))
-            .where(F.col("new_spans") > 0)
-        )
-        if had_history:
-            ads = self.store.read(RUN_ADS, matching=_with_start_hour(changed.select(*RUNS.keys)))
-        totals = ads.groupBy(*RUNS.keys).agg(F.sum("clicks").alias("clicks"), F.count("*").alias("ads"))
-        self.store.write(RUNS, changed.join(totals, list(RUNS.keys)), clear=absorbed)
-
 
-def _with_start_hour(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("start_hour", floor_div(F.col("start_ms"), HOUR_MS))
+@dataclass
+class _Run:
+    start: int
+    end: int
+    clicks: int = 0
+    ads: set[str] = field(default_factory=set)
+
+
+def _extend_runs(user: tuple, known: Sequence[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    spans = chain(known, ((first, last, clicks, [adid]) for _, adid, first, last, clicks in arrived))
+    runs: list[_Run] = []
+    for start, end, clicks, ads in sorted(spans, key=lambda span: span[0]):
+        if not runs or start - runs[-1].end > QUIET_MS:
+            runs.append(_Run(start, end))
+        runs[-1].end = max(runs[-1].end, end)
+        runs[-1].clicks += clicks
+        runs[-1].ads.update(ads)
+    before = {start: clicks for start, _, clicks, _ in known}
+    changed = [run for run in runs if run.clicks != before.get(run.start)]
+    grown = [(*user, run.start, run.end, run.clicks, len(run.ads)) for run in changed]
+    absorbed = [(*user, start, start, 0, 0) for start in before.keys() - {run.start for run in runs}]
+    return [(run.start, run.end, run.clicks, sorted(run.ads)) for run in runs], grown + absorbed

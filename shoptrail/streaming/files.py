@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans import packing, traffic
 from shoptrail.scratch import cached
 from shoptrail.sinks.store import Store, Table
-from shoptrail.streaming.job import RunningTotalsJob, StoreJob
+from shoptrail.streaming.job import SiftingJob, StoreJob
 
 PACK_BYTES = 128 * 1024 * 1024
 
@@ -23,13 +21,13 @@ PHONE_TOTALS = Table(
 PACK_INDEX = Table("pack_index", "path string, byte_length bigint, pack_name string")
 
 
-class PhoneTraffic(RunningTotalsJob):
+class PhoneTraffic(SiftingJob):
     """Bytes per phone over all log files so far."""
 
     name = "phone_traffic"
     rejected_table = REJECTED_LINES
 
-    def totals(self, source: DataFrame) -> DataFrame:
+    def changes(self, source: DataFrame) -> DataFrame:
         return traffic.wide_sums(source)
 
     def rejected(self, source: DataFrame) -> DataFrame:
@@ -46,32 +44,33 @@ class FilePacking(StoreJob):
     """Packs arriving files into Parquet containers of path and content, and indexes which pack holds which.
 
     A pack's name is its folder below ``packs``. Packs count only once the index names them, so those of
-    an interrupted batch are never read. Spark's file stream omits empty files; ``find_empty_files`` lists
-    them, and each batch adds those that are not in the index yet.
+    an interrupted batch are never read.
     """
 
     name = "file_packing"
 
-    def __init__(
-        self, store: Store, limit_bytes: int = PACK_BYTES, find_empty_files: Callable[[], DataFrame] | None = None
-    ):
+    def __init__(self, store: Store, limit_bytes: int = PACK_BYTES):
         super().__init__(store)
         self.limit_bytes = limit_bytes
-        self.find_empty_files = find_empty_files
         self.packs = store.root / "packs"
         self.packs.make_folder()
 
     def transform(self, source: DataFrame) -> DataFrame:
         return packing.visible_files(source)
 
+    def process(self, batch: DataFrame, batch_id: int) -> bool:
+        with cached(batch):
+            if super().process(batch, batch_id):
+                return True
+            # A replay lists the folder anew and may find more files. Only then is the index read.
+            self.store.apply(lambda: self.update(batch.join(self.index(), "path", "left_anti")))
+            return False
+
     def update(self, batch: DataFrame) -> None:
-        files = batch
-        if self.find_empty_files:
-            empty_files = packing.visible_files(self.find_empty_files())
-            files = batch.unionByName(empty_files.join(self.index(), "path", "left_anti"))
+        if not batch.count():
+            return
         folder = self.packs.new_folder("batch")
-        with cached(files):
-            packing.assign_packs(files, self.limit_bytes).write.mode("append").partitionBy("pack").parquet(folder.uri)
+        packing.assign_packs(batch, self.limit_bytes).write.mode("append").partitionBy("pack").parquet(folder.uri)
         self.store.write(PACK_INDEX, self._read_packs(folder.uri))
 
     def index(self) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.concurrency import side_by_side
+from shoptrail.filesystem import Location
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.plans.ad_records import ad_clicks, rejected_records
+from shoptrail.plans.ad_records import parse_records, rejected_records
 from shoptrail.scratch import cached
 from shoptrail.sinks.store import Store, Table
 
@@ -49,15 +52,20 @@ class LiveJob(ABC):
         self._checkpointed(source).trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
+    @property
+    def _checkpoint(self) -> Location:
+        return self.store.root / f"progress/{self.name}"
+
     def _checkpointed(self, source: DataFrame) -> DataStreamWriter:
-        return self.writer(source).option("checkpointLocation", f"{self.store.root.uri}/progress/{self.name}")
+        return self.writer(source).option("checkpointLocation", self._checkpoint.uri)
 
 
 class StoreJob(LiveJob):
     """A job that keeps tables of the store up to date.
 
     All writes of a batch are one commit under the batch's id. After a stop, Spark replays the last batch,
-    and the store either has all of it already or nothing.
+    and the store either has all of it already or nothing. A lost checkpoint gives the query a new id, by
+    which the store tells its batches from replays and refuses them.
     """
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -73,20 +81,23 @@ class StoreJob(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> bool:
         """Commit one batch; ``False`` if it is a replay of one that is stored already."""
-        return self.store.apply(lambda: self.update(batch), self.name, batch_id)
+        query_id = json.loads((self._checkpoint / "metadata").read_text())["id"]
+        return self.store.apply(lambda: self.update(batch), self.name, batch_id, f"query {query_id}")
 
     def side_by_side(self, *steps: Callable[[], object]) -> None:
         side_by_side(self.store.spark, *steps)
 
 
 class AdJob(StoreJob):
-    """A job on the ad feed that sets aside the records that are no clicks."""
+    """A job on the ad feed that reads and parses each batch once, and sets aside the records that are no clicks."""
 
     def update(self, batch: DataFrame) -> None:
-        self.side_by_side(
-            lambda: self.store.write(REJECTED_AD_RECORDS, rejected_records(batch)),
-            lambda: self.add_clicks(ad_clicks(batch)),
-        )
+        is_click = F.col("reject_reason").isNull()
+        with cached(parse_records(batch).withColumn("value", F.when(~is_click, F.col("value")))) as records:
+            self.side_by_side(
+                lambda: self.store.write(REJECTED_AD_RECORDS, records.where(~is_click)),
+                lambda: self.add_clicks(records.where(is_click)),
+            )
 
     @abstractmethod
     def add_clicks(self, clicks: DataFrame) -> None:
@@ -94,7 +105,7 @@ class AdJob(StoreJob):
 
 
 class StatefulJob(StoreJob):
-    """A job whose :meth:`transform` is a running aggregate. Spark keeps it, and a batch holds the rows that changed."""
+    """A job whose :meth:`transform` has state, such as a running total. Spark keeps it; a batch holds what changed."""
 
     def process(self, batch: DataFrame, batch_id: int) -> bool:
         # Spark's state advances only if the batch is computed, so it is, once, even when it is a replay.
@@ -103,14 +114,14 @@ class StatefulJob(StoreJob):
             return super().process(batch, batch_id)
 
 
-class RunningTotalsJob(StatefulJob):
-    """Running totals with the rejected input beside them in the same query, so that both are committed together."""
+class SiftingJob(StatefulJob):
+    """State changes with the rejected input beside them in the same query, so that both are committed together."""
 
     rejected_table: ClassVar[Table]
 
     @abstractmethod
-    def totals(self, source: DataFrame) -> DataFrame:
-        """The streaming aggregate."""
+    def changes(self, source: DataFrame) -> DataFrame:
+        """The stateful stream."""
 
     @abstractmethod
     def rejected(self, source: DataFrame) -> DataFrame:
@@ -118,19 +129,39 @@ class RunningTotalsJob(StatefulJob):
 
     @abstractmethod
     def publish(self, changed: DataFrame) -> None:
-        """Store the totals that changed."""
+        """Store one batch of :meth:`changes`."""
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return self.totals(source).unionByName(self.rejected(source), allowMissingColumns=True)
+        return self.changes(source).unionByName(self.rejected(source), allowMissingColumns=True)
 
     def update(self, batch: DataFrame) -> None:
-        is_total = F.col("reject_reason").isNull()
+        is_change = F.col("reject_reason").isNull()
         self.side_by_side(
-            lambda: self.store.write(self.rejected_table, batch.where(~is_total)),
-            lambda: self.publish(batch.where(is_total)),
+            lambda: self.store.write(self.rejected_table, batch.where(~is_change)),
+            lambda: self.publish(batch.where(is_change)),
         )
 
 
+class StatefulAdJob(SiftingJob):
+    """A job with state on the ad feed, which sets aside the records that are no clicks."""
+
+    rejected_table = REJECTED_AD_RECORDS
+
+    def rejected(self, source: DataFrame) -> DataFrame:
+        return rejected_records(source)
+
+
+def bundle(**strands: DataFrame) -> DataFrame:
+    """Several streams as one, so that a batch holds the same stretch of input for all of them."""
+    named = [rows.withColumn("_strand", F.lit(name)) for name, rows in strands.items()]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+
+
+def strand(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of one stream of a :func:`bundle`. The columns of the others are null."""
+    return batch.where(F.col("_strand") == name)
+
+
 def refresh_leaders(
     store: Store, table: Table, changed: DataFrame, item: str, order: Sequence[Column | str], count: int
 ) -> DataFrame:

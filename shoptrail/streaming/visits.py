@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
-from shoptrail.operators.ordered import OrderedGroups
+from shoptrail.functions.times import HOUR_SECONDS
 from shoptrail.plans.categories import daily_category_counts, hottest_first
-from shoptrail.plans.visits import dwells_of, timed_actions
-from shoptrail.scratch import cached
+from shoptrail.plans.visits import timed_actions
 from shoptrail.sinks.store import Table
-from shoptrail.streaming.job import StatefulJob, StoreJob, refresh_leaders
+from shoptrail.streaming.job import StatefulJob, refresh_leaders
+from shoptrail.streaming.state import with_keyed_state
 
-SLOT_SECONDS = 600
+# A point of a session is one number that sorts by second and then by page, which takes the lower 64 bits.
+_PAGE_RANGE = 2**64
 
-_POINT = ("session_id", "second", "page_id")
-_EDGE = "struct<second: bigint, page_id: bigint>"
+# The scope of the state that joins a session's hours; every other scope is an hour.
+_ACROSS_HOURS = -(2**62)
 
 DAILY_TOP_CATEGORIES = Table(
     "daily_top_categories",
@@ -24,13 +30,6 @@ DAILY_TOP_CATEGORIES = Table(
     keys=("action_date",),
     period="action_date",
 )
-SESSION_POINTS = Table("session_points", "slot bigint, session_id string, second bigint, page_id bigint", period="slot")
-SLOT_EDGES = Table(
-    "session_slot_edges",
-    f"session_id string, slot bigint, opening {_EDGE}, closing {_EDGE}",
-    keys=("session_id", "slot"),
-    combine={"opening": "min", "closing": "max"},
-)
 DWELL_HISTOGRAM = Table(
     "dwell_histogram",
     "page_id bigint, dwell_ms bigint, dwells bigint",
@@ -39,7 +38,10 @@ DWELL_HISTOGRAM = Table(
     vanishes_at_zero="dwells",
 )
 PAGE_DWELL_TOTALS = Table(
-    "page_dwell_totals", "page_id bigint, dwells bigint, total_dwell_ms bigint, max_dwell_ms bigint", keys=("page_id",)
+    "page_dwell_totals",
+    "page_id bigint, dwells bigint, total_dwell_ms bigint",
+    keys=("page_id",),
+    combine={"dwells": "sum", "total_dwell_ms": "sum"},
 )
 
 
@@ -58,65 +60,66 @@ class DailyTopCategories(StatefulJob):
         return self.store.read(DAILY_TOP_CATEGORIES)
 
 
-class PageDwell(StoreJob):
+class PageDwell(StatefulJob):
     """The number, sum and maximum of each page's dwells.
 
-    A row that lands between two known ones replaces their dwell by two. So a batch fetches the known
-    neighbours of its rows, and books the dwells with the new rows minus the dwells without them. The
-    neighbours are in the same ten minutes of the session, or else first or last in other ten minutes of
-    it, so the batch never re-sorts a long session. Dwells are kept as a histogram, because a maximum
-    alone could not be taken back.
+    A row that lands between two known ones replaces their dwell by two, so a batch books the dwells with its
+    rows minus the dwells without them. Spark's state holds the points of each hour of a session, and apart from
+    them the first and last point of its hours; a batch never loads all of a long session. Beside the totals, a
+    histogram of the dwells is stored, because a maximum alone could not be taken back.
     """
 
     name = "page_dwell"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return timed_actions(source, "session_id", "page_id").select(*_POINT)
+        hour = floor_div(F.col("second"), HOUR_SECONDS)
+        page = F.col("page_id") + F.lit(Decimal(_PAGE_RANGE // 2))
+        point = (F.col("second").cast("decimal(13, 0)") * F.lit(Decimal(_PAGE_RANGE)) + page).cast("decimal(38, 0)")
+        within_hour = F.struct(hour.alias("scope"), point.alias("cell"))
+        across_hours = F.struct(F.lit(_ACROSS_HOURS).alias("scope"), hour.cast("decimal(38, 0)").alias("cell"))
+        cells = timed_actions(source, "session_id", "page_id").select(
+            "session_id",
+            F.inline(F.array(within_hour, across_hours)),
+            point.alias("first"),
+            point.alias("last"),
+            F.lit(1).cast("bigint").alias("rows"),
+        )
+        folds = {"first": "min", "last": "max", "rows": "sum"}
+        entry = "cell: decimal(38, 0), first: decimal(38, 0), last: decimal(38, 0)"
+        return with_keyed_state(cells, ["session_id", "scope"], folds, _book_dwells, entry, DWELL_HISTOGRAM.columns)
 
     def update(self, batch: DataFrame) -> None:
-        had_history = not self.store.is_empty(SESSION_POINTS)
-        arrived = batch.withColumns({"copies": F.lit(1), "known": F.lit(False)})
-        neighbours = self._neighbours(batch.select(_slot(), "session_id").distinct())
-        points = (
-            arrived.unionByName(neighbours.withColumns({"copies": F.lit(0), "known": F.lit(True)}))
-            .groupBy(*_POINT)
-            .agg(F.sum("copies").alias("copies"), F.bool_or("known").alias("known"))
+        totals = batch.withColumn("total_dwell_ms", F.col("dwells") * F.col("dwell_ms"))
+        self.side_by_side(
+            lambda: self.store.write(DWELL_HISTOGRAM, batch), lambda: self.store.write(PAGE_DWELL_TOTALS, totals)
         )
-        with cached(points):
-            self.side_by_side(lambda: self._book_dwells(points, had_history), lambda: self._remember(points))
 
     def result(self) -> DataFrame:
-        return self.store.read(PAGE_DWELL_TOTALS)
-
-    def _neighbours(self, slots: DataFrame) -> DataFrame:
-        edges = self.store.read(SLOT_EDGES, matching=slots.select("session_id").distinct())
-        inside = self.store.read(SESSION_POINTS, matching=slots).select(*_POINT)
-        return inside.unionByName(edges.select("session_id", F.inline(F.array("opening", "closing"))))
-
-    def _remember(self, points: DataFrame) -> None:
-        fresh = self.store.write(SESSION_POINTS, points.where(~F.col("known")).select("*", _slot()))
-        edge = F.struct("second", "page_id")
-        self.store.write(SLOT_EDGES, fresh.withColumns({"opening": edge, "closing": edge}))
-
-    def _book_dwells(self, points: DataFrame, had_history: bool) -> None:
-        # Each further row on a point adds a dwell of zero and changes no other.
-        repeats = F.col("copies") - (~F.col("known")).cast("int")
-        changes = points.where(repeats > 0).select("page_id", F.lit(0).alias("dwell_ms"), repeats.alias("dwells"))
-        paths = OrderedGroups.of(points, "session_id", ["second", "page_id"])
-        changes = changes.union(dwells_of(paths).withColumn("dwells", F.lit(1)))
-        if had_history:
-            changes = changes.union(dwells_of(paths.where(F.col("known"))).withColumn("dwells", F.lit(-1)))
-        totals = (
-            self.store.accumulate(DWELL_HISTOGRAM, changes, within=("page_id",))
-            .totals.groupBy("page_id")
-            .agg(
-                F.sum("dwells").alias("dwells"),
-                F.sum(F.col("dwells") * F.col("dwell_ms")).alias("total_dwell_ms"),
-                F.max("dwell_ms").alias("max_dwell_ms"),
-            )
-        )
-        self.store.write(PAGE_DWELL_TOTALS, totals)
-
-
-def _slot() -> Column:
-    return floor_div(F.col("second"), SLOT_SECONDS).alias("slot")
+        longest = self.store.read(DWELL_HISTOGRAM).groupBy("page_id").agg(F.max("dwell_ms").alias("max_dwell_ms"))
+        return self.store.read(PAGE_DWELL_TOTALS).join(longest, "page_id")
+
+
+def _book_dwells(key: tuple, known: Sequence[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Widen the scope's cells, and emit how the dwells from each cell to the next one change."""
+    _, scope = key
+    cells = {cell: (first, last) for cell, first, last in known}
+    before, changes = _dwells_between(cells), Counter()
+    for cell, first, last, rows in arrived:
+        if scope != _ACROSS_HOURS:
+            # Each further row on a point adds a dwell of zero and changes no other.
+            changes[_dwell(first, first)] += rows - (cell not in cells)
+        earlier_first, earlier_last = cells.get(cell, (first, last))
+        cells[cell] = (min(first, earlier_first), max(last, earlier_last))
+    changes.update(_dwells_between(cells))
+    changes.subtract(before)
+    return [(cell, *ends) for cell, ends in cells.items()], [(*dwell, gain) for dwell, gain in changes.items() if gain]
+
+
+def _dwells_between(cells: dict[Decimal, tuple[Decimal, Decimal]]) -> Counter:
+    return Counter(_dwell(last, first) for (_, last), (first, _) in pairwise(sorted(cells.values())))
+
+
+def _dwell(point: Decimal, next_point: Decimal) -> tuple[int, int]:
+    """The page of a point and the milliseconds until the next."""
+    second, page = divmod(int(point), _PAGE_RANGE)
+    return page - _PAGE_RANGE // 2, (int(next_point) // _PAGE_RANGE - second) * 1000

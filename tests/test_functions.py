@@ -11,7 +11,7 @@ from shoptrail.functions.text import ascii_lower, is_hidden_file, is_malformed_i
 from shoptrail.functions.times import date_text, epoch_second, is_valid_time, time_text
 from shoptrail.plans.ad_records import reject_reason
 from shoptrail.sources.conditions import Condition, ConditionError
-from shoptrail.sources.topics import parse_topic_address
+from shoptrail.sources.topics import Topic
 
 
 @pytest.fixture
@@ -93,7 +93,7 @@ def test_wanted_pairs_are_neighbouring_plain_ids(flow, pairs):
 
 
 def test_topic_addresses():
-    assert parse_topic_address("kafka://a:1,b:2/clicks") == ("a:1,b:2", "clicks")
-    assert parse_topic_address("/some/folder") is None
+    assert Topic.at("kafka://a:1,b:2/clicks") == Topic("a:1,b:2", "clicks", {})
+    assert Topic.at("/some/folder") is None
     with pytest.raises(ValueError):
-        parse_topic_address("kafka://a:1")
+        Topic.at("kafka://a:1")

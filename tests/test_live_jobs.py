@@ -21,9 +21,10 @@ from shoptrail.streaming.blacklists import USER_AD_CLICKS, AdmittedCounts, Black
 from shoptrail.streaming.click_runs import ClickRuns
 from shoptrail.streaming.files import REJECTED_LINES, FilePacking, PhoneTraffic
 from shoptrail.streaming.job import REJECTED_AD_RECORDS, LiveJob, StoreJob
+from shoptrail.streaming.relay import Relay
 from shoptrail.streaming.trends import ClickTrend, EventTimeTrend
 from shoptrail.streaming.visits import DailyTopCategories, PageDwell
-from tests.shops import ad_record, odd_tables, write_table
+from tests.shops import ad_record, odd_tables, visit, write_table
 from tests.support import Result, assert_matches_sql, assert_same_rows, run_sql, selected, started
 
 FEED, VISITS = "ad_click_feed", "user_visit_action"
@@ -45,12 +46,14 @@ JOBS = {
     "stream_click_trend": (ClickTrend, [FEED], []),
     "stream_click_trend_event_time": (EventTimeTrend, [FEED], []),
     "stream_ad_archive": (Archive, [FEED], []),
+    "stream_ad_topic_relay": (lambda store: Relay(store, f"{store.root.uri}/relayed"), [FEED], []),
     "stream_ad_click_dedup": (ClickDeduplication, [FEED], []),
     "stream_approx_ad_reach": (AdReach, [FEED], []),
     "stream_category_top10": (DailyTopCategories, [VISITS], []),
     "stream_phone_traffic_totals": (PhoneTraffic, ["flow_log"], []),
     "stream_small_file_packing": (lambda store: FilePacking(store, PACK_BYTES), ["small_files"], []),
 }
+COPYING_JOBS = ("stream_ad_archive", "stream_ad_topic_relay")
 
 
 class FailingStore(Store):
@@ -60,14 +63,14 @@ class FailingStore(Store):
         super().__init__(spark, path)
         self.commits_first = commits_first
 
-    def apply(self, change, writer=None, batch=0):
+    def apply(self, change, writer=None, batch=0, origin=None):
         def change_and_fail():
             change()
             raise OSError("planned failure")
 
         if batch != 1:
-            return super().apply(change, writer, batch)
-        super().apply(change if self.commits_first else change_and_fail, writer, batch)
+            return super().apply(change, writer, batch, origin)
+        super().apply(change if self.commits_first else change_and_fail, writer, batch, origin)
         raise OSError("planned failure")
 
 
@@ -120,7 +123,7 @@ def test_result_survives_batch_cuts_and_failures(job, query, odd_shop):
     assert_matches_sql(Result.of(job.result()), query, odd_shop)
 
 
-@pytest.mark.parametrize("query", [query for query in JOBS if FEED in JOBS[query][1] and query != "stream_ad_archive"])
+@pytest.mark.parametrize("query", [query for query in JOBS if FEED in JOBS[query][1] and query not in COPYING_JOBS])
 def test_each_record_that_is_no_click_is_set_aside_once(job, odd_shop):
     columns = "partition_id, record_offset, value, reject_reason"
     sql = f"WITH ${{shared/ad_clicks}} SELECT {columns} FROM ad_records WHERE reject_reason IS NOT NULL"
@@ -186,7 +189,7 @@ def test_packs_keep_their_limit_and_match_the_index(job):
         assert sum(file.byte_length for file in packed if file.pack_name == pack) <= PACK_BYTES
 
 
-# These look up only the stored rows near a batch in time, which leaves some out only if batches come in order.
+# These depend on what lies near a batch in time, which batches in order of arrival test as shuffled ones do not.
 PRUNING_JOBS = [
     "stream_ad_click_sessions",
     "stream_ad_click_dedup",
@@ -220,6 +223,62 @@ def test_result_of_many_batches_in_order_of_arrival(ordered_replays, pruning_que
     assert_matches_sql(ordered_replays[(pruning_query,)].result(), pruning_query, odd_shop)
 
 
+class MeasuringStore(Store):
+    """Counts the rows that lookups have to scan: all but those that a filter on the files rules out."""
+
+    scanned = 0
+
+    def read(self, table, matching=None, skipping=None):
+        has_period = matching is not None and table.period in matching.columns
+        self.scanned += super().read(table, matching.select(table.period) if has_period else None, skipping).count()
+        return super().read(table, matching, skipping)
+
+
+STATE_KEEPING_JOBS = [
+    "stream_all_ad_reports",
+    "stream_blacklist",
+    "stream_blacklist_stored_counters",
+    "stream_admitted_ad_counts",
+    "stream_ad_click_dedup",
+    "stream_ad_click_sessions",
+    "stream_ad_order_join",
+    "stream_page_dwell",
+]
+
+
+@pytest.fixture(scope="module")
+def rows_scanned(request, spark, empty_shop, tmp_path_factory):
+    def activity(table, seconds):
+        """A bot and an account of its own in each second."""
+        users = [(second, user) for second in seconds for user in (-1, second)]
+        if table == FEED:
+            return [ad_record(2 * second + (user < 0), 1000 * second, str(user)) for second, user in users]
+        times = {second: f"2024-01-22 08:{second // 60:02}:{second % 60:02}" for second in seconds}
+        return [visit(str(user), times[second], user_id=user, order_category_ids="1") for second, user in users]
+
+    def run(query, history):
+        make_job, streamed, earlier = JOBS[query]
+        folder = root / f"{query}-{history}"
+        for batch, seconds in enumerate([range(1000 - history, 1000), range(1000, 1010)]):
+            for table in streamed:
+                write_table(folder / table / f"{batch}.parquet", table, activity(table, seconds))
+            store = MeasuringStore(spark, str(folder / "store"))
+            job = make_job(store, *[read_table(spark, empty_shop, table) for table in earlier])
+            job.result = lambda: None
+            sources = [watch_folder(spark, str(folder / table), table) for table in streamed]
+            job.catch_up(AdOrderJoin.both_feeds(*sources) if len(sources) == 2 else sources[0])
+        return store.scanned
+
+    root = tmp_path_factory.mktemp("growth")
+    with started(run, [(*case, history) for case in selected(request, "growing") for history in (100, 1000)]) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("growing", STATE_KEEPING_JOBS)
+def test_a_batch_scans_no_more_after_ten_times_the_history(rows_scanned, growing):
+    assert rows_scanned[growing, 1000].result() == rows_scanned[growing, 100].result() < 20
+
+
 def test_running_blacklist_drops_later_clicks_on_any_ad(spark, empty_shop, tmp_path):
     def deliver_and_wait(name, records):
         write_table(tmp_path / name, FEED, records)
