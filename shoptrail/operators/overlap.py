@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from shoptrail.scratch import materialize, materialize_measuring
 # Baskets up to this size are expanded directly, which costs a bounded number of rows per item.
 NARROW_BASKET = 128
 
-# Members with up to this many shared events are matched by the subsets of those, and never with each other.
-FEW_EVENTS = 8
+# What it costs to check one fellow attendee, in rows of subsets. It decides a member's path, never the result.
+MEETING_COST = 2.0
 
 
 def repeated_pairs(baskets: DataFrame, narrow: int = NARROW_BASKET) -> DataFrame:
@@ -72,8 +74,9 @@ def spanning_links(attendance: DataFrame, min_shared: int) -> DataFrame:
 
     ``attendance`` has distinct rows of ``member`` and ``event``. A crowd that moves in lockstep is tied
     together through the most active member of each event, with one row per attendance. Of the members
-    whom that leaves apart, the occasional ones meet in the subsets of their events, and the busy ones are
-    compared through their less crowded events. Nobody is left out, so the result is exact.
+    whom that leaves apart, each takes the cheaper path: meeting others in the subsets of their events, which
+    costs the same however crowded those are, or, if too busy for that, being compared with their crowds.
+    Nobody is left out, so the result is exact.
     """
     rows = materialize(_contested(attendance, "member", min_shared))
     anchors = rows.groupBy("event").agg(F.min(F.struct(-F.col("events"), "member"))["member"].alias("anchor"))
@@ -90,11 +93,11 @@ def spanning_links(attendance: DataFrame, min_shared: int) -> DataFrame:
     parties = lookup_join(rows, leaders, ["member"], "left").select(
         "member", "event", F.coalesce("party", "member").alias("party")
     )
-    apart, most_events = materialize_measuring(_contested(parties, "party", min_shared), F.max("events"))
-    if most_events is None:
+    apart, anyone_busy = materialize_measuring(_contested(parties, "party", min_shared), F.bool_or("is_busy"))
+    if anyone_busy is None:
         return links
-    links = links.union(_links_by_subsets(apart.where(F.col("events") <= FEW_EVENTS), min_shared))
-    return links.union(_links_of_busy_members(apart, min_shared)) if most_events > FEW_EVENTS else links
+    links = links.union(_links_by_subsets(apart.where(~F.col("is_busy")), min_shared))
+    return links.union(_links_of_busy_members(apart, min_shared)) if anyone_busy else links
 
 
 def _contested(rows: DataFrame, side: str, min_shared: int) -> DataFrame:
@@ -106,8 +109,11 @@ def _contested(rows: DataFrame, side: str, min_shared: int) -> DataFrame:
         .select("event", "crowd")
     )
     shared = materialize(lookup_join(rows, events, ["event"]))
-    members = shared.groupBy("member").agg(F.count("*").alias("events")).where(F.col("events") >= min_shared)
-    return lookup_join(shared, members, ["member"])
+    subsets = math.prod((F.count("*") - taken) / (taken + 1) for taken in range(min_shared))
+    members = shared.groupBy("member").agg(
+        F.count("*").alias("events"), (subsets > MEETING_COST * F.sum("crowd")).alias("is_busy")
+    )
+    return lookup_join(shared, members.where(F.col("events") >= min_shared), ["member"])
 
 
 def _links_by_subsets(rows: DataFrame, size: int) -> DataFrame:
@@ -116,7 +122,7 @@ def _links_by_subsets(rows: DataFrame, size: int) -> DataFrame:
     chosen = [f"event_{number}" for number in range(size)]
     for event in chosen:
         subsets = subsets.select("*", F.posexplode("rest").alias("place", event))
-        subsets = subsets.withColumn("rest", F.slice("rest", F.col("place") + 2, FEW_EVENTS)).drop("place")
+        subsets = subsets.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest"))).drop("place")
     least = subsets.groupBy(*chosen).agg(F.min("member").alias("b"))
     links = lookup_join(subsets, least, chosen).select(F.col("member").alias("a"), "b")
     return links.where(F.col("a") != F.col("b"))
@@ -126,10 +132,10 @@ def _links_of_busy_members(rows: DataFrame, min_shared: int) -> DataFrame:
     """Prefix filter: two members with enough shared events share one besides each one's most crowded few."""
     crowded = top_per_group(rows, ["member"], [F.desc("crowd"), "event"], min_shared - 1)
     prefix = rows.join(crowded, ["member", "event"], "left_anti").select(
-        "event", "party", F.struct("events", "member").alias("who")
+        "event", "party", "is_busy", F.struct("events", "member").alias("who")
     )
     others = prefix.select("event", F.col("party").alias("other_party"), F.col("who").alias("other"))
-    busy = prefix.where(F.col("who.events") > FEW_EVENTS)
+    busy = prefix.where("is_busy")
     meetings = lookup_join(busy, others.select("event", "other_party").distinct(), ["event"])
     candidates = (
         lookup_join(meetings.where(F.col("party") != F.col("other_party")), others, ["event", "other_party"])

@@ -142,9 +142,9 @@ def test_repeated_pairs_count_wide_baskets_in_full(spark):
     assert_same_rows(found.collect(), [(*pair, count) for pair, count in pairs.items() if count >= 2])
 
 
-@pytest.mark.parametrize("few_events", [0, 4, 8], ids=["all busy", "mixed", "all occasional"])
-def test_spanning_links_connect_exactly_those_who_share_enough(spark, monkeypatch, few_events):
-    monkeypatch.setattr(overlap, "FEW_EVENTS", few_events)
+@pytest.mark.parametrize("meeting_cost", [0, 0.15, 2], ids=["all busy", "mixed", "all occasional"])
+def test_spanning_links_connect_exactly_those_who_share_enough(spark, monkeypatch, meeting_cost):
+    monkeypatch.setattr(overlap, "MEETING_COST", meeting_cost)
     random = Random(6)
     attended = {member: set(random.sample(range(30), random.randint(1, 6))) for member in range(70)}
     rows = [(member, event) for member, events in attended.items() for event in events]
@@ -163,6 +163,16 @@ def test_a_crowd_in_lockstep_needs_one_link_per_member(spark):
     assert links.where("a >= 0").count() == 9_999
 
 
+def test_members_of_a_few_crowded_events_are_never_paired(spark, monkeypatch):
+    monkeypatch.delattr(overlap, "_links_of_busy_members")
+    random = Random(8)
+    attended = {member: set(random.sample(range(400), 10)) for member in range(1000)}
+    rows = [(member, event) for member, events in attended.items() for event in events]
+    links = [(a, b) for a, b in combinations(attended, 2) if len(attended[a] & attended[b]) >= 3]
+    found = spanning_links(spark.createDataFrame(rows, "member int, event int"), 3)
+    assert components(found.collect()) == components(links) != {}
+
+
 def test_frequent_subsequences(spark):
     random = Random(7)
     sequences = [random.choices(range(4), k=random.randint(0, 7)) for _ in range(60)]
