@@ -22,9 +22,10 @@ REJECTED_FOLDER = "_rejected"
 def total_phone_traffic(lines: DataFrame, output: str) -> DataFrame:
     """Write phone, up, down and total bytes as sorted text, and set aside the lines that are no records."""
     Location(lines.sparkSession, output).require_absent()
-    totals = materialize(traffic.phone_totals(lines))
+    sums, rejected = traffic.sums_and_rejects(lines)
+    totals = traffic.totals_of(sums).drop("records")
     write_sorted_tsv(totals, output)
-    traffic.rejected_lines(lines).write.json(f"{output}/{REJECTED_FOLDER}")
+    rejected.write.json(f"{output}/{REJECTED_FOLDER}")
     return totals
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import counted_join, lookup_join
-from shoptrail.scratch import materialize, materialize_measuring, materialize_spread
+from shoptrail.scratch import materialize, materialize_measuring, materialize_spread, release
 
 # How many steps of an iteration are planned together before the lineage is cut.
 STEPS_PER_CUT = 5
@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("a") != F.col("b"))
     links = edges.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct()
     is_star_node = (F.col("parents") == 0) | ((F.col("parents") == 1) & (F.col("degree") == 1))
+    links = materialize(links)
     while True:
-        links = materialize(links)
         nodes, unsettled = materialize_measuring(_neighbourhoods(links), F.count_if(~is_star_node))
         if not unsettled:
             centres = nodes.where(F.col("parents") == 0).select("least", (F.col("degree") + 1).alias("size"))
@@ -35,11 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         least_parents = raised.groupBy("child").agg(F.min("parent").alias("least"))
         moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-        links = (
+        last_pass = (links, nodes)
+        links = materialize(
             lookup_join(raised, least_parents, ["child"])
             .select(moved.alias("child"), F.col("least").alias("parent"))
             .distinct()
         )
+        release(*last_pass)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def iterate_linear(weights: DataFrame, start: DataFrame, steps: int, node_count:
     node = start.select("node.*").columns
     targets = [F.col("target")[field].alias(f"target_{field}") for field in node]
     weights = materialize_spread(weights.select("source.*", *targets, "weight"))
-    values = start.select("node.*", "value")
+    values, last_cut = start.select("node.*", "value"), ()
     for step in range(1, steps + 1):
         values = (
             counted_join(weights, values, node_count, node)
@@ -69,6 +71,8 @@ def iterate_linear(weights: DataFrame, start: DataFrame, steps: int, node_count:
         )
         if step % STEPS_PER_CUT == 0:
             values = materialize(values)
+            release(*last_cut)
+            last_cut = (values,)
     return values.select(F.struct(*node).alias("node"), "value")
 
 

@@ -35,11 +35,13 @@ def frequent_subsequences(sequences: DataFrame, min_support: int, max_length: in
         counted = extended.groupBy("pattern").agg(F.sum("weight").alias("support"))
         frequent, found = materialize_measuring(counted.where(F.col("support") >= min_support), F.count("*"))
         levels.append(frequent)
-        if not found:
+        if not found or len(levels) == max_length:
             break
         growing = lookup_join(extended, frequent, ["pattern"], "left_semi").select(
             "pattern", "weight", F.slice("rest", behind, F.size("rest")).alias("rest")
         )
+        if len(levels) + 1 < max_length:
+            growing = materialize(growing)
     return reduce(DataFrame.unionByName, levels)
 
 

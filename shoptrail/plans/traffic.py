@@ -6,7 +6,7 @@ the end: they are the third-last and second-last field. Parsing and summing also
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import narrow, parse_long, widen
@@ -50,16 +50,21 @@ def wide_sums(lines: DataFrame) -> DataFrame:
 
     Rejected lines add up under a null phone: dropping that one row is cheaper than reading each number twice.
     """
-    return (
-        parse_lines(lines)
-        .groupBy("phone")
-        .agg(
-            F.count("up_bytes").alias("records"),
-            F.sum(widen(F.col("up_bytes"))).alias("up"),
-            F.sum(widen(F.col("down_bytes"))).alias("down"),
-        )
-        .where(F.col("records") > 0)
-    )
+    return _sums(parse_lines(lines), "phone").where(F.col("records") > 0)
+
+
+def sums_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`wide_sums` and :func:`rejected_lines` from one pass, in which each rejected line is a group of its own."""
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.struct(*lines.columns, "reject_reason")).alias("rejected")
+    groups = materialize(_sums(parse_lines(lines), "phone", rejected, copies=F.count("*")))
+    copies = groups.where(F.col("records") == 0).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return groups.where(F.col("records") > 0), copies.select("rejected.*")
+
+
+def _sums(parsed: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
+    sums = {side: F.sum(widen(F.col(f"{side}_bytes"))) for side in ("up", "down")}
+    measures = {"records": F.count("up_bytes"), **sums, **more}
+    return parsed.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])
 
 
 def totals_of(sums: DataFrame) -> DataFrame:
@@ -69,10 +74,6 @@ def totals_of(sums: DataFrame) -> DataFrame:
     return sums.withColumns(totals).select("phone", "records", *totals)
 
 
-def phone_totals(lines: DataFrame) -> DataFrame:
-    return totals_of(wide_sums(lines)).drop("records")
-
-
 def phone_ranking(lines: DataFrame) -> DataFrame:
     """All phones by descending traffic, with their ``ranking`` and the ``running_bytes`` up to each."""
     totals = materialize(wide_sums(lines).select("phone", narrow(F.col("up") + F.col("down")).alias("total_bytes")))

@@ -7,16 +7,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shoptrail.filesystem import Location
+from shoptrail.filesystem import Location, OwnPath
 from shoptrail.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_stored_in: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -45,9 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it gives the optimizer the true size of the result, so that a later
     join broadcasts it exactly when it is small enough.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = OwnPath(rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+    rows.write.parquet(folder.uri)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again, such as an iteration's earlier passes."""
+    for rows in stored:
+        _stored_in.pop(rows).remove()
 
 
 def materialize_spread(rows: DataFrame) -> DataFrame:
