@@ -72,9 +72,10 @@ def run_page_dwell(visits: DataFrame, condition: Condition) -> DataFrame:
 
 
 def run_all_reports(visits: DataFrame, condition: Condition, store: Store, task_id: str) -> DataFrame:
-    """Store all four reports under one task id, or none of them, and return them as one list of figures.
+    """Store all four reports under one task id, or none of them, and return their rows, each with its ``report``.
 
     A run that was stopped has stored nothing and can be started again; one that finished is not repeated.
+    A finished task's id with another condition is refused.
     """
 
     def write_category_reports() -> None:
@@ -90,9 +91,10 @@ def run_all_reports(visits: DataFrame, condition: Condition, store: Store, task_
             lambda: store.write(PAGE_DWELL, _of_task(run_page_dwell(visits, condition), task_id)),
         )
 
-    if not store.apply(write_reports, writer=f"task {task_id}"):
+    if not store.apply(write_reports, writer=f"task {task_id}", origin=repr(condition)):
         log.info("task %s is already stored", task_id)
-    return reduce(DataFrame.unionByName, [_figures(task_rows(store, table, task_id), table) for table in REPORT_TABLES])
+    parts = [task_rows(store, table, task_id).select(F.lit(table.name).alias("report"), "*") for table in REPORT_TABLES]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
 def run_category_tasks(visits: DataFrame, conditions: DataFrame, store: Store) -> DataFrame:
@@ -121,15 +123,3 @@ def _store_report(store: Store, table: Table, report: DataFrame, task_id: str |
     task_id = task_id or new_task_id()
     store.apply(lambda: store.write(table, _of_task(report, task_id)))
     return task_rows(store, table, task_id)
-
-
-def _figures(report: DataFrame, table: Table) -> DataFrame:
-    """A report as rows of ``task_id``, ``report``, ``subject``, ``figure`` and ``value``."""
-    subject = [name for name in ("category_id", "session_id", "page_flow", "page_id") if name in report.columns]
-    figures = [name for name in report.columns if name not in ("task_id", *subject)]
-    return report.select(
-        "task_id",
-        F.lit(table.name).alias("report"),
-        F.concat_ws("/", *subject).alias("subject"),
-        *[F.col(name).cast("double") for name in figures],
-    ).unpivot(["task_id", "report", "subject"], figures, "figure", "value")

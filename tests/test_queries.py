@@ -41,14 +41,19 @@ def test_query_without_sql_finds_nothing_in_an_empty_shop(results, shop, name):
 
 @pytest.mark.parametrize(("shop", "name"), [("odd", "all_visit_reports")])
 def test_the_combined_visit_reports_hold_the_figures_of_the_single_ones(results, folders, shop, name):
-    singles = """SELECT 'category_top10', category_id, click_count::DOUBLE FROM (${category_top10})
-        UNION ALL SELECT 'category_top10_session_count', category_id || '/' || session_id, click_count
-                  FROM (${hot_category_top_sessions})
-        UNION ALL SELECT 'page_flow_conversion', page_flow, rate FROM (${page_flow_conversion})
-        UNION ALL SELECT 'page_avg_dwell', page_id::VARCHAR, avg_dwell_ms FROM (${page_avg_dwell})"""
-    figures = results[shop, name].result().frame.query("figure in ['click_count', 'rate', 'avg_dwell_ms']")
-    assert set(figures.task_id) == {"all"}
-    assert_same_rows(figures[["report", "subject", "value"]].values, run_sql(singles, folders[shop]).rows)
+    singles = {
+        "category_top10": "category_top10",
+        "category_top10_session_count": "hot_category_top_sessions",
+        "page_flow_conversion": "page_flow_conversion",
+        "page_avg_dwell": "page_avg_dwell",
+    }
+    result = results[shop, name].result()
+    rows = [dict(zip(result.columns, row)) for row in result.rows]
+    assert {row["task_id"] for row in rows} == {"all"}
+    for report, query in singles.items():
+        expected = run_sql(defining_sql(query), folders[shop])
+        found = [[row[column] for column in expected.columns] for row in rows if row["report"] == report]
+        assert_same_rows(found, expected.rows)
 
 
 def test_every_query_says_what_it_does():
