@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.cli.commands import Arguments, Commands
-from shoptrail.jobs import ad_reports, files, visit_log, visit_reports
+from shoptrail.jobs import ad_reports, files, marts, visit_log, visit_reports
 from shoptrail.sinks.databases import append_task_rows
 from shoptrail.sinks.packs import read_pack
 from shoptrail.sinks.store import Store
@@ -106,6 +106,18 @@ def visits_by_day(spark: SparkSession, args: Arguments) -> DataFrame:
     return visit_log.rewrite_by_day(read_visits(spark, args.data), args.output).orderBy("folder")
 
 
+@commands.add("sales-items", "data", "output")
+def sales_items(spark: SparkSession, args: Arguments) -> None:
+    """Write one row per ordered or paid item into daily folders."""
+    marts.write_sales_items(*[read_table(spark, args.data, name) for name in visit_log.SHOP_TABLES], args.output)
+
+
+@commands.add("user-profiles", "data", "database")
+def user_profiles(spark: SparkSession, args: Arguments) -> None:
+    """Replace the customer table in the catalog."""
+    marts.store_user_profiles(*[read_table(spark, args.data, name) for name in marts.PROFILE_INPUTS], args.database)
+
+
 @commands.add("merge-category-counts", "data", "store", "load-id")
 def merge_category_counts(spark: SparkSession, args: Arguments) -> None:
     """Add a load of visits to the stored daily category counts."""
@@ -118,11 +130,11 @@ def sample_sessions(spark: SparkSession, args: Arguments) -> None:
     visit_log.write_session_sample(read_visits(spark, args.data), args.seed, args.output)
 
 
-@commands.add("filter-clicks", "data", "output")
+@commands.add("filter-clicks", "data", "output", "kafka")
 def filter_clicks(spark: SparkSession, args: Arguments) -> None:
     """Publish the clicks of users who are not blacklisted to a topic or folder."""
     listed = read_table(spark, args.data, "stored_blacklist")
-    ad_reports.publish_admitted_clicks(read_ad_feed(spark, args.data), listed, args.output)
+    ad_reports.publish_admitted_clicks(read_ad_feed(spark, args.data), listed, args.output, dict(args.kafka))
 
 
 @commands.add("clean-top-ads", "data", "store")

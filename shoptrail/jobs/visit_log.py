@@ -14,7 +14,7 @@ from shoptrail.plans import quality, sessions
 from shoptrail.plans.categories import COUNTS, daily_category_counts
 from shoptrail.plans.visits import is_timed
 from shoptrail.scratch import materialize
-from shoptrail.sinks.databases import replace_catalog_table
+from shoptrail.sinks.databases import create_database, replace_catalog_table
 from shoptrail.sinks.store import Store, Table
 from shoptrail.sources.daily import INVALID_DAY, day_folder, read_all_days
 from shoptrail.sources.schemas import conform
@@ -38,8 +38,7 @@ def load_tables(inputs: Mapping[str, DataFrame], database: str, location: str |
     """
     checked = {name: conform(inputs[name], name) for name in SHOP_TABLES}
     spark = checked[SHOP_TABLES[0]].sparkSession
-    placed = " LOCATION '{}'".format(location.replace("'", r"\'")) if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{placed}")
+    create_database(spark, database, location)
     loads = [partial(replace_catalog_table, rows, database, name) for name, rows in checked.items()]
     stored = side_by_side(spark, *loads)
     return reduce(DataFrame.unionByName, map(quality.null_profile, stored, checked))

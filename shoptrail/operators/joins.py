@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A table of a few numbers per row may be sent to every executor up to this many rows.
@@ -24,6 +24,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_spread")
 
 
+def optional_lookup(facts: DataFrame, lookup: DataFrame, key: str, wanted: Column) -> DataFrame:
+    """A left join that looks up only the ``wanted`` rows. The others, which often share one key, are spread evenly."""
+    facts = facts.withColumn("_spread", F.when(wanted, F.xxhash64(key)).otherwise(F.xxhash64(key, *facts.columns)))
+    return facts.join(lookup.withColumn("_spread", F.xxhash64(key)), [key, "_spread"], "left").drop("_spread")
+
+
 def counted_join(facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str]) -> DataFrame:
     """Inner join with a narrow table of at most ``lookup_rows`` rows: broadcast if those are few, else shuffled."""
     if lookup_rows <= MAX_BROADCAST_ROWS:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_click, is_product_click
 from shoptrail.functions.text import is_malformed_id_list
 from shoptrail.functions.times import is_valid_time
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import optional_lookup
 
 ID_COLUMNS = ("user_id", "page_id", "click_category_id", "click_product_id", "city_id")
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
@@ -37,7 +37,9 @@ def with_broken_rules(visits: DataFrame, users: DataFrame, products: DataFrame,
     }
     rows = visits
     for key, ids in masters.items():
-        rows = lookup_join(rows, ids.toDF(key).withColumn(f"known_{key}", F.lit(True)), [key], "left")
+        known = ids.toDF(key).withColumn(f"known_{key}", F.lit(True))
+        needs_lookup = is_product_click() if key == "click_product_id" else F.col(key).isNotNull()
+        rows = optional_lookup(rows, known, key, needs_lookup)
     broken = F.array_remove(F.array(*[F.when(breaks, name).otherwise("") for name, breaks in _rules().items()]), "")
     return rows.select(*visits.columns, broken.alias("broken_rules"))
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import visit_log, visit_reports
+from shoptrail.jobs import marts, visit_log, visit_reports
 from shoptrail.plans import categories, navigation, pages, products, sessions, users
 from shoptrail.scratch import scratch_path
 from shoptrail.sinks.store import scratch_store
@@ -44,7 +44,7 @@ def page_avg_dwell(spark: SparkSession, data: str) -> DataFrame:
 
 
 def all_visit_reports(spark: SparkSession, data: str) -> DataFrame:
-    """The four visit reports for the broadest stored condition, stored all or none, as one list of figures."""
+    """The four visit reports for the broadest stored condition, stored all or none, as one table."""
     tasks = (task for page in read_tasks(read_table(spark, data, "report_conditions")) for task in page.items())
     task_id, condition = min(
         tasks,
@@ -87,6 +87,18 @@ def visit_log_by_day(spark: SparkSession, data: str) -> DataFrame:
     return visit_log.rewrite_by_day(read_visits(spark, data), scratch_path(spark, "by-day"))
 
 
+def sales_item_facts(spark: SparkSession, data: str) -> DataFrame:
+    """One row per ordered or paid item with its product, customer and city, as read back from daily folders."""
+    tables = [read_table(spark, data, name) for name in visit_log.SHOP_TABLES]
+    return marts.write_sales_items(*tables, scratch_path(spark, "sales"))
+
+
+def user_activity_profiles(spark: SparkSession, data: str) -> DataFrame:
+    """The customer table: each account's visits, orders, favourite category, home, ad clicks and blacklisting."""
+    tables = [read_table(spark, data, name) for name in marts.PROFILE_INPUTS]
+    return marts.store_user_profiles(*tables, f"shop_{uuid.uuid4().hex}", scratch_path(spark, "database"))
+
+
 def category_counts_incremental(spark: SparkSession, data: str) -> DataFrame:
     """Store the history's daily category counts, merge the new load into them, and tell what it changed."""
     visits, store = read_visits(spark, data), scratch_store(spark)

@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.filesystem import Location
+
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Make a catalog database unless it exists, at ``location`` or in the warehouse."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION {_quoted(location)}" if location else ""))
 
 
 def replace_catalog_table(rows: DataFrame, database: str, table: str) -> DataFrame:
     """Make ``database.table`` hold exactly ``rows``, and return it as the catalog serves it.
 
-    The rows go to a new folder, and the catalog is pointed there once they are complete. An interrupted
-    load so leaves the earlier table as it was, and nothing that a rerun could trip over.
+    Each load is a managed table of its own, ``<table>__load_<id>``. Once that is complete, one statement points
+    the table at it, and the earlier loads are dropped, which has the catalog free their files. A stop at any
+    moment so leaves the old or the new table, and a rerun clears up after it. Only a table with other
+    columns, or one that was not made here, is briefly missing, as it has to be created anew.
     """
     spark = rows.sparkSession
-    folder = Location(spark, spark.catalog.getDatabase(f"`{database}`").locationUri).new_folder(table)
-    rows.write.mode("append").parquet(folder.uri)
-    name = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=folder.uri, source="parquet", schema=rows.schema)
+    name, load = f"`{database}`.`{table}`", f"{table}__load_{uuid.uuid4().hex}"
+    earlier = [row.tableName for row in spark.sql(f"SHOW TABLES IN `{database}` LIKE '{table}*'").collect()]
+    earlier_loads = [other for other in earlier if re.fullmatch(rf"{table}__load_[0-9a-f]{{32}}", other)]
+    rows.write.format("parquet").saveAsTable(f"`{database}`.`{load}`")
+    location = _description(spark, f"`{database}`.`{load}`")["location"]
+    if table in earlier and earlier_loads and _can_point_at(rows, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
+    for other in earlier_loads:
+        spark.sql(f"DROP TABLE `{database}`.`{other}`")
+    return spark.table(name)
 
 
 def append_task_rows(rows: DataFrame, table: str, task_id: str, options: Mapping[str, str]) -> None:
@@ -37,3 +53,17 @@ def append_task_rows(rows: DataFrame, table: str, task_id: str, options: Mapping
     stored = rows.sparkSession.read.format("jdbc").options(**target).load()
     if stored.where(F.col("task_id") == task_id).isEmpty():
         rows.repartition(1).write.format("jdbc").options(**target).mode("append").save()
+
+
+def _can_point_at(rows: DataFrame, name: str) -> bool:
+    described = _description(rows.sparkSession, name)
+    is_plain = (described["type"], described["provider"]) == ("EXTERNAL", "parquet")
+    return is_plain and rows.sparkSession.table(name).dtypes == rows.dtypes
+
+
+def _description(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
+def _quoted(text: str) -> str:
+    return "'{}'".format(re.sub(r"['\\]", r"\\\g<0>", text))

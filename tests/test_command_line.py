@@ -6,6 +6,9 @@ The log lines and files in these tests are made up.
 from __future__ import annotations
 
 import json
+import os
+import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -14,6 +17,7 @@ from shoptrail.cli import batch, build_parser, live, lookups, main
 from shoptrail.jobs import ad_reports, visit_reports
 from shoptrail.plans import pages
 from shoptrail.queries.live import stream_category_top10
+from shoptrail.sinks.databases import create_database, replace_catalog_table
 from shoptrail.sinks.packs import read_pack
 from shoptrail.sinks.store import Store
 from shoptrail.sources.tables import read_visits
@@ -31,6 +35,9 @@ SMALL_FILES = {
     "b c/x+y%20é.bin": bytes(range(256)),
     "b c/empty+%41é": b"",
     "day=1/z": b"z",
+    "_shop/b": b"in a folder that only looks hidden",
+    ".s/deep/er/c.gz": b"not to be unzipped",
+    "a/d._COPYING_": b"",
 }
 HIDDEN_FILES = {"a/_draft": b"x", "a/.lock": b"", "a/_k=v": b""}
 
@@ -55,6 +62,11 @@ def make_files(folder: Path, files: dict[str, bytes]) -> Path:
     return folder
 
 
+def backdate(*files: Path) -> None:
+    for file in files:
+        os.utime(file, (time.time() - 365 * 86_400,) * 2)
+
+
 def text_of(folder: Path) -> str:
     return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
 
@@ -75,6 +87,14 @@ def test_report_runs_are_kept_and_a_retry_adds_nothing(run, spark, odd_shop, tmp
     assert run("category-top10", data=odd_shop, store=tmp_path)[0][0] not in ("", "first", "second")
 
 
+def test_the_session_report_reaches_the_database_once(run, spark, odd_shop, tmp_path):
+    url = "jdbc:derby:memory:sessions;create=true"
+    for _ in range(2):
+        run("top-sessions", data=odd_shop, store=tmp_path, task_id="t", jdbc=f"url={url}")
+    stored = Result.of(spark.read.jdbc(url, "category_top10_session_count"))
+    assert_matches_sql(stored, "hot_category_top_sessions", odd_shop)
+
+
 def test_bounds_apply_before_rows_are_paired(run, tmp_path, caplog):
     rows = [visit(time=f"2024-01-0{page} 00:00:00", page=page, click_category_id=page) for page in (1, 2, 3, 4)]
     data = write_shop(tmp_path, {"user_visit_action": [*rows, visit(None, "2024-01-02 12:00:00", 2)]})
@@ -109,6 +129,7 @@ def test_the_four_reports_are_stored_all_or_none(run, spark, odd_shop, tmp_path,
 
     for _ in range(2):
         run("visit-reports", **options)
+    run("visit-reports", status=1, **options | {"condition": '{"startDate": "2024-01-05"}'})
     queries = ["category_top10", "hot_category_top_sessions", "page_flow_conversion", "page_avg_dwell"]
     for table, query in zip(visit_reports.REPORT_TABLES, queries):
         assert_matches_sql(Result.of(Store(spark, str(tmp_path)).read(table)), query, odd_shop)
@@ -134,6 +155,26 @@ def test_loading_twice_gives_the_same_tables(run, spark, odd_shop):
     assert_matches_sql(Result.of(stream_category_top10(spark, "catalog:shop")), "stream_category_top10", odd_shop)
 
 
+def test_replacing_a_table_keeps_one_copy_and_a_failed_load_keeps_the_old_rows(spark, tmp_path):
+    folder = tmp_path / "it's a shop"
+    create_database(spark, "copies", str(folder))
+    for size in (1, 2, 3):
+        assert replace_catalog_table(spark.range(size), "copies", "numbers").count() == size
+    assert len(list(folder.iterdir())) == 1
+    with pytest.raises(Exception, match="planned failure"):
+        replace_catalog_table(spark.range(5).where("raise_error('planned failure') IS NULL"), "copies", "numbers")
+    assert spark.table("copies.numbers").count() == 3
+    assert replace_catalog_table(spark.range(1).toDF("other"), "copies", "numbers").first().asDict() == {"other": 0}
+
+
+def test_the_wide_tables_are_replaced_and_not_added_to(run, spark, odd_shop, tmp_path):
+    for _ in range(2):
+        run("sales-items", data=odd_shop, output=tmp_path)
+        run("user-profiles", data=odd_shop, database="customers")
+    assert spark.read.parquet(str(tmp_path)).count() == len(run_sql("${sales_item_facts}", odd_shop).rows)
+    assert_matches_sql(Result.of(spark.table("customers.user_activity_profiles")), "user_activity_profiles", odd_shop)
+
+
 def test_daily_folders_are_replaced_and_read_by_date(run, spark, odd_shop, tmp_path):
     days, task = tmp_path / "days", {"store": tmp_path / "store", "task_id": "t"}
     other_visit = visit(time="2025-01-01 00:00:00", click_category_id=3)
@@ -166,11 +207,11 @@ def test_validation_quarantines_rows_with_the_rules_they_break(run, spark, tmp_p
     assert sorted(written.collect()) == [("clean", "s", []), ("quarantined", "", ["no_session", "bad_time"])]
 
 
-def test_admitted_clicks_are_published_as_five_fields(run, tmp_path):
-    feed = [ad_record(0, 0, "barred"), ad_record(1, 0, "fine", ad="2 extra")]
+def test_admitted_clicks_are_published_as_one_record_of_five_fields(run, spark, tmp_path):
+    feed = [ad_record(0, 0, "barred"), ad_record(1, 0, "two\nlines", ad="2 extra")]
     data = write_shop(tmp_path, {"ad_click_feed": feed, "stored_blacklist": [{"userid": "barred"}]})
     run("filter-clicks", data=data, output=tmp_path / "out")
-    assert text_of(tmp_path / "out") == feed[1]["value"].removesuffix(" extra") + "\n"
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [(feed[1]["value"].removesuffix(" extra"),)]
 
 
 def test_recomputing_top_ads_replaces_only_the_dates_of_the_feed(run, spark, tmp_path):
@@ -227,36 +268,78 @@ def test_a_pack_gives_back_every_file_byte_for_byte(run, spark, tmp_path, caplog
     assert "skipped 1 text files" in caplog.text
 
 
-def test_arriving_files_are_packed_once_each(run, spark, tmp_path):
+def test_arriving_files_are_packed_once_each_however_old(run, spark, tmp_path):
     arrived = {}
     for files in (SMALL_FILES, {"later/empty": b""}, {"later/full": b"more"}):
         arrived |= files
         folder = make_files(tmp_path / "in", files | HIDDEN_FILES)
+        backdate(*folder.glob("later/*"))
         run("live-file-packing", input=folder, store=tmp_path / "store", catch_up=True)
         packed = FilePacking(Store(spark, str(tmp_path / "store"))).files().select("path", "content")
         assert sorted(packed.collect()) == sorted(arrived.items())
 
 
-def test_arriving_logs_are_counted_once_each(run, tmp_path):
+def test_a_file_that_only_a_replayed_batch_finds_is_packed(run, spark, tmp_path):
+    options = {"input": tmp_path / "in", "store": tmp_path / "store", "catch_up": True}
+    make_files(tmp_path / "in", {"first": b"1"})
+    run("live-file-packing", **options)
+    # As after a stop between the store's commit and Spark's own.
+    for commit in (tmp_path / "store/progress/file_packing/commits").iterdir():
+        commit.unlink()
+    make_files(tmp_path / "in", {"second": b"2"})
+    for _ in range(2):
+        run("live-file-packing", **options)
+    packed = FilePacking(Store(spark, str(tmp_path / "store"))).files().select("path", "content")
+    assert sorted(packed.collect()) == [("first", b"1"), ("second", b"2")]
+
+
+def test_a_backfilled_feed_file_is_counted_and_relayed_once(run, spark, tmp_path):
+    records = [ad_record(offset, 0) for offset in range(4)]
+    records[2]["value"], records[3]["value"] = None, "a\nb"
+    feed = {"feed": tmp_path / "feed", "catch_up": True, "batch_limit": 1}
+    for delivered in ([0], [1, 2, 3], []):
+        for number in delivered:
+            write_table(tmp_path / f"feed/{number}.parquet", "ad_click_feed", [records[number]])
+        backdate(*tmp_path.glob("feed/[123].parquet"))
+        run("live-city-counts", store=tmp_path / "counts", **feed)
+        run("live-relay", store=tmp_path / "relay", output=tmp_path / "out", **feed)
+    assert [row[-1] for row in run("stored-table", store=tmp_path / "counts", table="area_city_ad_totals")] == ["2"]
+    relayed = spark.read.parquet(str(tmp_path / "out")).orderBy("record_offset").collect()
+    assert [row.value for row in relayed] == [record["value"] for record in records]
+
+
+def test_a_checkpoint_that_is_lost_after_one_batch_fails_the_job(run, tmp_path, caplog):
+    write_table(tmp_path / "feed/0.parquet", "ad_click_feed", [ad_record(0, 0)])
+    run("live-city-counts", feed=tmp_path / "feed", store=tmp_path / "store", catch_up=True)
+    shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    write_table(tmp_path / "feed/1.parquet", "ad_click_feed", [ad_record(1, 0)])
+    run("live-city-counts", status=1, feed=tmp_path / "feed", store=tmp_path / "restored", catch_up=True)
+    assert "already holds area_city_ad_counts from query" in caplog.text
+
+
+def test_arriving_logs_are_counted_once_each_however_old(run, tmp_path):
     for name in ("one.log", "two.log"):
         folder = make_files(tmp_path / "in", {name: b"t\t09\t1\t2\t200\n"})
+        backdate(*folder.glob("two.log"))
         run("live-phone-traffic", input=folder, store=tmp_path / "store", catch_up=True)
     assert run("stored-table", store=tmp_path / "store", table="phone_totals") == [["09", "2", "2", "4", "6"]]
 
 
-def test_the_live_trend_prints_the_newest_buckets_first(run, tmp_path):
+def test_the_live_trend_prints_all_changed_windows_newest_first(run, tmp_path):
     write_table(tmp_path / "feed/0.parquet", "ad_click_feed", [ad_record(0, 0, lag_ms=10_000), ad_record(1, 10_000)])
     printed = run("live-click-trend", feed=tmp_path / "feed", store=tmp_path / "store", catch_up=True)
-    assert printed[:2] == [
-        ["2024-01-22 08:01:10", "2024-01-22 08:00:10", "1", "1"],
-        ["2024-01-22 08:01:10", "2024-01-22 08:00:00", "1", "2"],
+    assert printed == [
+        [f"2024-01-22 08:{end}", f"2024-01-22 08:{bucket}", "1", recency]
+        for end in ("01:10", "01:00", "00:50", "00:40", "00:30", "00:20")
+        for bucket, recency in (("00:10", "1"), ("00:00", "2"))
     ]
 
 
 @pytest.mark.parametrize("command", list(live.commands), ids=lambda command: command.name)
 def test_a_live_job_starts_before_any_input_has_arrived(run, empty_shop, tmp_path, command):
     (tmp_path / "in").mkdir()
-    known = {"data": empty_shop, **dict.fromkeys(("feed", "visits", "input"), tmp_path / "in")}
+    known = {"data": empty_shop, "output": tmp_path / "out"}
+    known |= dict.fromkeys(("feed", "visits", "input"), tmp_path / "in")
     options = {name: value for name, value in known.items() if name in command.options}
     assert run(command.name, store=tmp_path / "store", catch_up=True, **options) == []
 
