@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filters, deduplication, scores, packing and shards.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text`` and, unless it says otherwise, follows these rules:
+Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless it says otherwise:
 
 - Each input row gives one output row, also when rows or ids repeat or an id is null. No rows give no rows.
 - A null text is treated as an empty one. Texts are read whole, however long.

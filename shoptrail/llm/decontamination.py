@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import Columns, map_partitions, map_texts, slices, texts_of
-from shoptrail.llm.identity import keyed_rows, row_key
+from shoptrail.llm.identity import ROW_KEY_TYPE, keyed_rows, row_key
 from shoptrail.llm.ragged import to_lists
 from shoptrail.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from shoptrail.llm.words import Words
@@ -22,7 +22,6 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.scratch import materialize, materialize_measuring
 
 _MATCH_FIELDS = ("item_id", "similarity", "first_word", "n_words")
-_MATCHES = "row_key {key}, item_id {item}, similarity double, first_word long, n_words long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +53,22 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     is clean, as is everything against an empty benchmark. Repeated rows and items give each match once.
     Input columns with the two names are replaced.
     """
+    match = F.struct("similarity", "item_id", "first_word", "n_words")
+    best_first = F.sort_array(F.collect_set(match), asc=False)
+    by_row = _find_matches(docs, benchmark, search).groupBy("row_key").agg(best_first.alias("matches"))
+    return lookup_join(keyed_rows(docs, row_key(), "contaminated", "matches"), by_row, ["row_key"], "left").select(
+        "row.*", F.col("matches").isNotNull().alias("contaminated"), F.coalesce("matches", F.array()).alias("matches")
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The documents, with all their columns, in which :func:`flag_contamination` finds nothing."""
+    leaks = _find_matches(docs, benchmark, search).select("row_key").distinct()
+    return lookup_join(keyed_rows(docs, row_key()), leaks, ["row_key"], "left_anti").select("row.*")
+
+
+def _find_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """One row for each document row and item that match, from one pass over the corpus per block of items."""
 
     def shingle(texts: pa.Array) -> Columns:
         words = Words.folded(texts)
@@ -73,22 +88,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
         block = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == number)
         shared = holders.join(block.select(each_shingle), "shingle", "left_semi")
         found.append(_search(docs, block, _ItemBlock(block.collect(), dict(shared.collect()), item_count, search)))
-    match = F.struct("similarity", "item_id", "first_word", "n_words")
-    by_row = (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(match), asc=False).alias("matches"))
-    )
-    return lookup_join(keyed_rows(docs, row_key(), "contaminated", "matches"), by_row, ["row_key"], "left").select(
-        "row.*", F.col("matches").isNotNull().alias("contaminated"), F.coalesce("matches", F.array()).alias("matches")
-    )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The documents, with all their columns, in which :func:`flag_contamination` finds nothing."""
-    flagged = flag_contamination(docs.select("doc_id", "text"), benchmark, search).where("contaminated")
-    leaks = materialize(flagged.select(row_key()).distinct())
-    return lookup_join(keyed_rows(docs, row_key()), leaks, ["row_key"], "left_anti").select("row.*")
+    return reduce(DataFrame.unionByName, found)
 
 
 @dataclass(frozen=True)
@@ -165,8 +165,8 @@ def _search(docs: DataFrame, items: DataFrame, block: _ItemBlock) -> DataFrame:
                 keys = batch["row_key"].take([text for text, _ in best])
                 yield {"row_key": keys, **dict(zip(_MATCH_FIELDS, zip(*best.values())))}
 
-    texts = docs.select(row_key(), "text")
-    key, item = (field.dataType.simpleString() for field in (texts.schema["row_key"], items.schema["item_id"]))
-    found = materialize(map_partitions(texts, scan, _MATCHES.format(key=key, item=item)))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    columns = f"row_key {ROW_KEY_TYPE}, item_id {id_type}, similarity double, first_word long, n_words long"
+    found = materialize(map_partitions(docs.select(row_key(), "text"), scan, columns))
     sent.unpersist()
     return found

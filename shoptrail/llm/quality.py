@@ -57,7 +57,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     limits = {"line_coverage": rules.max_line_coverage}
     limits |= {_coverage_name(size): limit for size, limit in sorted(rules.max_ngram_coverage.items())}
     added = ", ".join([_COUNTS, *(f"{name} double" for name in limits)])
-    measured = map_texts(docs, partial(measure_repetition, longest=max([_REPEAT_WINDOW, *rules.max_ngram_coverage])), added)
+    longest = max([_REPEAT_WINDOW, *rules.max_ngram_coverage])
+    measured = map_texts(docs, partial(measure_repetition, longest=longest), added)
     broken = {
         "n_words": F.col("n_words") < rules.min_words,
         "n_repeat_words": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"),

@@ -29,7 +29,8 @@ NOTICES = {
 
 
 def test_notices_get_their_family_alone_and_inside_prose(spark):
-    texts = [*NOTICES, *(f"{prose(n)}.\n{prose(n + 99, 30, 30)} {text}\n\n{prose(n)}" for n, text in enumerate(NOTICES))]
+    buried = [f"{prose(n)}.\n{prose(n + 99, 30, 30)} {text}\n\n{prose(n)}" for n, text in enumerate(NOTICES)]
+    texts = [*NOTICES, *buried]
     found = [row.license for row in scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
     assert found == [*NOTICES.values()] * 2
 

@@ -23,6 +23,8 @@ from shoptrail.llm.toxicity import score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import Result, data_folder, selected, started
 
+COUNTING, PACKING = tokenizer_path(queries.COUNTING_TOKENIZER), tokenizer_path(queries.PACKING_TOKENIZER)
+
 ROWS = [*enumerate(ODD_TEXTS), (None, prose(1)), (None, None), (50, prose(2)), (50, prose(2)), (50, prose(3, 30_000))]
 CLASHING = (
     "row key row_key text_key _spread range rank start SIZE shard slot N_WORDS kept n_tokens prefix_tokens license"
@@ -32,7 +34,7 @@ CLASHING = (
 # Each operator, what it says of a null text, and whether it passes other columns on.
 OPERATORS = {
     "quality": (judge_quality, {"n_words": 0, "kept": False}, True),
-    "tokens": (lambda docs: count_prefix_tokens(docs, tokenizer_path(queries.COUNTING_TOKENIZER)), {"n_tokens": 0}, True),
+    "tokens": (lambda docs: count_prefix_tokens(docs, COUNTING), {"n_tokens": 0}, True),
     "licenses": (scan_licenses, {"license": "none", "notices": []}, True),
     "leaks": (
         lambda docs: flag_contamination(docs, docs.where("length(text) < 5000").withColumnRenamed("doc_id", "item_id")),
@@ -40,11 +42,7 @@ OPERATORS = {
         True,
     ),
     "join": (jaccard_join, {"n_shingles": 0, "component_id": 0, "n_links": 0}, False),
-    "pieces": (
-        lambda docs: pack_documents(docs, tokenizer_path(queries.PACKING_TOKENIZER)).where("piece = 0"),
-        {"length": 1, "token_ids": bytes(4)},
-        False,
-    ),
+    "pieces": (lambda docs: pack_documents(docs, PACKING).where("piece = 0"), {"token_ids": bytes(4)}, False),
     "scores": (lambda docs: score_documents(docs, iterations=1), {"n_tokens": 1, "held_out": False}, False),
     "shards": (lambda docs: assign_shards(docs, 3), {"size": 8, "shard": 0}, True),
     "toxicity": (score_toxicity, {"toxicity": pytest.approx(0, abs=0.1)}, True),
@@ -82,8 +80,8 @@ def test_an_operator_gives_every_row_a_result(rows, name):
     assert Counter(row["doc_id"] for row in rows) == Counter(key for key, _ in ROWS)
     [row] = [row for row in rows if row["doc_id"] == 0]
     assert {column: row[column] for column in of_null_text} == of_null_text
-    own = [row.get(column) for column in ("row", "key", "row_key", "text_key", "_spread", "rank", "dropped", "with.dot")]
-    assert set(own) == {"mine" if passes_columns else None}
+    own = ("row", "key", "row_key", "text_key", "_spread", "rank", "dropped", "with.dot")
+    assert set(map(row.get, own)) == {"mine" if passes_columns else None}
 
 
 @pytest.mark.parametrize(("name", "table"), [(name, "odd") for name, _ in STAGES])

@@ -87,7 +87,8 @@ def test_sequences_give_back_every_documents_tokens(spark):
 
 
 def test_a_hot_id_is_spread_over_groups_and_loses_no_piece(strained):
-    pieces = strained.range(3000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "0 AS piece", "id % 40 + 1 AS length")
+    columns = ["if(id % 3 = 0, null, id) AS doc_id", "0 AS piece", "id % 40 + 1 AS length"]
+    pieces = strained.range(3000).selectExpr(*columns)
     placed = place_pieces(pieces, capacity=100, group_pieces=300).collect()
     assert_gapless(placed, 100)
     assert len(placed) == 3000 and len({piece.sequence_id for piece in placed}) <= 615 + 10

@@ -40,7 +40,8 @@ def plain_measures(text):
         later = {i + k for i, gram in enumerate(grams) if firsts[gram] < i for k in range(size)}
         measures[f"ngram_coverage_{size}"] = sum(len(words[i]) for i in later) / chars
         if size == 3:
-            measures["n_repeat_words"] = len({i + k for i, gram in enumerate(grams) if counts[gram] > 1 for k in range(3)})
+            covered = {i + k for i, gram in enumerate(grams) if counts[gram] > 1 for k in range(size)}
+            measures["n_repeat_words"] = len(covered)
     return measures
 
 

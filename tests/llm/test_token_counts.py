@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, many_examples, prose
 from tests.support import data_folder
 
 FILE = tokenizer_path(queries.COUNTING_TOKENIZER)
-FRAGMENTS = [*"a e l r s t ' 're 'll ing the aaaa ! .. 7 É ß Σ İ 漢 😀 </w>".split(), " ", "  ", "\n", "\t", "\xa0", "\x1c"]
+FRAGMENTS = [*"a e l r s t ' 're 'll ing the aaaa ! .. 7 É ß Σ İ 漢 😀 </w>".split(), "  ", *" \n\t\xa0\x1c"]
 
 
 @cache
