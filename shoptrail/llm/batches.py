@@ -20,6 +20,9 @@ Columns = Mapping[str, Any]
 # So much text is worked on at once: small enough that the arrays made from it stay in the processor's cache.
 BATCH_BYTES = 1 << 20
 
+# What a row counts for besides its value, which bounds the rows of a batch too.
+ROW_BYTES = 64
+
 
 def map_texts(
     docs: DataFrame, measure: Callable[[pa.Array], Columns], added: str, batch_bytes: int = BATCH_BYTES
@@ -59,7 +62,7 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Colu
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each part holds at most ``size`` bytes of ``column``, plus one value."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES
         parts = np.cumsum(lengths, dtype=np.int64) // size
         for start, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)

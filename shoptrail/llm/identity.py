@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def text_key() -> Column:
     """Equal for equal texts, and never null."""
@@ -13,7 +15,8 @@ def text_key() -> Column:
 
 def row_key() -> Column:
     """Equal for rows with the same id and text, ordered by id, and never null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # With the very type of a stored key, a join needs no cast, which would cost it a further shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def keyed_rows(docs: DataFrame, key: Column, *replaced: str) -> DataFrame:

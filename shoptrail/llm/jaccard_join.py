@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import Columns, map_partitions, slices, texts_of
-from shoptrail.llm.identity import pick_rows, row_key
+from shoptrail.llm.identity import ROW_KEY_TYPE, pick_rows, row_key
 from shoptrail.llm.neighbourhoods import find_neighbourhoods, hot_shingles, tags_of
 from shoptrail.llm.shingle_sets import ShingleSets
 from shoptrail.llm.voronoi import TASK_SETS, join_regions
@@ -22,8 +22,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 _DESCRIPTIONS = (
-    "row_key struct<doc_id: long, text_hash: long>, set_id binary, tag long, n_shingles long,"
-    " hot array<struct<shingle: long, holders: long>>"
+    f"row_key {ROW_KEY_TYPE}, set_id binary, tag long, n_shingles long, hot array<struct<shingle: long, holders: long>>"
 )
 
 
@@ -59,7 +58,7 @@ def _classify(docs: DataFrame, shingle_words: int, similarity: float, task_sets:
         raise ValueError("shingles need at least one word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
     earliest = F.min_by("row_key", F.struct(F.col("row_key.doc_id").isNull(), "row_key"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select("doc_id", "text")
     with releasing_shuffles(docs.sparkSession):
         members, total = materialize_measuring(_describe(texts, shingle_words), F.sum("n_shingles"))
         points = materialize(

@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Columns, map_groups, map_partitions, slices, texts_of
-from shoptrail.llm.ragged import bounds_of, from_binary, ranges, run_bounds, to_binary, to_lists
+from shoptrail.llm.batches import ROW_BYTES, Columns, map_groups, map_partitions, slices, texts_of
+from shoptrail.llm.ragged import bounds_of, from_binary, ranges, run_bounds, to_binary
 from shoptrail.llm.shingle_sets import ShingleSets
+from shoptrail.llm.words import mix
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.joins import lookup_join
 from shoptrail.scratch import materialize
@@ -27,7 +30,9 @@ from shoptrail.session import shuffle_partitions
 
 # One task counts about this many shingles at a time.
 BUCKET_SHINGLES = 1 << 21
-_POSTING_BATCH_BYTES = 4 << 20
+
+# Texts are handled in blocks, in which two bytes name a set. Only those travel with its shingles.
+_BLOCK_BYTES = ROW_BYTES << 16
 
 # A shingle is hot if so many texts of one batch hold it. The hottest are broadcast and never meet in one bucket;
 # any beyond the bound are counted like the rest.
@@ -38,11 +43,11 @@ MAX_HOT_SHINGLES = 100_000
 _LEVEL_SHIFT = 56
 _HOT_LEVEL = 127
 
-_POSTINGS = "bucket long, tags binary, sizes binary, runs binary, keys binary"
+_PARCEL = "bucket long, block long, holders binary, keys binary, tags binary, sizes binary"
 
 
 def tags_of(set_ids: list[bytes]) -> np.ndarray:
-    """Half of each set's id, which is what travels with its shingles."""
+    """Half of each set's id, which is enough to find its neighbourhood."""
     return np.frombuffer(b"".join(set_ids), np.int64)[::2]
 
 
@@ -65,73 +70,87 @@ def find_neighbourhoods(
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         hot_index = pd.Index(hot_list.value)
-        posted = np.zeros(0, np.int64)
-        for batch in slices(batches, "text", _POSTING_BATCH_BYTES):
-            sets = ShingleSets.of_texts(texts_of(batch), shingle_words)
-            tags = tags_of(sets.ids())
-            fresh = np.flatnonzero(~pd.Index(np.r_[posted, tags]).duplicated()[len(posted) :])
-            posted = np.r_[posted, tags[fresh]]
-            yield _postings(sets, tags, fresh, hot_index, buckets)
-
-    shared = map_groups(
-        map_partitions(texts, post, _POSTINGS), ["bucket"], _shared_shingles, "tag long, size long, shared array<long>"
-    )
-    # All but the least overlap minus one of a set's shingles are its rarest. Unshared ones come first and join nothing.
-    least_overlap = F.expr(f"(size * {similarity.numerator} - 1) div {similarity.denominator} + 1")
-    reach = F.greatest(F.size("shared") - least_overlap + 1, F.lit(0))
-    rarest = materialize(
-        shared.repartition("tag")
-        .groupBy("tag", "size")
-        .agg(F.flatten(F.collect_list("shared")).alias("shared"))
-        .select("tag", F.explode(F.slice(F.sort_array("shared"), 1, reach.cast("int"))).alias("shingle"))
-    )
+        for block in slices(batches, "text", _BLOCK_BYTES):
+            yield from _parcels(ShingleSets.of_texts(texts_of(block), shingle_words), hot_index, buckets)
+
+    # The fixed order makes a task that is run again cut the same blocks, and it brings copies into one.
+    parcels = map_partitions(texts.sortWithinPartitions(F.xxhash64("text")), post, _PARCEL)
+    returned = map_groups(parcels, ["bucket"], _keep_shared, f"{_PARCEL}, levels binary")
+    choose = partial(_rarest_shingles, similarity=similarity)
+    rarest = materialize(map_groups(returned, ["block"], choose, "tag long, shingle long"))
     first_holders = rarest.groupBy("shingle").agg(F.min("tag").alias("b"))
     stars = lookup_join(rarest, first_holders, ["shingle"]).select(F.col("tag").alias("a"), "b")
     return connected_components(stars).select(F.col("node").alias("tag"), F.col("component").alias("region"))
 
 
-def _postings(sets: ShingleSets, tags: np.ndarray, chosen: np.ndarray, hot_index: pd.Index, buckets: int) -> Columns:
-    """One packed row per bucket: runs of 32-bit shingle keys, and the tag and size of each run's set.
+def _parcels(sets: ShingleSets, hot_index: pd.Index, buckets: int) -> Iterator[Columns]:
+    """A block's distinct sets as one packed row per bucket: 32-bit shingle ``keys`` and their ``holders``.
 
-    Two shingles with one key only make a neighbourhood larger. Hot shingles go to negative buckets, by their set.
+    Two shingles with one key only make a neighbourhood larger. One more row, in a negative bucket, is not
+    counted: it has the ranks of the block's hot shingles, and the ``tags`` and ``sizes`` of its sets.
     """
-    owners = np.repeat(chosen, sets.sizes[chosen])
-    shingles = sets.shingles[ranges(sets.bounds[chosen], sets.sizes[chosen])].view(np.int64)
-    hot_rank = hot_index.get_indexer(shingles)
-    bucket = np.where(hot_rank < 0, (shingles & 0xFFFFFFFF) * buckets >> 32, (-1 - tags % buckets)[owners])
-    keys = np.where(hot_rank < 0, shingles >> 32, hot_rank).astype(np.uint32)
-    order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
-    bucket, owners = bucket[order], owners[order]
-    runs = run_bounds(bucket * len(tags) + owners)
-    run_owners = owners[runs[:-1]]
-    rows = run_bounds(bucket[runs[:-1]])
-    return {
-        "bucket": bucket[runs[rows[:-1]]],
-        "tags": to_binary(tags[run_owners], rows),
-        "sizes": to_binary(sets.sizes[run_owners].astype(np.int32), rows),
-        "runs": to_binary(np.diff(runs).astype(np.int32), rows),
-        "keys": to_binary(keys[order], runs[rows]),
+    tags, firsts = np.unique(tags_of(sets.ids()), return_index=True)
+    sizes, block = sets.sizes[firsts], xxhash.xxh3_64_intdigest(tags) >> 1
+    holders = np.repeat(np.arange(len(tags), dtype=np.uint16), sizes)
+    shingles = sets.shingles[ranges(sets.bounds[firsts], sizes)].view(np.int64)
+    hot_ranks = hot_index.get_indexer(shingles).astype(np.int32)
+    is_hot = hot_ranks >= 0
+    header = {"holders": holders[is_hot], "keys": hot_ranks[is_hot], "tags": tags, "sizes": sizes}
+    yield {"bucket": [-1 - block], "block": [block], **{name: [part.tobytes()] for name, part in header.items()}}
+
+    holders, shingles = holders[~is_hot], shingles[~is_hot]
+    bucket = (shingles & 0xFFFFFFFF) * buckets >> 32
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    rows = run_bounds(bucket[order])
+    yield {
+        "bucket": bucket[order[rows[:-1]]],
+        "block": np.full(len(rows) - 1, block),
+        "holders": to_binary(holders[order], rows),
+        "keys": to_binary((shingles[order] >> 32).astype(np.uint32), rows),
+        **dict.fromkeys(("tags", "sizes"), [b""] * (len(rows) - 1)),
     }
 
 
-def _shared_shingles(postings: pa.Table) -> Columns:
-    """For each set, those of its shingles in this bucket that others hold too, as places in the order of rarity."""
-    bucket = postings["bucket"][0].as_py()
-    tags, firsts = np.unique(from_binary(postings["tags"], np.int64)[0], return_index=True)
-    sizes, runs = (from_binary(postings[name], np.int32)[0] for name in ("sizes", "runs"))
-    keys = from_binary(postings["keys"], np.uint32)[0][ranges(bounds_of(runs)[firsts], runs[firsts])]
-    if bucket < 0:
-        shared, places = np.arange(len(keys)), _HOT_LEVEL << _LEVEL_SHIFT | keys.astype(np.int64)
+def _keep_shared(parcels: pa.Table) -> Columns:
+    """A bucket's parcels without the shingles that occur once, and with the ``levels`` of the others' counts."""
+    keys, bounds = from_binary(parcels["keys"], np.uint32)
+    if parcels["bucket"][0].as_py() < 0:
+        shared, levels = np.arange(len(keys)), np.full(len(keys), _HOT_LEVEL)
     else:
         codes, _ = pd.factorize(keys)
-        holders = np.bincount(codes)[codes]
-        shared = np.flatnonzero(holders > 1)
-        level = (4 * np.log2(holders[shared])).astype(np.int64)
-        places = level << _LEVEL_SHIFT | keys[shared].astype(np.int64) << 24 | bucket % (1 << 24)
-    bounds = np.searchsorted(shared, bounds_of(runs[firsts]))
-    sharing = np.flatnonzero(np.diff(bounds))
-    return {
-        "tag": tags[sharing],
-        "size": sizes[firsts][sharing],
-        "shared": to_lists(places, np.r_[bounds[sharing], len(shared)]),
-    }
+        counts = np.bincount(codes)[codes]
+        shared = np.flatnonzero(counts > 1)
+        levels = np.minimum(4 * np.log2(counts[shared]), _HOT_LEVEL - 1)
+    kept = {"holders": from_binary(parcels["holders"], np.uint16)[0][shared], "keys": keys[shared]}
+    kept["levels"] = levels.astype(np.uint8)
+    bounds = np.searchsorted(shared, bounds)
+    return dict(zip(parcels.column_names, parcels.columns)) | {name: to_binary(kept[name], bounds) for name in kept}
+
+
+def _rarest_shingles(parcels: pa.Table, similarity: Fraction) -> Columns:
+    """The shared ones among the rarest shingles of a block's sets, each marked with a band of sizes.
+
+    A set's rarest are all but the last few, one fewer than any link must have in common. The bands keep
+    a chance shingle from tying together texts whose lengths rule out a link.
+    """
+    tags, sizes = (from_binary(parcels[name], np.int64)[0] for name in ("tags", "sizes"))
+    holders, bounds = from_binary(parcels["holders"], np.uint16)
+    places = from_binary(parcels["levels"], np.uint8)[0].astype(np.int64) << _LEVEL_SHIFT
+    places |= from_binary(parcels["keys"], np.uint32)[0].astype(np.int64) << 24
+    places |= np.repeat(np.maximum(parcels["bucket"].to_numpy(), 0) % (1 << 24), np.diff(bounds))
+    least_overlap = -(-sizes * similarity.numerator // similarity.denominator)
+    shared = np.bincount(holders, minlength=len(tags))
+    reach = np.maximum(shared - least_overlap + 1, 0)
+    wanted = np.flatnonzero(reach[holders])
+    ordered = places[wanted][np.lexsort((places[wanted], holders[wanted]))]
+    rarest = ordered[ranges(bounds_of(shared * (reach > 0))[:-1], reach)]
+    own, above = (np.repeat(band, reach) for band in _size_bands(sizes, similarity))
+    tags, twice = np.repeat(tags, reach), own != above
+    return {"tag": np.r_[tags, tags[twice]], "shingle": np.r_[rarest ^ own, (rarest ^ above)[twice]]}
+
+
+def _size_bands(sizes: np.ndarray, similarity: Fraction) -> list[np.ndarray]:
+    """Hashes of the band of each size, and of that of the largest set it could link with: the same or the next."""
+    width = np.log(1.1 / float(similarity))
+    largest = sizes * similarity.denominator // similarity.numerator
+    return [mix(np.log(np.maximum(size, 1)) // width).view(np.int64) for size in (sizes, largest)]
