@@ -2,51 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import floor_div
+from shoptrail.functions.times import HOUR_SECONDS, epoch_second
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ordered import OrderedGroups, following
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.products import audiences, product_clicks
-from shoptrail.plans.visits import timed_actions
+from shoptrail.plans.visits import is_timed
 from shoptrail.scratch import materialize
 
 NEARBY_SECONDS = 600
+NEARBY_CLICKS = 5
 
-# Two products of a category meet in up to this many sessions by mere chance, so only further ones count.
-CHANCE_SESSIONS = 3
+# However well comparisons agree, the category's audience stays worth at least one of them.
+MAX_AFFINITY = 0.5
 
 
-def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) -> DataFrame:
+def similar_products(
+    visits: DataFrame, catalogue: DataFrame, count: int = 5, nearby_clicks: int = NEARBY_CLICKS
+) -> DataFrame:
     """For each clicked product of the catalogue, the products of its category that shoppers compare it with.
 
-    A session compares a product with the next two that it clicks in the same category within ten minutes.
-    ``similarity`` is the cosine of their sessions, less those that chance explains. A list that falls
-    short is filled with the category's most clicked products, with no ``sessions`` and a similarity of 0.
+    A session compares two products that it clicks in one category within ten minutes and ``nearby_clicks``
+    of each other. ``similarity`` estimates the share of a product's comparisons that go to the other one.
+    Every comparison counts, but the shares are shrunk towards those of the category's audience, as strongly
+    as the data call for: a product with little evidence gets the best sellers, with 0 ``sessions``.
     """
     # A trail is one session's clicks in one category. Only its identity matters, and a hash is short to shuffle.
     trail = F.xxhash64("session_id", "category").alias("trail")
-    timed_clicks = product_clicks(timed_actions(visits, "session_id"))
-    clicks = materialize(timed_clicks.select(trail, "second", "product_id", "category"))
-    products = materialize(audiences(clicks.drop("second").distinct()).join(catalogue, "product_id", "left_semi"))
-    others = products.toDF("similar_product_id", "similar_category", "similar_audience")
-
-    compared = lookup_join(_compared_products(clicks), products, ["product_id"])
-    compared = lookup_join(compared, others, ["similar_product_id"])
-    most_clicked = [F.desc("similar_audience"), "similar_product_id"]
-    bestsellers = top_per_group(others, ["similar_category"], most_clicked, count + 1).drop("ranking")
-    fillers = lookup_join(products, bestsellers.withColumn("category", F.col("similar_category")), ["category"])
-
-    evidence = F.greatest(F.col("sessions") - CHANCE_SESSIONS, F.lit(0))
+    # A click without a valid time has no neighbours, but it still belongs to its product's audience.
+    second = F.when(is_timed(), epoch_second(F.col("action_time"))).alias("second")
+    in_sessions = product_clicks(visits.where(F.col("session_id").isNotNull()))
+    clicks = materialize(in_sessions.select(trail, second, "product_id", "category"))
+    products = audiences(clicks.drop("second").distinct()).join(catalogue, "product_id", "left_semi")
+    products = materialize(_with_audience_shares(materialize(products)))
+    others = products.select(F.col("product_id").alias("similar_product_id"), "category", F.col("share").alias("prior"))
+
+    compared = lookup_join(_compared_products(clicks, nearby_clicks), products.drop("share"), ["product_id"])
+    compared = materialize(lookup_join(compared, others, ["similar_product_id", "category"]))
+    best_first = [F.desc("prior"), "similar_product_id"]
+    bestsellers = top_per_group(others, ["category"], best_first, count + 1).drop("ranking")
+    fillers = lookup_join(products.select("product_id", "category"), bestsellers, ["category"])
     neighbours = (
-        compared.unionByName(fillers.withColumn("sessions", F.lit(0)))
+        compared.unionByName(fillers.withColumn("sessions", F.lit(0)), allowMissingColumns=True)
         .where(F.col("product_id") != F.col("similar_product_id"))
-        .groupBy("product_id", "similar_product_id", "audience", "similar_audience")
+        .groupBy("product_id", "similar_product_id", "prior")
         .agg(F.max("sessions").alias("sessions"))
-        .withColumn("similarity", evidence / F.sqrt("audience") / F.sqrt("similar_audience"))
     )
-    nearest = top_per_group(neighbours, ["product_id"], [F.desc("similarity"), *most_clicked], count)
+    totals = compared.groupBy("product_id").agg(F.sum("sessions").alias("comparisons"))
+    affinity = _affinity(compared)
+    evidence = affinity * F.col("sessions") + (1 - affinity) * F.col("prior")
+    similarity = evidence / (affinity * F.coalesce("comparisons", F.lit(0)) + 1 - affinity)
+    scored = lookup_join(neighbours, totals, ["product_id"], "left").withColumn("similarity", similarity)
+    nearest = top_per_group(scored, ["product_id"], [F.desc("similarity"), *best_first], count)
     names = catalogue.select("product_id", "product_name")
     for side in ("product", "similar_product"):
         nearest = lookup_join(nearest, names.toDF(f"{side}_id", f"{side}_name"), [f"{side}_id"])
@@ -55,21 +65,46 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
     )
 
 
-def _compared_products(clicks: DataFrame) -> DataFrame:
-    """Both directions of each pair of nearby clicks that more ``sessions`` make than chance explains."""
-    steps = (
-        OrderedGroups.of(clicks, "trail", ["second", "product_id"])
-        .measure(id_1=following("product_id"), second_1=following("second"))
-        .where(F.col("id_1").isNotNull())
-        .measure(id_2=following("id_1"), second_2=following("second_1"))
+def _with_audience_shares(products: DataFrame) -> DataFrame:
+    """Each product's ``share`` of its category's audience, and the ``chance`` that two draws of others agree."""
+    audience = F.col("audience").cast("double")
+    categories = products.groupBy("category").agg(F.sum(audience).alias("total"), F.sum(audience**2).alias("squares"))
+    chance = F.try_divide(F.col("squares") - audience**2, (F.col("total") - audience) ** 2)
+    return lookup_join(products, categories, ["category"]).select(
+        "product_id", "category", (audience / F.col("total")).alias("share"), chance.alias("chance")
     )
-    later = [F.when(F.col(f"second_{n}") - F.col("second") <= NEARBY_SECONDS, F.col(f"id_{n}")) for n in (1, 2)]
+
+
+def _affinity(compared: DataFrame) -> float:
+    """How much more often than by chance two comparisons of a product go to the same other one, from 0 up.
+
+    This is the moment estimate of a Dirichlet-multinomial's overdispersion, and so the weight that evidence deserves.
+    """
+    sessions, total = F.col("sessions").cast("double"), F.sum("sessions").cast("double")
+    agreeing = F.sum(sessions * (sessions - 1)) / (total * (total - 1))
+    products = compared.groupBy("product_id", "chance").agg(total.alias("n"), F.when(total > 1, agreeing).alias("same"))
+    weight, chance = F.col("n") - 1, F.col("chance")
+    affinity = products.agg(F.try_divide(F.sum(weight * (F.col("same") - chance)), F.sum(weight * (1 - chance))))
+    return min(max(affinity.first()[0] or 0.0, 0.0), MAX_AFFINITY)
+
+
+def _compared_products(clicks: DataFrame, nearby_clicks: int) -> DataFrame:
+    """Both directions of each pair of nearby clicks, with the number of ``sessions`` that make it.
+
+    A trail is sorted hour by hour, so a hot one is spread out. Its first minutes of an hour also join the hour before.
+    """
+    own_hour, reaching_hour = (floor_div(F.col("second") - back, HOUR_SECONDS) for back in (0, NEARBY_SECONDS))
+    in_order = Window.partitionBy("trail", "hour").orderBy("second", "product_id")
+    later = [F.lead(F.struct("second", "product_id"), ahead + 1).over(in_order) for ahead in range(nearby_clicks)]
+    product, other = F.col("product_id"), F.col("other.product_id")
     counted = (
-        steps.rows.withColumn("other_id", F.explode(F.array(*later)))
-        .where(F.col("other_id") != F.col("product_id"))
-        .groupBy(F.least("product_id", "other_id").alias("a"), F.greatest("product_id", "other_id").alias("b"))
+        clicks.withColumn("hour", F.explode(F.sequence(reaching_hour, own_hour)))
+        .withColumn("later", F.array(*later))
+        .where(F.col("hour") == own_hour)
+        .withColumn("other", F.explode("later"))
+        .where((other != product) & (F.col("other.second") - F.col("second") <= NEARBY_SECONDS))
+        .groupBy(F.least(product, other).alias("a"), F.greatest(product, other).alias("b"))
         .agg(F.count_distinct("trail").alias("sessions"))
-        .where(F.col("sessions") > CHANCE_SESSIONS)
     )
     directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("similar_product_id")) for x, y in ("ab", "ba")]
     return counted.select(F.inline(F.array(*directions)), "sessions")

@@ -32,6 +32,12 @@ def similar_products(spark: SparkSession, data: str) -> DataFrame:
     return similarity.similar_products(read_visits(spark, data), read_table(spark, data, "product_info"))
 
 
+def catalogue_alternatives(spark: SparkSession, data: str) -> DataFrame:
+    """For each product, the five that shoppers in the catalogue app weigh against it most."""
+    clicks, catalogue = read_table(spark, data, "catalogue_clicks"), read_table(spark, data, "product_info")
+    return similarity.similar_products(clicks, catalogue)
+
+
 def user_interest_segments(spark: SparkSession, data: str) -> DataFrame:
     """Users clustered into eight segments by the categories that they click."""
     return segments.interest_segments(read_visits(spark, data))

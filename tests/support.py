@@ -38,9 +38,22 @@ class Result(NamedTuple):
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample shops")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+class ShopFolders(dict):
+    """Made-up shops by name. Any other name is the sample of ``scale``, which only the tests that use it need."""
+
+    def __init__(self, scale: str, **made_up: str):
+        super().__init__(made_up)
+        self.scale = scale
+
+    def __missing__(self, _: str) -> str:
+        return data_folder(self.scale)
+
+
 def selected(request: pytest.FixtureRequest, *names: str) -> list[tuple]:
     """The values of the named parameters in those tests of the requesting module that are going to run."""
     tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]

@@ -10,16 +10,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoptrail.models.rhythm import unusual_hours
+from shoptrail.models.rhythm import alert_expectations, unusual_counts
 from shoptrail.models.similarity import similar_products
 from shoptrail.queries import learned, live
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.learned import LEARN_BEFORE
 from shoptrail.sinks.store import Store
-from shoptrail.sources.tables import read_table, read_visits, watch_folder
+from shoptrail.sources.tables import read_table, watch_folder
 from shoptrail.streaming.anomalies import TrendAnomalies
 from tests.shops import ad_record, odd_tables, visit, write_shop, write_table
-from tests.support import Result, assert_same_rows, data_folder, run_sql, selected, started
+from tests.support import Result, ShopFolders, assert_same_rows, data_folder, run_sql, selected, started
 
 HOUR_MS = 3_600_000
 
@@ -28,7 +28,7 @@ on_both_shops = pytest.mark.parametrize("shop", ["sample", "odd"])
 
 @pytest.fixture(scope="module")
 def folders(odd_shop):
-    return {"odd": odd_shop, "sample": data_folder("sf0.1")}
+    return ShopFolders("sf0.1", odd=odd_shop)
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +184,20 @@ def test_forecast_ignores_the_day_that_it_is_for(spark, tmp_path):
     assert_same_rows(learned.area_click_forecast(spark, folder).where("forecast > 0").collect(), [("n", 8, 90, 2.0)])
 
 
+def test_forecast_uses_more_than_a_week_and_is_not_moved_by_junk(spark, tmp_path):
+    def forecast(name, feed):
+        folder = write_shop(tmp_path / name, {"ad_click_feed": feed, "city_info": [{"city_id": 1, "area": "n"}]})
+        return dict(learned.area_click_forecast(spark, folder).select("hour_of_day", "forecast").collect())
+
+    hours = [24 * day for day in range(21)] * 20 + [24 * day + 5 for day in range(10)] * 20
+    feed = [ad_record(offset, hour * HOUR_MS) for offset, hour in enumerate(hours)]
+    long_before = ad_record(len(feed), -90 * 24 * HOUR_MS)
+    junk = [{**long_before, "value": None}, {**long_before, "record_offset": -1, "value": "1705910400 n a 1 1"}]
+    clean = forecast("clean", feed)
+    assert clean[8] == pytest.approx(20) and 5 < clean[13] < 10
+    assert forecast("junk", feed + junk) == pytest.approx(clean)
+
+
 @on_both_shops
 @pytest.mark.parametrize("query", ["similar_products"])
 def test_similar_products_are_ranked_lists_of_other_products(result, sql, shop):
@@ -196,18 +210,27 @@ def test_similar_products_are_ranked_lists_of_other_products(result, sql, shop):
     assert not (pairs.groupby("product_id").similarity.diff() > 0).any()
 
 
-def test_similar_products_foresee_what_later_sessions_compare(spark):
+@pytest.mark.parametrize(("table", "least_gain"), [("user_visit_action", 1.0), ("catalogue_clicks", 1.5)])
+def test_similar_products_foresee_later_comparisons_as_well_as_best_sellers(spark, table, least_gain):
     folder = data_folder("sf0.1")
-    earlier = read_visits(spark, folder).where(f"action_time < '{LEARN_BEFORE}'")
+    earlier = read_table(spark, folder, table).where(f"action_time < '{LEARN_BEFORE}'")
     neighbours = similar_products(earlier, read_table(spark, folder, "product_info"))
     listed = set(map(tuple, neighbours.select("product_id", "similar_product_id").collect()))
+    best_sellers = f"""
+        WITH products AS (
+            SELECT click_product_id AS id, mode(click_category_id) AS category, count(DISTINCT session_id) AS audience
+            FROM {table} WHERE action_time < '{LEARN_BEFORE}' AND id IN (SELECT product_id FROM product_info)
+            GROUP BY 1)
+        SELECT own.id, other.id
+        FROM products own JOIN products other ON own.category = other.category AND own.id <> other.id
+        QUALIFY row_number() OVER (PARTITION BY own.id ORDER BY other.audience DESC, other.id) <= 5"""
     later = f"""SELECT click_product_id AS product, lead(click_product_id)
                        OVER (PARTITION BY session_id, click_category_id ORDER BY action_time, click_product_id) AS other
-                FROM user_visit_action WHERE click_product_id <> -1 AND action_time >= '{LEARN_BEFORE}'
+                FROM {table} WHERE click_product_id <> -1 AND action_time >= '{LEARN_BEFORE}'
                 QUALIFY product <> other"""
-    pairs = run_sql(later, folder).rows
-    best_fixed_list = sum(count for _, count in Counter(other for _, other in pairs).most_common(5))
-    assert sum(pair in listed for pair in pairs) >= 2 * best_fixed_list
+    pairs, baseline = run_sql(later, folder).rows, set(run_sql(best_sellers, folder).rows)
+    hits, baseline_hits = (sum(pair in lists for pair in pairs) for lists in (listed, baseline))
+    assert hits >= least_gain * baseline_hits
 
 
 def test_products_that_sessions_compare_come_first(spark, tmp_path):
@@ -231,11 +254,11 @@ def test_alerts_name_the_planted_surge_and_drop_in_any_batches(spark, tmp_path):
             usual = (90 if hour % 24 < 12 else 30) + random.randint(-6, 6)
             for click in range({(62, "1"): 110, (75, "2"): 0}.get((hour, ad), usual)):
                 feed.append(ad_record(len(feed), hour * HOUR_MS + click * 30_000, ad=ad))
-    # None of these may raise an alert: a flood that arrives a day late, one dated a day ahead, and unreadable records.
+    # A flood that arrives a day late is a surge of its own hour. One dated a day ahead and unreadable records are none.
     feed += [ad_record(len(feed) + i, 50 * HOUR_MS, lag_ms=24 * HOUR_MS) for i in range(500)]
     feed += [ad_record(len(feed) + i, 70 * HOUR_MS, lag_ms=-24 * HOUR_MS) for i in range(500)]
     feed += [{**ad_record(len(feed) + i, 0), "value": value} for i, value in enumerate([None, "", "soon n a 1 1"])]
-    planted = [("2024-01-24 22", "1", "surge"), ("2024-01-25 11", "2", "drop")]
+    planted = [("2024-01-24 10", "1", "surge"), ("2024-01-24 22", "1", "surge"), ("2024-01-25 11", "2", "drop")]
 
     at_once = live.stream_ad_trend_anomalies(spark, write_shop(tmp_path / "shop", {"ad_click_feed": feed})).collect()
     assert sorted((alert.click_hour, alert.adid, alert.kind) for alert in at_once) == planted
@@ -246,8 +269,22 @@ def test_alerts_name_the_planted_surge_and_drop_in_any_batches(spark, tmp_path):
     assert_same_rows(in_batches.collect(), at_once)
 
 
+def test_clicks_that_were_only_delayed_take_back_their_drop(spark, tmp_path):
+    def alerts_after(name, records):
+        write_table(tmp_path / "feed" / name, "ad_click_feed", records)
+        job = TrendAnomalies(Store(spark, str(tmp_path / "store")))
+        alerts = job.catch_up(watch_folder(spark, str(tmp_path / "feed"), "ad_click_feed"))
+        return alerts.select("click_hour", "kind").collect()
+
+    on_time = [ad_record(n, n * 60_000) for n in range(56 * 60) if n // 60 != 52]
+    delayed = [ad_record(n, n * 60_000, lag_ms=(56 * 60 - n) * 60_000) for n in range(52 * 60, 53 * 60)]
+    assert alerts_after("0.parquet", on_time) == [("2024-01-24 12", "drop")]
+    assert alerts_after("1.parquet", delayed) == []
+
+
 def test_the_day_after_a_surge_is_no_drop(spark):
     hourly = spark.range(96).selectExpr("'n' AS area", "'1' AS adid", "id AS hour", "if(id = 60, 900, 20) AS clicks")
     steady_ads = spark.range(96).selectExpr("'n'", "'2'", "id", "2000")
-    alerts = unusual_hours(hourly.union(steady_ads), ["area", "adid"], ["area"], 0, range(96))
+    hourly, series = hourly.union(steady_ads), ["area", "adid"]
+    alerts = unusual_counts(hourly, alert_expectations(hourly, series, ["area"], 0, range(96)), series, 0)
     assert alerts.select("adid", "hour", "kind").collect() == [("1", 60, "surge")]

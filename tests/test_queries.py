@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoptrail.queries.catalog import QUERIES, defining_sql
-from tests.support import Result, assert_matches_sql, assert_same_rows, data_folder, run_sql, selected, started
+from tests.support import Result, ShopFolders, assert_matches_sql, assert_same_rows, run_sql, selected, started
 
 STATED = [name for name in QUERIES if defining_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
@@ -13,7 +13,7 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 
 @pytest.fixture(scope="module")
 def folders(odd_shop, empty_shop):
-    return {"odd": odd_shop, "sample": data_folder("sf0.001"), "empty": empty_shop}
+    return ShopFolders("sf0.001", odd=odd_shop, empty=empty_shop)
 
 
 @pytest.fixture(scope="module")
