@@ -33,3 +33,10 @@ def stored_table(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Read a table of a job's store as of its last commit; the job may be running."""
     store = Store(spark, args.store)
     return _save_or_return(store.read(store.table(args.table)), args)
+
+
+@commands.add("stale-paths", "store")
+def stale_paths(spark: SparkSession, args: Arguments) -> None:
+    """List the folders and files that a stopped job's store no longer needs."""
+    for path in Store(spark, args.store).stale_paths():
+        print(path)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,12 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self.uri} already exists")
 
+    def names(self) -> Iterator[str]:
+        """The names directly inside this folder, one at a time."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern. The others never reach Python."""
         hadoop_path = getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")

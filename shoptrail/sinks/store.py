@@ -13,7 +13,7 @@ import copy
 import json
 import threading
 from collections import defaultdict, deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
@@ -121,7 +121,7 @@ class Store:
         self._in_change = True
         try:
             change()
-            commit = (self.root / f"commits/{self.commit_number:020d}.json").create_text(json.dumps(self._state))
+            commit = (self.root / self._commit_file).create_text(json.dumps(self._state))
             self._superseded.append((self.commit_number + 1, commit))
         except BaseException:
             self._state = before
@@ -141,6 +141,17 @@ class Store:
             raise LookupError(f"{self.root.uri} has no table {name}; it has {sorted(known)}")
         return Table(**{**known[name], "keys": tuple(known[name]["keys"])})
 
+    def stale_paths(self) -> Iterator[str]:
+        """The folders and commit files that the last commit does not need. Ask only while no writer is running.
+
+        A store never removes what an earlier run wrote, so this is the list for whoever looks after the storage.
+        """
+        in_use = {part["folder"] for parts in self._state["tables"].values() for part in parts}
+        in_use.add(self._commit_file)
+        for parent in [*self._state["definitions"], "commits"] if self.commit_number else []:
+            paths = (f"{parent}/{name}" for name in (self.root / parent).names())
+            yield from (f"{self.root.uri}/{path}" for path in paths if path not in in_use)
+
     def is_empty(self, table: Table) -> bool:
         return not self._parts(table)
 
@@ -185,6 +196,10 @@ class Store:
             self._state["tables"][table.name] = self._parts(table) + written
         return _visible(table, self._scan(table, written))
 
+    @property
+    def _commit_file(self) -> str:
+        return f"commits/{self.commit_number:020d}.json"
+
     def _versioned(self, table: Table, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
         version = self._state["versions"][table.name] = self._state["versions"].get(table.name, 0) + 1
         rows = rows.withColumn("_cleared", F.lit(False))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from random import Random
 
@@ -124,3 +125,19 @@ def test_merging_folders_keeps_the_rows_and_frees_the_space(spark, tmp_path, mon
     assert content(store, SUMS) == sorted((*key, amount) for key, amount in sums.items() if amount)
     assert len(list((tmp_path / "sums").iterdir())) <= 6
     assert len(list((tmp_path / "commits").glob("*.json"))) == 2
+
+
+def test_a_store_is_complete_without_its_stale_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    for _ in range(5):
+        put(Store(spark, str(tmp_path / "store")), SUMS, (1, "a", 1))
+    stale = [path.rpartition("/")[2] for path in Store(spark, str(tmp_path / "store")).stale_paths()]
+    shutil.copytree(tmp_path / "store", tmp_path / "lean", ignore=shutil.ignore_patterns(*stale))
+    assert [len(list((tmp_path / "lean").glob(pattern))) for pattern in ("sums/*", "commits/*.json")] == [2, 1]
+    assert content(Store(spark, str(tmp_path / "lean")), SUMS) == [(1, "a", 5)]
+
+
+def test_a_first_batch_of_another_origin_is_no_replay(store):
+    put(store, SUMS, (1, "a", 1), writer="job", origin="query 1")
+    with pytest.raises(RuntimeError, match="from query 1, and not from query 2"):
+        put(store, SUMS, (1, "a", 1), writer="job", origin="query 2")
