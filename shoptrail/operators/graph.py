@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import counted_join, lookup_join
-from shoptrail.scratch import materialize, materialize_measuring, materialize_spread, release
+from shoptrail.scratch import in_few_files, materialize, materialize_measuring, materialize_spread, release
 
 # How many steps of an iteration are planned together before the lineage is cut.
 STEPS_PER_CUT = 5
@@ -24,9 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("a") != F.col("b"))
     links = edges.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct()
     is_star_node = (F.col("parents") == 0) | ((F.col("parents") == 1) & (F.col("degree") == 1))
-    links = materialize(links)
+    links, link_count = materialize_measuring(links, F.count("*"))
     while True:
-        nodes, unsettled = materialize_measuring(_neighbourhoods(links), F.count_if(~is_star_node))
+        nodes = in_few_files(_neighbourhoods(links), 2 * link_count)
+        nodes, unsettled = materialize_measuring(nodes, F.count_if(~is_star_node))
         if not unsettled:
             centres = nodes.where(F.col("parents") == 0).select("least", (F.col("degree") + 1).alias("size"))
             return lookup_join(nodes, centres, ["least"]).select("node", F.col("least").alias("component"), "size")
@@ -36,11 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least_parents = raised.groupBy("child").agg(F.min("parent").alias("least"))
         moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
         last_pass = (links, nodes)
-        links = materialize(
+        links = (
             lookup_join(raised, least_parents, ["child"])
             .select(moved.alias("child"), F.col("least").alias("parent"))
             .distinct()
         )
+        links = materialize(in_few_files(links, link_count))
         release(*last_pass)
 
 

@@ -17,6 +17,8 @@ from shoptrail.session import shuffle_partitions
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+ROWS_PER_FILE = 50_000
+
 _run_folders: dict[tuple[str, str], str] = {}
 _stored_in: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
@@ -60,6 +62,11 @@ def release(*stored: DataFrame) -> None:
         _stored_in.pop(rows).remove()
 
 
+def in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
+    """Narrow rows, known to number ``at_most``, in no more parts than they fill; a tiny file costs as much as any."""
+    return rows.coalesce(at_most // ROWS_PER_FILE + 1)
+
+
 def materialize_spread(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, in even parts for all tasks: for rows that are small but cause much work each."""
     return materialize(rows.repartition(shuffle_partitions(rows.sparkSession)))
