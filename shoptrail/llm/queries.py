@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def read_corpus_table(spark: SparkSession, data: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{table}.parquet")
 
 
+def defining_sql(query: str) -> str:
+    """The DuckDB statement in ``sql/`` that states a query's exact columns in the plainest way."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text("utf-8")
+
+
 def repetition_quality(spark: SparkSession, data: str) -> DataFrame:
     """Each document's repetition measures, and whether the quality rules keep it."""
     judged = judge_quality(_texts(spark, data))

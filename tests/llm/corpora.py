@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
-from importlib import resources
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +12,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.llm.queries import defining_sql
 from tests.support import assert_same_rows, data_folder
 
 SYLLABLES = "ka lo mi ren tu sha vel dor pin gra zu nef ö é".split()
@@ -66,5 +66,5 @@ def assert_agrees_with_sql(result: DataFrame, name: str, scale: str = "sf0.001")
     """Compare the columns that the query's SQL states."""
     with duckdb.connect() as database:
         database.read_parquet(f"{data_folder(scale)}/documents.parquet").create_view("documents")
-        expected = database.sql((resources.files("shoptrail.llm") / "sql" / f"{name}.sql").read_text("utf-8"))
+        expected = database.sql(defining_sql(name))
         assert_same_rows(result.select(*expected.columns).collect(), expected.fetchall())
