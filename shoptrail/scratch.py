@@ -85,12 +85,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A chain of materialized steps then needs the executors' disks for its largest step, not for all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 @contextmanager

@@ -226,11 +226,13 @@ def test_result_of_many_batches_in_order_of_arrival(ordered_replays, pruning_que
 class MeasuringStore(Store):
     """Counts the rows that lookups have to scan: all but those that a filter on the files rules out."""
 
-    scanned = 0
+    def __init__(self, spark, path):
+        super().__init__(spark, path)
+        self.scans = []
 
     def read(self, table, matching=None, skipping=None):
         has_period = matching is not None and table.period in matching.columns
-        self.scanned += super().read(table, matching.select(table.period) if has_period else None, skipping).count()
+        self.scans.append(super().read(table, matching.select(table.period) if has_period else None, skipping).count())
         return super().read(table, matching, skipping)
 
 
@@ -267,7 +269,7 @@ def rows_scanned(request, spark, empty_shop, tmp_path_factory):
             job.result = lambda: None
             sources = [watch_folder(spark, str(folder / table), table) for table in streamed]
             job.catch_up(AdOrderJoin.both_feeds(*sources) if len(sources) == 2 else sources[0])
-        return store.scanned
+        return sum(store.scans)
 
     root = tmp_path_factory.mktemp("growth")
     with started(run, [(*case, history) for case in selected(request, "growing") for history in (100, 1000)]) as runs:
