@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +34,10 @@ BUCKET_SHINGLES = 1 << 21
 # Texts are handled in blocks, in which two bytes name a set. Only those travel with its shingles.
 _BLOCK_BYTES = ROW_BYTES << 16
 
-# A shingle is hot if so many texts of one batch hold it. The hottest are broadcast and never meet in one bucket;
-# any beyond the bound are counted like the rest.
+# A shingle is hot if so many texts of a batch hold it, and those make up this share of all shingles. The hottest
+# are broadcast and never meet in one bucket; any beyond the bound are counted like the rest.
 _HOT_HOLDERS = 8
+_MIN_HOT_SHARE = 1e-7
 MAX_HOT_SHINGLES = 100_000
 
 # A shingle's place in the order of rarity holds its count, on a log scale, above this bit. Hot shingles come last.
@@ -64,14 +65,20 @@ def find_neighbourhoods(
 ) -> DataFrame:
     """The ``tag`` and ``region`` of every set that may link with another; ``hot`` holds :func:`hot_shingles`."""
     spark = texts.sparkSession
-    hottest = hot.groupBy("shingle").agg(F.sum("holders").alias("holders")).orderBy(F.desc("holders"), "shingle")
+    hottest = (
+        hot.groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"))
+        .where(F.col("holders") >= _MIN_HOT_SHARE * total_shingles)
+        .orderBy(F.desc("holders"), "shingle")
+    )
     hot_list = spark.sparkContext.broadcast(hottest.limit(MAX_HOT_SHINGLES).toArrow()["shingle"].to_numpy()[::-1])
     buckets = max(-(-total_shingles // BUCKET_SHINGLES), shuffle_partitions(spark))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         hot_index = pd.Index(hot_list.value)
-        for block in slices(batches, "text", _BLOCK_BYTES):
-            yield from _parcels(ShingleSets.of_texts(texts_of(block), shingle_words), hot_index, buckets)
+        first_block = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(slices(batches, "text", _BLOCK_BYTES), first_block):
+            yield from _parcels(ShingleSets.of_texts(texts_of(batch), shingle_words), block, hot_index, buckets)
 
     # The fixed order makes a task that is run again cut the same blocks, and it brings copies into one.
     parcels = map_partitions(texts.sortWithinPartitions(F.xxhash64("text")), post, _PARCEL)
@@ -83,14 +90,14 @@ def find_neighbourhoods(
     return connected_components(stars).select(F.col("node").alias("tag"), F.col("component").alias("region"))
 
 
-def _parcels(sets: ShingleSets, hot_index: pd.Index, buckets: int) -> Iterator[Columns]:
+def _parcels(sets: ShingleSets, block: int, hot_index: pd.Index, buckets: int) -> Iterator[Columns]:
     """A block's distinct sets as one packed row per bucket: 32-bit shingle ``keys`` and their ``holders``.
 
     Two shingles with one key only make a neighbourhood larger. One more row, in a negative bucket, is not
     counted: it has the ranks of the block's hot shingles, and the ``tags`` and ``sizes`` of its sets.
     """
     tags, firsts = np.unique(tags_of(sets.ids()), return_index=True)
-    sizes, block = sets.sizes[firsts], xxhash.xxh3_64_intdigest(tags) >> 1
+    sizes = sets.sizes[firsts]
     holders = np.repeat(np.arange(len(tags), dtype=np.uint16), sizes)
     shingles = sets.shingles[ranges(sets.bounds[firsts], sizes)].view(np.int64)
     hot_ranks = hot_index.get_indexer(shingles).astype(np.int32)
@@ -140,7 +147,7 @@ def _rarest_shingles(parcels: pa.Table, similarity: Fraction) -> Columns:
     places |= np.repeat(np.maximum(parcels["bucket"].to_numpy(), 0) % (1 << 24), np.diff(bounds))
     least_overlap = -(-sizes * similarity.numerator // similarity.denominator)
     shared = np.bincount(holders, minlength=len(tags))
-    reach = np.maximum(shared - least_overlap + 1, 0)
+    reach = np.clip(shared - least_overlap + 1, 0, shared)
     wanted = np.flatnonzero(reach[holders])
     ordered = places[wanted][np.lexsort((places[wanted], holders[wanted]))]
     rarest = ordered[ranges(bounds_of(shared * (reach > 0))[:-1], reach)]

@@ -56,7 +56,7 @@ LEFT_OUT = {"quality_rules": [*range(len(ODD_TEXTS)), None], "jaccard_join": [50
 @pytest.fixture(scope="module")
 def results(request, spark):
     def run(name, table):
-        ids, texts = zip(*ROWS) if table == "odd" else ((), ())
+        ids, texts = {"odd": zip(*ROWS), "blank": ([1, 2, None], [None, "", " "]), "empty": ([], [])}[table]
         extras = {"lang": F.lit(None).cast("string"), "source": F.lit("s"), "n_chars": F.lit(None).cast("long")}
         docs = documents(spark, texts, ids).coalesce(2).withColumns(extras | dict.fromkeys(CLASHING, F.lit("mine")))
         if name in OPERATORS:
@@ -91,6 +91,11 @@ def test_a_stage_keeps_the_rows_that_it_has_no_reason_to_drop(rows, name):
     assert name == STAGES[-1][0] or tuple(rows[0]) == DOCUMENT_COLUMNS
 
 
+@pytest.mark.parametrize(("name", "table"), [(name, "blank") for name in OPERATORS])
+def test_a_corpus_without_a_word_keeps_its_rows(rows):
+    assert len(rows) == 3
+
+
 @pytest.mark.parametrize(("name", "table"), [(name, "empty") for name in (*OPERATORS, *dict(STAGES))])
 def test_no_rows_give_no_rows(rows):
     assert rows == []
