@@ -23,7 +23,7 @@ from shoptrail.llm.regression import LinearClassifier, SparseRows, softmax
 from shoptrail.llm.terms import TermCounts, Terms
 from shoptrail.llm.toxicity_voters import FixedVoters, MinedVoters
 from shoptrail.operators.joins import counted_join, lookup_join
-from shoptrail.scratch import materialize, materialize_spread
+from shoptrail.scratch import materialize, materialize_measuring, materialize_spread
 
 # Lexicons are mined from at most so many labelled rows. The classifier learns from those and as many of any kind.
 SAMPLE_ROWS = 15_000
@@ -149,7 +149,7 @@ class _Ballot:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame | None, sample_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of the labelled rows and of the rows of any kind that have the least hashes."""
+    """The ``text`` and ``label`` of up to ``sample_rows`` labelled rows and as many of any kind, drawn by hash."""
     id_number = F.col("doc_id").cast("long").alias("doc_id")
     keys = docs.select(id_number, row_key()).distinct()
     if labels is None:
@@ -157,7 +157,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame | None, sample_rows: int
     else:
         by_id = labels.groupBy(id_number).agg(F.max(F.col("toxic").cast("double")).alias("label"))
         keys = lookup_join(keys, by_id, ["doc_id"], "left")
-    ordered = materialize(keys.select("row_key", "label")).orderBy(F.xxhash64("row_key"))
-    chosen = ordered.where(F.col("label").isNotNull()).limit(sample_rows).union(ordered.limit(sample_rows)).distinct()
+    keys, counts = materialize_measuring(keys.select("row_key", "label"), F.array(F.count("*"), F.count("label")))
+
+    def draw(rows: DataFrame, count: int) -> DataFrame:
+        """Thinning by hash first keeps the number of rows that meet for the limit bounded too."""
+        ticket = F.xxhash64("row_key")
+        return rows.where(F.pmod(ticket, F.lit(count + 1)) < 2 * sample_rows).orderBy(ticket).limit(sample_rows)
+
+    chosen = draw(keys, counts[0]).union(draw(keys.where(F.col("label").isNotNull()), counts[1])).distinct()
     sample = counted_join(docs.select(row_key(), "text"), chosen, 2 * sample_rows, ["row_key"])
     return materialize_spread(sample.dropDuplicates(["row_key"]).select("text", "label"))
