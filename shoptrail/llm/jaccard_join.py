@@ -16,7 +16,7 @@ from shoptrail.llm.shingle_sets import ShingleSets
 from shoptrail.llm.voronoi import TASK_SETS, join_regions
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.joins import lookup_join
-from shoptrail.scratch import materialize, materialize_measuring, releasing_shuffles
+from shoptrail.scratch import in_few_files, materialize, materialize_measuring, releasing_shuffles
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -60,18 +60,23 @@ def _classify(docs: DataFrame, shingle_words: int, similarity: float, task_sets:
     earliest = F.min_by("row_key", F.struct(F.col("row_key.doc_id").isNull(), "row_key"))
     texts = docs.select("doc_id", "text")
     with releasing_shuffles(docs.sparkSession):
-        members, total = materialize_measuring(_describe(texts, shingle_words), F.sum("n_shingles"))
-        points = materialize(
+        totals = F.array(F.count("*"), F.sum("n_shingles"))
+        members, (count, total) = materialize_measuring(_describe(texts, shingle_words), totals)
+
+        def store(by_set: DataFrame) -> DataFrame:
+            return materialize(in_few_files(by_set, count))
+
+        points = store(
             members.where(F.col("n_shingles") > 0)
             .groupBy("set_id", "tag")
             .agg(F.count("*").alias("copies"), earliest.alias("row_key"))
         )
         hot = members.select(F.inline("hot"))
         regions = find_neighbourhoods(texts.select("text"), hot, total or 0, shingle_words, threshold)
-        candidates = pick_rows(texts, materialize(points.join(regions, "tag")))
+        candidates = pick_rows(texts, store(points.join(regions, "tag")))
         links = join_regions(_with_shingles(candidates, shingle_words), threshold, task_sets)
         components = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-        points = materialize(
+        points = store(
             points.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
             .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
             .select(

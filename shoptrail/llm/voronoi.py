@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from enum import IntEnum
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from shoptrail.llm.batches import Columns, map_groups
 from shoptrail.llm.shingle_sets import ShingleSets
 from shoptrail.llm.words import mix
 from shoptrail.operators.joins import lookup_join
-from shoptrail.scratch import materialize, materialize_measuring
+from shoptrail.scratch import in_few_files, materialize, materialize_measuring
 
 # A task takes up to this many sets and shingles from either side of a region.
 TASK_SETS = 512
@@ -57,17 +56,19 @@ def join_regions(sets: DataFrame, similarity: Fraction, task_sets: int = TASK_SE
     Links are summed up, never listed. The rows (``set_id``, ``root``) connect exactly what the links connect,
     and a set's ``links`` add up to the copies of all other sets that it links with.
     """
-    rows = materialize(sets.select("region", F.lit(Role.MEMBER.value).alias("role"), "set_id", "copies", "shingles"))
-    found = []
-    for depth in count():
-        compared = rows.where(F.col("role") != Role.CORE.value)
-        crowded, remaining = materialize_measuring(_crowded_regions(compared, task_sets), F.count("*"))
-        fitting = lookup_join(compared, crowded, ["region"], "left_anti")
-        joined = map_groups(fitting, ["region"], partial(_join_in_task, similarity=similarity), _LINK_ROWS)
-        found.append(materialize(joined.unionByName(_core_links(rows)) if depth else joined))
+    rows = sets.select("region", F.lit(Role.MEMBER.value).alias("role"), "set_id", "copies", "shingles")
+    is_core, settled = F.col("role") == Role.CORE.value, []
+    while True:
+        rows, count = materialize_measuring(rows, F.count("*"))
+        crowded = in_few_files(_crowded_regions(rows.where(~is_core), task_sets), count)
+        crowded, remaining = materialize_measuring(crowded, F.count("*"))
         if not remaining:
-            return reduce(DataFrame.unionByName, found)
-        rows = materialize(_split_crowded(lookup_join(compared, crowded, ["region"]), float(1 - similarity)))
+            break
+        settled.append(lookup_join(rows, crowded, ["region"], "left_anti"))
+        rows = _split_crowded(lookup_join(rows, crowded, ["region"]), float(1 - similarity))
+    rows = reduce(DataFrame.unionByName, settled, rows)
+    joined = map_groups(rows.where(~is_core), ["region"], partial(_join_in_task, similarity=similarity), _LINK_ROWS)
+    return materialize(joined.unionByName(_core_links(rows.where(is_core))))
 
 
 def split_region(
@@ -169,6 +170,7 @@ def _split_chunk(chunk: pa.Table, radius: float) -> Columns:
 
 
 def _join_in_task(group: pa.Table, similarity: Fraction) -> Columns:
+    group = group.sort_by("set_id")
     roles = group["role"].to_numpy()
     region = {Role(role): np.flatnonzero(roles == role) for role in np.unique(roles)}
     if Role.MEMBER not in region and len(region) < 2:
@@ -192,8 +194,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         roots = least[least]
 
 
-def _core_links(rows: DataFrame) -> DataFrame:
-    cores = rows.where(F.col("role") == Role.CORE.value).select("region", "set_id", "copies")
+def _core_links(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("region").agg(F.min("set_id").alias("root"), F.sum("copies").alias("total"))
     links = F.col("total") - F.col("copies")
     return lookup_join(cores, totals, ["region"]).select("set_id", "root", links.alias("links"))
