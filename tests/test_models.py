@@ -217,10 +217,13 @@ def test_similar_products_foresee_later_comparisons_as_well_as_best_sellers(spar
     neighbours = similar_products(earlier, read_table(spark, folder, "product_info"))
     listed = set(map(tuple, neighbours.select("product_id", "similar_product_id").collect()))
     best_sellers = f"""
-        WITH products AS (
-            SELECT click_product_id AS id, mode(click_category_id) AS category, count(DISTINCT session_id) AS audience
+        WITH filed AS (
+            SELECT click_product_id AS id, coalesce(click_category_id, -1) AS under, count(DISTINCT session_id) AS n
             FROM {table} WHERE action_time < '{LEARN_BEFORE}' AND id IN (SELECT product_id FROM product_info)
-            GROUP BY 1)
+            GROUP BY 1, 2 HAVING n > 0),
+        products AS (
+            SELECT id, first(under ORDER BY under = -1, n DESC, under) AS category, sum(n) AS audience
+            FROM filed GROUP BY id)
         SELECT own.id, other.id
         FROM products own JOIN products other ON own.category = other.category AND own.id <> other.id
         QUALIFY row_number() OVER (PARTITION BY own.id ORDER BY other.audience DESC, other.id) <= 5"""
