@@ -35,7 +35,8 @@ _COUNTING_BYTES = 8 << 20
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and shape of each word, A to Z lowered, and of one end token per text; and the texts' bounds."""
     words = Words.between_spaces(pc.ascii_lower(texts))
-    first, second, last = (words.data[at].astype(np.uint32) for at in (words.starts, words.starts + 1, words.ends - 1))
+    places = (words.starts, np.minimum(words.starts + 1, words.ends - 1), words.ends - 1)
+    first, second, last = (words.data[place].astype(np.uint32) for place in places)
     shapes = (mix(first << 16 | second << 8 | last) % _SHAPES).astype(np.uint16)
     ends = words.bounds[1:]
     tokens = np.insert(words.hashes.view(np.int64), ends, _END_TOKEN)

@@ -54,7 +54,7 @@ def test_training_across_partitions_equals_training_in_one_place(spark):
 
 @pytest.mark.parametrize("max_frequent_words", [0, 300])
 def test_counts_and_base_scores_are_exact_however_few_words_are_broadcast(strained, max_frequent_words):
-    texts = ODD_TEXTS * 2 + [prose(n) for n in range(30)]
+    texts = ODD_TEXTS * 2 + ["a a\ta\na"] + [prose(n) for n in range(30)]
     tokens = [[*words_of(text, lower=True), None] for text in texts]
     counts = Counter(token for key, some in enumerate(tokens) if key % 5 != 1 for token in some)
     total = counts.total() + 0.5 * (len(counts) + 1)
