@@ -47,6 +47,8 @@ class WordCache:
         self._uses = uses
         found = self._lists.take(codes)
         self._shrink()
+        # The cache outlives its task in an idle worker, which should not also sit on the freed hash table.
+        pa.default_memory_pool().release_unused()
         return found.values.to_numpy(), found.offsets.to_numpy().astype(np.int64), text_bounds
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
