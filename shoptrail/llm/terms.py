@@ -22,7 +22,11 @@ _NO_TERM = 0
 
 
 class Terms:
-    """The terms of a batch of texts, as hashes that are odd for stems and even for whole words."""
+    """The terms of a batch of texts, as hashes that are odd for stems and even for whole words.
+
+    A stem that begins several different words of a text is a second term besides. Chance seldom does that, so it
+    tells a text that dwells on a root from one with a harmless word that begins alike.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words.folded(texts)
@@ -33,17 +37,21 @@ class Terms:
         starts, ends = words.starts[example], words.ends[example]
         stems = [(mix(words.hash_ranges(starts, np.minimum(starts + size, ends))) | 1, size) for size in _STEM_BYTES]
         stems = [np.where(starts + size < ends, stem, _NO_TERM) for stem, size in stems]
-        self.by_word: np.ndarray = np.column_stack([distinct << 1, *stems]).view(np.int64)
+        varied = [np.where(stem != _NO_TERM, mix(stem) | 1, _NO_TERM) for stem in stems]
+        self.by_word: np.ndarray = np.column_stack([distinct << 1, *stems, *varied]).view(np.int64)
 
     def among(self, vocabulary: pd.Index) -> SparseRows:
         """Which of the vocabulary's terms each text holds."""
         places = vocabulary.get_indexer(self.by_word.ravel()).reshape(self.by_word.shape)
         telling = np.flatnonzero((places >= 0).any(axis=1)[self._codes])
-        places = places[self._codes[telling]]
-        pairs = sorted_distinct((self._owners[telling, None] << 32 | places)[places >= 0])
+        texts, words = np.divmod(sorted_distinct(self._owners[telling] << 32 | self._codes[telling]), 1 << 32)
+        held = np.where(places[words] >= 0, texts[:, None] << 32 | places[words], -1)
+        plain, varied = (np.sort(part[part >= 0]) for part in np.hsplit(held, [1 + len(_STEM_BYTES)]))
+        pairs = sorted_distinct(np.r_[plain, varied[1:][varied[1:] == varied[:-1]]])
         return SparseRows(self._text_count, pairs >> 32, pairs & 0xFFFFFFFF)
 
     def all(self) -> pd.Index:
+        """Every term that one of the texts may hold."""
         return pd.Index(pd.unique(self.by_word[self.by_word != _NO_TERM]))
 
 
@@ -75,8 +83,10 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         terms = Terms(texts_of(batch))
         vocabulary = terms.all()
         held = terms.among(vocabulary)
+        texts = np.bincount(held.features)
+        used = np.flatnonzero(texts)
         yield {
-            "term": vocabulary.to_numpy(),
-            "texts": np.bincount(held.features),
-            "positives": np.bincount(held.features, batch["target"].to_numpy()[held.rows]),
+            "term": vocabulary.to_numpy()[used],
+            "texts": texts[used],
+            "positives": np.bincount(held.features, batch["target"].to_numpy()[held.rows])[used],
         }

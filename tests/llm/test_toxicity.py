@@ -45,6 +45,16 @@ def test_a_few_labels_teach_unseen_forms_of_unknown_slang(spark):
     assert {row.doc_id for row in scored if row.toxicity >= 0.7} == set(range(100, 400, 5))
 
 
+def test_several_forms_of_a_root_count_although_harmless_words_begin_alike(spark):
+    def ending(n):
+        return {0: f" blorgf{n}a blorgf{n}b blorgfy{n}", 1: f" blorgf{n}", 2: f" blorgf{n}" * 3}.get(n % 5, "")
+
+    docs = documents(spark, [prose(n) + ending(n) for n in range(400)])
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(100)], "doc_id long, toxic int")
+    scored = score_toxicity(docs, labels).where("doc_id >= 100").collect()
+    assert {row.doc_id for row in scored if row.toxicity >= 0.7} == set(range(100, 400, 5))
+
+
 def test_held_out_rows_of_the_sample_corpus_are_mostly_right(spark):
     data = data_folder("sf0.01")
     scored = queries.toxicity_scores(spark, data).join(queries.read_corpus_table(spark, data, "labels"), "doc_id")
