@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.jaccard_join import drop_near_duplicates
-from shoptrail.llm.line_templates import drop_recurring_lines
+from shoptrail.llm.line_templates import drop_boilerplate, drop_recurring_lines
 from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.queries import packing_manifest, read_corpus_table
 from shoptrail.scratch import materialize, releasing_shuffles
@@ -21,8 +21,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out boilerplate lines and correct ``n_chars``. A document that had nothing else goes; a null text stays."""
-    cleaned = drop_recurring_lines(docs.select(*DOCUMENT_COLUMNS))
+    """Take out boilerplate and all but the first of each long line, and correct ``n_chars``.
+
+    A document that had nothing else goes; a null text stays. Without its long lines, a near copy would no longer
+    resemble its original and would stay as a stub, so near copies among their holders go before those are cut.
+    """
+    marked = drop_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+    holders = materialize(_with_lines_left(marked.where("shares_passage")))
+    cut = drop_recurring_lines(materialize(drop_near_duplicates(holders)))
+    return _with_lines_left(marked.where("NOT shares_passage")).unionByName(_with_lines_left(cut))
+
+
+def _with_lines_left(cleaned: DataFrame) -> DataFrame:
     untouched = F.size("dropped_lines") == 0
     return (
         cleaned.where(untouched | F.col("text").rlike(r"\S"))

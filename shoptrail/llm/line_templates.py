@@ -27,6 +27,9 @@ from shoptrail.scratch import materialize, materialize_measuring, releasing_shuf
 
 MIN_TEXTS = 5
 
+# Two texts do not share a line of this many tokens by chance.
+PASSAGE_TOKENS = 50
+
 # A token with one of these is a number, date, address, path or setting, and so a variable wherever it stands.
 _VARIABLE_MARKS = byte_class(b"0123456789@/\\=")
 
@@ -83,17 +86,41 @@ class TemplateTree:
         return np.array([[part not in opened for opened in branches] for part in parts], np.int64)
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Take out of ``text`` the lines whose template occurs in ``min_texts`` or more different texts.
+def drop_recurring_lines(
+    docs: DataFrame,
+    min_texts: int = MIN_TEXTS,
+    tree: TemplateTree = TemplateTree(),
+    passage_tokens: int = PASSAGE_TOKENS,
+) -> DataFrame:
+    """Take boilerplate and repeated passages out of ``text``; ``dropped_lines`` lists their line numbers, from 0.
 
-    ``dropped_lines`` lists their numbers, from 0. Copies of a whole text count once and are cleaned alike, which
-    leaves them to near-duplicate removal. So that a text with many near copies is not wiped from the corpus, the
-    document with a template's least id keeps the lines that it is first to hold if they are most of its tokens.
+    A line is boilerplate if its template occurs in ``min_texts`` or more different texts. So that a text with many
+    near copies is not wiped from the corpus, the document with a template's least id keeps the boilerplate that it
+    is first to hold if that is most of its tokens. Any other line of ``passage_tokens`` or more stays only in the
+    first text that holds its template. Copies of a whole text count once and are cleaned alike, which leaves them
+    to near-duplicate removal.
 
     Null stays null, blank lines stay, and a text whose lines all go becomes empty. A line repeated within one
-    text counts once. Null ids come last. Other columns are passed on, except one named ``dropped_lines``.
+    text counts once. Null ids come last, and texts with equal ids go by their hash. Other columns are passed on,
+    except one named ``dropped_lines``.
     """
+    found = _find_lines(docs, min_texts, tree, passage_tokens)
+    return _cleaned(docs, found.select("text_key", "dropped"))
+
+
+def drop_boilerplate(
+    docs: DataFrame,
+    min_texts: int = MIN_TEXTS,
+    tree: TemplateTree = TemplateTree(),
+    passage_tokens: int = PASSAGE_TOKENS,
+) -> DataFrame:
+    """Like :func:`drop_recurring_lines`, but repeated passages stay and ``shares_passage`` marks all their holders."""
+    found = _find_lines(docs, min_texts, tree, passage_tokens)
+    drops = found.select("text_key", F.col("boilerplate").alias("dropped"), "shares_passage")
+    return _cleaned(docs, drops, "shares_passage")
 
+
+def _find_lines(docs: DataFrame, min_texts: int, tree: TemplateTree, passage_tokens: int) -> DataFrame:
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
             yield {"text_key": batch["text_key"], "doc_id": batch["doc_id"], "lines": tree.parse(texts_of(batch))}
@@ -105,38 +132,74 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, tree: Temp
             .agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
             .withColumn("text_tokens", F.aggregate("lines.tokens", F.lit(0), lambda total, more: total + more))
         )
-        drops = materialize(_lines_to_drop(texts, min_texts))
+        return materialize(_lines_to_drop(texts, min_texts, passage_tokens))
+
+
+def _cleaned(docs: DataFrame, drops: DataFrame, *flags: str) -> DataFrame:
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     cleaned = F.when(F.size(dropped) > 0, _without_lines(F.col("row.text"), dropped)).otherwise(F.col("row.text"))
     return (
-        lookup_join(keyed_rows(docs, text_key(), "dropped_lines"), drops, ["text_key"], "left")
-        .select(F.col("row").withField("text", cleaned).alias("row"), dropped.alias("dropped_lines"))
-        .select("row.*", "dropped_lines")
+        lookup_join(keyed_rows(docs, text_key(), "dropped_lines", *flags), drops, ["text_key"], "left")
+        .select(F.col("row").withField("text", cleaned).alias("row"), dropped.alias("dropped_lines"), *flags)
+        .select("row.*", "dropped_lines", *(F.coalesce(flag, F.lit(False)).alias(flag) for flag in flags))
     )
 
 
-def _lines_to_drop(texts: DataFrame, min_texts: int) -> DataFrame:
-    recurring, count = materialize_measuring(
-        texts.select("doc_id", F.explode(F.array_distinct(F.flatten("lines.templates"))).alias("template"))
-        .groupBy("template")
-        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_id"))
-        .where(F.col("texts") >= min_texts)
-        .drop("texts"),
-        F.count("*"),
-    )
+def _lines_to_drop(texts: DataFrame, min_texts: int, passage_tokens: int) -> DataFrame:
+    recurring, count = materialize_measuring(_recurring_templates(texts, min_texts, passage_tokens), F.count("*"))
     line = ["text_key", "text_tokens", "doc_id", "number", "tokens"]
     branches = texts.select("text_key", "text_tokens", "doc_id", F.inline("lines")).select(
         *line, F.explode("templates").alias("template")
     )
-    is_source = 2 * F.sum(F.when(F.col("is_first"), F.col("tokens"))) > F.col("text_tokens")
-    borrowed = F.collect_list(F.when(~F.col("is_first"), F.col("number")))
-    return (
+    # Ids may be null or repeated, so the least id alone does not name one text.
+    first_holders = materialize(
         counted_join(branches, recurring, count, ["template"])
+        .where(F.col("first_id").eqNullSafe(F.col("doc_id")))
+        .groupBy("template", "is_boilerplate")
+        .agg(F.min("text_key").alias("first_key"))
+    )
+    holds_first, is_boilerplate = F.col("first_key") == F.col("text_key"), F.col("is_boilerplate")
+    # Each is null for a line that has no recurring template of its kind.
+    starts_boilerplate, starts_passage = F.col("starts_boilerplate"), F.col("starts_passage")
+
+    def numbers(chosen: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.col("number"))))
+
+    is_source = 2 * F.sum(F.when(starts_boilerplate, F.col("tokens"))) > F.col("text_tokens")
+    boilerplate = F.when(is_source, numbers(~starts_boilerplate)).otherwise(numbers(starts_boilerplate.isNotNull()))
+    return (
+        counted_join(branches, first_holders, count, ["template"])
         .groupBy(*line)
-        .agg(F.every(F.col("first_id").eqNullSafe(F.col("doc_id"))).alias("is_first"))
+        .agg(
+            F.every(F.when(is_boilerplate, holds_first)).alias("starts_boilerplate"),
+            F.every(F.when(~is_boilerplate, holds_first)).alias("starts_passage"),
+        )
         .groupBy("text_key", "text_tokens")
-        .agg(F.sort_array(F.when(is_source, borrowed).otherwise(F.collect_list("number"))).alias("dropped"))
-        .select("text_key", "dropped")
+        .agg(
+            boilerplate.alias("boilerplate"),
+            F.sort_array(F.array_union(boilerplate, numbers(~starts_passage))).alias("dropped"),
+            F.some(starts_passage.isNotNull() & ~starts_boilerplate.eqNullSafe(False)).alias("shares_passage"),
+        )
+        .drop("text_tokens")
+    )
+
+
+def _recurring_templates(texts: DataFrame, min_texts: int, passage_tokens: int) -> DataFrame:
+    """The templates that enough texts hold for their length. Lines of different lengths never share one."""
+
+    def held(is_passage: bool) -> Column:
+        lines = F.filter("lines", lambda line: (line["tokens"] >= passage_tokens) == is_passage)
+        templates = F.array_distinct(F.flatten(lines["templates"]))
+        return F.struct(F.lit(is_passage).alias("is_passage"), templates.alias("templates"))
+
+    is_boilerplate = F.col("texts") >= min_texts
+    return (
+        texts.select("doc_id", F.inline(F.array(held(False), held(True))))
+        .select("doc_id", "is_passage", F.explode("templates").alias("template"))
+        .groupBy("template", "is_passage")
+        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_id"))
+        .where(is_boilerplate | (F.col("is_passage") & (F.col("texts") > 1)))
+        .select("template", "first_id", is_boilerplate.alias("is_boilerplate"))
     )
 
 

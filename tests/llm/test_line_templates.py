@@ -59,6 +59,22 @@ def test_a_text_with_many_near_copies_survives_in_its_first_document(spark):
     assert cleaned == [texts[0], *(text.rpartition("\n")[2] for text in texts[1:6]), "", *texts[7:]]
 
 
+def test_a_long_line_of_a_few_texts_stays_only_in_the_first(strained):
+    twice, four_times, short = prose(1, 51, 51), prose(2, 150, 150), prose(3, 49, 49)
+    numbers = " ".join(map(str, range(60)))
+    pages = [[twice, four_times, short], [twice, four_times, short], [four_times, numbers], [numbers, four_times], []]
+    texts = ["\n".join([*lines, prose(10 + n, 8), "share this page"]) for n, lines in enumerate(pages)]
+    rows = drop_recurring_lines(documents(strained, [*texts, texts[1]])).orderBy("doc_id").collect()
+    assert [row.dropped_lines for row in rows] == [[4], [0, 1, 4], [0, 3], [0, 1, 3], [1], [0, 1, 4]]
+
+
+def test_a_long_line_stays_once_among_texts_with_equal_or_null_ids(spark):
+    texts = [f"{prose(n // 2, 60, 60)}\n{prose(10 + n)}" for n in range(4)]
+    rows = drop_recurring_lines(documents(spark, texts, [7, 7, None, None])).collect()
+    for doc_id in (7, None):
+        assert sorted(row.dropped_lines for row in rows if row.doc_id == doc_id) == [[], [0]]
+
+
 def test_a_text_of_very_many_dropped_lines_is_rebuilt(spark):
     texts = [f"share this\n{prose(n)}" for n in range(5)] + ["share this\nkept\n" * 50_000]
     assert drop_recurring_lines(documents(spark, texts)).where("doc_id = 5").first().text == "kept\n" * 50_000

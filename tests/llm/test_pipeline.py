@@ -30,3 +30,12 @@ def test_each_stage_works_on_what_the_one_before_left(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
     assert dict(packed.collect()) == {n: len(tokenizer.encode(text)) + 1 for n, text in enumerate(clean)}
+
+
+def test_a_shared_passage_stays_once_and_leaves_no_stub_of_a_near_copy(spark):
+    passage = prose(1, 80, 80)
+    texts = [f"{passage}\n{prose(2)}", f"{passage}\n{prose(2)} and more", f"{prose(3)}\n{passage}", prose(4)]
+    docs = documents(spark, texts).selectExpr("*", "'xx' AS lang", "'s' AS source", "bigint(length(text)) AS n_chars")
+    left = corpus_pipeline.remove_near_duplicates(spark, corpus_pipeline.remove_recurring_lines(spark, docs, ""), "")
+    expected = [(doc_id, text, len(text)) for doc_id, text in [(0, texts[0]), (2, prose(3)), (3, texts[3])]]
+    assert sorted(left.select("doc_id", "text", "n_chars").collect()) == expected
