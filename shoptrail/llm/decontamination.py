@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Columns, map_partitions, map_texts, slices, texts_of
 from shoptrail.llm.identity import ROW_KEY_TYPE, keyed_rows, row_key
 from shoptrail.llm.ragged import to_lists
+from shoptrail.llm.shingle_index import ROUNDING, ShingleIndex
 from shoptrail.llm.simhash import HammingIndex, fingerprint, window_fingerprints
 from shoptrail.llm.words import Words
 from shoptrail.operators.joins import lookup_join
@@ -30,7 +31,7 @@ class LeakSearch:
 
     Items of fewer than ``min_item_words`` words occur in any corpus by chance and are not evidence of a leak.
     The benchmark is broadcast in blocks of about ``block_shingles``, with one pass over the corpus for each.
-    The work per window grows with the block and steeply with ``radius``; 3 is enough for verbatim copies.
+    The work per window grows with the block and steeply with ``radius``; any radius finds the same items.
     """
 
     shingle_words: int = 2
@@ -46,7 +47,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     Case and punctuation are ignored. Every window of an item's size, rounded down by at most a fifth so that
     items share sizes, gets a SimHash. Those within the radius of the item's start or end are all found, and
     each is verified by the weighted Jaccard similarity of the item and the passage of its full length there.
-    A shingle weighs less the more items hold it, so a phrase that opens every question proves little.
+    A shingle weighs less the more items hold it, so a phrase that opens every question proves little. Edits can
+    move a fingerprint any distance, so an index of shingles adds all other passages that reach ``min_similarity``.
 
     A match has ``similarity``, ``item_id``, and ``first_word`` (from 0) and ``n_words`` of its best passage,
     the earliest on ties; the best match comes first. A null or empty text, or one shorter than every window,
@@ -104,17 +106,41 @@ class _ItemBlock:
         """The fields of the best match by the places of text and item."""
         shingles, bounds = Words.folded(texts).shingles(self.search.shingle_words)
         best: dict[tuple[int, int], tuple] = {}
-        for text, item, start in sorted(self._candidates(shingles, bounds)):
+
+        def is_settled(text: int, item: int) -> bool:
+            return (text, item) in best and best[text, item][1] == 1
+
+        def verify(text: int, item: int, first: int, end: int, least: float) -> None:
             item_id, wanted = self.items[item]
-            so_far = best[text, item][1] if (text, item) in best else 0.0
-            if so_far < 1:
-                first, end = max(start, bounds[text]), min(start + len(wanted), bounds[text + 1])
-                similarity = self._similarity(Counter(wanted), Counter(shingles[first:end].view(np.int64).tolist()))
-                if similarity > so_far and similarity >= self.search.min_similarity:
-                    n_words = end - first + self.search.shingle_words - 1
-                    best[text, item] = (item_id, similarity, first - bounds[text], n_words)
+            first, end = max(first, bounds[text]), min(end, bounds[text + 1])
+            similarity = self._similarity(Counter(wanted), Counter(shingles[first:end].view(np.int64).tolist()))
+            _, so_far, earlier_word, _ = best.get((text, item), (None, 0.0, 0, 0))
+            if similarity >= least and (similarity, bounds[text] - first) > (so_far, -earlier_word):
+                n_words = end - first + self.search.shingle_words - 1
+                best[text, item] = (item_id, similarity, first - bounds[text], n_words)
+
+        for text, item, start in sorted(self._candidates(shingles, bounds)):
+            if not is_settled(text, item):
+                verify(text, item, start, start + len(self.items[item][1]), self.search.min_similarity)
+        for text, item, first, end in self._shingle_index.stretches(shingles, bounds):
+            if not is_settled(text, item):
+                for start, stop, least in self._passages(item, shingles[first:end].view(np.int64).tolist()):
+                    verify(text, item, first + start, first + stop, least)
         return best
 
+    def _passages(self, item: int, stretch: list[int]) -> Iterator[tuple[int, int, float]]:
+        """The start and end of the passages of a stretch that may match, and the similarity that each must reach."""
+        wanted = self.items[item][1]
+        shared = Counter(wanted) & Counter(stretch)
+        if self._total_weight(shared.elements()) < self._needed_weights[item] - ROUNDING:
+            return
+        margin = np.zeros(len(wanted))
+        weights = [self._weight(shingle) if shingle in shared else 0 for shingle in stretch]
+        totals = np.cumsum(np.concatenate([margin, weights, margin]))
+        least = self.search.min_similarity * self._total_weight(wanted) - ROUNDING
+        for end in np.flatnonzero(totals[len(wanted) :] - totals[: -len(wanted)] >= least).tolist():
+            yield end - len(wanted), end, self.search.min_similarity
+
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """Each text and item with near fingerprints, and where the item would start among the shingles."""
         candidates = set()
@@ -136,6 +162,21 @@ class _ItemBlock:
             either += weight * most
         return common / either
 
+    def _weight(self, shingle: int) -> float:
+        return math.log1p(self.item_count / self.holders.get(shingle, 1))
+
+    def _total_weight(self, shingles: Iterable[int]) -> float:
+        return sum(map(self._weight, shingles))
+
+    @cached_property
+    def _needed_weights(self) -> list[float]:
+        """The least weight that a match shares with each item."""
+        return [self.search.min_similarity * self._total_weight(shingles) for _, shingles in self.items]
+
+    @cached_property
+    def _shingle_index(self) -> ShingleIndex:
+        return ShingleIndex([shingles for _, shingles in self.items], self._weight, self._needed_weights)
+
     @cached_property
     def _indexes(self) -> dict[int, tuple[HammingIndex, list[tuple[int, int]]]]:
         """By window size, the fingerprints of the items' first and last windows, and the item and offset of each."""

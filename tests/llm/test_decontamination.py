@@ -60,6 +60,15 @@ def test_most_edited_items_are_found_and_a_shared_opening_is_no_leak(spark):
     assert all(match.item_id == match.doc_id and 0.85 < match.similarity < 1 for match in matches)
 
 
+def test_every_edited_item_that_is_similar_enough_is_found(spark):
+    sizes_and_changes = [(15, 1), (20, 2), (30, 3), (40, 4)] * 30
+    items = [prose(n, size) for n, (size, _) in enumerate(sizes_and_changes)]
+    leaks = [edited(items[n], changes, n) for n, (_, changes) in enumerate(sizes_and_changes)]
+    texts = [f"{prose(200 + n, n % 7)} {leak} {prose(400 + n, n % 5)}" for n, leak in enumerate(leaks)]
+    flagged = flag_contamination(documents(spark, texts), benchmark_of(spark, items))
+    assert dict(flagged.select("doc_id", "matches.item_id").collect()) == {n: [n] for n in range(len(items))}
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not flag_contamination(documents(spark, [prose(1)]), benchmark_of(spark, [])).first().contaminated
 
