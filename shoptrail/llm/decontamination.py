@@ -1,4 +1,4 @@
-"""Benchmark decontamination: finding test items, verbatim or lightly edited, anywhere inside the documents."""
+"""Benchmark decontamination: finding test items, verbatim, edited or in part, anywhere inside the documents."""
 
 from __future__ import annotations
 
@@ -29,7 +29,10 @@ _MATCH_FIELDS = ("item_id", "similarity", "first_word", "n_words")
 class LeakSearch:
     """How items are looked for.
 
-    Items of fewer than ``min_item_words`` words occur in any corpus by chance and are not evidence of a leak.
+    Items of fewer than ``min_item_words`` words match only verbatim and whole. Of a longer one, a verbatim excerpt
+    of at least that length matches too if it holds the share ``min_similarity`` of the item's weight. From
+    ``excerpt_words`` on, it needs only that share of what so many words weigh if no other item holds them.
+
     The benchmark is broadcast in blocks of about ``block_shingles``, with one pass over the corpus for each.
     The work per window grows with the block and steeply with ``radius``; any radius finds the same items.
     """
@@ -39,6 +42,7 @@ class LeakSearch:
     min_similarity: float = 0.6
     min_item_words: int = 6
     block_shingles: int = 250_000
+    excerpt_words: int = 20
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -48,11 +52,12 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     items share sizes, gets a SimHash. Those within the radius of the item's start or end are all found, and
     each is verified by the weighted Jaccard similarity of the item and the passage of its full length there.
     A shingle weighs less the more items hold it, so a phrase that opens every question proves little. Edits can
-    move a fingerprint any distance, so an index of shingles adds all other passages that reach ``min_similarity``.
+    move a fingerprint any distance, so an index of shingles adds all other passages that reach ``min_similarity``,
+    and the excerpts that :class:`LeakSearch` describes. The similarity of an excerpt is its share of the item.
 
     A match has ``similarity``, ``item_id``, and ``first_word`` (from 0) and ``n_words`` of its best passage,
-    the earliest on ties; the best match comes first. A null or empty text, or one shorter than every window,
-    is clean, as is everything against an empty benchmark. Repeated rows and items give each match once.
+    the earliest on ties; the best match comes first. A null or empty text is clean, as is everything
+    against an empty benchmark. Repeated rows and items give each match once.
     Input columns with the two names are replaced.
     """
     match = F.struct("similarity", "item_id", "first_word", "n_words")
@@ -74,38 +79,61 @@ def _find_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) ->
 
     def shingle(texts: pa.Array) -> Columns:
         words = Words.folded(texts)
-        return {"n_words": np.diff(words.bounds), "shingles": to_lists(*words.shingles(search.shingle_words))}
+        return {
+            "n_words": np.diff(words.bounds),
+            "shingles": to_lists(*words.shingles(search.shingle_words)),
+            "whole": to_lists(*words.shingles(max(search.min_item_words, 1))),
+        }
 
+    # A short item is one shingle of all its words.
+    is_short = F.col("n_words") < search.min_item_words
+    shingles = F.when(is_short, F.col("whole")).otherwise(F.col("shingles")).alias("shingles")
+    measures = "n_words long, shingles array<long>, whole array<long>"
     items, (item_count, total) = materialize_measuring(
-        map_texts(benchmark.select("item_id", "text").distinct(), shingle, "n_words long, shingles array<long>")
-        .where(F.col("n_words") >= max(search.min_item_words, 1))
-        .select("item_id", "shingles"),
-        F.array(F.count("*"), F.coalesce(F.sum(F.size("shingles")), F.lit(0))),
+        map_texts(benchmark.select("item_id", "text").distinct(), shingle, measures)
+        .where(F.col("n_words") > 0)
+        .select("item_id", "n_words", shingles),
+        F.array(F.count(F.when(~is_short, 1)), F.coalesce(F.sum(F.size("shingles")), F.lit(0))),
     )
     each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
-    holders = items.select(each_shingle).groupBy("shingle").count().where(F.col("count") > 1)
+    holders = items.where(~is_short).select(each_shingle).groupBy("shingle").count().where(F.col("count") > 1)
     blocks = max(-(-total // search.block_shingles), 1)
     found = []
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == number)
         shared = holders.join(block.select(each_shingle), "shingle", "left_semi")
-        found.append(_search(docs, block, _ItemBlock(block.collect(), dict(shared.collect()), item_count, search)))
+        found.append(_search(docs, block, _ItemBlock.of(block.collect(), dict(shared.collect()), item_count, search)))
     return reduce(DataFrame.unionByName, found)
 
 
 @dataclass(frozen=True)
 class _ItemBlock:
-    """Items as (id, shingles), and how many of all ``item_count`` items hold those shingles that several hold."""
+    """Items as (id, shingles), and how many of all ``item_count`` items hold those shingles that several hold.
+
+    ``short_items`` has the others by their number of words and their hash, as (place, id) with places below 0.
+    """
 
     items: list[tuple[object, list[int]]]
+    short_items: dict[int, dict[int, list[tuple[int, object]]]]
     holders: dict[int, int]
     item_count: int
     search: LeakSearch
 
+    @classmethod
+    def of(cls, rows: Iterable[tuple], holders: dict[int, int], item_count: int, search: LeakSearch) -> _ItemBlock:
+        items, short_items = [], defaultdict(dict)
+        for place, (item_id, n_words, shingles) in enumerate(rows):
+            if n_words < search.min_item_words:
+                short_items[n_words].setdefault(shingles[0], []).append((-1 - place, item_id))
+            else:
+                items.append((item_id, shingles))
+        return cls(items, short_items, holders, item_count, search)
+
     def matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple]:
         """The fields of the best match by the places of text and item."""
-        shingles, bounds = Words.folded(texts).shingles(self.search.shingle_words)
-        best: dict[tuple[int, int], tuple] = {}
+        words = Words.folded(texts)
+        shingles, bounds = words.shingles(self.search.shingle_words)
+        best = self._short_matches(words)
 
         def is_settled(text: int, item: int) -> bool:
             return (text, item) in best and best[text, item][1] == 1
@@ -128,6 +156,18 @@ class _ItemBlock:
                     verify(text, item, first + start, first + stop, least)
         return best
 
+    def _short_matches(self, words: Words) -> dict[tuple[int, int], tuple]:
+        found: dict[tuple[int, int], tuple] = {}
+        for n_words, by_hash in self.short_items.items():
+            runs, bounds = words.shingles(n_words)
+            runs = runs.view(np.int64)
+            starts = np.flatnonzero(np.isin(runs, np.fromiter(by_hash, np.int64)))
+            texts = np.searchsorted(bounds, starts, "right") - 1
+            for text, first_word, run in zip(texts.tolist(), (starts - bounds[texts]).tolist(), runs[starts].tolist()):
+                for item, item_id in by_hash[run]:
+                    found.setdefault((text, item), (item_id, 1.0, first_word, n_words))
+        return found
+
     def _passages(self, item: int, stretch: list[int]) -> Iterator[tuple[int, int, float]]:
         """The start and end of the passages of a stretch that may match, and the similarity that each must reach."""
         wanted = self.items[item][1]
@@ -140,6 +180,11 @@ class _ItemBlock:
         least = self.search.min_similarity * self._total_weight(wanted) - ROUNDING
         for end in np.flatnonzero(totals[len(wanted) :] - totals[: -len(wanted)] >= least).tolist():
             yield end - len(wanted), end, self.search.min_similarity
+        for start, end in _common_runs(wanted, stretch):
+            n_words = end - start + self.search.shingle_words - 1
+            enough = self._needed_weights[item] - ROUNDING if n_words >= self.search.excerpt_words else least
+            if n_words >= self.search.min_item_words and self._total_weight(stretch[start:end]) >= enough:
+                yield start, end, 0.0
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """Each text and item with near fingerprints, and where the item would start among the shingles."""
@@ -171,7 +216,8 @@ class _ItemBlock:
     @cached_property
     def _needed_weights(self) -> list[float]:
         """The least weight that a match shares with each item."""
-        return [self.search.min_similarity * self._total_weight(shingles) for _, shingles in self.items]
+        excerpt = max(self.search.excerpt_words - self.search.shingle_words + 1, 1) * math.log1p(self.item_count)
+        return [self.search.min_similarity * min(self._total_weight(shingles), excerpt) for _, shingles in self.items]
 
     @cached_property
     def _shingle_index(self) -> ShingleIndex:
@@ -191,6 +237,19 @@ class _ItemBlock:
         }
 
 
+def _common_runs(item: list[int], stretch: list[int]) -> Iterator[tuple[int, int]]:
+    """The start and end in the stretch of each run that the item holds too and that no longer one covers."""
+    offsets = defaultdict(list)
+    for offset, shingle in enumerate(item):
+        offsets[shingle].append(offset)
+    lengths: dict[int, int] = {}
+    for place, shingle in enumerate([*stretch, None]):
+        longest = max(lengths.values(), default=0)
+        lengths = {offset: lengths.get(offset - 1, 0) + 1 for offset in offsets.get(shingle, ())}
+        if longest and longest >= max(lengths.values(), default=0):
+            yield place - longest, place
+
+
 def _window_size(shingles: int) -> int:
     """Round down to 7, 9, 11, 13, 15, 19, 23, ...: four sizes per doubling, and odd, so that votes never tie."""
     dropped_bits = max((shingles + 1).bit_length() - 3, 0)

@@ -69,6 +69,18 @@ def test_every_edited_item_that_is_similar_enough_is_found(spark):
     assert dict(flagged.select("doc_id", "matches.item_id").collect()) == {n: [n] for n in range(len(items))}
 
 
+def test_excerpts_and_short_items_are_found_inside_other_text(spark):
+    items = [prose(1, 59), prose(2, 300), prose(3, 15), prose(4, 5), prose(5, 3)]
+    leaked = [(0, 10, 40), (0, 39, 20), (1, 137, 20), (2, 2, 10), (3, 0, 5), (4, 0, 3)]
+    harmless = [(1, 137, 19), (3, 0, 4)]
+    excerpts = [" ".join(items[item].split()[first : first + size]) for item, first, size in leaked + harmless]
+    docs = documents(spark, [f"{prose(20, 400)} {excerpt} {prose(21, 400)}" for excerpt in excerpts])
+    flagged = flag_contamination(docs, benchmark_of(spark, items)).orderBy("doc_id").collect()
+    shares = [pytest.approx((size - 1) / (len(items[item].split()) - 1)) for item, _, size in leaked]
+    expected = [[(share, item, 400, size)] for share, (item, _, size) in zip(shares, leaked)]
+    assert [[tuple(match) for match in row.matches] for row in flagged] == [*expected, [], []]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not flag_contamination(documents(spark, [prose(1)]), benchmark_of(spark, [])).first().contaminated
 
