@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div
-from shoptrail.functions.times import HOUR_SECONDS, epoch_second
+from shoptrail.functions.times import epoch_second
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.products import audiences, product_clicks
@@ -14,19 +14,16 @@ from shoptrail.plans.visits import is_timed
 from shoptrail.scratch import materialize
 
 NEARBY_SECONDS = 600
-NEARBY_CLICKS = 5
 
 # However well comparisons agree, the category's audience stays worth at least one of them.
 MAX_AFFINITY = 0.5
 
 
-def similar_products(
-    visits: DataFrame, catalogue: DataFrame, count: int = 5, nearby_clicks: int = NEARBY_CLICKS
-) -> DataFrame:
+def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) -> DataFrame:
     """For each clicked product of the catalogue, the products of its category that shoppers compare it with.
 
-    A session compares two products that it clicks in one category within ten minutes and ``nearby_clicks``
-    of each other. ``similarity`` estimates the share of a product's comparisons that go to the other one.
+    A session compares two products that it clicks in one category within ten minutes of each other.
+    ``similarity`` estimates the share of a product's comparisons that go to the other one.
     Every comparison counts, but the shares are shrunk towards those of the category's audience, as strongly
     as the data call for: a product with little evidence gets the best sellers, with 0 ``sessions``.
     """
@@ -40,7 +37,7 @@ def similar_products(
     products = materialize(_with_audience_shares(materialize(products)))
     others = products.select(F.col("product_id").alias("similar_product_id"), "category", F.col("share").alias("prior"))
 
-    compared = lookup_join(_compared_products(clicks, nearby_clicks), products.drop("share"), ["product_id"])
+    compared = lookup_join(_compared_products(clicks), products.drop("share"), ["product_id"])
     compared = materialize(lookup_join(compared, others, ["similar_product_id", "category"]))
     best_first = [F.desc("prior"), "similar_product_id"]
     bestsellers = top_per_group(others, ["category"], best_first, count + 1).drop("ranking")
@@ -88,21 +85,23 @@ def _affinity(compared: DataFrame) -> float:
     return min(max(affinity.first()[0] or 0.0, 0.0), MAX_AFFINITY)
 
 
-def _compared_products(clicks: DataFrame, nearby_clicks: int) -> DataFrame:
+def _compared_products(clicks: DataFrame) -> DataFrame:
     """Both directions of each pair of nearby clicks, with the number of ``sessions`` that make it.
 
-    A trail is sorted hour by hour, so a hot one is spread out. Its first minutes of an hour also join the hour before.
+    A trail's clicks are folded per product and ten-minute slot, so repeats make no pairs and a hot trail is spread
+    out. A product meets all others of its slot, and those of the next whose first click is near its own last one.
     """
-    own_hour, reaching_hour = (floor_div(F.col("second") - back, HOUR_SECONDS) for back in (0, NEARBY_SECONDS))
-    in_order = Window.partitionBy("trail", "hour").orderBy("second", "product_id")
-    later = [F.lead(F.struct("second", "product_id"), ahead + 1).over(in_order) for ahead in range(nearby_clicks)]
+    slots = materialize(
+        clicks.where(F.col("second").isNotNull())
+        .groupBy("trail", floor_div(F.col("second"), NEARBY_SECONDS).alias("slot"), "product_id")
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    )
+    reached_from = F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot")
+    later = slots.select("trail", reached_from, F.struct("product_id", "first").alias("other"))
     product, other = F.col("product_id"), F.col("other.product_id")
     counted = (
-        clicks.withColumn("hour", F.explode(F.sequence(reaching_hour, own_hour)))
-        .withColumn("later", F.array(*later))
-        .where(F.col("hour") == own_hour)
-        .withColumn("other", F.explode("later"))
-        .where((other != product) & (F.col("other.second") - F.col("second") <= NEARBY_SECONDS))
+        lookup_join(slots, later, ["trail", "slot"])
+        .where((other != product) & F.col("other.first").between(F.col("first"), F.col("last") + NEARBY_SECONDS))
         .groupBy(F.least(product, other).alias("a"), F.greatest(product, other).alias("b"))
         .agg(F.count_distinct("trail").alias("sessions"))
     )

@@ -249,6 +249,17 @@ def test_products_that_sessions_compare_come_first(spark, tmp_path):
     assert_same_rows(nearest.select("product_id", "similar_product_id").collect(), [(p, p ^ 1) for p in range(20)])
 
 
+def test_all_products_clicked_within_ten_minutes_are_compared(spark, tmp_path):
+    clicks = [*((product, 590 + product) for product in range(12)), (0, 5), (12, 1190), (13, 1201), (14, 1802), (15, 0)]
+    times = [(product, f"2024-01-05 10:{second // 60:02}:{second % 60:02}") for product, second in clicks]
+    rows = [visit("s", time, click_product_id=product, click_category_id=1) for product, time in times * 2]
+    tables = {"user_visit_action": rows, "product_info": [{"product_id": product} for product in range(16)]}
+    folder = write_shop(tmp_path, tables)
+    listed = similar_products(*(read_table(spark, folder, table) for table in tables), count=15).where("sessions > 0")
+    expected = {(a, b, 1) for a, at in clicks for b, then in clicks if a != b and abs(at - then) <= 600}
+    assert_same_rows(listed.select("product_id", "similar_product_id", "sessions").collect(), list(expected))
+
+
 def test_alerts_name_the_planted_surge_and_drop_in_any_batches(spark, tmp_path):
     """Two ads that are three times as busy by day as by night; one surges on the third day, one falls silent."""
     random, feed = Random(2), []
