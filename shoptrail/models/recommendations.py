@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import array_literal
 from shoptrail.functions.numbers import floor_div
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import lookup_join, shuffled_join
 from shoptrail.operators.ordered import OrderedGroups, position
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.products import audiences, product_clicks
@@ -37,15 +37,15 @@ def recommend(visits: DataFrame, learn_before: str, count: int = 10) -> DataFram
     clicked = materialize(clicks.groupBy("user_id", "product_id").agg(F.max("category").alias("category")))
     products = materialize_spread(audiences(clicked))
     interests = materialize(
-        lookup_join(clicked.drop("category"), products, ["product_id"])
+        shuffled_join(clicked.drop("category"), products, ["product_id"])
         .groupBy("user_id", "category")
         .agg(F.count("*").alias("products"))
     )
     members = materialize(_likeliest_groups(interests, _tastes(interests, _founders(interests))))
     charts = _charts(products, _tastes(interests, members))
 
-    candidates = lookup_join(_with_places(members, F.col("products") + count), charts, ["group", "place"])
-    unclicked = candidates.join(clicked, ["user_id", "product_id"], "left_anti")
+    candidates = shuffled_join(_with_places(members, F.col("products") + count), charts, ["group", "place"])
+    unclicked = shuffled_join(candidates, clicked, ["user_id", "product_id"], "left_anti")
     return top_per_group(unclicked, ["user_id"], ["place"], count).select("user_id", "ranking", "product_id")
 
 
@@ -67,7 +67,7 @@ def _tastes(interests: DataFrame, members: DataFrame) -> DataFrame:
     """Per category, its ``size`` and in ``shares`` the part of each group's interest that goes to it."""
     by_group = [F.sum(F.when(F.col("group") == group, _interest()).otherwise(0)) for group in range(TASTE_GROUPS)]
     categories, (shop_size, *group_sizes) = materialize_measuring(
-        lookup_join(interests, members.select("user_id", "group"), ["user_id"])
+        shuffled_join(interests, members.select("user_id", "group"), ["user_id"])
         .groupBy("category")
         .agg(F.sum("products").alias("size"), F.array(*by_group).alias("by_group")),
         F.struct(F.sum("size"), *[F.sum(F.get("by_group", group)) for group in range(TASTE_GROUPS)]),

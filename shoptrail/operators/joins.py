@@ -24,6 +24,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_spread")
 
 
+def shuffled_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` of two tables that both grow with the data, so that neither may pass through the driver.
+
+    Spark judges a side by its compressed files and ignores rows that are exploded from them. Left to itself,
+    it broadcasts tables that take hundreds of times its threshold in memory.
+    """
+    return lookup_join(facts, lookup.hint("merge"), keys, how)
+
+
 def optional_lookup(facts: DataFrame, lookup: DataFrame, key: str, wanted: Column) -> DataFrame:
     """A left join that looks up only the ``wanted`` rows. The others, which often share one key, are spread evenly."""
     facts = facts.withColumn("_spread", F.when(wanted, F.xxhash64(key)).otherwise(F.xxhash64(key, *facts.columns)))

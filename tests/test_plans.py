@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join
-from shoptrail.queries import ads, visits
+from shoptrail.queries import ads, learned, visits
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.scratch import materialize
 from shoptrail.sources.schemas import conform
@@ -67,6 +67,20 @@ def test_a_hot_key_is_split_even_if_the_other_side_was_grouped_by_it(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_recommendations_broadcast_no_table_of_users_or_products(spark, odd_shop, monkeypatch):
+    def explain_and_store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    plans = []
+    for module in ("scratch", "models.recommendations"):
+        monkeypatch.setattr(f"shoptrail.{module}.materialize", explain_and_store)
+    result = learned.product_recommendations(spark, odd_shop)
+    assert result.collect()
+    for plan in [*plans, plan_of(result)]:
+        assert not re.search(r"BroadcastHashJoin \[[^\]]*(user_id|product_id|place)#", plan)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
