@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterable, Sequence
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,13 @@ from shoptrail.plans.ad_records import ad_clicks
 from shoptrail.plans.ads import shop_orders
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import StatefulAdJob
-from shoptrail.streaming.state import with_keyed_state
+from shoptrail.streaming.state import folded, numbered, shard, with_keyed_state
 
 CONVERSION_SECONDS = 1800
 
-# A user's state is cut into slots of this length, so that a batch loads only the time that it touches.
+# The users' state is cut into slots of this length, so that a batch loads only the time that it touches.
 SLOT_SECONDS = 4 * HOUR_SECONDS
+SHARDS_PER_SLOT = 64
 
 AD_CONVERSIONS = Table(
     "ad_conversions",
@@ -55,14 +54,8 @@ class AdOrderJoin(StatefulAdJob):
         reached_slots = F.explode(F.sequence(_slot(second - CONVERSION_SECONDS), _slot(second)))
         orders = source.where(F.col("buyer").isNotNull()).select("buyer", reached_slots, F.lit(None), second, second)
         events = clicks.union(orders).toDF("userid", "slot", "adid", "first", "last")
-        return with_keyed_state(
-            events.withColumn("events", F.lit(1).cast("bigint")),
-            ["userid", "slot"],
-            {"events": "sum"},
-            _match_orders,
-            "adid: string, first: bigint, last: bigint, events: bigint",
-            AD_CONVERSIONS.columns,
-        )
+        counted = events.select("*", shard("userid", SHARDS_PER_SLOT), F.lit(1).cast("bigint").alias("events"))
+        return with_keyed_state(counted, ["slot", "shard"], _count_events, _match_orders, AD_CONVERSIONS.columns)
 
     def publish(self, changed: DataFrame) -> None:
         self.store.write(AD_CONVERSIONS, changed)
@@ -75,16 +68,29 @@ def _slot(second: Column) -> Column:
     return floor_div(second, SLOT_SECONDS)
 
 
-def _match_orders(_: tuple, known: Sequence[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+def _count_events(events: pa.Table) -> pa.Table:
+    return folded(events, {"events": "sum"})
+
+
+def _match_orders(known: pa.Table | None, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
     """An event without an ad is an order. Emits what each ad's two counts gain."""
-    events = Counter({(adid, first, last): count for adid, first, last, count in known})
-    clicked, converted = Counter(), Counter()
-    for adid, first, last, count in arrived:
-        events[adid, first, last] += count
-        clicked[adid] += count
-    orders = sorted(second for adid, second, _ in events if adid is None)
-    for adid, first, last in list(events):
-        if adid is not None and bisect_left(orders, first) < bisect_right(orders, last):
-            converted[adid] += events.pop((adid, first, last))
-    gains = [(adid, clicked[adid], converted[adid]) for adid in clicked | converted if adid is not None]
-    return [(*event, count) for event, count in events.items()], gains
+    events = arrived if known is None else pa.concat_tables([arrived, known])
+    is_click = events["adid"].is_valid().to_numpy()
+    is_new = is_click & (np.arange(len(events)) < len(arrived))
+    converts = is_click & _has_order_in_range(events, is_click)
+    counts = events["events"].to_numpy()
+    gains = pa.table({"adid": events["adid"], "clicks": counts * is_new, "converted_clicks": counts * converts})
+    return _count_events(events.filter(~converts)), folded(gains.filter(is_new | converts), AD_CONVERSIONS.combine)
+
+
+def _has_order_in_range(events: pa.Table, is_click: np.ndarray) -> np.ndarray:
+    """For each event, whether its user's next order from its ``first`` second on comes by its ``last``."""
+    user, first, last = numbered(events["userid"]), events["first"].to_numpy(), events["last"].to_numpy()
+    in_time = np.lexsort((~is_click, first, user))
+    is_order = ~is_click[in_time]
+    orders, orders_before = in_time[is_order], np.cumsum(is_order) - is_order
+    has_next = orders_before < len(orders)
+    event, order = in_time[has_next], orders[orders_before[has_next]]
+    found = np.zeros(len(events), bool)
+    found[event] = (user[order] == user[event]) & (first[order] <= last[event])
+    return found

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,10 @@ from shoptrail.functions.times import HOUR_MS, MINUTE_MS
 from shoptrail.plans.ad_records import ad_clicks, is_later_than
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import StatefulAdJob
-from shoptrail.streaming.state import with_keyed_state
+from shoptrail.streaming.state import folded, shard, with_keyed_state
 
 QUIET_MS = 5 * MINUTE_MS
+USER_SHARDS = 4_096
 
 RUNS = Table(
     "click_runs",
@@ -25,6 +29,10 @@ RUNS = Table(
     period="end_ms",
 )
 
+_RUN_COLUMNS = {"userid": pa.string(), "start_ms": pa.int64(), "end_ms": pa.int64(), "clicks": pa.int64()}
+_KEPT_RUNS = pa.schema({**_RUN_COLUMNS, "ads": pa.list_(pa.string())})
+_EMITTED_RUNS = pa.schema({**_RUN_COLUMNS, "ads": pa.int64()})
+
 
 class ClickRuns(StatefulAdJob):
     """Groups each user's clicks into runs that end after five quiet minutes; clicks over an hour late are dropped.
@@ -43,9 +51,8 @@ class ClickRuns(StatefulAdJob):
             .select("userid", floor_div(F.col("ts_ms"), QUIET_MS).alias("slot"), "adid", F.col("ts_ms").alias("first"))
             .withColumns({"last": F.col("first"), "clicks": F.lit(1).cast("bigint")})
         )
-        folds = {"first": "min", "last": "max", "clicks": "sum"}
-        entry = "start_ms: bigint, end_ms: bigint, clicks: bigint, ads: array<string>"
-        return with_keyed_state(spans, ["userid"], folds, _extend_runs, entry, RUNS.columns)
+        sharded = spans.select("*", shard("userid", USER_SHARDS))
+        return with_keyed_state(sharded, ["shard"], _fold_spans, _extend_shard, RUNS.columns)
 
     def publish(self, changed: DataFrame) -> None:
         self.store.write(RUNS, changed.where(F.col("clicks") > 0), clear=changed.where(F.col("clicks") == 0))
@@ -54,6 +61,34 @@ class ClickRuns(StatefulAdJob):
         return self.store.read(RUNS)
 
 
+def _fold_spans(spans: pa.Table) -> pa.Table:
+    return folded(spans, {"first": "min", "last": "max", "clicks": "sum"})
+
+
+def _extend_shard(known: pa.Table | None, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Extend the runs of the users who clicked. Those of the shard's other users stay as they are."""
+    known = _KEPT_RUNS.empty_table() if known is None else known
+    has_clicked = pc.is_in(known["userid"], arrived["userid"].unique())
+    earlier, kept, emitted = _by_user(known.filter(has_clicked)), [], []
+    for user, spans in _by_user(arrived.drop_columns("shard")).items():
+        runs, changes = _extend_runs((user,), earlier[user], spans)
+        kept += [(user, *run) for run in runs]
+        emitted += changes
+    untouched = known.filter(pc.invert(has_clicked))
+    return pa.concat_tables([untouched, _table(kept, _KEPT_RUNS)]), _table(emitted, _EMITTED_RUNS)
+
+
+def _by_user(rows: pa.Table) -> defaultdict[str, list[tuple]]:
+    users = defaultdict(list)
+    for row in zip(*rows.to_pydict().values()):
+        users[row[0]].append(row[1:])
+    return users
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 @dataclass
 class _Run:
     start: int

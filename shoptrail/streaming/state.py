@@ -1,47 +1,83 @@
-"""Keyed state, kept and checkpointed by Spark, for updates that no built-in aggregate expresses."""
+"""Keyed state, kept and checkpointed by Spark, for updates that no built-in aggregate expresses.
+
+Handing one key's state to Python takes milliseconds, far more than the few rows of a user or session are worth.
+So state is keyed by a :func:`shard` of many of them, and updated column by column.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from shoptrail.shipping import ship_package
 
-# Takes a key, its entries so far and its new rows; returns its entries from now on and the rows to emit.
-Step = Callable[[tuple, Sequence[tuple], Iterable[tuple]], tuple[list[tuple], list[tuple]]]
+# Returns rows of the same columns that stand for all the given ones, and are fewer where that is possible.
+Fold = Callable[[pa.Table], pa.Table]
+
+# Takes a key's entries so far, if any, and its new rows; returns its entries from now on and the rows to emit.
+Step = Callable[[pa.Table | None, pa.Table], tuple[pa.Table, pa.Table]]
+
+# The new rows of a key are folded again whenever they have doubled, from this many on.
+MIN_ROWS_TO_FOLD = 100_000
 
 
-def with_keyed_state(
-    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str], step: Step, entry: str, output: str
-) -> DataFrame:
-    """Run ``step`` for each key that a batch touches. ``entry`` and ``output`` declare the tuples that it returns.
+def shard(owner: str, shards: int) -> Column:
+    """One of ``shards`` numbers for each value of ``owner``. A checkpoint is tied to the count that it began with."""
+    return F.pmod(F.xxhash64(owner), F.lit(shards)).alias("shard")
 
-    Spark combines nothing before it shuffles rows to their state. So rows that differ only in the columns of
-    ``folds`` are first folded where they are read, each by its ``sum``, ``min`` or ``max``, which thins out a hot key.
-    A row reaches ``step`` without its keys, and with the folded columns last.
+
+def with_keyed_state(rows: DataFrame, keys: Sequence[str], fold: Fold, step: Step, output: str) -> DataFrame:
+    """Run ``step`` for each key that a batch touches. ``output`` declares the rows that it emits.
+
+    Spark combines nothing before it shuffles rows to their state. So they first pass through ``fold`` where they
+    are read, which thins out a hot key.
     """
-    cell = [name for name in rows.columns if name not in (*keys, *folds)]
-    rows = rows.select(*keys, *cell, *folds)
-    output_names = StructType.fromDDL(output).names
+    schema = rows.schema.toNullable()
+    columns = to_arrow_schema(schema)
 
-    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folded = pa.table(batch).group_by([*keys, *cell], use_threads=False).aggregate(list(folds.items()))
-            yield from folded.rename_columns(batch.schema.names).to_batches()
+            yield from fold(pa.table(batch)).to_batches()
 
-    def advance(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = (row for frame in frames for row in zip(*(frame[name].tolist() for name in (*cell, *folds))))
-        entries, emitted = step(key, state.get[0] if state.exists else [], arrived)
-        state.update((entries,))
-        if emitted:
-            yield pd.DataFrame(emitted, columns=output_names)
+    def advance(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts, limit = [], MIN_ROWS_TO_FOLD
+        for frame in frames:
+            parts.append(pa.table([frame[name].to_numpy() for name in columns.names], schema=columns))
+            if sum(map(len, parts)) > limit:
+                parts = [fold(pa.concat_tables(parts))]
+                limit = max(limit, 2 * len(parts[0]))
+        known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else None
+        entries, emitted = step(known, pa.concat_tables(parts))
+        state.update((_packed(entries),))
+        if len(emitted):
+            yield emitted.to_pandas(use_threads=False)
 
     ship_package(rows.sparkSession)
-    by_key = rows.mapInArrow(fold, rows.schema.toNullable()).groupBy(*keys)
-    state_columns = f"entries array<struct<{entry}>>"
-    return by_key.applyInPandasWithState(advance, output, state_columns, "update", GroupStateTimeout.NoTimeout)
+    by_key = rows.mapInArrow(thin_out, schema).groupBy(*keys)
+    return by_key.applyInPandasWithState(advance, output, "entries binary", "update", GroupStateTimeout.NoTimeout)
+
+
+def folded(rows: pa.Table, folds: Mapping[str, str]) -> pa.Table:
+    """One row for those that differ only in the columns of ``folds``, with their ``sum``, ``min`` or ``max``."""
+    others = [name for name in rows.column_names if name not in folds]
+    groups = rows.group_by(others, use_threads=False).aggregate(list(folds.items()))
+    return groups.rename_columns([*others, *folds]).select(rows.column_names)
+
+
+def numbered(texts: pa.ChunkedArray) -> np.ndarray:
+    """A number from 0 for each text, the same for equal ones."""
+    return texts.combine_chunks().dictionary_encode().indices.to_numpy()
+
+
+def _packed(entries: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, entries.schema, options=options) as writer:
+        writer.write_table(entries.combine_chunks())
+    return sink.getvalue().to_pybytes()

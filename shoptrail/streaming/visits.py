@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from decimal import Decimal
-from itertools import pairwise
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +13,7 @@ from shoptrail.plans.categories import daily_category_counts, hottest_first
 from shoptrail.plans.visits import timed_actions
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import StatefulJob, refresh_leaders
-from shoptrail.streaming.state import with_keyed_state
-
-# A point of a session is one number that sorts by second and then by page, which takes the lower 64 bits.
-_PAGE_RANGE = 2**64
+from shoptrail.streaming.state import folded, numbered, with_keyed_state
 
 # The scope of the state that joins a session's hours; every other scope is an hour.
 _ACROSS_HOURS = -(2**62)
@@ -65,28 +59,22 @@ class PageDwell(StatefulJob):
 
     A row that lands between two known ones replaces their dwell by two, so a batch books the dwells with its
     rows minus the dwells without them. Spark's state holds the points of each hour of a session, and apart from
-    them the first and last point of its hours; a batch never loads all of a long session. Beside the totals, a
-    histogram of the dwells is stored, because a maximum alone could not be taken back.
+    them the first and last point of its hours; a batch never loads all of a long session.
+    Beside the totals, a histogram of the dwells is stored, because a maximum alone could not be taken back.
     """
 
     name = "page_dwell"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        hour = floor_div(F.col("second"), HOUR_SECONDS)
-        page = F.col("page_id") + F.lit(Decimal(_PAGE_RANGE // 2))
-        point = (F.col("second").cast("decimal(13, 0)") * F.lit(Decimal(_PAGE_RANGE)) + page).cast("decimal(38, 0)")
-        within_hour = F.struct(hour.alias("scope"), point.alias("cell"))
-        across_hours = F.struct(F.lit(_ACROSS_HOURS).alias("scope"), hour.cast("decimal(38, 0)").alias("cell"))
-        cells = timed_actions(source, "session_id", "page_id").select(
+        hour, all_hours = floor_div(F.col("second"), HOUR_SECONDS), F.lit(_ACROSS_HOURS)
+        points = timed_actions(source, "session_id", "page_id").select(
+            F.explode(F.array(hour, all_hours)).alias("scope"),
             "session_id",
-            F.inline(F.array(within_hour, across_hours)),
-            point.alias("first"),
-            point.alias("last"),
+            "second",
+            "page_id",
             F.lit(1).cast("bigint").alias("rows"),
         )
-        folds = {"first": "min", "last": "max", "rows": "sum"}
-        entry = "cell: decimal(38, 0), first: decimal(38, 0), last: decimal(38, 0)"
-        return with_keyed_state(cells, ["session_id", "scope"], folds, _book_dwells, entry, DWELL_HISTOGRAM.columns)
+        return with_keyed_state(points, ["session_id", "scope"], _paths, _book_dwells, DWELL_HISTOGRAM.columns)
 
     def update(self, batch: DataFrame) -> None:
         totals = batch.withColumn("total_dwell_ms", F.col("dwells") * F.col("dwell_ms"))
@@ -99,27 +87,44 @@ class PageDwell(StatefulJob):
         return self.store.read(PAGE_DWELL_TOTALS).join(longest, "page_id")
 
 
-def _book_dwells(key: tuple, known: Sequence[tuple], arrived: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
-    """Widen the scope's cells, and emit how the dwells from each cell to the next one change."""
-    _, scope = key
-    cells = {cell: (first, last) for cell, first, last in known}
-    before, changes = _dwells_between(cells), Counter()
-    for cell, first, last, rows in arrived:
-        if scope != _ACROSS_HOURS:
-            # Each further row on a point adds a dwell of zero and changes no other.
-            changes[_dwell(first, first)] += rows - (cell not in cells)
-        earlier_first, earlier_last = cells.get(cell, (first, last))
-        cells[cell] = (min(first, earlier_first), max(last, earlier_last))
-    changes.update(_dwells_between(cells))
-    changes.subtract(before)
-    return [(cell, *ends) for cell, ends in cells.items()], [(*dwell, gain) for dwell, gain in changes.items() if gain]
-
-
-def _dwells_between(cells: dict[Decimal, tuple[Decimal, Decimal]]) -> Counter:
-    return Counter(_dwell(last, first) for (_, last), (first, _) in pairwise(sorted(cells.values())))
-
-
-def _dwell(point: Decimal, next_point: Decimal) -> tuple[int, int]:
-    """The page of a point and the milliseconds until the next."""
-    second, page = divmod(int(point), _PAGE_RANGE)
-    return page - _PAGE_RANGE // 2, (int(next_point) // _PAGE_RANGE - second) * 1000
+def _paths(points: pa.Table) -> pa.Table:
+    """Each scope's different points by session, second and page; across hours, only each hour's first and last."""
+    scope, second, page, rows = (points[name].to_numpy() for name in ("scope", "second", "page_id", "rows"))
+    session = numbered(points["session_id"])
+    order = np.lexsort((page, second, session, scope))
+    starts = np.flatnonzero(_differs_from_previous(order, scope, session, second, page))
+    different, rows = order[starts], np.add.reduceat(rows[order], starts)
+    opens_hour = _differs_from_previous(different, scope, session, second // HOUR_SECONDS)
+    needed = (scope[different] != _ACROSS_HOURS) | opens_hour | np.roll(opens_hour, -1)
+    return points.drop_columns("rows").take(different[needed]).append_column("rows", pa.array(rows[needed]))
+
+
+def _differs_from_previous(order: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(order), bool)
+    differs[1:] = np.any([column[order[1:]] != column[order[:-1]] for column in columns], axis=0)
+    return differs
+
+
+def _book_dwells(known: pa.Table | None, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Add points to the paths of one scope, and emit how the number of dwells of each page and length changes."""
+    paths = _paths(arrived if known is None else pa.concat_tables([known, arrived]))
+    booked = [_dwells(paths, 1)] if known is None else [_dwells(paths, 1), _dwells(known, -1)]
+    changes = folded(pa.concat_tables(booked), DWELL_HISTOGRAM.combine)
+    return paths, changes.filter(changes["dwells"].to_numpy() != 0)
+
+
+def _dwells(paths: pa.Table, sign: int) -> pa.Table:
+    """The dwells that the scope of ``paths`` accounts for, each counted as ``sign``."""
+    scope, second, page, rows = (paths[name].to_numpy() for name in ("scope", "second", "page_id", "rows"))
+    within_hour = scope[0] != _ACROSS_HOURS
+    goes_on = np.diff(numbered(paths["session_id"])) == 0
+    steps = np.flatnonzero(goes_on & (within_hour | (np.diff(second // HOUR_SECONDS) != 0)))
+    # Each further row on a point adds a dwell of zero and changes no other.
+    repeats = np.flatnonzero(within_hour & (rows > 1))
+    return pa.table(
+        {
+            "page_id": np.append(page[steps], page[repeats]),
+            "dwell_ms": np.append(np.diff(second)[steps] * 1000, np.zeros_like(repeats)),
+            "dwells": np.append(np.ones_like(steps), rows[repeats] - 1) * sign,
+        }
+    )
