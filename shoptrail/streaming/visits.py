@@ -13,7 +13,10 @@ from shoptrail.plans.categories import daily_category_counts, hottest_first
 from shoptrail.plans.visits import timed_actions
 from shoptrail.sinks.store import Table
 from shoptrail.streaming.job import StatefulJob, refresh_leaders
-from shoptrail.streaming.state import folded, numbered, with_keyed_state
+from shoptrail.streaming.state import folded, numbered, shard, with_keyed_state
+
+SHARDS_PER_HOUR = 16
+SHARDS_ACROSS_HOURS = 1_024
 
 # The scope of the state that joins a session's hours; every other scope is an hour.
 _ACROSS_HOURS = -(2**62)
@@ -59,7 +62,7 @@ class PageDwell(StatefulJob):
 
     A row that lands between two known ones replaces their dwell by two, so a batch books the dwells with its
     rows minus the dwells without them. Spark's state holds the points of each hour of a session, and apart from
-    them the first and last point of its hours; a batch never loads all of a long session.
+    them the first and last point of its hours, both by shard of sessions; a batch never loads all of a long session.
     Beside the totals, a histogram of the dwells is stored, because a maximum alone could not be taken back.
     """
 
@@ -67,14 +70,16 @@ class PageDwell(StatefulJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         hour, all_hours = floor_div(F.col("second"), HOUR_SECONDS), F.lit(_ACROSS_HOURS)
+        within_hour = F.struct(hour.alias("scope"), shard("session_id", SHARDS_PER_HOUR))
+        across_hours = F.struct(all_hours.alias("scope"), shard("session_id", SHARDS_ACROSS_HOURS))
         points = timed_actions(source, "session_id", "page_id").select(
-            F.explode(F.array(hour, all_hours)).alias("scope"),
+            F.inline(F.array(within_hour, across_hours)),
             "session_id",
             "second",
             "page_id",
             F.lit(1).cast("bigint").alias("rows"),
         )
-        return with_keyed_state(points, ["session_id", "scope"], _paths, _book_dwells, DWELL_HISTOGRAM.columns)
+        return with_keyed_state(points, ["scope", "shard"], _paths, _book_dwells, DWELL_HISTOGRAM.columns)
 
     def update(self, batch: DataFrame) -> None:
         totals = batch.withColumn("total_dwell_ms", F.col("dwells") * F.col("dwell_ms"))

@@ -6,6 +6,7 @@ from shoptrail.sinks.store import Store
 from shoptrail.sources.tables import watch_folder
 from shoptrail.streaming.ad_orders import AdOrderJoin
 from shoptrail.streaming.click_runs import ClickRuns
+from shoptrail.streaming.visits import PageDwell
 from tests.shops import ad_record, visit, write_table
 from tests.support import assert_same_rows
 
@@ -54,3 +55,15 @@ def test_click_runs_share_state_among_users(spark, tmp_path):
     assert state_keys_after(job, stream_of(spark, tmp_path, FEED, first, second)) <= 4096
     expected = [(str(user), 2, 2) if user < 200 else (str(user), 1, 1) for user in range(4200)]
     assert_same_rows(job.result().select("userid", "clicks", "ads").collect(), expected)
+
+
+def test_page_dwells_share_state_among_sessions(spark, tmp_path):
+    """In every session, a repeated view of page 2 lands between two views in different hours."""
+
+    def views(*points):
+        return [visit(f"s{session}", f"2024-01-05 {time}", page) for session in range(1500) for time, page in points]
+
+    outer, inner = views(("10:59:00", 1), ("11:01:00", 3)), views(("10:59:50", 2), ("10:59:50", 2))
+    job = PageDwell(Store(spark, str(tmp_path / "store")))
+    assert state_keys_after(job, stream_of(spark, tmp_path, VISITS, outer, inner)) <= 1024 + 2 * 16
+    assert_same_rows(job.result().collect(), [(1, 1500, 1500 * 50_000, 50_000), (2, 3000, 1500 * 70_000, 70_000)])
