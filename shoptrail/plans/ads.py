@@ -47,17 +47,33 @@ def top_ads_as_json(ranked: DataFrame) -> DataFrame:
 
 
 def rollup(clicks: DataFrame) -> DataFrame:
-    """Clicks and exact distinct users at every grain, from city and day up to the whole feed."""
-    grain = F.lit(None)
-    for name, columns in GRAINS.items():
+    """Clicks and exact distinct users at every grain, from city and day up to the whole feed.
+
+    The grains of an ad nest, so one sort of a user's rows for it shows the first row in each group of every grain.
+    Counting those makes users add up like clicks, and only the totals per city are copied to the coarser grains.
+    """
+    per_user = click_counts(clicks, (*CITY_AD_DAY, "userid"))
+    ad_grains = {name: columns for name, columns in GRAINS.items() if columns}
+    in_order = Window.partitionBy("userid", "adid").orderBy("click_date", "area", "city")
+    previous = F.lag(F.struct(*CITY_AD_DAY)).over(in_order)
+    newcomers, grain, users = [], F.lit(None), F.lit(None)
+    for name, columns in ad_grains.items():
+        group_before = F.struct(*[F.col("previous")[column].alias(column) for column in columns])
+        is_first = F.col("previous").isNull() | (group_before != F.struct(*columns))
+        newcomers.append(F.count(F.when(is_first, F.col("userid"))).alias(f"new_to_{name}"))
         left_out = sum(1 << bit for bit, column in enumerate(reversed(CITY_AD_DAY)) if column not in columns)
         grain = F.when(F.grouping_id() == left_out, name).otherwise(grain)
-    return (
-        click_counts(clicks, (*CITY_AD_DAY, "userid"))
-        .groupingSets([list(columns) for columns in GRAINS.values()], *CITY_AD_DAY)
-        .agg(grain.alias("grain"), F.sum("clicks").alias("clicks"), F.count_distinct("userid").alias("users"))
-        .select("grain", *CITY_AD_DAY, "clicks", "users")
+        users = F.when(F.grouping_id() == left_out, F.sum(f"new_to_{name}")).otherwise(users)
+    total = F.sum("clicks").alias("clicks")
+    by_ad = (
+        per_user.withColumn("previous", previous)
+        .groupBy(*CITY_AD_DAY)
+        .agg(total, *newcomers)
+        .groupingSets([list(columns) for columns in ad_grains.values()], *CITY_AD_DAY)
+        .agg(grain.alias("grain"), total, users.alias("users"))
     )
+    overall = per_user.groupBy(F.lit("all").alias("grain")).agg(total, F.count_distinct("userid").alias("users"))
+    return by_ad.unionByName(overall, allowMissingColumns=True).select("grain", *CITY_AD_DAY, "clicks", "users")
 
 
 def bucket_of(millis: Column) -> Column:

@@ -43,6 +43,12 @@ def test_splitting_a_hot_session_costs_no_further_scan_or_shuffle(strained, odd_
     assert len(re.findall(r"Exchange hashpartitioning\(session_id#\d+, _slice#\d+", plan)) == 1
 
 
+def test_rollup_copies_only_totals_and_no_users_to_its_grains(spark, odd_shop):
+    plan = plan_of(ads.area_city_ad_rollup(spark, odd_shop))
+    assert "Expand" in plan
+    assert not re.search("Expand .*userid", plan)
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, odd_shop):
     assert re.search("WindowGroupLimit .* Partial", plan_of(ads.area_ad_top3(spark, odd_shop)))
 
