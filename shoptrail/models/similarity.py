@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import epoch_second
-from shoptrail.operators.joins import lookup_join
+from shoptrail.models.comparisons import leading_comparisons
+from shoptrail.operators.joins import lookup_join, shuffled_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.products import audiences, product_clicks
 from shoptrail.plans.visits import is_timed
-from shoptrail.scratch import materialize
+from shoptrail.scratch import materialize, materialize_measuring
+from shoptrail.session import shuffle_partitions
 
-NEARBY_SECONDS = 600
+# Products are compared in blocks of one category: at least so many, with about this much audience each at most.
+MIN_BLOCKS = 64
+MAX_BLOCK_AUDIENCE = 250_000
 
 # However well comparisons agree, the category's audience stays worth at least one of them.
 MAX_AFFINITY = 0.5
@@ -34,25 +37,23 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
     in_sessions = product_clicks(visits.where(F.col("session_id").isNotNull()))
     clicks = materialize(in_sessions.select(trail, second, "product_id", "category"))
     products = audiences(clicks.drop("second").distinct()).join(catalogue, "product_id", "left_semi")
-    products = materialize(_with_audience_shares(materialize(products)))
+    products, audience = materialize_measuring(products, F.sum("audience"))
+    products = materialize(_with_audience_shares(products, min(MAX_BLOCK_AUDIENCE, (audience or 1) / MIN_BLOCKS)))
     others = products.select(F.col("product_id").alias("similar_product_id"), "category", F.col("share").alias("prior"))
 
-    compared = lookup_join(_compared_products(clicks), products.drop("share"), ["product_id"])
-    compared = materialize(lookup_join(compared, others, ["similar_product_id", "category"]))
+    tasks = max(shuffle_partitions(visits.sparkSession), (audience or 0) // MAX_BLOCK_AUDIENCE)
+    compared = materialize(leading_comparisons(clicks, products, count, tasks))
     best_first = [F.desc("prior"), "similar_product_id"]
     bestsellers = top_per_group(others, ["category"], best_first, count + 1).drop("ranking")
     fillers = lookup_join(products.select("product_id", "category"), bestsellers, ["category"])
-    neighbours = (
-        compared.unionByName(fillers.withColumn("sessions", F.lit(0)), allowMissingColumns=True)
-        .where(F.col("product_id") != F.col("similar_product_id"))
-        .groupBy("product_id", "similar_product_id", "prior")
-        .agg(F.max("sessions").alias("sessions"))
-    )
-    totals = compared.groupBy("product_id").agg(F.sum("sessions").alias("comparisons"))
-    affinity = _affinity(compared)
+    fillers = fillers.where(F.col("product_id") != F.col("similar_product_id"))
+    uncompared = shuffled_join(fillers, compared, ["product_id", "similar_product_id"], "left_anti")
+    neighbours = compared.unionByName(uncompared.withColumn("sessions", F.lit(0)), allowMissingColumns=True)
+    totals = _comparison_totals(compared)
+    affinity = _affinity(shuffled_join(totals, products, ["product_id"]))
     evidence = affinity * F.col("sessions") + (1 - affinity) * F.col("prior")
     similarity = evidence / (affinity * F.coalesce("comparisons", F.lit(0)) + 1 - affinity)
-    scored = lookup_join(neighbours, totals, ["product_id"], "left").withColumn("similarity", similarity)
+    scored = shuffled_join(neighbours, totals, ["product_id"], "left").withColumn("similarity", similarity)
     nearest = top_per_group(scored, ["product_id"], [F.desc("similarity"), *best_first], count)
     names = catalogue.select("product_id", "product_name")
     for side in ("product", "similar_product"):
@@ -62,48 +63,34 @@ def similar_products(visits: DataFrame, catalogue: DataFrame, count: int = 5) ->
     )
 
 
-def _with_audience_shares(products: DataFrame) -> DataFrame:
-    """Each product's ``share`` of its category's audience, and the ``chance`` that two draws of others agree."""
+def _with_audience_shares(products: DataFrame, block_audience: float) -> DataFrame:
+    """Each product's ``share`` of its category's audience, and the ``chance`` that two draws of others agree.
+
+    Its ``block`` is one of as many as the category's audience fills.
+    """
     audience = F.col("audience").cast("double")
     categories = products.groupBy("category").agg(F.sum(audience).alias("total"), F.sum(audience**2).alias("squares"))
-    chance = F.try_divide(F.col("squares") - audience**2, (F.col("total") - audience) ** 2)
-    return lookup_join(products, categories, ["category"]).select(
-        "product_id", "category", (audience / F.col("total")).alias("share"), chance.alias("chance")
+    share = (audience / F.col("total")).alias("share")
+    chance = F.try_divide(F.col("squares") - audience**2, (F.col("total") - audience) ** 2).alias("chance")
+    block = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("total") / block_audience)).alias("block")
+    return lookup_join(products, categories, ["category"]).select("product_id", "category", share, chance, block)
+
+
+def _comparison_totals(compared: DataFrame) -> DataFrame:
+    """Each product's ``comparisons``, and the ordered pairs of them that are ``agreeing`` on the other product."""
+    comparisons = F.col("partners") * F.col("sessions")
+    agreeing = comparisons.cast("double") * (F.col("sessions") - 1)
+    return compared.groupBy("product_id").agg(
+        F.sum(comparisons).alias("comparisons"), F.sum(agreeing).alias("agreeing")
     )
 
 
-def _affinity(compared: DataFrame) -> float:
+def _affinity(products: DataFrame) -> float:
     """How much more often than by chance two comparisons of a product go to the same other one, from 0 up.
 
     This is the moment estimate of a Dirichlet-multinomial's overdispersion, and so the weight that evidence deserves.
     """
-    sessions, total = F.col("sessions").cast("double"), F.sum("sessions").cast("double")
-    agreeing = F.sum(sessions * (sessions - 1)) / (total * (total - 1))
-    products = compared.groupBy("product_id", "chance").agg(total.alias("n"), F.when(total > 1, agreeing).alias("same"))
-    weight, chance = F.col("n") - 1, F.col("chance")
-    affinity = products.agg(F.try_divide(F.sum(weight * (F.col("same") - chance)), F.sum(weight * (1 - chance))))
+    total, chance = F.col("comparisons").cast("double"), F.col("chance")
+    same, weight = F.when(total > 1, F.col("agreeing") / (total * (total - 1))), total - 1
+    affinity = products.agg(F.try_divide(F.sum(weight * (same - chance)), F.sum(weight * (1 - chance))))
     return min(max(affinity.first()[0] or 0.0, 0.0), MAX_AFFINITY)
-
-
-def _compared_products(clicks: DataFrame) -> DataFrame:
-    """Both directions of each pair of nearby clicks, with the number of ``sessions`` that make it.
-
-    A trail's clicks are folded per product and ten-minute slot, so repeats make no pairs and a hot trail is spread
-    out. A product meets all others of its slot, and those of the next whose first click is near its own last one.
-    """
-    slots = materialize(
-        clicks.where(F.col("second").isNotNull())
-        .groupBy("trail", floor_div(F.col("second"), NEARBY_SECONDS).alias("slot"), "product_id")
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
-    )
-    reached_from = F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot")
-    later = slots.select("trail", reached_from, F.struct("product_id", "first").alias("other"))
-    product, other = F.col("product_id"), F.col("other.product_id")
-    counted = (
-        lookup_join(slots, later, ["trail", "slot"])
-        .where((other != product) & F.col("other.first").between(F.col("first"), F.col("last") + NEARBY_SECONDS))
-        .groupBy(F.least(product, other).alias("a"), F.greatest(product, other).alias("b"))
-        .agg(F.count_distinct("trail").alias("sessions"))
-    )
-    directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("similar_product_id")) for x, y in ("ab", "ba")]
-    return counted.select(F.inline(F.array(*directions)), "sessions")
